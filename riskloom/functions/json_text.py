@@ -2,13 +2,14 @@
 
 ``from_json`` cannot serve a validator: it ignores text after the object, and it reads an absent
 field, an explicit null and a value of the wrong type all as null. So bodies are decoded in Arrow
-batches here, and the rules that judge the fields stay Spark expressions.
+batches, which is also faster than telling those cases apart with variants or regular expressions.
 """
 
 import json
 import math
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,57 +18,80 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import DECIMAL_PATTERN
 
-# What an object says about a field.
-GIVEN, ABSENT, NULL = 0, 1, 2
-
 _NUMBER_AS_TEXT = re.compile(f" *{DECIMAL_PATTERN} *")
 
+_READING = (
+    "struct<numbers: array<double>, defaulted: array<boolean>,"
+    " faults: array<struct<field: string, reason: string>>>"
+)
+
+
+class NumberField(NamedTuple):
+    """A field to read. Unless it is required, it defaults to 0."""
+
+    name: str
+    required: bool
+    whole: bool
+
 
-def read_numbers(body: Column, fields: Sequence[str]) -> Column:
-    """A struct of two arrays in the order of ``fields``; null unless the body is one JSON object.
+def read_numbers(body: Column, fields: Sequence[NumberField]) -> Column:
+    """The fields' ``numbers``, which were ``defaulted``, and any ``faults``, all in field order.
 
-    ``presence`` holds GIVEN, ABSENT or NULL. ``numbers`` holds the value of a number, of a decimal
-    number in a string or of a boolean, and NaN for anything else. Names match exactly and at the
-    top level only, and a repeated name takes its last value.
+    The result is null unless the body is exactly one JSON object. A valid value is a finite
+    number, a string holding one, or a boolean. Names match exactly and at the top level only, and
+    a repeated name takes its last value.
     """
 
-    @F.arrow_udf("struct<presence: array<tinyint>, numbers: array<double>>")
+    @F.arrow_udf(_READING)
     def read_json_numbers(bodies: pa.Array) -> pa.Array:
-        return _read_batch(bodies.to_pylist(), fields)
+        return _read_batch(bodies.to_numpy(zero_copy_only=False), fields)
 
     # The marker keeps the optimizer from repeating the call in every filter on its result.
     return read_json_numbers.asNondeterministic()(F.try_validate_utf8(body))
 
 
-def _read_batch(bodies: list[str | None], fields: Sequence[str]) -> pa.StructArray:
+def _read_batch(bodies: np.ndarray, fields: Sequence[NumberField]) -> pa.StructArray:
+    names, required, whole = zip(*fields)
+    numbers, absent, null, malformed = _decode(bodies, names)
+    checks = {
+        "absent": absent & required,
+        "null": null,
+        "not_number": ~np.isfinite(numbers),
+        "not_whole": np.isfinite(numbers) & (np.rint(numbers) != numbers) & whole,
+    }
+    row, field, reason = np.nonzero(np.dstack(list(checks.values())))
+    faults = pa.StructArray.from_arrays(
+        [pa.array(names).take(field), pa.array(list(checks)).take(reason)], ["field", "reason"]
+    )
+    bounds = np.arange(len(bodies) + 1)
+    parts = {
+        "numbers": pa.ListArray.from_arrays(bounds * len(names), numbers.ravel()),
+        "defaulted": pa.ListArray.from_arrays(bounds * len(names), absent.ravel()),
+        "faults": pa.ListArray.from_arrays(np.searchsorted(row, bounds), faults),
+    }
+    return pa.StructArray.from_arrays(list(parts.values()), list(parts), mask=pa.array(malformed))
+
+
+def _decode(bodies: np.ndarray, names: Sequence[str]) -> tuple[np.ndarray, ...]:
+    """Per body and name the number and whether it was absent or null; per body, if malformed."""
     decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)
-    presence = np.full(len(bodies) * len(fields), GIVEN, np.int8)
-    numbers, malformed = [], []
-    for body in bodies:
-        record = _decode_object(decoder, body)
-        malformed.append(record is None)
-        record = record or {}
-        for field in fields:
-            value = record.get(field)
+    shape = (len(bodies), len(names))
+    numbers, malformed = [], np.zeros(len(bodies), bool)
+    absent, null = np.zeros((2, math.prod(shape)), bool)
+    for row, body in enumerate(bodies):
+        try:
+            record = decoder.decode(body or "")
+        except (ValueError, RecursionError):
+            record = None
+        if not isinstance(record, dict):
+            record, malformed[row] = {}, True
+        for name in names:
+            value = record.get(name)
             if value is None:
-                presence[len(numbers)] = NULL if field in record else ABSENT
-                value = math.nan
+                (null if name in record else absent)[len(numbers)] = True
+                value = 0.0
             numbers.append(value if type(value) is float else _coerce(value))
-    offsets = pa.array(np.arange(len(bodies) + 1) * len(fields), pa.int32())
-    arrays = [
-        pa.ListArray.from_arrays(offsets, values)
-        for values in (pa.array(presence), pa.array(numbers, pa.float64()))
-    ]
-    mask = pa.array(malformed, pa.bool_())
-    return pa.StructArray.from_arrays(arrays, ["presence", "numbers"], mask=mask)
-
-
-def _decode_object(decoder: json.JSONDecoder, body: str | None) -> dict | None:
-    try:
-        decoded = decoder.decode(body or "")
-    except (ValueError, RecursionError):
-        return None
-    return decoded if isinstance(decoded, dict) else None
+    return np.reshape(numbers, shape), absent.reshape(shape), null.reshape(shape), malformed
 
 
 def _coerce(value: object) -> float:

@@ -1,12 +1,13 @@
 """Pearson correlation of every pair of columns, each over the rows where both are finite.
 
-Built-in aggregates would need eleven buffers per pair, thousands for a feature table, which is far
-beyond what Spark compiles into one loop, and ``ml.stat.Correlation`` cannot skip gaps pair by
-pair. So each task reduces its rows to one small matrix of moments, and Spark pools the matrices.
+``ml.stat.Correlation`` cannot skip gaps pair by pair. A few columns are served by built-in
+aggregates. Their cost per row grows with the square of the width, so for a wide table each task
+reduces its rows to one small matrix of moments in Arrow batches, and Spark pools the matrices.
 """
 
 from collections.abc import Iterator, Sequence
 from functools import reduce
+from itertools import combinations_with_replacement
 from typing import NamedTuple
 
 import numpy as np
@@ -15,6 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import ExactColumns
+from riskloom.functions.numbers import finite
+
+_WIDEST_FOR_AGGREGATES = 6
 
 
 class _Moments(NamedTuple):
@@ -38,8 +42,24 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per ordered pair of columns; null where either is constant over the pair's rows."""
     table = ExactColumns(df)
     values = table.frame.select(*[table[name].cast("double") for name in columns])
-    parts = values.mapInArrow(_task_moments, _TASK_MOMENTS)
+    method = _by_aggregates if len(columns) <= _WIDEST_FOR_AGGREGATES else _by_task_matrices
+    return _both_orders(method(values), columns)
+
 
+def _by_aggregates(values: DataFrame) -> DataFrame:
+    numbered = [(F.lit(no), finite(F.col(name))) for no, name in enumerate(values.columns)]
+    pairs = [
+        F.struct(a.alias("a"), b.alias("b"), x.alias("x"), y.alias("y"))
+        for (a, x), (b, y) in combinations_with_replacement(numbered, 2)
+    ]
+    both_vary = (F.min("x") < F.max("x")) & (F.min("y") < F.max("y"))
+    r = F.try_divide(F.covar_pop("x", "y"), F.stddev_pop("x") * F.stddev_pop("y"))
+    complete = values.select(F.inline(F.array(*pairs))).dropna().groupBy("a", "b")
+    return complete.agg(F.count("*").alias("pair_count"), F.when(both_vary, r).alias("r"))
+
+
+def _by_task_matrices(values: DataFrame) -> DataFrame:
+    parts = values.mapInArrow(_task_moments, _TASK_MOMENTS)
     pair, count = Window.partitionBy("a", "b"), F.col("pair_count")
     offsets, spreads = {}, {}
     for side in "ab":
@@ -50,7 +70,7 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
         squares = F.sum(F.col(f"squares_{side}") + count * F.col(f"offset_{side}") ** 2)
         spreads[side] = F.when(F.min(f"low_{side}") < F.max(f"high_{side}"), F.sqrt(squares))
     products = F.sum(F.col("products") + count * F.col("offset_a") * F.col("offset_b"))
-    pooled = (
+    return (
         parts.withColumns(offsets)
         .groupBy("a", "b")
         .agg(
@@ -58,7 +78,6 @@ def correlations(df: DataFrame, columns: Sequence[str]) -> DataFrame:
             F.try_divide(products, spreads["a"] * spreads["b"]).alias("r"),
         )
     )
-    return _both_orders(pooled, columns)
 
 
 def _both_orders(pooled: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -5,7 +5,7 @@ Parsing is one narrow step of built-in expressions, so it serves batches and str
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.csv_text import field_text, split_fields
@@ -60,6 +60,8 @@ def accepted_rows(parsed: DataFrame) -> DataFrame:
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The unreadable data lines, each with its file and the reason."""
     rejected = parsed.where(~F.col("outcome").isin(ACCEPTED, *NOT_DATA))
+    if "line_no" not in parsed.columns:
+        rejected = _without_headers(rejected)
     return rejected.select("file_name", "line_text", F.col("outcome").alias("reason"))
 
 
@@ -127,6 +129,18 @@ def infer_types(parsed: DataFrame) -> DataFrame:
     return report.drop("position")
 
 
+def _without_headers(rejected: DataFrame) -> DataFrame:
+    """Excuse one header per file among unnumbered lines, where it reads as a bad data line.
+
+    A second header stays rejected, and so does a first line that names other columns.
+    """
+    is_header = F.replace(F.col("line_text"), F.lit('"')) == ",".join(TRANSACTIONS.names)
+    # Only a file's headers have to meet; its other lines stay spread over the tasks.
+    spread = rejected.withColumn("group", F.when(~is_header, F.spark_partition_id()))
+    place = F.row_number().over(Window.partitionBy("file_path", "group").orderBy("line_text"))
+    return spread.withColumn("place", place).where(~is_header | (F.col("place") > 1))
+
+
 def _append_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Append columns through a one-row generator, so that each is evaluated once per line.
 

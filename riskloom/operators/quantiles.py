@@ -3,8 +3,8 @@
 Spark's exact ``percentile`` gathers every distinct value in one task. Here the wanted ranks are
 cornered by counting instead. The first pass counts values in logarithmic cells, and each later
 pass splits only the cells that hold a wanted rank. A rank is found once it is the least or the
-greatest value of its cell, or the cell's values are all equal. That usually takes two or three
-passes, and no data can need more than five, because a first cell spans fewer than 2**47 doubles.
+greatest value of its cell, or the cell's values are all equal. That usually takes two
+passes, and no data can need more than four, because a first cell spans fewer than 2**47 doubles.
 All columns share the passes, and only cell counts are shuffled.
 """
 
@@ -22,7 +22,7 @@ from riskloom.functions.numbers import doubles
 QUARTILES = (0.25, 0.5, 0.75)
 
 _CELLS_PER_DOUBLING = 64
-_CELLS_PER_SPLIT = 4096
+_CELLS_PER_SPLIT = 2**16
 
 # Quantiles by column name. A column without finite values has no entry.
 Quantiles = dict[str, list[float]]

@@ -5,9 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_text import ABSENT, NULL, read_numbers
+from riskloom.functions.json_text import NumberField, read_numbers
 from riskloom.functions.names import ExactColumns
-from riskloom.functions.numbers import finite
 from riskloom.schema import is_count
 
 # The measures that a request may leave out. Like the counts, they then default to 0.
@@ -21,37 +20,22 @@ def validate(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
     that is not one JSON object has the single error ``body``. ``accepted`` means no errors.
     ``features`` holds an accepted request's values, and ``defaulted`` tells which were left out.
     """
-    names = F.lit(list(fields))
-    whole = F.lit([is_count(field) for field in fields])
-    required = F.lit([not is_count(field) and field not in OPTIONAL_MEASURES for field in fields])
-    presence, numbers = F.col("read.presence"), F.col("read.numbers")
-
-    def judge(number: Column, position: Column) -> Column:
-        reason = (
-            F.when(presence[position] == ABSENT, F.when(required[position], "absent"))
-            .when(presence[position] == NULL, "null")
-            .when(finite(number).isNull(), "not_number")
-            .when(whole[position] & (F.rint(number) != number), "not_whole")
-        )
-        return _fault(names[position], reason)
-
-    field_faults = F.filter(F.transform(numbers, judge), lambda fault: fault["reason"].isNotNull())
-    faults = F.coalesce(field_faults, F.array(_fault(F.lit("body"), F.lit("malformed"))))
-    accepted = F.size("faults") == 0
-    with_defaults = F.transform(numbers, lambda number: F.nanvl(number, F.lit(0.0)))
-    return (
-        requests.withColumn("read", read_numbers(F.col("body"), fields))
-        .withColumn("faults", faults)
-        .withColumns(
-            {
-                "accepted": accepted,
-                "errors": F.col("faults.field"),
-                "features": F.when(accepted, with_defaults),
-                "defaulted": F.transform(presence, lambda given: given == ABSENT),
-            }
-        )
-        .drop("read")
-    )
+    specification = [
+        NumberField(name, not is_count(name) and name not in OPTIONAL_MEASURES, is_count(name))
+        for name in fields
+    ]
+    malformed = F.struct(F.lit("body").alias("field"), F.lit("malformed").alias("reason"))
+    faults = F.coalesce("read.faults", F.array(malformed))
+    accepted = F.size(faults) == 0
+    verdict = {
+        "faults": faults,
+        "errors": faults["field"],
+        "accepted": accepted,
+        "features": F.when(accepted, F.col("read.numbers")),
+        "defaulted": F.col("read.defaulted"),
+    }
+    read = requests.withColumn("read", read_numbers(F.col("body"), specification))
+    return read.withColumns(verdict).drop("read")
 
 
 def error_report(validated: DataFrame) -> DataFrame:
@@ -93,10 +77,6 @@ def skew_report(validated: DataFrame, training: DataFrame, fields: Sequence[str]
     )
 
 
-def _fault(field: Column, reason: Column) -> Column:
-    return F.struct(field.alias("field"), reason.alias("reason"))
-
-
 def _deviation() -> Column:
     """The population deviation, exactly 0 for a constant in spite of rounding between tasks."""
     return F.when(F.min("value") == F.max("value"), 0.0).otherwise(F.stddev_pop("value"))

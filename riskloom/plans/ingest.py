@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators.deliveries import accepted_rows, parse_lines, rejected_lines
-from riskloom.sources.deliveries import read_data_lines
+from riskloom.sources.deliveries import read_lines
 from riskloom.sources.tables import write_tables
 
 
@@ -13,7 +13,7 @@ def ingest_deliveries(spark: SparkSession, source: str, output: str) -> DataFram
     Returns the typed transactions. Each table is its own pass over the files, which costs less
     than holding all parsed lines in between.
     """
-    parsed = parse_lines(read_data_lines(spark, source))
+    parsed = parse_lines(read_lines(spark, source))
     tables = {
         "transactions": accepted_rows(parsed).drop("file_name"),
         "quarantine": rejected_lines(parsed),

@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.schema import LABEL, LINES, REQUESTS, RUNS, SCORES
+from riskloom.schema import LABEL, REQUESTS, RUNS, SCORES
 from riskloom.session import spread
+from riskloom.sources.deliveries import read_lines
 from riskloom.sources.storage import child
 from riskloom.sources.tables import read_customers, read_table, read_transactions
 
@@ -20,7 +21,7 @@ def transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def delivered_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbered lines of delivered CSV files."""
-    return read_table(spark, location(data_dir, "transaction_lines"), LINES)
+    return read_lines(spark, location(data_dir, "transaction_lines"))
 
 
 def labelled_customers(spark: SparkSession, data_dir: str) -> DataFrame:

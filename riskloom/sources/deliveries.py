@@ -6,37 +6,24 @@ from pyspark.sql.readwriter import DataFrameReader
 from pyspark.sql.streaming import DataStreamReader
 
 from riskloom.schema import LINES
+from riskloom.session import spread
 from riskloom.sources.tables import is_csv, read_table
 
-# The CSV source knows which line of a split file is its header, which the text source does not.
-# With no quote character and a control character for a separator it yields whole lines; a line
-# that does hold the separator arrives intact in the corrupt-record column.
-_WHOLE_LINES = {
-    "header": "true",
-    "sep": "\x1f",
-    "quote": "",
-    "mode": "PERMISSIVE",
-    "columnNameOfCorruptRecord": "unsplit_text",
-}
 
-
-def read_data_lines(spark: SparkSession, location: str) -> DataFrame:
-    """``(file_name, line_text)`` of every line below a header.
-
-    The location is a folder of CSV files, or a Parquet table of their numbered lines.
-    """
+def read_lines(spark: SparkSession, location: str) -> DataFrame:
+    """Every line of a folder of CSV files, or of a Parquet table of their numbered lines."""
     if is_csv(spark, location):
         return lines_of_files(spark.read, location)
-    numbered = read_table(spark, location, LINES)
-    return numbered.where(F.col("line_no") != 1).select("file_name", "line_text")
+    return spread(read_table(spark, location, LINES))
 
 
 def lines_of_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``(file_name, line_text)`` of every line below a header, as a batch or as a stream."""
-    lines = reader.options(**_WHOLE_LINES).csv(folder, "line_text string, unsplit_text string")
+    """``(file_path, file_name, line_text)`` of every line, as a batch or as a stream."""
     # File names come percent-encoded, with a plus sign standing for itself.
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
-    return lines.select(
-        F.url_decode(encoded_name).alias("file_name"),
-        F.coalesce("unsplit_text", "line_text").alias("line_text"),
+    file_name = F.when(encoded_name.contains("%"), F.url_decode(encoded_name))
+    return reader.text(folder).select(
+        "_metadata.file_path",
+        file_name.otherwise(encoded_name).alias("file_name"),
+        F.col("value").alias("line_text"),
     )

@@ -10,6 +10,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+HEADER = (
+    "TransactionId,CustomerId,TransactionStartTime,Amount,Value,ProductCategory,ChannelId,FraudResult"
+)
+
 
 def data_folder(name: str) -> str:
     """A folder of test tables, such as ``sf0.01``."""
