@@ -10,7 +10,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import RandomForestClassificationModel
+from pyspark.ml.regression import RandomForestRegressionModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -107,7 +107,7 @@ def as_matrix(rows: pa.ListArray) -> np.ndarray:
     return values.reshape(len(rows), len(values) // max(len(rows), 1))
 
 
-def fitted_nodes(spark: SparkSession, fitted: RandomForestClassificationModel) -> DataFrame:
+def fitted_nodes(spark: SparkSession, fitted: RandomForestRegressionModel) -> DataFrame:
     """The node table of an MLlib forest, with the number of training ``rows`` at each node.
 
     Python has no accessor for the nodes, so they are read from the model's saved form.
@@ -126,7 +126,6 @@ def fitted_nodes(spark: SparkSession, fitted: RandomForestClassificationModel) -
         f"{unique('rightChild')} as right_id",
         "split.featureIndex as feature_no",
         "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) as threshold",
-        "coalesce(try_divide(impurityStats[1], impurityStats[0] + impurityStats[1]), 0)"
-        " as probability",
+        "least(greatest(prediction, 0), 1) as probability",
         "rawCount as rows",
     )

@@ -5,6 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.regression import RegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -52,8 +53,11 @@ class RiskModel:
         if isinstance(self.classifier, Forest):
             return rows.select(*keep, self.classifier.predict(F.col("inputs")).alias("probability"))
         vectors = rows.select(*keep, array_to_vector("inputs").alias("features"))
-        of_label_one = vector_to_array("probability")[1].alias("probability")
-        return self.classifier.transform(vectors).select(*keep, of_label_one)
+        if isinstance(self.classifier, RegressionModel):
+            probability = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
+        else:
+            probability = vector_to_array("probability")[1]
+        return self.classifier.transform(vectors).select(*keep, probability.alias("probability"))
 
     def predict(self, customers: DataFrame, keep: Sequence[str] = (CUSTOMER,)) -> DataFrame:
         """The ``keep`` columns and ``probability`` for a wide table.

@@ -6,22 +6,20 @@ within the prefixes that hold a cut, so the table is never sorted or shuffled, a
 not depend on row order or partitioning.
 """
 
-import bisect
 import math
-from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from riskloom.schema import CUSTOMER, LABEL, SEED
+from riskloom.sources.local import local_table
 
 TEST_SHARE = Fraction(1, 5)
 FOLDS = 5
 
-_PREFIX_BITS = 12
+_PREFIX_BITS = 14
 
 
 def stratified_split(
@@ -31,30 +29,21 @@ def stratified_split(
 
     Keys must be unique. Within a class, the sizes of the folds differ by at most one.
     """
-    draws = customers.select(_checked_label().alias(LABEL), _draw(seed).alias("draw"), CUSTOMER)
-    draws = draws.withColumn("prefix", F.shiftright("draw", 64 - _PREFIX_BITS))
-    prefix_sizes = defaultdict(dict)
-    for label, prefix, size in sorted(draws.groupBy(LABEL, "prefix").count().collect()):
-        prefix_sizes[label][prefix] = size
-
-    sizes = {label: sum(by_prefix.values()) for label, by_prefix in prefix_sizes.items()}
+    sizes = class_sizes(customers)
     quotas = _test_quotas(sizes, test_share)
     fold_starts = [
-        (label, *_locate(prefix_sizes[label], quotas[label] + fold * (size - quotas[label]) // folds))
-        for label, size in sizes.items()
-        if size > quotas[label]
+        (label, fold, quota + fold * (sizes[label] - quota) // folds)
+        for label, quota in quotas.items()
         for fold in range(folds)
     ]
-    cuts = _customers_at(draws, fold_starts)
 
+    # The test rows of a class come first in the order, and every start passed adds one to the fold.
     draw, key = _draw(seed), F.col(CUSTOMER)
     fold = F.lit(-1)
-    for start in fold_starts:
-        cut_draw, cut_key = cuts[start]
-        reached = (draw > cut_draw) | ((draw == cut_draw) & (key >= cut_key))
-        fold += ((F.col(LABEL) == start[0]) & reached).cast("int")
-    dealt = customers.withColumn("fold", F.nullif(fold, F.lit(-1)))
-    return dealt.withColumn("split", _side(F.col("fold").isNull()))
+    for label, first_draw, first_key in _customers_at(customers, fold_starts, seed):
+        reached = (draw > first_draw) | ((draw == first_draw) & (key >= first_key))
+        fold += ((F.col(LABEL) == label) & reached).cast("int")
+    return customers.withColumns({"split": _side(fold < 0), "fold": F.when(fold >= 0, fold)})
 
 
 def stable_split(
@@ -96,21 +85,22 @@ def _test_quotas(sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
     return quotas
 
 
-def _locate(prefix_sizes: Mapping[int, int], rank: int) -> tuple[int, int]:
-    """The prefix that holds a class's rank, counted from 0, and the rank within that prefix."""
-    starts = [0, *accumulate(prefix_sizes.values())]
-    position = bisect.bisect_right(starts, rank) - 1
-    return list(prefix_sizes)[position], rank - starts[position]
-
-
-def _customers_at(draws: DataFrame, places: list[tuple[int, int, int]]) -> dict[tuple, tuple]:
-    """The draw and key of the customer at each ``(label, prefix, rank within the prefix)``."""
-    nearby = draws.where(F.col("prefix").isin([prefix for _, prefix, _ in places]))
-    order = Window.partitionBy(LABEL, "prefix").orderBy("draw", CUSTOMER)
-    ranked = nearby.withColumn("rank", F.row_number().over(order) - 1)
-    place = F.concat_ws(" ", LABEL, "prefix", "rank")
-    found = ranked.where(place.isin([" ".join(map(str, wanted)) for wanted in places])).collect()
-    return {(row[LABEL], row.prefix, row.rank): (row.draw, row[CUSTOMER]) for row in found}
+def _customers_at(customers: DataFrame, starts: list[tuple[int, int, int]], seed: int) -> list[Row]:
+    """Label, draw and key of the customer at each ``(label, fold, rank within the class)``."""
+    draws = customers.select(LABEL, _draw(seed).alias("draw"), CUSTOMER)
+    draws = draws.withColumn("prefix", F.shiftright("draw", 64 - _PREFIX_BITS))
+    held = F.col("count")
+    before = F.sum(held).over(Window.partitionBy(LABEL).orderBy("prefix")) - held
+    prefixes = draws.groupBy(LABEL, "prefix").count().withColumn("before", before)
+
+    # Both broadcast sides have at most one row per class and fold.
+    wanted = local_table(customers.sparkSession, starts, f"{LABEL} int, fold int, rank long")
+    offset = F.col("rank") - F.col("before")
+    holding = prefixes.join(F.broadcast(wanted), LABEL).where((offset >= 0) & (offset < held))
+    nearby = draws.join(F.broadcast(holding), [LABEL, "prefix"])
+    place = F.row_number().over(Window.partitionBy(LABEL, "fold").orderBy("draw", CUSTOMER))
+    found = nearby.withColumn("place", place).where(F.col("place") == offset + 1)
+    return found.select(LABEL, "draw", CUSTOMER).collect()
 
 
 def _draw(seed: int) -> Column:

@@ -18,6 +18,7 @@ from riskloom.operators import classifiers, evaluation
 from riskloom.operators.classifiers import (
     FINAL_FOREST,
     BoostingSettings,
+    Examples,
     ForestSettings,
     LogisticSettings,
     Settings,
@@ -73,12 +74,13 @@ class Experiment:
         self._name = name
         table = TrainingTable.split(customers, exclude)
         self.table = replace(table, rows=materialize(table.rows))
+        self.examples = Examples.of(self.table.train)
 
     def train(self, name: str, settings: Settings) -> Run:
         """Fit on the training rows, save the model, predict for all rows and test."""
         run_id, started_at = uuid.uuid4().hex, datetime.datetime.now(datetime.timezone.utc)
         folder = child(self._folder, "runs", run_id)
-        model = RiskModel(self.table.features, classifiers.fit(settings, self.table.train))
+        model = RiskModel(self.table.features, settings.fit(self.examples))
         predicted = with_prediction(model.classify(self.table.rows))
 
         def test() -> tuple[DataFrame, Row]:
@@ -137,9 +139,9 @@ class Experiment:
 
 def split_customers(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write each customer's side and fold as ``assignments``, with a ``report`` on the sides."""
-    labels = read_customers(spark, source, [LABEL]).select(CUSTOMER, LABEL)
-    dealt = stratified_split(labels).select(CUSTOMER, LABEL, "split", "fold")
-    return write_tables({"assignments": dealt, "report": split_report(dealt)}, output)["assignments"]
+    dealt = stratified_split(read_customers(spark, source, [LABEL]).select(CUSTOMER, LABEL))
+    stored = write_tables({"assignments": dealt, "report": split_report(dealt)}, output)
+    return stored["assignments"]
 
 
 def train_model(
@@ -196,7 +198,7 @@ def train_and_compare(
             fixed("boosted_trees"),
         ],
     )
-    comparison = _comparison(spark, runs, trial.table.train.count())
+    comparison = _comparison(spark, runs, trial.examples.count)
     rounded = [round_half_even(F.col(metric), 4).alias(metric) for metric in METRICS]
     trial.record(
         runs,
@@ -244,7 +246,7 @@ def predict_later_label(
         [lambda: customer_features(read_period(spark, source, before=loaded_before)), later_labels],
     )
     table = TrainingTable.split(materialize(early.join(labels, CUSTOMER)), keep=["recency"])
-    model = RiskModel(table.features, classifiers.fit(FINAL_FOREST, table.train))
+    model = RiskModel(table.features, FINAL_FOREST.fit(Examples.of(table.train)))
     rows = table.rows.select(
         CUSTOMER, F.col("recency").alias("early_recency"), LABEL, "split", "inputs"
     )

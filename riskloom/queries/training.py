@@ -23,8 +23,7 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same split, with the training customers dealt into five folds of equal class shares."""
-    dealt = splitting.stratified_split(_labels(spark, data_dir))
-    return dealt.select(CUSTOMER, LABEL, "split", "fold")
+    return splitting.stratified_split(_labels(spark, data_dir))
 
 
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:

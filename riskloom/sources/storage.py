@@ -73,6 +73,14 @@ def materialize(df: DataFrame) -> DataFrame:
     return df.sparkSession.read.schema(positional.schema).parquet(folder).toDF(*df.columns)
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Like ``materialize``, for when the partitions and the order within them must survive."""
+    context = df.sparkSession.sparkContext
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(_checkpoint_root(df.sparkSession))
+    return df.checkpoint()
+
+
 def _checkpoint_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()

@@ -1,17 +1,20 @@
 """Classifiers against an exact solution and held-out accuracy, and what training jobs store."""
 
+import re
 import subprocess
 import sys
 from pathlib import Path
 
 import numpy as np
 import pytest
+from pyspark.ml.classification import RandomForestClassifier
 
 import riskloom
 from riskloom.operators import classifiers
-from riskloom.operators.classifiers import FINAL_FOREST, ForestSettings, TrainingTable
+from riskloom.operators.classifiers import FINAL_FOREST, Examples, ForestSettings, TrainingTable
 from riskloom.operators.evaluation import METRICS
 from riskloom.operators.scoring import RiskModel
+from riskloom.operators.splitting import balanced_weight
 from riskloom.operators.tuning import ForestGrid
 from riskloom.plans import end_to_end, training
 from riskloom.queries import inputs, segments
@@ -80,19 +83,29 @@ def test_a_forest_does_not_depend_on_the_layout_of_its_input(spark, small):
     table = TrainingTable.whole(inputs.labelled_customers(spark, small))
 
     def probabilities(rows):
-        fitted = classifiers.fit(ForestSettings(trees=5), rows)
+        fitted = ForestSettings(trees=5).fit(Examples.of(rows))
         return RiskModel(table.features, fitted).classify(table.rows)
 
     assert_same_table(probabilities(table.rows), probabilities(table.rows.repartition(5)))
 
 
+def test_the_forest_splits_where_gini_impurity_does(spark, medium):
+    examples = Examples.of(TrainingTable.whole(inputs.labelled_customers(spark, medium)).rows)
+    by_gini = RandomForestClassifier(
+        labelCol="is_high_risk", weightCol="weight", numTrees=30, maxDepth=1, seed=42
+    ).fit(examples.rows.withColumn("weight", balanced_weight(examples.sizes)))
+    ours = ForestSettings(trees=30, max_depth=1).fit(examples)
+    splits = [re.findall(r"If \(.*\)", model.toDebugString) for model in (ours, by_gini)]
+    assert splits[0] == splits[1] and len(splits[0]) == 30
+
+
 def test_one_class_can_be_learned_but_no_rows_cannot(spark, small):
     table = TrainingTable.whole(inputs.labelled_customers(spark, small))
     low_risk = table.rows.where("is_high_risk = 0")
     model = RiskModel(table.features, classifiers.fit_final_forest(low_risk))
     assert set(rows_of(model.classify(low_risk).select("probability"))) == {(0.0,)}
     with pytest.raises(ValueError, match="no customers"):
-        classifiers.fit(FINAL_FOREST, table.rows.where("is_high_risk = 2"))
+        Examples.of(table.rows.where("is_high_risk = 2"))
 
 
 def test_key_label_and_excluded_columns_are_no_features(table):
@@ -154,7 +167,7 @@ def test_the_exported_forest_scores_raw_values_like_the_unsaved_one(spark, mediu
     assert pairwise_auc(labels, result.probability) >= pairwise_auc(labels, values[:, 0])
 
     table = TrainingTable.whole(inputs.labelled_customers(spark, medium))
-    unsaved = RiskModel(table.features, classifiers.fit(FINAL_FOREST, table.rows))
+    unsaved = RiskModel(table.features, FINAL_FOREST.fit(Examples.of(table.rows)))
     assert np.allclose(by_key(unsaved.classify(table.rows)).probability, result.probability)
     nodes = spark.read.parquet(f"{tmp_path}/forest_nodes.parquet")
     assert tuple(nodes.selectExpr("count(DISTINCT tree_id)", "max(node_depth)").first()) == (100, 5)
