@@ -1,4 +1,4 @@
-"""Customer risk scoring on Spark: from payment records to features, labels, models and decisions."""
+"""Customer risk scoring on Spark: from payments to features, labels, models and decisions."""
 
 import sys
 

@@ -9,7 +9,16 @@ from dataclasses import fields
 
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.plans import end_to_end, features, incremental, ingest, labels, profile, scoring, training
+from riskloom.plans import (
+    end_to_end,
+    features,
+    incremental,
+    ingest,
+    labels,
+    profile,
+    scoring,
+    training,
+)
 from riskloom.session import build_session
 from riskloom.streaming import requests, transactions
 from riskloom.streaming.runner import Watch
@@ -68,6 +77,7 @@ _OPTIONS = {
     "month": {"help": "a day of the only month to rebuild", **_DATE},
     "start_at": {"help": "the first stage to run", "choices": end_to_end.STAGES},
     "once": {"help": "stop after the files that are already there", "action": "store_true"},
+    "every_seconds": {"help": "the least time between two batches", "type": int},
     "files_per_batch": {"help": "the most files that one batch takes", "type": int},
     "file_format": {"help": "the format of arriving tables", "choices": ("parquet", "csv", "json")},
 }

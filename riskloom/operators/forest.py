@@ -1,27 +1,33 @@
 """Scoring with a forest that is stored as a table of nodes.
 
 Joining customers to nodes would multiply every row by the number of trees, and thousands of nested
-conditions are more than the JVM will compile. So the nodes travel to the executors as a few flat
-arrays, and each Arrow batch of customers descends all trees there, without a shuffle.
+conditions are more than the JVM will compile. So Arrow batches of customers descend the trees as
+flat arrays instead. A ``Forest`` is small enough to be sent to every executor and needs no shuffle.
+Full-depth trees grow with their training data; beyond a checked size they stay a ``ForestTable``,
+where blocks of trees meet blocks of rows.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.regression import RandomForestRegressionModel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.sources.local import TooManyRowsError
-from riskloom.sources.storage import child, scratch_folder
+from riskloom.schema import FOREST_NODES
+from riskloom.sources.local import local_table
+from riskloom.sources.storage import materialize
 
-# The largest forest that is sent to every executor, about 100 MB. The final model has 6,300 nodes
-# at most.
-MAX_NODES = 2_000_000
+# The most nodes that are sent to every executor, about 60 MB, and the size of a block of trees.
+MAX_NODES = 1_000_000
+ROWS_PER_BLOCK = 200_000
 
-_NODE_COLUMNS = ("tree_id", "node_id", "left_id", "right_id", "feature_no", "threshold")
+# Blocks vote in whole multiples of this fraction, so that sums don't depend on their order.
+VOTE_UNIT = 2.0**-48
+
+_LINKS = ("tree_id", "node_id", "left_id", "right_id", "feature_no", "threshold", "probability")
 
 
 @dataclass(frozen=True)
@@ -29,6 +35,7 @@ class Forest:
     """Trees as arrays with one element per node. A leaf is its own child."""
 
     roots: np.ndarray
+    node_id: np.ndarray
     tree_id: np.ndarray
     depth: np.ndarray
     children: np.ndarray
@@ -36,19 +43,11 @@ class Forest:
     threshold: np.ndarray
     probability: np.ndarray
 
-    @classmethod
-    def collect(cls, nodes: DataFrame) -> "Forest":
-        """Fetch a node table, after checking that it is small enough to be sent around."""
-        table = nodes.select(*_NODE_COLUMNS, "probability").limit(MAX_NODES + 1).toArrow()
-        if table.num_rows > MAX_NODES:
-            raise TooManyRowsError(f"a forest stored as nodes may have {MAX_NODES:,} at most")
-        return cls.of_nodes(table)
-
     @classmethod
     def of_nodes(cls, nodes: pa.Table) -> "Forest":
         """Link nodes with unique ids into trees. The arrays keep the order of the rows."""
         tree_id, node_id, left_id, right_id, feature_no, threshold, probability = (
-            nodes[name].to_numpy() for name in (*_NODE_COLUMNS, "probability")
+            nodes[name].to_numpy() for name in _LINKS
         )
         if len(node_id) == 0:
             raise ValueError("the forest has no trees")
@@ -71,13 +70,18 @@ class Forest:
         feature_no = np.where(is_inner, feature_no, 0).astype(np.intp)
         if feature_no.min() < 0:
             raise ValueError("the forest splits on a feature that the model does not list")
-        return cls(roots, tree_id, depth, children, feature_no, threshold, probability)
+        return cls(roots, node_id, tree_id, depth, children, feature_no, threshold, probability)
 
     @property
     def is_leaf(self) -> np.ndarray:
         """Which nodes are leaves."""
         return self.children[:, 0] == np.arange(len(self.children))
 
+    @property
+    def votes(self) -> np.ndarray:
+        """Each node's probability as a whole number of vote units."""
+        return np.rint(self.probability / VOTE_UNIT).astype(np.int64)
+
     def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """For one tree after the other, the leaf that each row reaches. Ties go left."""
         values, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
@@ -89,43 +93,113 @@ class Forest:
                 node = children[2 * node + goes_right]
             yield node
 
-    def predict(self, inputs: Column) -> Column:
-        """The trees' mean probability for an array of prepared feature values."""
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Append the trees' mean ``probability`` for each row's prepared ``inputs``."""
 
         @F.arrow_udf("double")
-        def forest_probability(batch: pa.Array) -> pa.Array:
-            votes = sum(self.probability[leaf] for leaf in self.leaves(as_matrix(batch)))
-            return pa.array(votes / len(self.roots))
+        def forest_probability(inputs: pa.Array) -> pa.Array:
+            total = sum(self.probability[leaf] for leaf in self.leaves(_as_matrix(inputs)))
+            return pa.array(total / len(self.roots))
 
         # The marker keeps the optimizer from repeating the call in every filter on its result.
-        return forest_probability.asNondeterministic()(inputs)
+        return rows.withColumn("probability", forest_probability.asNondeterministic()("inputs"))
 
+    def stored_form(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
+        """The rows of ``forest_nodes``, given the names of the features."""
+        return local_table(spark, _stored_form(self, features), FOREST_NODES)
+
+
+@dataclass(frozen=True)
+class ForestTable:
+    """A forest of any size, whose ``size`` nodes stay distributed."""
+
+    nodes: DataFrame
+    size: int
+    trees: int
+
+    def classify(self, rows: DataFrame) -> DataFrame:
+        """Append the trees' mean ``probability`` for each row's prepared ``inputs``."""
+
+        def vote(nodes: pa.Table, inputs: np.ndarray) -> np.ndarray:
+            forest = Forest.of_nodes(nodes)
+            return sum(map(forest.votes.take, forest.leaves(inputs)))[:, None]
+
+        numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
+        mean = (F.col("votes")[0] * VOTE_UNIT / self.trees).alias("probability")
+        means = self.sum_votes(numbered, ["row_id"], vote, 1).select("row_id", mean)
+        return numbered.join(means, "row_id").drop("row_id")
+
+    def sum_votes(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        vote: Callable[[pa.Table, np.ndarray], np.ndarray],
+        width: int,
+    ) -> DataFrame:
+        """Per row, its unique ``keys`` and the ``width`` sums of ``votes`` over blocks of trees.
+
+        ``vote`` takes the nodes of one block and a matrix of inputs, and returns whole numbers.
+        """
+        tree_blocks = min(math.ceil(self.size / MAX_NODES), self.trees)
+        row_blocks = max(math.ceil(rows.count() / ROWS_PER_BLOCK), 1)
+        nodes = self.nodes.selectExpr(
+            "*",
+            f"int(pmod(tree_id, {tree_blocks})) as tree_block",
+            f"explode(sequence(0, {row_blocks - 1})) as row_block",
+        )
+        voters = rows.selectExpr(
+            *keys,
+            "inputs",
+            f"explode(sequence(0, {tree_blocks - 1})) as tree_block",
+            f"pmod(hash({', '.join(keys)}), {row_blocks}) as row_block",
+        )
+
+        def meet(block: pa.Table, members: pa.Table) -> pa.Table:
+            votes = np.zeros((members.num_rows, width), np.int64)
+            if block.num_rows and members.num_rows:
+                votes = vote(block, _as_matrix(members["inputs"].combine_chunks()))
+            lists = pa.FixedSizeListArray.from_arrays(votes.ravel(), width)
+            return members.select(keys).append_column("votes", lists.cast(pa.list_(pa.int64())))
+
+        block = ("tree_block", "row_block")
+        schema = f"{rows.select(*keys).schema.toDDL()}, votes array<long>"
+        parts = nodes.groupBy(*block).cogroup(voters.groupBy(*block)).applyInArrow(meet, schema)
+        sums = F.array(*[F.expr(f"sum(votes[{position}])") for position in range(width)])
+        return parts.groupBy(*keys).agg(sums.alias("votes"))
+
+    def stored_form(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
+        """The rows of ``forest_nodes``, given the names of the features."""
+        return self.nodes.groupBy("tree_id").applyInArrow(
+            lambda tree: _stored_form(Forest.of_nodes(tree), features), FOREST_NODES
+        )
 
-def as_matrix(rows: pa.ListArray) -> np.ndarray:
-    """Equally long Arrow lists of doubles as the rows of a matrix."""
-    values = rows.flatten().to_numpy()
-    return values.reshape(len(rows), len(values) // max(len(rows), 1))
 
+def open_forest(nodes: DataFrame) -> Forest | ForestTable:
+    """A node table ready for scoring: fetched if it is small enough, and left in place if not."""
+    nodes = nodes.select(*_LINKS)
+    first = nodes.limit(MAX_NODES + 1).toArrow()
+    if first.num_rows <= MAX_NODES:
+        return Forest.of_nodes(first)
+    return ForestTable(nodes, *nodes.agg(F.count("*"), F.count_distinct("tree_id")).first())
 
-def fitted_nodes(spark: SparkSession, fitted: RandomForestRegressionModel) -> DataFrame:
-    """The node table of an MLlib forest, with the number of training ``rows`` at each node.
 
-    Python has no accessor for the nodes, so they are read from the model's saved form.
-    """
-    saved = child(scratch_folder(spark, "forest"), "model")
-    fitted.save(saved)
-    nodes = spark.read.parquet(child(saved, "data")).select("treeID", "nodeData.*")
+def _as_matrix(rows: pa.ListArray) -> np.ndarray:
+    values = rows.flatten().to_numpy()
+    return values.reshape(len(rows), len(values) // max(len(rows), 1))
 
-    def unique(local_id: str) -> str:
-        return f"shiftleft(bigint(treeID), 32) + if({local_id} < 0, id, {local_id})"
 
-    return nodes.selectExpr(
-        "bigint(treeID) as tree_id",
-        f"{unique('id')} as node_id",
-        f"{unique('leftChild')} as left_id",
-        f"{unique('rightChild')} as right_id",
-        "split.featureIndex as feature_no",
-        "coalesce(get(split.leftCategoriesOrThreshold, 0), 0) as threshold",
-        "least(greatest(prediction, 0), 1) as probability",
-        "rawCount as rows",
+def _stored_form(forest: Forest, features: Sequence[str]) -> pa.Table:
+    left_id, right_id = forest.node_id[forest.children.T]
+    return pa.table(
+        {
+            "node_id": forest.node_id,
+            "tree_id": forest.tree_id,
+            "node_depth": forest.depth,
+            "is_leaf": forest.is_leaf,
+            "feature": np.where(forest.is_leaf, "", np.array(features, object)[forest.feature_no]),
+            "threshold": forest.threshold,
+            "left_id": left_id,
+            "right_id": right_id,
+            "probability": forest.probability,
+        }
     )

@@ -103,7 +103,7 @@ def outliers(
     """One row per value beyond a box plot fence, with its row's ``keep`` columns."""
     table = ExactColumns(df)
 
-    def judge(name: str) -> Column:
+    def placed(name: str) -> Column:
         value = finite(table[name])
         low, high = _fences(_quartile_columns(quartiles, name))
         return F.struct(
@@ -113,8 +113,8 @@ def outliers(
         )
 
     kept = [table[name].alias(name) for name in keep]
-    judged = table.frame.select(*kept, F.inline(F.array(*map(judge, columns))))
-    return judged.where(F.col("side").isNotNull())
+    values = table.frame.select(*kept, F.inline(F.array(*map(placed, columns))))
+    return values.where(F.col("side").isNotNull())
 
 
 def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:

@@ -9,8 +9,8 @@ All columns share the passes, and only cell counts are shuffled.
 """
 
 import math
-from collections import defaultdict
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, Window
@@ -21,7 +21,6 @@ from riskloom.functions.numbers import doubles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-_CELLS_PER_DOUBLING = 64
 _CELLS_PER_SPLIT = 2**16
 
 # Quantiles by column name. A column without finite values has no entry.
@@ -37,45 +36,84 @@ class _Range(NamedTuple):
     skipped: int
 
 
+@dataclass
+class _Search:
+    """The wanted positions in one column, and the values found so far at the ranks beside them."""
+
+    positions: list[float]
+    slack: float
+    found: dict[int, float] = field(default_factory=dict)
+
+    def settle(self, cell: _Range, held: int) -> list[int]:
+        """Note the ranks that a cell decides; return its others, counted from its start."""
+        ranks = {rounded(at) for at in self.positions for rounded in (math.floor, math.ceil)}
+        open_ranks = []
+        for rank in ranks:
+            inside = rank - cell.skipped
+            if not 0 <= inside < held:
+                continue
+            if inside == held - 1:
+                self.found[rank] = cell.high
+            elif inside == 0 or cell.low == cell.high or held <= self.slack:
+                self.found[rank] = cell.low
+            else:
+                open_ranks.append(inside)
+        return open_ranks
+
+    def quantiles(self) -> list[float]:
+        """The values at the positions, once all their ranks are found."""
+
+        def value_at(position: float) -> float:
+            below, above = self.found[math.floor(position)], self.found[math.ceil(position)]
+            weight = position % 1
+            return below if below == above else below * (1 - weight) + above * weight
+
+        return [value_at(position) for position in self.positions]
+
+
 def exact_quantiles(df: DataFrame, columns: Sequence[str], shares: Sequence[float]) -> Quantiles:
     """For each share q, the value at position q * (n - 1) of a column's n sorted finite values.
 
     Positions count from 0, and one between two values is interpolated linearly.
     """
-    table = ExactColumns(df)
-    value = F.col("value")
+    return _quantiles(df, columns, shares, rank_error=0.0, cells_per_doubling=64)
+
+
+def approximate_quantiles(
+    df: DataFrame, columns: Sequence[str], shares: Sequence[float], rank_error: float = 0.001
+) -> Quantiles:
+    """Quantiles that are at most ``rank_error * n`` ranks off, mostly from a single pass.
+
+    The first cells are finer, and a cell is not split once it holds no more values than that.
+    """
+    return _quantiles(df, columns, shares, rank_error, cells_per_doubling=512)
+
+
+def _quantiles(
+    df: DataFrame,
+    columns: Sequence[str],
+    shares: Sequence[float],
+    rank_error: float,
+    cells_per_doubling: int,
+) -> Quantiles:
+    table, value = ExactColumns(df), F.col("value")
     # The offset lifts the logarithm of the smallest double above 0, so the sign orders the cells.
-    magnitude = F.floor((F.log2(F.abs(value)) + 1075) * _CELLS_PER_DOUBLING)
-    first_cells = _cells_around(
+    magnitude = F.floor((F.log2(F.abs(value)) + 1075) * cells_per_doubling)
+    ranges = [_Range(name, -math.inf, math.inf, 0) for name in columns]
+    cells = _cells_around(
         table.finite_values(columns),
         cell=F.coalesce(F.signum(value).cast("long") * magnitude, F.lit(0)),
         wanted=lambda size: F.transform(doubles(shares), lambda share: share * (size - 1)),
     )
-    sizes = {columns[cell.position]: cell.size for cell in first_cells}
-    positions = {name: [share * (size - 1) for share in shares] for name, size in sizes.items()}
-    ranks = {
-        name: {rounded(at) for at in wanted for rounded in (math.floor, math.ceil)}
-        for name, wanted in positions.items()
+    searches = {
+        columns[cell.position]: _Search(
+            [share * (cell.size - 1) for share in shares], slack=rank_error * cell.size
+        )
+        for cell in cells
     }
-
-    found: dict[tuple[str, int], float] = {}
-    ranges, cells = [_Range(name, -math.inf, math.inf, 0) for name in columns], first_cells
-    while pending := _settle(ranges, cells, ranks, found):
+    while pending := _narrow(ranges, cells, searches):
         ranges, cells = list(pending), _split(table, pending)
-
-    return {
-        name: [_interpolate(found[name, math.floor(p)], found[name, math.ceil(p)], p) for p in at]
-        for name, at in positions.items()
-    }
-
-
-def approximate_quantiles(
-    df: DataFrame, columns: Sequence[str], shares: Sequence[float], accuracy: int = 2_000
-) -> Quantiles:
-    """Quantiles from one pass, each a value of its column within ``n / accuracy`` ranks."""
-    sketch = F.percentile_approx("value", doubles(shares), accuracy)
-    rows = ExactColumns(df).finite_values(columns).groupBy("position").agg(sketch).collect()
-    return {columns[position]: values for position, values in rows}
+    return {name: search.quantiles() for name, search in searches.items()}
 
 
 def _cells_around(values: DataFrame, cell: Column, wanted: Callable[[Column], Column]) -> list[Row]:
@@ -95,27 +133,16 @@ def _cells_around(values: DataFrame, cell: Column, wanted: Callable[[Column], Co
     return placed.where(touched).collect()
 
 
-def _settle(
-    ranges: list[_Range],
-    cells: list[Row],
-    ranks: dict[str, set[int]],
-    found: dict[tuple[str, int], float],
+def _narrow(
+    ranges: list[_Range], cells: list[Row], searches: dict[str, _Search]
 ) -> dict[_Range, list[int]]:
-    """Add the ranks that the cells decide to ``found``; return the others by narrowed range."""
-    pending = defaultdict(list)
+    """Show the cells to their searches. Returns the cells still to split, with their open ranks."""
+    pending = {}
     for cell in cells:
         column, _, _, skipped = ranges[cell.position]
-        first = skipped + cell.first
-        last = first + cell.held - 1
-        for rank in ranks[column]:
-            if not first <= rank <= last:
-                continue
-            if rank == first or cell.low == cell.high:
-                found[column, rank] = cell.low
-            elif rank == last:
-                found[column, rank] = cell.high
-            else:
-                pending[_Range(column, cell.low, cell.high, first)].append(rank - first)
+        narrowed = _Range(column, cell.low, cell.high, skipped + cell.first)
+        if open_ranks := searches[column].settle(narrowed, cell.held):
+            pending[narrowed] = open_ranks
     return pending
 
 
@@ -129,8 +156,3 @@ def _split(table: ExactColumns, pending: dict[_Range, list[int]]) -> list[Row]:
         cell=F.floor((value - low) / (high - low) * _CELLS_PER_SPLIT),
         wanted=lambda _: doubles(list(pending.values()))[position],
     )
-
-
-def _interpolate(below: float, above: float, position: float) -> float:
-    weight = position % 1
-    return below if below == above else below * (1 - weight) + above * weight

@@ -5,7 +5,6 @@ from dataclasses import dataclass
 
 from pyspark.ml import Model
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.ml.regression import RegressionModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +12,7 @@ from riskloom.functions.names import ExactColumns
 from riskloom.functions.numbers import finite
 from riskloom.functions.times import utc_hour
 from riskloom.operators.features import observed_features
-from riskloom.operators.forest import Forest
+from riskloom.operators.forest import Forest, ForestTable
 from riskloom.operators.preprocessing import Feature, aligned_values, model_inputs
 from riskloom.operators.requests import validate
 from riskloom.operators.totals import measures
@@ -29,13 +28,10 @@ DECISION = ("risk_probability", "risk_label", "confidence")
 
 @dataclass(frozen=True)
 class RiskModel:
-    """A classifier with its ordered features and their preprocessing. It takes raw units.
-
-    Scoring is row by row: no method adds a shuffle of its own.
-    """
+    """A classifier with its ordered features and their preprocessing. It takes raw units."""
 
     features: Sequence[Feature]
-    classifier: Forest | Model
+    classifier: Forest | ForestTable | Model
 
     @property
     def feature_names(self) -> list[str]:
@@ -49,15 +45,12 @@ class RiskModel:
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Replace the prepared ``inputs`` of each row with its ``probability`` of high risk."""
+        if not isinstance(self.classifier, Model):
+            return self.classifier.classify(rows).drop("inputs")
         keep = [name for name in rows.columns if name != "inputs"]
-        if isinstance(self.classifier, Forest):
-            return rows.select(*keep, self.classifier.predict(F.col("inputs")).alias("probability"))
         vectors = rows.select(*keep, array_to_vector("inputs").alias("features"))
-        if isinstance(self.classifier, RegressionModel):
-            probability = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(1.0))
-        else:
-            probability = vector_to_array("probability")[1]
-        return self.classifier.transform(vectors).select(*keep, probability.alias("probability"))
+        of_label_one = vector_to_array("probability")[1].alias("probability")
+        return self.classifier.transform(vectors).select(*keep, of_label_one)
 
     def predict(self, customers: DataFrame, keep: Sequence[str] = (CUSTOMER,)) -> DataFrame:
         """The ``keep`` columns and ``probability`` for a wide table.

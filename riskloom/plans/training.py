@@ -14,21 +14,20 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import round_half_even
-from riskloom.operators import classifiers, evaluation
+from riskloom.operators import evaluation
 from riskloom.operators.classifiers import (
     FINAL_FOREST,
     BoostingSettings,
-    Examples,
     ForestSettings,
     LogisticSettings,
     Settings,
-    TrainingTable,
 )
 from riskloom.operators.evaluation import CELLS, METRICS, with_prediction
 from riskloom.operators.features import customer_features, rfm_features
 from riskloom.operators.scoring import RiskModel
 from riskloom.operators.segments import Labelling
 from riskloom.operators.splitting import split_report, stratified_split
+from riskloom.operators.training_table import Examples, TrainingTable
 from riskloom.operators.tuning import ForestGrid, best_setting, cross_validate
 from riskloom.plans.features import read_period
 from riskloom.schema import CUSTOMER, LABEL
@@ -224,7 +223,7 @@ def export_final_model(spark: SparkSession, source: str, output: str) -> DataFra
 def save_final_model(customers: DataFrame, folder: str) -> None:
     """Fit the production forest on labelled customers; save it with its preprocessing."""
     table = TrainingTable.whole(customers)
-    model = RiskModel(table.features, classifiers.fit_final_forest(table.rows))
+    model = RiskModel(table.features, FINAL_FOREST.fit(Examples.of(table.rows)))
     save_model(customers.sparkSession, model, folder)
 
 

@@ -5,7 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import deliveries
 from riskloom.queries import inputs
 
-_DECIMAL_SQL = """CASE WHEN regexp_full_match({0}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
+_DECIMAL_SQL = """CASE
+    WHEN regexp_full_match({0}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9]+)?')
     AND isfinite(try_cast({0} AS DOUBLE)) THEN try_cast({0} AS DOUBLE) END"""
 
 PARSED_LINES_SQL = rf"""

@@ -2,9 +2,12 @@
 
 import datetime
 
+from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import features, totals
+from riskloom.operators.stages import CustomerFeaturizer
 from riskloom.operators.vocabulary import Vocabulary, distinct_values, with_indicators
 from riskloom.plans import features as jobs
 from riskloom.queries import inputs
@@ -222,6 +225,21 @@ FROM ({CUSTOMER_FEATURES_SQL})
 """
 
 
+def feature_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's feature vector from a fitted, saved and reloaded ``pyspark.ml`` chain."""
+    transactions = inputs.transactions(spark, data_dir)
+    saved = child(scratch_folder(spark, "stages"), "model")
+    Pipeline(stages=[CustomerFeaturizer()]).fit(transactions).save(saved)
+    vectors = PipelineModel.load(saved).transform(transactions)
+    return vectors.withColumn("features", vector_to_array("features"))
+
+
+FEATURE_VECTORS_SQL = f"""
+SELECT CustomerId, [{", ".join(MEASURES)}] || products || channels AS features
+FROM ({SCALED_CUSTOMER_FEATURES_SQL})
+"""
+
+
 def fit_feature_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn and save what feature building needs later, and return it as reloaded."""
     return jobs.fit_feature_state(spark, _source(data_dir), scratch_folder(spark, "state"))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.functions.names import ExactColumns, numeric_columns
+from riskloom.functions.names import numeric_columns
 from riskloom.operators import preprocessing
 from riskloom.operators.features import scale_measures
 from riskloom.operators.quantiles import approximate_quantiles
@@ -22,7 +22,7 @@ FROM unlabelled_customers
 
 def clean_missing(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten measures with one treatment of null, NaN and infinity, and a count of the gaps."""
-    measures = ExactColumns(inputs.unlabelled_customers(spark, data_dir)).pick([CUSTOMER, *MEASURES])
+    measures = inputs.unlabelled_customers(spark, data_dir).select(CUSTOMER, *MEASURES)
     counted = preprocessing.with_missing_count(measures, MEASURES, "missing_count")
     return preprocessing.blank_missing(counted, MEASURES).fillna(0.0, _ZERO_WHEN_MISSING)
 
@@ -49,7 +49,7 @@ FROM ({_FINITE_CUSTOMERS_SQL})
 
 
 def approx_median_impute(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The customer features with sketched medians in the gaps, and how many each row had."""
+    """The customer features with approximate medians in the gaps, and how many each row had."""
     df = inputs.unlabelled_customers(spark, data_dir)
     columns = numeric_columns(df)
     medians = preprocessing.fit_medians(df, columns, approximate_quantiles)

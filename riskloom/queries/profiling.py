@@ -83,7 +83,7 @@ LEFT JOIN ({_FINITE_VALUES_SQL}) USING (column_name) GROUP BY column_name
 
 
 def approx_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The numeric summary with quartiles from a single-pass sketch."""
+    """The numeric summary with quartiles that may be a thousandth of the rows off."""
     df = inputs.transactions(spark, data_dir)
     return profiling.numeric_summary(df, approximate_quantiles(df, numeric_columns(df), QUARTILES))
 
@@ -220,7 +220,7 @@ FROM ({_FENCED_VALUES_SQL}) GROUP BY column_name, value_count, q1, median, q3
 
 
 def approx_boxplot_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whiskers and outlier counts of amounts and values around sketched quartiles."""
+    """Whiskers and outlier counts of amounts and values around approximate quartiles."""
     df = inputs.transactions(spark, data_dir)
     quartiles = approximate_quantiles(df, MONEY_COLUMNS, QUARTILES)
     return profiling.boxplot_stats(df, MONEY_COLUMNS, quartiles)

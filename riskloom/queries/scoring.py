@@ -42,8 +42,8 @@ def _probabilities_sql(customers: str) -> str:
 
 
 def _transaction_decisions_sql(rows: str) -> str:
-    counts = ", ".join(f"count(*) FILTER ({hit}) AS {n}" for n, hit in PRODUCTION_MATCHES_SQL.items())
-    customers = f"({measures_sql(rows, rows, counts)})"
+    counts = [f"count(*) FILTER ({hit}) AS {name}" for name, hit in PRODUCTION_MATCHES_SQL.items()]
+    customers = f"({measures_sql(rows, rows, ', '.join(counts))})"
     return f"SELECT CustomerId, {_DECISION_SQL} FROM ({_probabilities_sql(customers)})"
 
 

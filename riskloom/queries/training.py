@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import classifiers, splitting
-from riskloom.operators.classifiers import TrainingTable
 from riskloom.operators.scoring import DECISION
+from riskloom.operators.training_table import TrainingTable
 from riskloom.plans import end_to_end, training
 from riskloom.queries import inputs
 from riskloom.queries.features import LATER_PERIOD_START, PRODUCTION_MATCHES_SQL, STANDARDIZED_SQL
@@ -26,6 +26,23 @@ def stratified_folds(spark: SparkSession, data_dir: str) -> DataFrame:
     return splitting.stratified_split(_labels(spark, data_dir))
 
 
+def split_label_balance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size and the high-risk share of the training and the test side."""
+    return splitting.split_report(stratified_folds(spark, data_dir))
+
+
+# With two classes, the larger remainder gets the spare place if the high-risk quota rounds up.
+SPLIT_LABEL_BALANCE_SQL = """
+WITH quotas AS (
+    SELECT count(*) AS n, count(*) FILTER (is_high_risk = 1) AS ones, (n + 4) // 5 AS places,
+           places * ones // n + (2 * (places * ones % n) > n)::BIGINT AS quota
+    FROM labelled_customers)
+SELECT *, 100 * high_risk / customers AS high_risk_pct
+FROM (SELECT unnest(['test', 'train']) AS split, unnest([places, n - places]) AS customers,
+             unnest([quota, ones - quota]) AS high_risk FROM quotas)
+"""
+
+
 def approx_stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """About a fifth of each class held out, such that no one changes side as the table grows."""
     return splitting.stable_split(_labels(spark, data_dir))

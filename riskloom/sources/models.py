@@ -7,15 +7,13 @@ segmentation has ``segment_centres.parquet``.
 
 from collections.abc import Sequence
 
-import numpy as np
-import pyarrow as pa
-from pyspark.ml import PipelineModel
+from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from riskloom.operators.features import FeatureState
-from riskloom.operators.forest import Forest
+from riskloom.operators.forest import open_forest
 from riskloom.operators.preprocessing import Feature
 from riskloom.operators.scoring import RiskModel
 from riskloom.operators.segments import Segmentation, rfm_columns
@@ -40,16 +38,16 @@ class ModelNotFoundError(FileNotFoundError):
 
 def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
     """Save a model with its features and preprocessing, replacing an earlier one of its kind."""
+    is_forest = not isinstance(model.classifier, Model)
 
     def save_classifier() -> None:
-        if isinstance(model.classifier, Forest):
-            nodes = _node_table(model.classifier, model.feature_names)
-            write_table(local_table(spark, nodes, FOREST_NODES), child(folder, NODES))
+        if is_forest:
+            nodes = model.classifier.stored_form(spark, model.feature_names)
+            write_table(nodes, child(folder, NODES))
         else:
             PipelineModel([model.classifier]).write().overwrite().save(child(folder, CLASSIFIER))
 
-    other_kind = CLASSIFIER if isinstance(model.classifier, Forest) else NODES
-    if exists(spark, child(folder, other_kind)):
+    if exists(spark, child(folder, CLASSIFIER if is_forest else NODES)):
         raise FileExistsError(f"{folder} holds another kind of model")
     features = feature_table(spark, model.features)
     concurrently(spark, [save_classifier, lambda: write_table(features, child(folder, FEATURES))])
@@ -62,7 +60,7 @@ def load_model(spark: SparkSession, folder: str) -> RiskModel:
         return RiskModel(features, PipelineModel.load(child(folder, CLASSIFIER)).stages[0])
     position = F.array_position(F.lit([feature.name for feature in features]), F.col("feature"))
     nodes = _read_part(spark, folder, NODES, FOREST_NODES).withColumn("feature_no", position - 1)
-    return RiskModel(features, Forest.collect(nodes))
+    return RiskModel(features, open_forest(nodes))
 
 
 def load_features(spark: SparkSession, folder: str) -> list[Feature]:
@@ -122,20 +120,3 @@ def _feature_rows(stored: DataFrame, folder: str) -> list[Row]:
 
 def _features(rows: Sequence[Row]) -> list[Feature]:
     return [Feature(row.feature, row.fit_median, row.fit_mean, row.fit_scale) for row in rows]
-
-
-def _node_table(forest: Forest, names: Sequence[str]) -> pa.Table:
-    left_id, right_id = forest.children.T
-    return pa.table(
-        {
-            "node_id": np.arange(len(left_id)),
-            "tree_id": forest.tree_id,
-            "node_depth": forest.depth,
-            "is_leaf": forest.is_leaf,
-            "feature": np.where(forest.is_leaf, "", np.array(names, object)[forest.feature_no]),
-            "threshold": forest.threshold,
-            "left_id": left_id,
-            "right_id": right_id,
-            "probability": forest.probability,
-        }
-    )

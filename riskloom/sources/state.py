@@ -6,13 +6,16 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.storage import child, create_marker, list_names
+from riskloom.sources.storage import child, count_matches, create_marker, list_names
 from riskloom.sources.tables import write_table
 
 # Versions take turns in this many folders, which bounds the storage and leaves a reader of the
 # current version undisturbed by the next two updates.
 _FOLDERS = 3
 
+# A marker is named after its version, in this many digits, and its batch.
+_DIGITS = 12
+
 
 @dataclass(frozen=True)
 class Update:
@@ -54,22 +57,24 @@ class StoredState:
 
     def read(self, table: str) -> DataFrame:
         """The current version of a table."""
-        version = len(self.batches())
+        version = self._version()
         if version == 0:
             raise FileNotFoundError(f"no batch has been applied to {self._folder} yet")
         return self._spark.read.parquet(child(self._version_folder(version), table))
 
     def apply(self, batch_id: str, change: Callable[[Update], object]) -> bool:
         """Let ``change`` write the next version, unless the batch is in. Tells whether it ran."""
-        applied = self.batches()
-        if batch_id in applied:
+        name = quote(batch_id, safe="")
+        if count_matches(self._spark, child(self._markers, f"{'?' * _DIGITS}-{name}")):
             return False
-        version = len(applied) + 1
-        previous = self._version_folder(version - 1) if applied else None
-        change(Update(previous, self._version_folder(version)))
-        marker = f"{version:012d}-{quote(batch_id, safe='')}"
-        create_marker(self._spark, child(self._markers, marker))
+        current = self._version()
+        previous = self._version_folder(current) if current else None
+        change(Update(previous, self._version_folder(current + 1)))
+        create_marker(self._spark, child(self._markers, f"{current + 1:0{_DIGITS}d}-{name}"))
         return True
 
+    def _version(self) -> int:
+        return count_matches(self._spark, child(self._markers, "*"))
+
     def _version_folder(self, version: int) -> str:
         return child(self._folder, f"version-{version % _FOLDERS}")

@@ -28,6 +28,12 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
 
 
+def count_matches(spark: SparkSession, pattern: str) -> int:
+    """How many files and folders a glob pattern matches."""
+    file_system, path = _resolve(spark, pattern)
+    return len(file_system.globStatus(path) or [])
+
+
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """One non-empty file that Spark would read at a file, folder or glob pattern, if any."""
     file_system, path = _resolve(spark, location)

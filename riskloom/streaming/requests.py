@@ -1,5 +1,9 @@
 """Streaming jobs over arriving scoring requests. The model is loaded once, at the start."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,5 +44,15 @@ def monitor_decisions(
     answers = load_model(spark, model).answer(watch.read(spark, source, REQUESTS))
     # Scoring first means that only four small columns, and no bodies, go through the shuffle.
     outcomes = answers.select("request_id", "received_at", "risk_probability", "risk_label")
-    counts = hourly_decision_counts(outcomes.dropDuplicates(["request_id"]))
-    return watch.publish(counts, output, "hourly_counts")
+    distinct = outcomes.mapInArrow(_thin_copies, outcomes.schema).dropDuplicates(["request_id"])
+    return watch.publish(hourly_decision_counts(distinct), output, "hourly_counts")
+
+
+def _thin_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Drop copies within each Arrow batch, so that a storm of retries cannot flood one task.
+
+    Deduplication in a stream, unlike in a batch job, has no such step ahead of its shuffle.
+    """
+    for batch in batches:
+        ids = batch["request_id"]
+        yield batch.take(pc.index_in(pc.unique(ids), ids))

@@ -19,9 +19,10 @@ from riskloom.sources.tables import CSV_DIALECT
 
 @dataclass(frozen=True)
 class Watch:
-    """How a folder is watched. With ``once``, the job stops when it has caught up."""
+    """How a folder is watched: ``once``, until the job has caught up, or at an interval."""
 
     once: bool = False
+    every_seconds: int = 0
     files_per_batch: int | None = None
     file_format: str = "parquet"
 
@@ -33,7 +34,8 @@ class Watch:
 
     def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
         """The rows of the files that arrive in a folder, against a declared schema."""
-        options = CSV_DIALECT if self.file_format == "csv" else {"timeZone": "UTC"}
+        checked_csv = {**CSV_DIALECT, "enforceSchema": "false"}
+        options = checked_csv if self.file_format == "csv" else {"timeZone": "UTC"}
         return self.reader(spark).load(folder, self.file_format, schema, **options)
 
     def start(
@@ -47,6 +49,8 @@ class Watch:
         writer = stream.writeStream.outputMode(mode).foreachBatch(handle)
         if self.once:
             writer = writer.trigger(availableNow=True)
+        else:
+            writer = writer.trigger(processingTime=f"{self.every_seconds} seconds")
         return writer.start(checkpointLocation=child(output, "_checkpoint"))
 
     def publish(self, aggregate: DataFrame, output: str, table: str) -> StreamingQuery:

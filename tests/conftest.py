@@ -31,7 +31,7 @@ def small():
 
 @pytest.fixture(scope="session")
 def medium():
-    """A data folder with enough customers to judge a model by."""
+    """A data folder with enough customers to measure a model on."""
     return data_folder("sf0.01")
 
 

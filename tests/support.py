@@ -11,7 +11,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 HEADER = (
-    "TransactionId,CustomerId,TransactionStartTime,Amount,Value,ProductCategory,ChannelId,FraudResult"
+    "TransactionId,CustomerId,TransactionStartTime,Amount,Value,"
+    "ProductCategory,ChannelId,FraudResult"
 )
 
 
@@ -33,7 +34,7 @@ def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tab
     """Equal column names, types and rows, in any row order, with doubles equal to nine digits."""
     actual, expected = (t.toArrow() if isinstance(t, DataFrame) else t for t in (actual, expected))
     assert actual.column_names == expected.column_names
-    assert list(map(_type_name, actual.schema.types)) == list(map(_type_name, expected.schema.types))
+    assert _type_name(pa.struct(actual.schema)) == _type_name(pa.struct(expected.schema))
     assert_same_rows(rows_of(actual), rows_of(expected))
 
 

@@ -14,19 +14,20 @@ def test_every_required_parameter_has_an_option(name):
     parameters = list(inspect.signature(cli.JOBS[name]).parameters.values())[1:]
     required = [one.name for one in parameters if one.default is one.empty]
     values = {"kind": "random_forest", "loaded_before": "2024-05-01"}
-    flags = {one: "--input" if one == "source" else "--" + one.replace("_", "-") for one in required}
+    flags = {one: "--" + one.replace("source", "input").replace("_", "-") for one in required}
     argv = [text for one, flag in flags.items() for text in (flag, values.get(one, "somewhere"))]
     assert set(required) <= set(vars(cli.build_parser().parse_args([name, *argv])))
 
 
 def test_a_batch_job_runs_and_shows_its_result(spark, small, tmp_path, capsys):
-    source = inputs.location(small, "raw_transactions")
-    cli.main(["features", "--input", source, "--output", f"{tmp_path}/out", "--scaled", "--show", "2"])
+    source, output = inputs.location(small, "raw_transactions"), f"{tmp_path}/out"
+    cli.main(["features", "--input", source, "--output", output, "--scaled", "--show", "2"])
     assert "monetary_log" in capsys.readouterr().out
     assert list((tmp_path / "out").glob("*.csv"))
 
 
 def test_a_streaming_job_catches_up_and_stops(spark, odd_transactions, tmp_path):
-    odd_transactions.write.parquet(f"{tmp_path}/in")
-    cli.main(["stream-measures", "--input", f"{tmp_path}/in", "--output", f"{tmp_path}/out", "--once"])
-    assert StoredState(spark, f"{tmp_path}/out").read("measures").count() == 5
+    source, output = f"{tmp_path}/in", f"{tmp_path}/out"
+    odd_transactions.write.parquet(source)
+    cli.main(["stream-measures", "--input", source, "--output", output, "--once"])
+    assert StoredState(spark, output).read("measures").count() == 5

@@ -91,7 +91,8 @@ def results(table):
 
 
 def test_the_earliest_of_equal_runs_is_the_best(results):
-    assert rows_of(evaluation.best_runs(results).select("experiment", "run_id")) == [("spring", "r2")]
+    best = evaluation.best_runs(results).select("experiment", "run_id")
+    assert rows_of(best) == [("spring", "r2")]
     compared = evaluation.compare_runs(results).select("run_id", "train_order", "roc_auc")
     assert_same_rows(compared, [("r2", 1, 0.8333), ("r1", 2, 0.8333), ("r3", 1, None)])
 

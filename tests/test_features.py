@@ -94,7 +94,8 @@ def test_merged_totals_equal_the_totals_of_all_rows_even_for_large_means(odd_tra
     vocabulary = learn_vocabulary(df)
     first = F.col("Value").isin(100, 300, 40, 20, 999).eqNullSafe(True)
     halves = [totals.customer_totals(df.where(side), vocabulary) for side in (first, ~first)]
-    assert_same_table(totals.merge_totals(*halves, vocabulary), totals.customer_totals(df, vocabulary))
+    merged = totals.merge_totals(*halves, vocabulary)
+    assert_same_table(merged, totals.customer_totals(df, vocabulary))
 
 
 def test_a_reloaded_state_is_applied_frozen(spark, odd_transactions, tmp_path):
@@ -162,8 +163,8 @@ def test_each_month_equals_the_measures_of_all_rows_so_far(three_months):
 def test_rerunning_one_month_replaces_only_that_month(spark, three_months, tmp_path):
     three_months.write.parquet(f"{tmp_path}/first")
     three_months.withColumn("Amount", F.lit(1.0)).write.parquet(f"{tmp_path}/second")
-    output = f"{tmp_path}/history"
+    output, february = f"{tmp_path}/history", datetime.date(2024, 2, 9)
     jobs.backfill_monthly_rfm(spark, f"{tmp_path}/first", output)
-    history = jobs.backfill_monthly_rfm(spark, f"{tmp_path}/second", output, datetime.date(2024, 2, 9))
+    history = jobs.backfill_monthly_rfm(spark, f"{tmp_path}/second", output, february)
     totals_of_a = history.where("CustomerId = 'a'").select(F.month("month_start"), "monetary")
     assert_same_rows(totals_of_a, [(1, 40.0), (2, 2.0), (4, -1.0)])

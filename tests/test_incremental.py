@@ -27,7 +27,7 @@ def test_each_load_leaves_the_features_of_all_rows_so_far(spark, odd_transaction
     assert applied.read("vocabulary").first().products[:2] == ["airtime", "financial_services"]
 
 
-def test_a_load_that_stops_before_its_commit_counts_once(spark, odd_transactions, tmp_path, monkeypatch):
+def test_a_load_stopped_midway_counts_once(spark, odd_transactions, tmp_path, monkeypatch):
     def stop(*_):
         raise InterruptedError
 
@@ -54,9 +54,10 @@ def test_the_latest_valid_request_decides_in_any_batch_order(spark, small, table
         [request(4, 2, "a"), request(5, 1, "b"), request(1, 5, "a")],
         [request(6, 9, "a", valid=False), request(7, 1, "c", valid=False), request(8, 1, "A")],
     ]
+    source, output = f"{tmp_path}/in", f"{tmp_path}/out"
     for number in order:
-        table(batches[number], REQUESTS).write.mode("overwrite").parquet(f"{tmp_path}/in")
-        stored = incremental.upsert_decisions(spark, f"{tmp_path}/in", str(number), small, f"{tmp_path}/out")
+        table(batches[number], REQUESTS).write.mode("overwrite").parquet(source)
+        stored = incremental.upsert_decisions(spark, source, str(number), small, output)
     assert_same_rows(stored.select("CustomerId", "request_id"), [("a", 1), ("b", 5), ("A", 8)])
     answers = load_model(spark, small).answer(table(sum(batches, []), REQUESTS))
     assert set(rows_of(stored)) <= set(rows_of(answers.select(stored.columns)))

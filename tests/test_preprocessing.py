@@ -27,7 +27,8 @@ def test_scaling_uses_the_population_deviation_and_skips_gaps(table):
 
 def test_a_constant_column_scales_to_exactly_zero(table):
     df = table([(0.1,)] * 1_000, "x double")
-    assert set(rows_of(preprocessing.standardize(df, preprocessing.fit_scaling(df, ["x"])))) == {(0,)}
+    scaled = preprocessing.standardize(df, preprocessing.fit_scaling(df, ["x"]))
+    assert set(rows_of(scaled)) == {(0,)}
 
 
 def test_scales_are_learned_after_filling_and_not_for_counts(table):
@@ -44,7 +45,7 @@ def test_alignment_matches_exact_names_and_keeps_gaps(table):
     assert_same_rows(aligned, [("c1", math.nan, 0.0)])
 
 
-def test_a_sketched_fill_is_one_value_near_the_middle(spark, medium):
+def test_an_approximate_fill_is_one_value_near_the_middle(spark, medium):
     before = run_sql("FROM unlabelled_customers ORDER BY CustomerId", medium)
     after = queries.approx_median_impute(spark, medium).toArrow().sort_by("CustomerId")
     gaps = np.zeros(before.num_rows, int)

@@ -75,7 +75,8 @@ def test_class_balance_lists_an_absent_class_and_counts_nulls_in_the_total(table
 
 def test_preview_puts_nan_after_numbers_and_nulls_last(table):
     df = table([(None,), (math.nan,), (math.inf,), (1.0,), (1.0,)], "x double")
-    assert_same_rows(profiling.preview(df, [], 4), [(1, 1.0), (2, 1.0), (3, math.inf), (4, math.nan)])
+    first = profiling.preview(df, [], rows=4)
+    assert_same_rows(first, [(1, 1.0), (2, 1.0), (3, math.inf), (4, math.nan)])
 
 
 @pytest.mark.parametrize("width", [3, 6, 12])
@@ -106,7 +107,7 @@ def test_an_empty_table_still_has_a_full_correlation_matrix(table, width):
     assert_same_rows(correlations(df, names), [(a, b, 0, None) for a in names for b in names])
 
 
-def test_sketched_profiles_keep_everything_but_the_quartiles_exact(spark, small):
+def test_approximate_profiles_keep_everything_but_the_quartiles_exact(spark, small):
     quartiles = ["q1", "median", "q3"]
     exact = run_sql(queries.NUMERIC_SUMMARY_SQL, small).drop_columns(quartiles)
     assert_same_table(queries.approx_numeric_summary(spark, small).drop(*quartiles), exact)

@@ -1,4 +1,4 @@
-"""Exact and sketched quantiles against sorting."""
+"""Exact and approximate quantiles against sorting."""
 
 import math
 
@@ -60,7 +60,7 @@ def test_the_median_of_an_even_count_is_the_mean_of_the_middle_two(table):
     assert exact_quantiles(table([(1,), (2,), (3,), (10,)], "x int"), ["x"], [0.5]) == {"x": [2.5]}
 
 
-def test_sketched_quantiles_are_within_a_thousandth_of_their_rank(table):
+def test_approximate_quantiles_are_within_a_thousandth_of_their_rank(table):
     size = 50_000
     columns = hard_columns(size)
     found = approximate_quantiles(as_table(table, columns), list(columns), QUARTILES)

@@ -44,6 +44,7 @@ CASES = [
     (features.join_features, features.JOINED_FEATURES_SQL),
     (features.build_customer_features, features.CUSTOMER_FEATURES_SQL),
     (features.scaled_customer_features, features.SCALED_CUSTOMER_FEATURES_SQL),
+    (features.feature_vectors, features.FEATURE_VECTORS_SQL),
     (features.fit_feature_state, features.FEATURE_STATE_SQL),
     (features.fit_apply_features, features.LATER_PERIOD_FEATURES_SQL),
     (features.monthly_rfm_backfill, features.MONTHLY_RFM_SQL),
@@ -55,6 +56,7 @@ CASES = [
     (segments.segment_profile, segments.SEGMENT_PROFILE_SQL),
     (segments.riskiest_segment, segments.RISKIEST_SEGMENT_SQL),
     (segments.segment_migration, segments.SEGMENT_MIGRATION_SQL),
+    (training.split_label_balance, training.SPLIT_LABEL_BALANCE_SQL),
     (training.class_weights, training.CLASS_WEIGHTS_SQL),
     (training.training_frame, training.TRAINING_FRAME_SQL),
     (evaluation.confusion_matrix, evaluation.CONFUSION_MATRIX_SQL),

@@ -87,9 +87,10 @@ def test_a_body_of_broken_bytes_is_malformed(spark):
 
 
 def test_skew_counts_a_retry_once_and_has_no_shift_for_a_constant(table):
-    bodies = [(1, {"recency": 10}), (1, {"recency": 10}), (2, {"recency": 20, "product_tv": 1}), (3, {})]
+    bodies = [(1, {"recency": 10})] * 2 + [(2, {"recency": 20, "product_tv": 1}), (3, {})]
     logged = table([(no, json.dumps(body)) for no, body in bodies], "request_id long, body string")
-    training = table([(1.0, 0.1, 0), (3.0, 0.1, 2)] * 9, "recency double, fraud_rate double, product_tv long")
+    columns = "recency double, fraud_rate double, product_tv long"
+    training = table([(1.0, 0.1, 0), (3.0, 0.1, 2)] * 9, columns)
     assert_same_rows(
         requests.skew_report(requests.validate(logged, FIELDS), training, FIELDS),
         [

@@ -10,7 +10,6 @@ from riskloom.operators.evaluation import with_prediction
 from riskloom.plans import scoring as jobs
 from riskloom.queries import inputs
 from riskloom.schema import FOREST_NODES, MODEL_FEATURES
-from riskloom.sources.local import TooManyRowsError
 from riskloom.sources.models import ModelNotFoundError, load_model, save_model
 from tests.support import assert_same_rows, assert_same_table, plan_of
 
@@ -36,7 +35,9 @@ def saved(table, tmp_path):
     return save
 
 
-def test_values_are_scaled_ties_go_left_and_gaps_take_the_saved_median(spark, table, saved):
+@pytest.mark.parametrize("max_nodes", [2, 1_000], ids=["in blocks", "fetched"])
+def test_ties_go_left_and_gaps_take_the_saved_median(spark, table, saved, monkeypatch, max_nodes):
+    monkeypatch.setattr(forest, "MAX_NODES", max_nodes)
     rows = [("tie", 30.0, 0), ("half", 31.0, 0), ("high", 31.0, 1), ("gaps", math.nan, None)]
     customers = table(rows, "CustomerId string, recency double, product_tv int")
     model = load_model(spark, saved(NODES))
@@ -62,15 +63,10 @@ def test_a_damaged_forest_is_refused(spark, saved, nodes, complaint):
         load_model(spark, saved(nodes))
 
 
-def test_a_forest_too_large_to_send_is_refused(spark, saved, monkeypatch):
-    monkeypatch.setattr(forest, "MAX_NODES", 5)
-    with pytest.raises(TooManyRowsError):
-        load_model(spark, saved(NODES))
-
-
 def test_a_missing_model_fails_before_anything_is_written(spark, small, tmp_path):
+    source = inputs.location(small, "score_requests")
     with pytest.raises(ModelNotFoundError, match="no saved model"):
-        jobs.score_requests(spark, inputs.location(small, "score_requests"), str(tmp_path), f"{tmp_path}/out")
+        jobs.score_requests(spark, source, str(tmp_path), f"{tmp_path}/out")
     assert not (tmp_path / "out").exists()
 
 

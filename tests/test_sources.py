@@ -12,7 +12,7 @@ from riskloom.sources import storage
 from riskloom.sources.local import TooManyRowsError, collect_at_most
 from riskloom.sources.state import StoredState
 from riskloom.sources.tables import read_customers, read_transactions, write_csv
-from tests.support import HEADER, assert_same_rows, assert_same_table, rows_of
+from tests.support import HEADER, assert_same_table, rows_of
 
 
 def test_customer_csv_round_trips_every_value_and_name(spark, table, tmp_path):
@@ -39,7 +39,8 @@ def test_csv_columns_are_matched_by_name_and_bare_times_are_utc(spark, tmp_path)
 
 
 @pytest.mark.parametrize(
-    "time", ["TIMESTAMP_NTZ '2024-07-01 10:00'", "'2024-07-01T13:00:00+03:00'", "'2024-07-01 10:00'"]
+    "time",
+    ["TIMESTAMP_NTZ '2024-07-01 10:00'", "'2024-07-01T13:00:00+03:00'", "'2024-07-01 10:00'"],
 )
 def test_parquet_columns_are_brought_to_the_declared_types(spark, tmp_path, time):
     spark.sql(f"SELECT 7 AS CustomerId, {time} AS TransactionStartTime").write.save(f"{tmp_path}/t")
@@ -57,7 +58,8 @@ def test_absent_columns_and_files_fail_clearly(spark, tmp_path):
 
 def test_a_file_with_other_columns_is_not_read_by_position(spark, tmp_path):
     (tmp_path / "a.csv").write_text(f"{HEADER}\nt1,c1,,1,2,,,\n")
-    (tmp_path / "b.csv").write_text(f"{HEADER.replace('Amount,Value', 'Value,Amount')}\n,,,2,1,,,\n")
+    swapped = HEADER.replace("Amount,Value", "Value,Amount")
+    (tmp_path / "b.csv").write_text(f"{swapped}\nt2,c1,,2,1,,,\n")
     with pytest.raises(Exception, match="header does not conform"):
         read_transactions(spark, str(tmp_path)).collect()
 

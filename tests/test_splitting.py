@@ -13,8 +13,9 @@ from tests.support import assert_same_rows, assert_same_table, pairwise_auc, pla
 
 
 def customers(spark, zeros, ones):
-    rows = spark.range(zeros + ones)
-    return rows.selectExpr("format_string('c%06d', id) CustomerId", f"int(id < {ones}) is_high_risk")
+    return spark.range(zeros + ones).selectExpr(
+        "format_string('c%06d', id) AS CustomerId", f"int(id < {ones}) AS is_high_risk"
+    )
 
 
 @pytest.mark.parametrize(

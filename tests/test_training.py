@@ -10,11 +10,12 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 import riskloom
-from riskloom.operators import classifiers
-from riskloom.operators.classifiers import FINAL_FOREST, Examples, ForestSettings, TrainingTable
+from riskloom.operators import classifiers, forest
+from riskloom.operators.classifiers import FINAL_FOREST, ForestSettings
 from riskloom.operators.evaluation import METRICS
 from riskloom.operators.scoring import RiskModel
 from riskloom.operators.splitting import balanced_weight
+from riskloom.operators.training_table import Examples, TrainingTable, feature_columns
 from riskloom.operators.tuning import ForestGrid
 from riskloom.plans import end_to_end, training
 from riskloom.queries import inputs, segments
@@ -95,14 +96,33 @@ def test_the_forest_splits_where_gini_impurity_does(spark, medium):
         labelCol="is_high_risk", weightCol="weight", numTrees=30, maxDepth=1, seed=42
     ).fit(examples.rows.withColumn("weight", balanced_weight(examples.sizes)))
     ours = ForestSettings(trees=30, max_depth=1).fit(examples)
-    splits = [re.findall(r"If \(.*\)", model.toDebugString) for model in (ours, by_gini)]
-    assert splits[0] == splits[1] and len(splits[0]) == 30
+    splits = re.findall(r"If \(feature (\d+) <= (.*)\)", by_gini.toDebugString)
+    assert ours.feature_no[ours.roots].tolist() == [int(feature) for feature, _ in splits]
+    assert ours.threshold[ours.roots].tolist() == [float(threshold) for _, threshold in splits]
+
+
+def test_a_large_forest_is_grown_in_parts_and_never_fetched(spark, small, tmp_path, monkeypatch):
+    customers = inputs.labelled_customers(spark, small)
+    table = TrainingTable.whole(customers)
+    with monkeypatch.context() as tight:
+        tight.setattr(classifiers, "NODES_PER_FIT", 1_000)
+        tight.setattr(forest, "MAX_NODES", 80)
+        tight.setattr(forest, "ROWS_PER_BLOCK", 200)
+        grown = ForestSettings(trees=5).fit(Examples.of(table.rows))
+        assert isinstance(grown, forest.ForestTable) and grown.trees == 5
+        save_model(spark, RiskModel(table.features, grown), str(tmp_path))
+        in_blocks = load_model(spark, str(tmp_path)).predict(customers.union(customers))
+    fetched = load_model(spark, str(tmp_path))
+    assert isinstance(fetched.classifier, forest.Forest)
+    assert_same_table(in_blocks, fetched.predict(customers.union(customers)))
+    trees = fetched.classifier
+    assert len({tuple(np.sort(trees.threshold[trees.tree_id == no])) for no in range(5)}) == 5
 
 
 def test_one_class_can_be_learned_but_no_rows_cannot(spark, small):
     table = TrainingTable.whole(inputs.labelled_customers(spark, small))
     low_risk = table.rows.where("is_high_risk = 0")
-    model = RiskModel(table.features, classifiers.fit_final_forest(low_risk))
+    model = RiskModel(table.features, FINAL_FOREST.fit(Examples.of(low_risk)))
     assert set(rows_of(model.classify(low_risk).select("probability"))) == {(0.0,)}
     with pytest.raises(ValueError, match="no customers"):
         Examples.of(table.rows.where("is_high_risk = 2"))
@@ -110,9 +130,9 @@ def test_one_class_can_be_learned_but_no_rows_cannot(spark, small):
 
 def test_key_label_and_excluded_columns_are_no_features(table):
     df = table([], "CustomerId long, a double, note string, is_high_risk int, b long, c long")
-    assert classifiers.feature_columns(df, exclude=["b"]) == ["a", "c"]
+    assert feature_columns(df, exclude=["b"]) == ["a", "c"]
     with pytest.raises(ValueError, match="typo"):
-        classifiers.feature_columns(df, exclude=["typo"])
+        feature_columns(df, exclude=["typo"])
 
 
 def test_without_the_defining_measures_only_the_other_features_count(spark, medium, frame):
@@ -171,17 +191,18 @@ def test_the_exported_forest_scores_raw_values_like_the_unsaved_one(spark, mediu
     assert np.allclose(by_key(unsaved.classify(table.rows)).probability, result.probability)
     nodes = spark.read.parquet(f"{tmp_path}/forest_nodes.parquet")
     assert tuple(nodes.selectExpr("count(DISTINCT tree_id)", "max(node_depth)").first()) == (100, 5)
-    with pytest.raises(FileExistsError):
+    (tmp_path / "classifier").mkdir()
+    with pytest.raises(FileExistsError, match="another kind"):
         save_model(spark, unsaved, str(tmp_path))
 
 
-def test_a_second_export_replaces_the_first_and_loads_in_a_new_session(spark, small, medium, tmp_path):
+def test_the_latest_export_loads_in_a_new_session(spark, small, medium, tmp_path):
     model, source = f"{tmp_path}/model", inputs.location(small, "labelled_customers")
     training.export_final_model(spark, inputs.location(medium, "labelled_customers"), model)
     exported = training.export_final_model(spark, source, model)
-    command = ["score-table", "--input", source, "--model", model, "--output", f"{tmp_path}/out"]
-    checkout = Path(riskloom.__file__).parent.parent
-    subprocess.run([sys.executable, "-m", "riskloom", *command], cwd=checkout, check=True, timeout=300)
+    command = [sys.executable, "-m", "riskloom", "score-table"]
+    command += ["--input", source, "--model", model, "--output", f"{tmp_path}/out"]
+    subprocess.run(command, cwd=Path(riskloom.__file__).parent.parent, check=True, timeout=300)
     scored = spark.read.parquet(f"{tmp_path}/out")
     assert np.array_equal(by_key(scored).risk_probability, by_key(exported).probability)
 
@@ -191,8 +212,8 @@ def test_early_features_predict_the_later_label(spark, medium):
     assert_sound_predictions(result)
     early = "SELECT DISTINCT CustomerId FROM raw_transactions WHERE LoadDate < '2024-05-01'"
     assert set(result.CustomerId) == set(run_sql(early, medium)[0].to_pylist()) - {None}
-    labels = dict(rows_of(segments.label_customers(spark, medium).select("CustomerId", "is_high_risk")))
-    assert result.is_high_risk.tolist() == [labels[key] for key in result.CustomerId]
+    labels = segments.label_customers(spark, medium).toPandas().set_index("CustomerId").is_high_risk
+    assert result.is_high_risk.tolist() == labels[result.CustomerId].tolist()
     assert area_on_test_rows(result) >= area_on_test_rows(result, "early_recency") - 0.03
 
 
