@@ -52,3 +52,13 @@ class ExactColumns:
 def numeric_columns(df: DataFrame) -> list[str]:
     """The names of the integer, decimal and floating columns, in table order."""
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
+
+
+def distinct_ignoring_case(names: Iterable[str]) -> list[str]:
+    """The names as Parquet can hold them: one that differs only by case gets a trailing ``_``."""
+    distinct: dict[str, str] = {}
+    for name in names:
+        while name.lower() in distinct:
+            name += "_"
+        distinct[name.lower()] = name
+    return list(distinct.values())

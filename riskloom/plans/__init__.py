@@ -1 +1,5 @@
-"""Batch jobs. Each takes input and output locations and returns what it stored."""
+"""Batch jobs.
+
+Each reads from input locations, writes named tables into an output folder and returns its main
+result as stored. A rerun replaces those tables and leaves everything else in the folder alone.
+"""

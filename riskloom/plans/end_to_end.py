@@ -24,12 +24,12 @@ def transactions_to_risk_scores(
     Every stage reads only what the stages before it stored, so the chain can start at any of them.
     """
     stages = STAGES[STAGES.index(start_at) :]
-    features, model = child(output, "features"), child(output, "model")
+    model = child(output, "model")
 
     if "features" in stages:
-        build_features(spark, source, features)
+        build_features(spark, source, output)
     if "labels" in stages:
-        customers = materialize(read_customers(spark, features))
+        customers = materialize(read_customers(spark, child(output, "features")))
         labelling = Labelling.fit(customers, standard_units=True)
         store_labelling(labelling, labelling.label(customers), output)
     labelled = materialize(read_customers(spark, child(output, "labelled"), [LABEL]))

@@ -21,9 +21,11 @@ from riskloom.sources.tables import read_transactions, write_csv, write_table
 def build_features(
     spark: SparkSession, source: str, output: str, scaled: bool = False
 ) -> DataFrame:
-    """Replace the CSV feature table: a row per customer, without gaps, in raw or standard units."""
+    """Replace the CSV table ``features``: a filled row per customer, in raw or standard units."""
     customers = features.customer_features(read_transactions(spark, source, FEATURE_INPUTS))
-    return write_csv(features.scale_measures(customers) if scaled else customers, output)
+    if scaled:
+        customers = features.scale_measures(customers)
+    return write_csv(customers, child(output, "features"))
 
 
 def deliveries_to_features(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -62,15 +64,16 @@ def apply_feature_state(
     output: str,
     loaded_from: datetime.date | None = None,
 ) -> DataFrame:
-    """Replace the CSV feature table with standardized features under a saved state."""
+    """Replace the CSV table ``features`` with standardized features under a saved state."""
     transactions = read_period(spark, source, start=loaded_from)
-    return write_csv(load_feature_state(spark, state).transform(transactions), output)
+    customers = load_feature_state(spark, state).transform(transactions)
+    return write_csv(customers, child(output, "features"))
 
 
 def backfill_monthly_rfm(
     spark: SparkSession, source: str, output: str, month: datetime.date | None = None
 ) -> DataFrame:
-    """Rebuild the history of month-end measures, partitioned by month: all of it, or one month."""
+    """Rebuild ``monthly_rfm``, the month-end measures by month: all of it, or one month."""
     transactions = read_transactions(spark, source, SPENDING_INPUTS)
     if month is None:
         history, replaced = monthly_rfm(transactions), "static"
@@ -78,9 +81,10 @@ def backfill_monthly_rfm(
         month = month.replace(day=1)
         so_far = transactions.where(utc_month(F.col(TIME)) <= month)
         history, replaced = monthly_rfm(so_far).where(F.col("month_start") == month), "dynamic"
+    table = child(output, "monthly_rfm")
     writer = history.write.mode("overwrite").option("partitionOverwriteMode", replaced)
-    writer.partitionBy("month_start").parquet(output)
-    return spark.read.schema(history.schema).parquet(output).select(*history.columns)
+    writer.partitionBy("month_start").parquet(table)
+    return spark.read.schema(history.schema).parquet(table).select(*history.columns)
 
 
 def read_period(

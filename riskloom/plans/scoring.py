@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.names import ExactColumns
+from riskloom.functions.names import ExactColumns, distinct_ignoring_case
 from riskloom.operators import scoring
 from riskloom.operators.requests import validate
 from riskloom.operators.scoring import DECISION, RiskModel
@@ -32,13 +32,13 @@ def validate_requests(spark: SparkSession, source: str, model: str, output: str)
     fields = [feature.name for feature in load_features(spark, model)]
     validated = validate(spread(read_table(spark, source, REQUESTS)), fields)
     values = [f"features[{position}]" for position in range(len(fields))]
+    columns = distinct_ignoring_case(fields)
     with cached(_slim(validated, "features")) as verdicts:
         typed = verdicts.where("accepted").selectExpr(*_ENVELOPE, *values)
-        stored = write_tables(
-            {"accepted": typed.toDF(*_ENVELOPE, *fields), "quarantine": _rejects(verdicts)}, output
-        )
+        tables = {"accepted": typed.toDF(*_ENVELOPE, *columns), "quarantine": _rejects(verdicts)}
+        stored = write_tables(tables, output)
     accepted = ExactColumns(stored["accepted"])
-    packed = accepted.pick(_ENVELOPE, {"features": F.array(*[accepted[name] for name in fields])})
+    packed = accepted.pick(_ENVELOPE, {"features": F.array(*[accepted[name] for name in columns])})
     return all_requests(packed, stored["quarantine"])
 
 
@@ -69,14 +69,16 @@ def all_requests(accepted: DataFrame, quarantine: DataFrame) -> DataFrame:
 
 
 def score_feature_table(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
-    """Replace the decisions with those for a feature table, whatever its columns and gaps."""
-    return write_table(load_model(spark, model).decide(read_customers(spark, source)), output)
+    """Replace ``decisions`` with those for a feature table, whatever its columns and gaps."""
+    decisions = load_model(spark, model).decide(read_customers(spark, source))
+    return write_table(decisions, child(output, "decisions"))
 
 
 def score_transactions(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
-    """Replace the decisions with one for every customer who appears in the transactions."""
+    """Replace ``decisions`` with one for every customer who appears in the transactions."""
     transactions = read_transactions(spark, source, FEATURE_INPUTS)
-    return write_table(load_model(spark, model).decide_from_transactions(transactions), output)
+    decisions = load_model(spark, model).decide_from_transactions(transactions)
+    return write_table(decisions, child(output, "decisions"))
 
 
 def changes_after_delivery(

@@ -249,7 +249,7 @@ def predict_later_label(
     rows = table.rows.select(
         CUSTOMER, F.col("recency").alias("early_recency"), LABEL, "split", "inputs"
     )
-    return write_table(with_prediction(model.classify(rows)), output)
+    return write_table(with_prediction(model.classify(rows)), child(output, "predictions"))
 
 
 def _comparison(spark: SparkSession, runs: Sequence[Run], train_rows: int) -> DataFrame:

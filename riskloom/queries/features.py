@@ -251,9 +251,8 @@ FEATURE_STATE_SQL = feature_state_sql("raw_transactions")
 def fit_apply_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit feature building on the earlier period and apply it, frozen, to the later one."""
     source, folder = _source(data_dir), scratch_folder(spark, "periods")
-    state, output = child(folder, "state"), child(folder, "features")
-    jobs.fit_feature_state(spark, source, state, loaded_before=LATER_PERIOD_START)
-    later = jobs.apply_feature_state(spark, source, state, output, loaded_from=LATER_PERIOD_START)
+    jobs.fit_feature_state(spark, source, folder, loaded_before=LATER_PERIOD_START)
+    later = jobs.apply_feature_state(spark, source, folder, folder, loaded_from=LATER_PERIOD_START)
     return features.packed(later)
 
 

@@ -60,6 +60,8 @@ TRANSACTIONS = _table(
 
 LOADED_TRANSACTIONS = StructType([*TRANSACTIONS, StructField(LOAD_DATE, DateType())])
 
+LABELS = _table({CUSTOMER: StringType(), LABEL: IntegerType()})
+
 LINES = _table(
     {
         "line_id": LongType(),

@@ -1,26 +1,16 @@
 """Tables in Parquet or CSV, read against declared types."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import (
-    DataType,
-    DoubleType,
-    IntegerType,
-    StringType,
-    StructField,
-    StructType,
-    TimestampNTZType,
-    TimestampType,
-)
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
+from riskloom.functions.casts import convert
 from riskloom.functions.names import ExactColumns
-from riskloom.functions.times import parse_instant
 from riskloom.schema import (
     CUSTOMER,
-    LABEL,
+    LABELS,
     LOADED_TRANSACTIONS,
     MEASURES,
     TRANSACTIONS,
@@ -38,6 +28,10 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
     "mode": "FAILFAST",
+    # These spellings are read in addition to "NaN" and "Infinity".
+    "nanValue": "nan",
+    "positiveInf": "inf",
+    "negativeInf": "-inf",
 }
 
 # Reading back what write_csv wrote: text may span lines, and "" is empty text, not null.
@@ -58,15 +52,9 @@ def is_csv(spark: SparkSession, location: str) -> bool:
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema``, matched by name, from Parquet or from CSV with a header."""
-    declared = {field.name: field.dataType for field in schema}
-    if is_csv(spark, location):
-        header = _read_header(spark, location, CSV_DIALECT)
-        types = {name: declared.get(name, StringType()) for name in header}
-        df = _read_csv(spark, location, types, CSV_DIALECT)
-    else:
-        df = spark.read.parquet(location)
+    df = _read(spark, location, CSV_DIALECT, lambda name: StringType())
     require_columns(df.columns, schema.names, location)
-    return _conform(df.select(*schema.names), declared)
+    return _conform(df.select(*schema.names), schema)
 
 
 def read_transactions(
@@ -76,29 +64,19 @@ def read_transactions(
 
     Reading all keeps undeclared columns too; in CSV their types are inferred from all values.
     """
+    declared = LOADED_TRANSACTIONS
     if columns is not None:
-        wanted = StructType([LOADED_TRANSACTIONS[name] for name in columns])
-        return read_table(spark, location, wanted)
-    declared = {field.name: field.dataType for field in LOADED_TRANSACTIONS}
-    if is_csv(spark, location):
-        header = _read_header(spark, location, CSV_DIALECT)
-        df = _read_csv(spark, location, {name: declared.get(name) for name in header}, CSV_DIALECT)
-    else:
-        df = spark.read.parquet(location)
+        return read_table(spark, location, StructType([declared[name] for name in columns]))
+    df = _read(spark, location, CSV_DIALECT, dict.fromkeys(declared.names, StringType()).get)
     require_columns(df.columns, TRANSACTIONS.names, location)
     return _conform(df, declared)
 
 
 def read_customers(spark: SparkSession, location: str, needed: Sequence[str] = ()) -> DataFrame:
     """Read a customer table of any width. In CSV, measures and counts are declared doubles."""
-    if is_csv(spark, location):
-        header = _read_header(spark, location, _LOSSLESS_CSV)
-        types = {name: _customer_type(name) for name in header}
-        df = _read_csv(spark, location, types, _LOSSLESS_CSV)
-    else:
-        df = spark.read.parquet(location)
+    df = _read(spark, location, _LOSSLESS_CSV, _customer_field_type)
     require_columns(df.columns, [CUSTOMER, *needed], location)
-    return _conform(df, {CUSTOMER: StringType(), LABEL: IntegerType()})
+    return _conform(df, LABELS)
 
 
 def write_table(df: DataFrame, location: str) -> DataFrame:
@@ -117,55 +95,50 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 def write_csv(df: DataFrame, location: str) -> DataFrame:
     """Replace the CSV folder at the location and return it as stored, with every value intact."""
     df.write.mode("overwrite").options(**CSV_DIALECT, timestampFormat=_TIME_FORMAT).csv(location)
-    types = {field.name: field.dataType for field in df.schema}
-    return _read_csv(df.sparkSession, location, types, _LOSSLESS_CSV)
+    return _read_csv(df.sparkSession, location, df.schema, _LOSSLESS_CSV)
 
 
-def _customer_type(name: str) -> DataType | None:
+def _customer_field_type(name: str) -> DataType | None:
     if name in MEASURES or is_count(name):
         return DoubleType()
-    return {CUSTOMER: StringType(), LABEL: IntegerType()}.get(name)
+    return StringType() if name in LABELS.names else None
 
 
-def _read_header(spark: SparkSession, location: str, options: Mapping[str, str]) -> list[str]:
-    """The header as written. Spark's own header handling renames columns that differ by case."""
-    first = spark.read.options(**options).csv(location, header=False).first()
-    return [name or f"_c{position}" for position, name in enumerate(first)]
+def _read(
+    spark: SparkSession,
+    location: str,
+    csv_options: Mapping[str, str],
+    field_type: Callable[[str], DataType | None],
+) -> DataFrame:
+    """Parquet as it is, or CSV with each field read as ``field_type`` says; None is inferred."""
+    if not is_csv(spark, location):
+        return spark.read.parquet(location)
+    # The header is read as data, because Spark would rename columns that differ only by case.
+    first = spark.read.options(**csv_options).csv(location, header=False).first()
+    header = [name or f"_c{position}" for position, name in enumerate(first)]
+    types = list(map(field_type, header))
+    if None in types:
+        inferred = spark.read.options(**csv_options).csv(location, inferSchema=True).schema
+        types = [given or field.dataType for given, field in zip(types, inferred)]
+    schema = StructType(list(map(StructField, header, types)))
+    return _read_csv(spark, location, schema, csv_options)
 
 
 def _read_csv(
-    spark: SparkSession,
-    location: str,
-    types: Mapping[str, DataType | None],
-    options: Mapping[str, str],
+    spark: SparkSession, location: str, schema: StructType, options: Mapping[str, str]
 ) -> DataFrame:
-    """Read files whose header is the keys of ``types``; a type of None is inferred."""
-    names, data_types = list(types), list(types.values())
-    if None in data_types:
-        inferred = spark.read.options(**options).csv(location, inferSchema=True).schema
-        data_types = [given or field.dataType for given, field in zip(data_types, inferred)]
-    # Spark checks every file's header against the schema, but only takes names that differ by
-    # more than case; other tables are read by position.
-    checkable = len({name.lower() for name in names}) == len(names)
-    slots = names if checkable else [f"_{position}" for position in range(len(names))]
-    schema = StructType([StructField(*column) for column in zip(slots, data_types)])
-    reader = spark.read.options(**options).schema(schema)
-    return reader.csv(location, enforceSchema=not checkable).toDF(*names)
-
-
-def _conform(df: DataFrame, declared: Mapping[str, DataType]) -> DataFrame:
-    differing = [f for f in df.schema if declared.get(f.name, f.dataType) != f.dataType]
+    reader = spark.read.options(**options)
+    if len({name.lower() for name in schema.names}) == len(schema):
+        return reader.csv(location, schema, enforceSchema=False)
+    # Spark can only check the files' headers against names that differ by more than case.
+    by_position = [StructField(f"_{no}", field.dataType) for no, field in enumerate(schema)]
+    return reader.csv(location, StructType(by_position)).toDF(*schema.names)
+
+
+def _conform(df: DataFrame, declared: StructType) -> DataFrame:
+    stored = {field.name: field.dataType for field in df.schema}
+    differing = [f for f in declared if stored.get(f.name, f.dataType) != f.dataType]
     if not differing:
         return df
     table = ExactColumns(df)
-    return table.assign(
-        {f.name: _convert(table[f.name], f.dataType, declared[f.name]) for f in differing}
-    )
-
-
-def _convert(value: Column, stored: DataType, declared: DataType) -> Column:
-    """Cast to the declared type, taking times without a zone as UTC and not as session time."""
-    if declared != TimestampType():
-        return value.cast(declared)
-    in_utc = F.concat(value.cast(TimestampNTZType()).cast("string"), F.lit("Z")).cast(declared)
-    return F.coalesce(parse_instant(value), in_utc) if stored == StringType() else in_utc
+    return table.assign({f.name: convert(table[f.name], f.dataType, f.name) for f in differing})

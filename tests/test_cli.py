@@ -23,7 +23,7 @@ def test_a_batch_job_runs_and_shows_its_result(spark, small, tmp_path, capsys):
     source, output = inputs.location(small, "raw_transactions"), f"{tmp_path}/out"
     cli.main(["features", "--input", source, "--output", output, "--scaled", "--show", "2"])
     assert "monetary_log" in capsys.readouterr().out
-    assert list((tmp_path / "out").glob("*.csv"))
+    assert list((tmp_path / "out").glob("features/*.csv"))
 
 
 def test_a_streaming_job_catches_up_and_stops(spark, odd_transactions, tmp_path):

@@ -119,12 +119,14 @@ def test_applying_a_state_is_one_pruned_scan_and_one_shuffle(spark, small):
     assert "partial_" in plan and "Python" not in plan and "Value#" not in plan
 
 
-def test_the_feature_job_replaces_its_output(spark, small, odd_transactions, tmp_path):
+def test_the_feature_job_replaces_only_its_own_table(spark, small, odd_transactions, tmp_path):
     odd_transactions.drop("Value", "LoadDate").write.parquet(f"{tmp_path}/in")
     jobs.build_features(spark, inputs.location(small, "raw_transactions"), f"{tmp_path}/out")
+    (tmp_path / "out" / "notes.txt").touch()
     stored = jobs.build_features(spark, f"{tmp_path}/in", f"{tmp_path}/out")
+    assert (tmp_path / "out" / "notes.txt").exists()
     assert_same_table(stored, features.customer_features(odd_transactions))
-    header = next((tmp_path / "out").glob("*.csv")).read_text().splitlines()[0]
+    header = next((tmp_path / "out").glob("features/*.csv")).read_text().splitlines()[0]
     assert header.endswith("channel_ChannelId_3,channel_channelid_3,channel_kiosk.`v2`")
 
 

@@ -5,8 +5,11 @@ import json
 import pytest
 
 from riskloom.operators import requests
+from riskloom.operators.preprocessing import Feature
 from riskloom.plans.scoring import validate_requests
 from riskloom.queries import inputs
+from riskloom.schema import REQUESTS
+from riskloom.sources.models import feature_table
 from tests.support import assert_same_rows, rows_of
 
 FIELDS = ["recency", "fraud_rate", "product_tv"]
@@ -114,3 +117,12 @@ def test_the_job_stores_typed_rows_and_rejected_bodies(spark, small, tmp_path):
     assert accepted.count() + quarantine.count() == logged.count()
     assert quarantine.select(logged.columns).exceptAll(logged).isEmpty()
     assert quarantine.where("size(errors) > 0").count() == quarantine.count() > 0
+
+
+def test_features_that_differ_only_by_case_stay_apart(spark, table, tmp_path):
+    features = [Feature("product_tv"), Feature("product_TV"), Feature("channel_kiosk.v2")]
+    feature_table(spark, features).write.parquet(f"{tmp_path}/model_features.parquet")
+    request = (1, None, None, '{"product_TV": 2, "channel_kiosk.v2": 3}')
+    table([request], REQUESTS).write.parquet(f"{tmp_path}/in")
+    verdicts = validate_requests(spark, f"{tmp_path}/in", str(tmp_path), f"{tmp_path}/out")
+    assert rows_of(verdicts.select("features")) == [([0.0, 2.0, 3.0],)]

@@ -1,4 +1,4 @@
-"""Reading and writing tables, scratch space and stored state."""
+"""Reading and writing tables, scratch space and stored state. The CSV lines are made up."""
 
 import datetime
 import math
@@ -12,7 +12,7 @@ from riskloom.sources import storage
 from riskloom.sources.local import TooManyRowsError, collect_at_most
 from riskloom.sources.state import StoredState
 from riskloom.sources.tables import read_customers, read_transactions, write_csv
-from tests.support import HEADER, assert_same_table, rows_of
+from tests.support import HEADER, assert_same_rows, assert_same_table, rows_of
 
 
 def test_customer_csv_round_trips_every_value_and_name(spark, table, tmp_path):
@@ -48,6 +48,33 @@ def test_parquet_columns_are_brought_to_the_declared_types(spark, tmp_path, time
     assert rows_of(df) == [("7", datetime.datetime(2024, 7, 1, 10))]
 
 
+def test_csv_may_spell_gaps_flags_and_zones_as_other_tools_do(spark, tmp_path):
+    lines = ["NA,c1,2024-07-01 13:00:00+03,-inf,N/A,,,1.0", "t2,c1,NaT,nan,1e3,,,null"]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *lines, "t3,c1,2024-07-01,,,,,0"]))
+    assert_same_rows(
+        read_transactions(spark, str(tmp_path)).drop("CustomerId", "ProductCategory", "ChannelId"),
+        [
+            ("NA", datetime.datetime(2024, 7, 1, 10), -math.inf, None, 1),
+            ("t2", None, math.nan, 1000.0, None),
+            ("t3", datetime.datetime(2024, 7, 1), None, None, 0),
+        ],
+    )
+
+
+@pytest.mark.parametrize(
+    ("line", "complaint"),
+    [
+        (",,soon,,,,,", "TransactionStartTime is not a valid timestamp: soon"),
+        (",,,12x0,,,,", "Amount is not a valid double: 12x0"),
+        (",,,,,,,0.5", "FraudResult is not a valid int: 0.5"),
+    ],
+)
+def test_an_unreadable_value_is_named_in_the_error(spark, tmp_path, line, complaint):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\n{line}\n")
+    with pytest.raises(Exception, match=complaint):
+        read_transactions(spark, str(tmp_path)).collect()
+
+
 def test_absent_columns_and_files_fail_clearly(spark, tmp_path):
     (tmp_path / "a.csv").write_text("CustomerId\nc1\n")
     with pytest.raises(MissingColumnsError, match="Amount"):

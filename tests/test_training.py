@@ -203,7 +203,7 @@ def test_the_latest_export_loads_in_a_new_session(spark, small, medium, tmp_path
     command = [sys.executable, "-m", "riskloom", "score-table"]
     command += ["--input", source, "--model", model, "--output", f"{tmp_path}/out"]
     subprocess.run(command, cwd=Path(riskloom.__file__).parent.parent, check=True, timeout=300)
-    scored = spark.read.parquet(f"{tmp_path}/out")
+    scored = spark.read.parquet(f"{tmp_path}/out/decisions")
     assert np.array_equal(by_key(scored).risk_probability, by_key(exported).probability)
 
 
