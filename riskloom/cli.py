@@ -19,6 +19,7 @@ from riskloom.plans import (
     scoring,
     training,
 )
+from riskloom.queries import catalog
 from riskloom.session import build_session
 from riskloom.streaming import requests, transactions
 from riskloom.streaming.runner import Watch
@@ -49,6 +50,7 @@ JOBS: dict[str, Callable] = {
     "upsert-decisions": incremental.upsert_decisions,
     "retrain-and-score": end_to_end.retrain_and_score,
     "run-all": end_to_end.transactions_to_risk_scores,
+    "query": catalog.run_query,
     "stream-ingest": transactions.ingest_deliveries,
     "stream-daily-volume": transactions.track_daily_volume,
     "stream-measures": transactions.track_customer_measures,
@@ -68,6 +70,7 @@ _OPTIONS = {
     "delivery": {"help": "the newly delivered CSV files", "metavar": "LOCATION"},
     "requests": {"help": "the logged scoring requests", "metavar": "LOCATION"},
     "batch_id": {"help": "the name under which this input is applied at most once"},
+    "name": {"help": "one of: %(choices)s", "choices": list(catalog.QUERIES), "metavar": "QUERY"},
     "kind": {"help": "the kind of model", "choices": list(training.MODELS)},
     "experiment": {"help": "the experiment under which runs are recorded"},
     "exclude": {"help": "columns to keep out of the features", "nargs": "+", "metavar": "COLUMN"},

@@ -9,7 +9,7 @@ because they can set the snapshot.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite, ratio
@@ -24,7 +24,7 @@ FEATURE_INPUTS = (*SPENDING_INPUTS, CATEGORY, CHANNEL, FRAUD)
 # The measures that can be undefined: a total of -1 or less has no logarithm, no flags no rate.
 NULLABLE_MEASURES = ("monetary_log", "fraud_rate")
 
-_ADDITIVE = ("frequency", "amounts", "monetary", "fraud_count", "total_transactions")
+_SUMS = ("frequency", "amounts", "monetary", "squares", "fraud_count", "total_transactions")
 
 
 def spending_totals() -> list[Column]:
@@ -73,26 +73,21 @@ def customer_totals(transactions: DataFrame, vocabulary: Vocabulary | None = Non
     return transactions.groupBy(CUSTOMER).agg(*spending_totals(), *fraud_totals(), *counts)
 
 
-def merge_totals(
-    earlier: DataFrame, later: DataFrame, vocabulary: Vocabulary | None = None
-) -> DataFrame:
-    """The totals of two sets of transactions together, from the totals of each."""
-    # A customer has at most two rows here, so their least and greatest stand for the two sides.
-    mean = F.try_divide("monetary", "amounts")
-    gap = F.max(mean) - F.min(mean)
-    weight = F.try_divide(F.min("amounts"), F.sum("amounts")) * F.max("amounts")
+def merge_totals(parts: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
+    """The totals of several sets of transactions together, from the union of their totals.
+
+    A customer has one row per set at most, which bounds the window.
+    """
+    customer, amounts = Window.partitionBy(CUSTOMER), F.col("amounts")
+    overall_mean = F.try_divide(F.sum("monetary").over(customer), F.sum(amounts).over(customer))
+    gap = F.try_divide("monetary", amounts) - overall_mean
+    recentred = parts.withColumn("squares", F.col("squares") + F.zeroifnull(amounts * gap * gap))
     layout = vocabulary.column_names() if vocabulary else {}
-    merged = (
-        earlier.unionByName(later)
-        .groupBy(CUSTOMER)
-        .agg(
-            F.max("last_time").alias("last_time"),
-            (F.sum("squares") + F.zeroifnull(gap * gap * weight)).alias("squares"),
-            *[F.sum(name).alias(name) for name in _ADDITIVE],
-            *[_sum_elements(array, names).alias(array) for array, names in layout.items()],
-        )
+    return recentred.groupBy(CUSTOMER).agg(
+        F.max("last_time").alias("last_time"),
+        *[F.sum(name).alias(name) for name in _SUMS],
+        *[_sum_elements(array, names).alias(array) for array, names in layout.items()],
     )
-    return merged.select(*later.columns)
 
 
 def latest_time(df: DataFrame, column: str) -> DataFrame:

@@ -1,7 +1,7 @@
 """Batch jobs that fold one new batch into stored tables.
 
 A batch is known by its id: applying it again changes nothing, and a job that stops midway leaves
-the tables as they were. Read the results with ``StoredState(spark, output).read(table)``.
+the tables as they were.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +15,8 @@ from riskloom.schema import CATEGORY, CHANNEL, CUSTOMER, REQUESTS
 from riskloom.session import concurrently, spread
 from riskloom.sources.local import local_table
 from riskloom.sources.models import load_model
-from riskloom.sources.state import StoredState, Update
+from riskloom.sources.state import MergedTable, StoredState, Update
+from riskloom.sources.storage import child
 from riskloom.sources.tables import read_table, read_transactions
 
 
@@ -31,6 +32,7 @@ def apply_load(state: StoredState, batch_id: str, load: DataFrame) -> bool:
 
     Two more tables stand in for all earlier transactions: each customer's ``totals``, and their
     ``usage`` of every category and channel, since any category may yet rise into the top five.
+    A load moves the snapshot and the medians, so all customers' features are written anew.
     """
     spark = load.sparkSession
 
@@ -39,8 +41,7 @@ def apply_load(state: StoredState, batch_id: str, load: DataFrame) -> bool:
         return fill_measures(totals.measures(stored))
 
     def update_counts(update: Update) -> DataFrame:
-        loaded = _usage(load.withColumn("rows", F.lit(1)))
-        usage = update.merge("usage", loaded, lambda old, new: _usage(old.union(new)))
+        usage = update.merge("usage", _usage(load.withColumn("rows", F.lit(1))), _usage)
         vocabulary = learn_vocabulary(usage, F.col("rows"))
         listed = [(vocabulary.categories, vocabulary.channels)]
         schema = "products array<string>, channels array<string>"
@@ -59,22 +60,23 @@ def apply_load(state: StoredState, batch_id: str, load: DataFrame) -> bool:
 def upsert_decisions(
     spark: SparkSession, source: str, batch_id: str, model: str, output: str
 ) -> DataFrame:
-    """Score one batch of requests and keep each customer's latest decision in ``decisions``."""
-    state = StoredState(spark, output)
-    apply_requests(state, batch_id, load_model(spark, model), read_table(spark, source, REQUESTS))
-    return state.read("decisions")
+    """Score one batch of requests and keep each customer's latest decision, in any batch order."""
+    decisions = current_decisions(spark, output)
+    requests = read_table(spark, source, REQUESTS)
+    apply_requests(decisions, batch_id, load_model(spark, model), requests)
+    return decisions.read()
 
 
-def apply_requests(
-    state: StoredState, batch_id: str, model: RiskModel, requests: DataFrame
-) -> bool:
-    """Merge the batch's decisions into the stored ones. The order of batches doesn't matter."""
+def current_decisions(spark: SparkSession, output: str) -> MergedTable:
+    """The table that ``upsert_decisions`` maintains in a folder."""
+    return MergedTable(spark, child(output, "decisions"), latest_decisions)
 
-    def change(update: Update) -> None:
-        latest = latest_decisions(model.answer(spread(requests)))
-        update.merge("decisions", latest, lambda old, new: latest_decisions(old.union(new)))
 
-    return state.apply(batch_id, change)
+def apply_requests(
+    decisions: MergedTable, batch_id: str, model: RiskModel, requests: DataFrame
+) -> bool:
+    """Insert the batch's new customers, and update those for whom it has a later decision."""
+    return decisions.upsert(batch_id, latest_decisions(model.answer(spread(requests))))
 
 
 def _usage(rows: DataFrame) -> DataFrame:

@@ -98,7 +98,7 @@ def changes_after_delivery(
             lambda: ingest_deliveries(spark, delivery, output),
         ],
     )
-    new = materialize(merge_totals(old, customer_totals(delivered, vocabulary), vocabulary))
+    new = materialize(merge_totals(old.union(customer_totals(delivered, vocabulary)), vocabulary))
     changes = scoring.decision_changes(saved.decide_from_totals(old), saved.decide_from_totals(new))
     return write_table(changes, child(output, "changes"))
 

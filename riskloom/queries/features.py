@@ -71,7 +71,9 @@ def observed_features_sql(rows: str, fitted_on: str) -> str:
         return f"""SELECT CustomerId, list(row_count ORDER BY place) AS {array}
             FROM ({counts}) GROUP BY CustomerId"""
 
-    return f"""SELECT * FROM ({measures_sql(rows, fitted_on)})
+    return f"""
+        SELECT * REPLACE (coalesce(products, []) AS products, coalesce(channels, []) AS channels)
+        FROM ({measures_sql(rows, fitted_on)})
         LEFT JOIN ({packed(CATEGORY, _TOP_FIVE_SQL, "products")}) USING (CustomerId)
         LEFT JOIN ({packed(CHANNEL, _CHANNELS_SQL, "channels")}) USING (CustomerId)"""
 

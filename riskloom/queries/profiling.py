@@ -96,7 +96,8 @@ def profile_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PROFILE_SUMMARY_SQL = f"""
 SELECT column_name, row_count, row_count - filled_count AS missing_count,
-       100 * missing_count / row_count AS missing_pct, mean, std, minimum, q1, median, q3, maximum
+       100 * missing_count / greatest(row_count, 1) AS missing_pct,
+       mean, std, minimum, q1, median, q3, maximum
 FROM ({TABLE_OVERVIEW_SQL}) LEFT JOIN ({NUMERIC_SUMMARY_SQL}) USING (column_name)
 """
 
@@ -125,7 +126,7 @@ def fraud_class_balance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 FRAUD_CLASS_BALANCE_SQL = """
 SELECT FraudResult, count(LoadDate) AS row_count,
-       100 * count(LoadDate) / (SELECT count(*) FROM raw_transactions) AS share_pct
+       100 * count(LoadDate) / (SELECT greatest(count(*), 1) FROM raw_transactions) AS share_pct
 FROM (SELECT FraudResult, LoadDate FROM raw_transactions WHERE FraudResult IS NOT NULL
       UNION ALL VALUES (0, NULL), (1, NULL))
 GROUP BY FraudResult

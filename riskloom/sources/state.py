@@ -1,25 +1,71 @@
-"""Parquet tables that batches update together, atomically and at most once."""
+"""Parquet tables that batches update atomically and at most once, with one writer at a time.
+
+An update writes beside the current files and then creates an empty marker named after its batch.
+Only a marker makes the new files current, so a job that stops midway leaves no trace, and the
+markers tell which batches are already in.
+"""
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from urllib.parse import quote, unquote
+from typing import NamedTuple
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.storage import child, count_matches, create_marker, list_names
+from riskloom.sources.storage import child, create_marker, last_match, size_of
 from riskloom.sources.tables import write_table
 
 # Versions take turns in this many folders, which bounds the storage and leaves a reader of the
-# current version undisturbed by the next two updates.
+# current version undisturbed by the next two.
 _FOLDERS = 3
 
-# A marker is named after its version, in this many digits, and its batch.
-_DIGITS = 12
+# A merged table is rewritten while it is this small, or once its additions have reached this share
+# of its size or this number.
+REWRITE_BELOW_BYTES = 256 * 2**20
+REWRITE_AT_SHARE = 0.25
+REWRITE_AT_ADDITIONS = 100
+
+
+class _Version(NamedTuple):
+    """A full rewrite, counted from 1, and how many batches have been added to it since."""
+
+    number: int
+    additions: int = 0
+
+    def folder(self, root: str) -> str:
+        return child(root, f"version-{self.number % _FOLDERS}")
+
+
+@dataclass(frozen=True)
+class _Markers:
+    """One empty file per applied batch, named so that the latest sorts last."""
+
+    spark: SparkSession
+    root: str
+
+    def contains(self, batch_id: str) -> bool:
+        return last_match(self.spark, self._location("*", "*", batch_id)) is not None
+
+    def current(self) -> _Version | None:
+        name = last_match(self.spark, child(self.root, "_applied", "*"))
+        return _Version(*map(int, name.split("=")[:2])) if name else None
+
+    def required(self) -> _Version:
+        if (version := self.current()) is None:
+            raise FileNotFoundError(f"no batch has been applied to {self.root} yet")
+        return version
+
+    def record(self, batch_id: str, version: _Version) -> None:
+        padded = (f"{count:010d}" for count in version)
+        create_marker(self.spark, self._location(*padded, batch_id))
+
+    def _location(self, number: str, additions: str, batch_id: str) -> str:
+        return child(self.root, "_applied", f"{number}={additions}={quote(batch_id, safe='')}")
 
 
 @dataclass(frozen=True)
 class Update:
-    """The step from one version of the tables to the next."""
+    """The step from one version of a ``StoredState`` to the next."""
 
     previous: str | None
     next: str
@@ -29,52 +75,86 @@ class Update:
         return write_table(rows, child(self.next, table))
 
     def merge(
-        self, table: str, rows: DataFrame, combine: Callable[[DataFrame, DataFrame], DataFrame]
+        self, table: str, rows: DataFrame, combine: Callable[[DataFrame], DataFrame]
     ) -> DataFrame:
-        """Store ``combine(previous version, rows)``, or just ``rows`` the first time."""
+        """Store what ``combine`` makes of the previous rows and these; the first time, these."""
         if self.previous is not None:
             stored = rows.sparkSession.read.schema(rows.schema).parquet(child(self.previous, table))
-            rows = combine(stored, rows)
+            rows = combine(stored.union(rows))
         return self.write(table, rows)
 
 
 class StoredState:
-    """The tables that one incremental job keeps in a folder. It supports one writer at a time.
-
-    An update writes a whole new version beside the current one and then creates an empty marker
-    file named after its batch. Only a marker makes a version current, so a job that stops midway
-    leaves no trace, and the markers tell which batches are already in.
-    """
+    """Several tables that every batch rewrites together, for results in which all rows move."""
 
     def __init__(self, spark: SparkSession, folder: str):
         self._spark = spark
         self._folder = folder
-        self._markers = child(folder, "_applied")
-
-    def batches(self) -> list[str]:
-        """The ids of the applied batches, oldest first."""
-        return [unquote(name.partition("-")[2]) for name in list_names(self._spark, self._markers)]
+        self._markers = _Markers(spark, folder)
 
     def read(self, table: str) -> DataFrame:
         """The current version of a table."""
-        version = self._version()
-        if version == 0:
-            raise FileNotFoundError(f"no batch has been applied to {self._folder} yet")
-        return self._spark.read.parquet(child(self._version_folder(version), table))
+        return self._spark.read.parquet(child(self._markers.required().folder(self._folder), table))
 
     def apply(self, batch_id: str, change: Callable[[Update], object]) -> bool:
         """Let ``change`` write the next version, unless the batch is in. Tells whether it ran."""
-        name = quote(batch_id, safe="")
-        if count_matches(self._spark, child(self._markers, f"{'?' * _DIGITS}-{name}")):
+        if self._markers.contains(batch_id):
             return False
-        current = self._version()
-        previous = self._version_folder(current) if current else None
-        change(Update(previous, self._version_folder(current + 1)))
-        create_marker(self._spark, child(self._markers, f"{current + 1:0{_DIGITS}d}-{name}"))
+        current = self._markers.current()
+        following = _Version(current.number + 1 if current else 1)
+        previous = current.folder(self._folder) if current else None
+        change(Update(previous, following.folder(self._folder)))
+        self._markers.record(batch_id, following)
         return True
 
-    def _version(self) -> int:
-        return count_matches(self._spark, child(self._markers, "*"))
 
-    def _version_folder(self, version: int) -> str:
-        return child(self._folder, f"version-{version % _FOLDERS}")
+class MergedTable:
+    """A table with one row per key, where a batch changes only the rows of its own keys.
+
+    ``combine`` reduces rows to one per key. A small batch does not rewrite a large table: it is
+    stored beside it and combined on reading, until enough has gathered to pay for a rewrite.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame]):
+        self._spark = spark
+        self._folder = folder
+        self._combine = combine
+        self._markers = _Markers(spark, folder)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        parts = self._parts(self._markers.required())
+        rows = self._spark.read.parquet(*parts)
+        return self._combine(rows) if len(parts) > 1 else rows
+
+    def upsert(self, batch_id: str, rows: DataFrame) -> bool:
+        """Merge in a batch with one row per key, unless it is in already. Tells whether it ran."""
+        if self._markers.contains(batch_id):
+            return False
+        current = self._markers.current()
+        if current and not self._rewrite_is_due(current):
+            following = _Version(current.number, current.additions + 1)
+            write_table(rows, self._parts(following)[-1])
+        else:
+            following = _Version(current.number + 1 if current else 1)
+            if current:
+                stored = self._spark.read.schema(rows.schema).parquet(*self._parts(current))
+                rows = self._combine(rows.union(stored))
+            # Replacing the whole folder also clears the additions of the version that had it last.
+            writer = rows.selectExpr("*", "0 as part").write.partitionBy("part")
+            writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
+            writer.parquet(following.folder(self._folder))
+        self._markers.record(batch_id, following)
+        return True
+
+    def _parts(self, version: _Version) -> list[str]:
+        folder = version.folder(self._folder)
+        return [child(folder, f"part={part}") for part in range(version.additions + 1)]
+
+    def _rewrite_is_due(self, version: _Version) -> bool:
+        base, *additions = (size_of(self._spark, part) for part in self._parts(version))
+        return (
+            base < REWRITE_BELOW_BYTES
+            or sum(additions) >= REWRITE_AT_SHARE * base
+            or len(additions) >= REWRITE_AT_ADDITIONS
+        )

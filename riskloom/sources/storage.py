@@ -20,18 +20,17 @@ def exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
-def list_names(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names of a folder's entries; none if the folder does not exist."""
-    file_system, path = _resolve(spark, folder)
-    if not file_system.exists(path):
-        return []
-    return sorted(entry.getPath().getName() for entry in file_system.listStatus(path))
+def last_match(spark: SparkSession, pattern: str) -> str | None:
+    """The name that sorts last among the files that a glob pattern matches, if any."""
+    file_system, path = _resolve(spark, pattern)
+    matches = file_system.globStatus(path)
+    return matches[-1].getPath().getName() if matches else None
 
 
-def count_matches(spark: SparkSession, pattern: str) -> int:
-    """How many files and folders a glob pattern matches."""
-    file_system, path = _resolve(spark, pattern)
-    return len(file_system.globStatus(path) or [])
+def size_of(spark: SparkSession, folder: str) -> int:
+    """The bytes of all files in a folder."""
+    file_system, path = _resolve(spark, folder)
+    return file_system.getContentSummary(path).getLength()
 
 
 def first_data_file(spark: SparkSession, location: str) -> str | None:

@@ -35,9 +35,9 @@ CSV_DIALECT = {
 }
 
 # Reading back what write_csv wrote: text may span lines, and "" is empty text, not null.
-_LOSSLESS_CSV = {**CSV_DIALECT, "multiLine": "true", "nullValue": "\0"}
+_LOSSLESS_CSV = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue": "\0null\0"}
 
-_TIME_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
+_WRITTEN_CSV = {**CSV_DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
 
 
 def is_csv(spark: SparkSession, location: str) -> bool:
@@ -94,7 +94,7 @@ def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, Data
 
 def write_csv(df: DataFrame, location: str) -> DataFrame:
     """Replace the CSV folder at the location and return it as stored, with every value intact."""
-    df.write.mode("overwrite").options(**CSV_DIALECT, timestampFormat=_TIME_FORMAT).csv(location)
+    df.write.mode("overwrite").options(**_WRITTEN_CSV).csv(location)
     return _read_csv(df.sparkSession, location, df.schema, _LOSSLESS_CSV)
 
 
@@ -116,6 +116,8 @@ def _read(
     # The header is read as data, because Spark would rename columns that differ only by case.
     first = spark.read.options(**csv_options).csv(location, header=False).first()
     header = [name or f"_c{position}" for position, name in enumerate(first)]
+    if header[-1].endswith("\r") and csv_options.get("lineSep") == "\n":
+        return _read(spark, location, {**csv_options, "lineSep": "\r\n"}, field_type)
     types = list(map(field_type, header))
     if None in types:
         inferred = spark.read.options(**csv_options).csv(location, inferSchema=True).schema

@@ -1,7 +1,7 @@
 """What all streaming jobs share: watching a folder, and handling each batch exactly once.
 
 After a stop, Spark repeats the unfinished batch under the same number. Every handler therefore
-either replaces that batch's own partition or applies it to a ``StoredState``, and a repeat changes
+either replaces that batch's own partition or applies it under that number, and a repeat changes
 nothing. The checkpoint lies inside the output folder, so the two cannot get out of step.
 """
 

@@ -11,7 +11,7 @@ from riskloom.operators.totals import customer_totals, measures, merge_totals
 from riskloom.schema import TIME, TRANSACTIONS
 from riskloom.sources.deliveries import lines_of_files
 from riskloom.sources.models import load_model
-from riskloom.sources.state import StoredState, Update
+from riskloom.sources.state import MergedTable, StoredState, Update
 from riskloom.sources.storage import child
 from riskloom.sources.tables import write_tables
 from riskloom.streaming.runner import Watch, batch_partition
@@ -47,27 +47,32 @@ def track_daily_volume(
 def track_customer_measures(
     spark: SparkSession, source: str, output: str, watch: Watch = Watch()
 ) -> StreamingQuery:
-    """Keep every customer's latest time and ten measures current in the stored ``measures``.
-
-    Every batch moves the snapshot and so ages all customers, not just those in the batch. The
-    state is therefore a table of ``totals`` from which the measures are derived as a whole.
-    """
-    state = StoredState(spark, output)
+    """Keep every customer's stored totals current, from which ``read_measures`` reads."""
+    totals = _stored_totals(spark, output)
 
     def add(transactions: DataFrame, batch_no: int) -> None:
-        def change(update: Update) -> None:
-            totals = update.merge("totals", customer_totals(transactions), merge_totals)
-            update.write("measures", measures(totals, keep=["last_time"]))
-
-        state.apply(str(batch_no), change)
+        totals.upsert(str(batch_no), customer_totals(transactions))
 
     return watch.start(watch.read(spark, source, TRANSACTIONS), add, output)
 
 
+def read_measures(spark: SparkSession, output: str) -> DataFrame:
+    """Every customer's latest time and ten measures as of the last batch.
+
+    The measures are a projection of the stored row, taken on reading. That way idle customers age
+    with the snapshot although no batch touches their rows.
+    """
+    return measures(_stored_totals(spark, output).read(), keep=["last_time"])
+
+
 def rescore_customers(
     spark: SparkSession, source: str, model: str, output: str, watch: Watch = Watch()
 ) -> StreamingQuery:
-    """Keep a decision per customer current in the stored ``decisions``, idle customers too."""
+    """Keep a decision per customer current in the stored ``decisions``, idle customers too.
+
+    As the snapshot advances everyone ages, so each batch scores all customers from their stored
+    totals. With many customers, give ``watch`` an interval.
+    """
     saved = load_model(spark, model)
     vocabulary = saved.vocabulary
     state = StoredState(spark, output)
@@ -81,3 +86,7 @@ def rescore_customers(
         state.apply(str(batch_no), change)
 
     return watch.start(watch.read(spark, source, TRANSACTIONS), add, output)
+
+
+def _stored_totals(spark: SparkSession, output: str) -> MergedTable:
+    return MergedTable(spark, child(output, "totals"), merge_totals)

@@ -6,14 +6,14 @@ import pytest
 
 from riskloom import cli
 from riskloom.queries import inputs
-from riskloom.sources.state import StoredState
+from riskloom.streaming.transactions import read_measures
 
 
 @pytest.mark.parametrize("name", cli.JOBS)
 def test_every_required_parameter_has_an_option(name):
     parameters = list(inspect.signature(cli.JOBS[name]).parameters.values())[1:]
     required = [one.name for one in parameters if one.default is one.empty]
-    values = {"kind": "random_forest", "loaded_before": "2024-05-01"}
+    values = {"kind": "random_forest", "name": "preview", "loaded_before": "2024-05-01"}
     flags = {one: "--" + one.replace("source", "input").replace("_", "-") for one in required}
     argv = [text for one, flag in flags.items() for text in (flag, values.get(one, "somewhere"))]
     assert set(required) <= set(vars(cli.build_parser().parse_args([name, *argv])))
@@ -26,8 +26,13 @@ def test_a_batch_job_runs_and_shows_its_result(spark, small, tmp_path, capsys):
     assert list((tmp_path / "out").glob("features/*.csv"))
 
 
+def test_a_ready_made_query_is_stored_under_its_name(spark, small, tmp_path):
+    cli.main(["query", "--name", "preview", "--input", small, "--output", str(tmp_path)])
+    assert spark.read.parquet(f"{tmp_path}/preview").count() == 5
+
+
 def test_a_streaming_job_catches_up_and_stops(spark, odd_transactions, tmp_path):
     source, output = f"{tmp_path}/in", f"{tmp_path}/out"
     odd_transactions.write.parquet(source)
     cli.main(["stream-measures", "--input", source, "--output", output, "--once"])
-    assert StoredState(spark, output).read("measures").count() == 5
+    assert read_measures(spark, output).count() == 5

@@ -92,9 +92,9 @@ def test_free_text_channels_are_counted_in_long_form_but_refused_as_columns(spar
 def test_merged_totals_equal_the_totals_of_all_rows_even_for_large_means(odd_transactions):
     df = odd_transactions.withColumn("Amount", F.col("Amount") + 1e9)
     vocabulary = learn_vocabulary(df)
-    first = F.col("Value").isin(100, 300, 40, 20, 999).eqNullSafe(True)
-    halves = [totals.customer_totals(df.where(side), vocabulary) for side in (first, ~first)]
-    merged = totals.merge_totals(*halves, vocabulary)
+    early = F.col("Value").isin(100, 300, 40, 20, 999).eqNullSafe(True)
+    first, second = (totals.customer_totals(df.where(side), vocabulary) for side in (early, ~early))
+    merged = totals.merge_totals(first.union(second), vocabulary)
     assert_same_table(merged, totals.customer_totals(df, vocabulary))
 
 

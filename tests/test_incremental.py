@@ -16,15 +16,14 @@ from tests.support import assert_same_rows, assert_same_table, rows_of, utc
 
 def test_each_load_leaves_the_features_of_all_rows_so_far(spark, odd_transactions, tmp_path):
     load_no = F.expr("CASE WHEN Amount IN (200, 10, 20) THEN 0 WHEN Amount < 999 THEN 1 ELSE 2 END")
-    for number in (0, 1, 2, 1):
+    for number, loads_so_far in ((0, 1), (1, 2), (2, 3), (1, 3)):
         source = f"{tmp_path}/load"
         odd_transactions.where(load_no == number).write.mode("overwrite").parquet(source)
         stored = incremental.refresh_features(spark, source, str(number), f"{tmp_path}/out")
-        applied = StoredState(spark, f"{tmp_path}/out")
-        so_far = odd_transactions.where(load_no < len(applied.batches()))
+        so_far = odd_transactions.where(load_no < loads_so_far)
         assert_same_table(stored, features.packed(features.customer_features(so_far)))
-    assert applied.batches() == ["0", "1", "2"]
-    assert applied.read("vocabulary").first().products[:2] == ["airtime", "financial_services"]
+    vocabulary = StoredState(spark, f"{tmp_path}/out").read("vocabulary").first()
+    assert vocabulary.products[:2] == ["airtime", "financial_services"]
 
 
 def test_a_load_stopped_midway_counts_once(spark, odd_transactions, tmp_path, monkeypatch):
@@ -43,6 +42,7 @@ def test_a_load_stopped_midway_counts_once(spark, odd_transactions, tmp_path, mo
     assert_same_table(stored.read("features"), features.packed(twice))
 
 
+@pytest.mark.usefixtures("either_way_of_merging")
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 1, 1, 0)])
 def test_the_latest_valid_request_decides_in_any_batch_order(spark, small, table, tmp_path, order):
     def request(number, day, customer, valid=True):

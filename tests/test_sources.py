@@ -5,26 +5,31 @@ import math
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from riskloom.schema import MissingColumnsError
 from riskloom.sources import storage
 from riskloom.sources.local import TooManyRowsError, collect_at_most
-from riskloom.sources.state import StoredState
+from riskloom.sources.state import MergedTable, StoredState
 from riskloom.sources.tables import read_customers, read_transactions, write_csv
 from tests.support import HEADER, assert_same_rows, assert_same_table, rows_of
 
 
 def test_customer_csv_round_trips_every_value_and_name(spark, table, tmp_path):
-    ids = ["", " padded ", 'a,"b"', "two\nlines", "back\\slash\\", "#hash", "充值", "null", None]
+    ids = ["", " padded ", 'a,"b"', "two\r\nlines", "back\\slash\\", "#hash", "充值", "null", None]
     numbers = [0.1 + 0.2, -0.0, 1e-310, math.nan, math.inf, -math.inf, None, 1e22, 5.0]
     rows = [(key, number, 1.0, 2.0, 3.0) for key, number in zip(ids, numbers)]
-    names = ["CustomerId", "monetary", "product_tv", "product_TV", 'channel_ a.b, "c" ']
+    names = ["CustomerId", "monetary", "product_tv", "product_TV", 'channel_ a.b,\r"c" ']
     df = table(rows, "a string, b double, c double, d double, e double").toDF(*names)
     assert_same_table(write_csv(df, f"{tmp_path}/out"), df)
     assert_same_table(read_customers(spark, f"{tmp_path}/out"), df)
 
 
+def test_customer_csv_may_come_from_another_tool(spark, tmp_path):
+    (tmp_path / "a.csv").write_bytes(b"CustomerId,age,monetary,is_high_risk\r\n7,30,-inf,1.0\r\n")
+    assert rows_of(read_customers(spark, str(tmp_path))) == [("7", 30, -math.inf, 1)]
+
+
 def test_transactions_read_the_same_from_csv_and_parquet(spark, odd_transactions, tmp_path):
     write_csv(odd_transactions, f"{tmp_path}/text")
     odd_transactions.write.parquet(f"{tmp_path}/columns")
@@ -112,7 +117,7 @@ def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
 
 def test_state_applies_each_batch_once_and_ignores_a_stopped_update(spark, tmp_path):
     def add(number):
-        return lambda update: update.merge("seen", spark.range(number, number + 1), DataFrame.union)
+        return lambda update: update.merge("seen", spark.range(number, number + 1), lambda df: df)
 
     def stop_midway(update):
         add(99)(update)
@@ -127,4 +132,17 @@ def test_state_applies_each_batch_once_and_ignores_a_stopped_update(spark, tmp_p
             state.apply("broken", stop_midway)
         assert not state.apply("load/0: a-b", add(0))
         assert sorted(rows_of(state.read("seen"))) == [(seen,) for seen in range(number + 1)]
-    assert state.batches() == [f"load/{number}: a-b" for number in range(5)]
+
+
+def test_a_large_table_is_added_to_and_only_rewritten_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("riskloom.sources.state.REWRITE_BELOW_BYTES", 0)
+    monkeypatch.setattr("riskloom.sources.state.REWRITE_AT_ADDITIONS", 2)
+    total = F.sum("n").alias("n")
+    counts = MergedTable(spark, str(tmp_path), lambda df: df.groupBy("id").agg(total))
+    counts.upsert("all", spark.range(20_000).selectExpr("id", "1L AS n"))
+    for batch in range(1, 11):
+        assert counts.upsert(str(batch), spark.range(1).selectExpr("id", "1L AS n"))
+        assert not counts.upsert("1", spark.range(1).selectExpr("id", "1L AS n"))
+        assert tuple(counts.read().selectExpr("count(*)", "max(n)").first()) == (20_000, batch + 1)
+        current = tmp_path / f"version-{(1 + batch // 3) % 3}"
+        assert len(list(current.glob("part=*"))) == 1 + batch % 3

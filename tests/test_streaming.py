@@ -55,13 +55,14 @@ def test_late_rows_correct_their_own_day(spark, small, folders):
         assert_same_table(stored, profiling.daily_volume(so_far, "TransactionStartTime"))
 
 
+@pytest.mark.usefixtures("either_way_of_merging")
 def test_measures_stay_current_for_idle_customers_too(spark, odd_transactions, folders):
     def start(watch):
         return transactions.track_customer_measures(spark, *folders, watch)
 
     for so_far in arrive(odd_transactions, folders[0], start):
         expected = features.rfm_features(so_far).join(features.fraud_features(so_far), "CustomerId")
-        stored = StoredState(spark, folders[1]).read("measures")
+        stored = transactions.read_measures(spark, folders[1])
         assert_same_table(stored.drop("last_time"), expected)
 
 
