@@ -43,16 +43,20 @@ class Segmentation:
         order = np.lexsort(found.means.round(12).T[::-1])
         return cls(axes, dict(enumerate(found.centres[order].tolist())))
 
-    def assign(self, customers: DataFrame) -> DataFrame:
-        """Append the nearest ``segment``, the lowest on ties, and the ``squared_distance``."""
-        table = ExactColumns(customers)
+    def place(self, table: ExactColumns) -> tuple[Column, Column]:
+        """Each row's nearest segment, the lowest on ties, and its squared distance."""
         segments = sorted(self.centres)
         position, distance = nearest_centre(
-            [axis.prepared(table[axis.name]) for axis in self.axes],
+            list(self.values(table, standard_units=True).values()),
             doubles([self.centres[segment] for segment in segments]),
             len(segments),
         )
-        segment = F.lit(segments)[position].cast("long")
+        return F.lit(segments)[position].cast("long"), distance
+
+    def assign(self, customers: DataFrame) -> DataFrame:
+        """Append ``segment`` and ``squared_distance``. Nothing is learned from the customers."""
+        table = ExactColumns(customers)
+        segment, distance = self.place(table)
         return table.assign({"segment": segment, "squared_distance": distance})
 
     def refine(self, customers: DataFrame) -> DataFrame:
@@ -73,10 +77,11 @@ class Segmentation:
 
     def profile(self, customers: DataFrame, standard_units: bool = False) -> DataFrame:
         """Each occupied segment's size, and the means of its filled values to 2 decimals."""
-        table = ExactColumns(self.assign(customers))
+        table = ExactColumns(customers)
+        segment, _ = self.place(table)
         values = self.values(table, standard_units).values()
         means = [round_half_even(F.avg(value), 2).alias(name) for name, value in zip(RFM, values)]
-        segments = table.frame.groupBy(table["segment"].alias("segment"))
+        segments = table.frame.groupBy(segment.alias("segment"))
         return segments.agg(F.count("*").alias("customers"), *means)
 
     def score(self, customers: DataFrame, standard_units: bool = False) -> DataFrame:
@@ -116,19 +121,21 @@ class Labelling:
 
     def label(self, customers: DataFrame) -> DataFrame:
         """Append ``is_high_risk`` and change nothing else."""
-        table = ExactColumns(self.segmentation.assign(customers))
-        return table.pick(customers.columns, {LABEL: self._of_segment(table, "is_riskiest", "int")})
+        table = ExactColumns(customers)
+        segment, _ = self.segmentation.place(table)
+        return table.assign({LABEL: self._look_up(segment, "is_riskiest").cast("int")})
 
     def explain(self, customers: DataFrame) -> DataFrame:
         """Each customer's clustering values as they were scored, segment, score and label."""
-        table = ExactColumns(self.segmentation.assign(customers))
+        table = ExactColumns(customers)
+        segment, _ = self.segmentation.place(table)
         return table.pick(
             [CUSTOMER],
             {
                 **self.segmentation.values(table, self.standard_units),
-                "segment": table["segment"],
-                "segment_score": self._of_segment(table, "segment_score", "double"),
-                LABEL: self._of_segment(table, "is_riskiest", "int"),
+                "segment": segment,
+                "segment_score": self._look_up(segment, "segment_score").cast("double"),
+                LABEL: self._look_up(segment, "is_riskiest").cast("int"),
             },
         )
 
@@ -141,10 +148,9 @@ class Labelling:
         schema = f"{LABEL} int, customers long, share_pct double"
         return local_table(self.report.sparkSession, rows, schema)
 
-    def _of_segment(self, table: ExactColumns, field: str, data_type: str) -> Column:
+    def _look_up(self, segment: Column, field: str) -> Column:
         by_segment = {row.segment: row[field] for row in self.segments}
-        values = F.lit([by_segment.get(segment) for segment in range(SEGMENTS)])
-        return values[table["segment"].cast("int")].cast(data_type)
+        return F.lit([by_segment.get(number) for number in range(SEGMENTS)])[segment.cast("int")]
 
 
 def rfm_columns(columns: Sequence[str]) -> Sequence[str]:

@@ -15,7 +15,7 @@ from riskloom.schema import LOAD_DATE, TIME
 from riskloom.session import concurrently
 from riskloom.sources.models import load_feature_state, save_feature_state
 from riskloom.sources.storage import child
-from riskloom.sources.tables import read_transactions, write_csv, write_table
+from riskloom.sources.tables import read_transactions, write_csv, write_partitioned, write_table
 
 
 def build_features(
@@ -75,15 +75,15 @@ def backfill_monthly_rfm(
 ) -> DataFrame:
     """Rebuild ``monthly_rfm``, the month-end measures by month: all of it, or one month."""
     transactions = read_transactions(spark, source, SPENDING_INPUTS)
+    table = child(output, "monthly_rfm")
     if month is None:
-        history, replaced = monthly_rfm(transactions), "static"
+        history = monthly_rfm(transactions)
+        write_partitioned(history, table, "month_start")
     else:
         month = month.replace(day=1)
         so_far = transactions.where(utc_month(F.col(TIME)) <= month)
-        history, replaced = monthly_rfm(so_far).where(F.col("month_start") == month), "dynamic"
-    table = child(output, "monthly_rfm")
-    writer = history.write.mode("overwrite").option("partitionOverwriteMode", replaced)
-    writer.partitionBy("month_start").parquet(table)
+        history = monthly_rfm(so_far).where(F.col("month_start") == month)
+        write_table(history.drop("month_start"), child(table, f"month_start={month}"))
     return spark.read.schema(history.schema).parquet(table).select(*history.columns)
 
 

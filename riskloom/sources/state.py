@@ -13,7 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.storage import child, create_marker, last_match, size_of
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import write_partitioned, write_table
 
 # Versions take turns in this many folders, which bounds the storage and leaves a reader of the
 # current version undisturbed by the next two.
@@ -141,9 +141,8 @@ class MergedTable:
                 stored = self._spark.read.schema(rows.schema).parquet(*self._parts(current))
                 rows = self._combine(rows.union(stored))
             # Replacing the whole folder also clears the additions of the version that had it last.
-            writer = rows.selectExpr("*", "0 as part").write.partitionBy("part")
-            writer = writer.mode("overwrite").option("partitionOverwriteMode", "static")
-            writer.parquet(following.folder(self._folder))
+            base = rows.selectExpr("*", "0 as part")
+            write_partitioned(base, following.folder(self._folder), "part")
         self._markers.record(batch_id, following)
         return True
 

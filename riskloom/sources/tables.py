@@ -85,6 +85,12 @@ def write_table(df: DataFrame, location: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(location)
 
 
+def write_partitioned(df: DataFrame, location: str, column: str) -> None:
+    """Replace a whole partitioned Parquet table, the partitions that ``df`` lacks included."""
+    writer = df.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    writer.partitionBy(column).parquet(location)
+
+
 def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
     """Replace several Parquet tables in a folder side by side, and return them as stored."""
     spark = next(iter(tables.values())).sparkSession
