@@ -7,6 +7,7 @@ import logging
 from collections.abc import Callable, Sequence
 from dataclasses import fields
 
+from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.plans import (
@@ -113,7 +114,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("riskloom").setLevel(logging.INFO)
 
-    result = job(build_session(), **arguments)
+    result = job(SparkSession.getActiveSession() or build_session(), **arguments)
     if isinstance(result, StreamingQuery):
         result.awaitTermination()
     elif rows_to_show:

@@ -21,8 +21,10 @@ MAX_ITERATIONS = 300
 # Centres have settled once their squared moves in an iteration sum to this or less.
 TOLERANCE = 1e-4
 
-# The expected size of the weighted sample from which starting centres are drawn.
+# The expected size of the weighted sample from which starting centres are drawn, and the draws
+# per start. Long tails make for poor local optima, and a draw costs no pass over the table.
 _SEEDING_POINTS = 1_500
+_DRAWS = 5
 
 
 @dataclass(frozen=True)
@@ -102,15 +104,18 @@ def kmeans(
     if len(sample) == 0:
         return Lloyd(points, axes, 1).assign([np.zeros((1, len(axes)))])[0]
     random = np.random.default_rng(seed)
-    seeded = [_starting_centres(sample, weights, clusters, random) for _ in range(starts)]
-    distinct = list(np.unique(seeded, axis=0))
+    draws = [_draw_centres(sample, weights, clusters, random) for _ in range(starts * _DRAWS)]
+
+    def spread(centres: np.ndarray) -> float:
+        return np.average(_distances(sample, centres).min(axis=0), weights=weights)
+
+    promising = sorted(np.unique(draws, axis=0), key=spread)[:starts]
 
     # Where a few outliers hold nearly all the variance, clusters are tiny in standard units, and
     # the tolerance has to shrink with them.
-    spread = min(np.average(_distances(sample, c).min(axis=1), weights=weights) for c in distinct)
-    tolerance = TOLERANCE * np.clip(spread, 1e-16, 1.0)
+    tolerance = TOLERANCE * np.clip(spread(promising[0]), 1e-16, 1.0)
 
-    finished, _ = Lloyd(points, axes, len(distinct[0])).converge(distinct, tolerance)
+    finished, _ = Lloyd(points, axes, len(promising[0])).converge(promising, tolerance)
     best = _occupied(min(finished, key=lambda found: found.costs.sum()))
     for _ in range(clusters - len(best.centres)):
         grown = np.vstack([best.centres, _farthest_point(points, axes, best.centres)])
@@ -139,27 +144,28 @@ def _seeding_sample(
     return table[:, :-1], table[:, -1]
 
 
-def _starting_centres(
+def _draw_centres(
     sample: np.ndarray, weights: np.ndarray, clusters: int, random: np.random.Generator
 ) -> np.ndarray:
     """k-means++ on the sample, settled there as k-means|| does, in sorted order."""
     centres = sample[[random.choice(len(sample), p=weights / weights.sum())]]
     while len(centres) < min(clusters, len(sample)):
-        pull = weights * _distances(sample, centres).min(axis=1)
+        pull = weights * _distances(sample, centres).min(axis=0)
         centres = np.vstack([centres, sample[random.choice(len(sample), p=pull / pull.sum())]])
     members = None
     for _ in range(MAX_ITERATIONS):
-        previous, members = members, _distances(sample, centres).argmin(axis=1)
+        previous, members = members, _distances(sample, centres).argmin(axis=0)
         if np.array_equal(previous, members):
             break
-        for cluster in np.unique(members):
-            inside = members == cluster
-            centres[cluster] = np.average(sample[inside], axis=0, weights=weights[inside])
-    return centres[np.lexsort(centres.T)]
+        shares = weights * (members == np.arange(len(centres))[:, None])
+        totals = shares.sum(axis=1, keepdims=True)
+        np.divide(shares @ sample, totals, out=centres, where=totals > 0)
+    return centres[np.lexsort(centres.T)].round(12)
 
 
 def _distances(sample: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return ((sample[:, None, :] - centres[None, :, :]) ** 2).sum(axis=2)
+    """Squared distances, with one row per centre."""
+    return sum((values - at[:, None]) ** 2 for values, at in zip(sample.T, centres.T))
 
 
 def _farthest_point(points: DataFrame, axes: Sequence[str], centres: np.ndarray) -> np.ndarray:

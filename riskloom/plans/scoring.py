@@ -45,20 +45,18 @@ def validate_requests(spark: SparkSession, source: str, model: str, output: str)
 def score_requests(spark: SparkSession, source: str, model: str, output: str) -> DataFrame:
     """Answer logged requests, replacing ``decisions`` and the ``quarantine`` of invalid ones."""
     requests = spread(read_table(spark, source, REQUESTS))
-    stored = store_answers(load_model(spark, model), requests, output)
-    return all_requests(*stored)
+    return all_requests(*store_answers(load_model(spark, model), requests, output))
 
 
 def store_answers(
     model: RiskModel, requests: DataFrame, output: str, partition: str = ""
-) -> list[DataFrame]:
+) -> tuple[DataFrame, DataFrame]:
     """Answer the requests once; replace both tables, or one partition of each, and return them."""
     with cached(_slim(model.answer(requests), *DECISION)) as answers:
-        tables = {
-            child("decisions", partition): answers.where("accepted").select(*_ENVELOPE, *DECISION),
-            child("quarantine", partition): _rejects(answers),
-        }
-        return list(write_tables(tables, output).values())
+        decisions = answers.where("accepted").select(*_ENVELOPE, *DECISION)
+        tables = {"decisions": decisions, "quarantine": _rejects(answers)}
+        stored = write_tables(tables, output, partition)
+    return stored["decisions"], stored["quarantine"]
 
 
 def all_requests(accepted: DataFrame, quarantine: DataFrame) -> DataFrame:

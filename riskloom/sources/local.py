@@ -23,7 +23,7 @@ def collect_at_most(df: DataFrame, limit: int, what: str) -> list[Row]:
 def local_table(
     spark: SparkSession, rows: Iterable[Sequence] | pa.Table, schema: StructType | str
 ) -> DataFrame:
-    """A few rows as a DataFrame. They travel as Arrow, so reading them starts no Python worker."""
+    """Fitted values as a DataFrame that is stored as one file and read without a Python worker."""
     if isinstance(schema, str):
         schema = StructType.fromDDL(schema)
     if not isinstance(rows, pa.Table):

@@ -91,10 +91,12 @@ def write_partitioned(df: DataFrame, location: str, column: str) -> None:
     writer.partitionBy(column).parquet(location)
 
 
-def write_tables(tables: Mapping[str, DataFrame], folder: str) -> dict[str, DataFrame]:
-    """Replace several Parquet tables in a folder side by side, and return them as stored."""
+def write_tables(
+    tables: Mapping[str, DataFrame], folder: str, partition: str = ""
+) -> dict[str, DataFrame]:
+    """Replace several Parquet tables, or one partition of each, and return what was stored."""
     spark = next(iter(tables.values())).sparkSession
-    writes = [partial(write_table, df, child(folder, name)) for name, df in tables.items()]
+    writes = [partial(write_table, tables[name], child(folder, name, partition)) for name in tables]
     return dict(zip(tables, concurrently(spark, writes)))
 
 

@@ -23,12 +23,9 @@ def ingest_deliveries(
     """Append each landing CSV file, once, to the tables ``transactions`` and ``quarantine``."""
 
     def append(lines: DataFrame, batch_no: int) -> None:
-        parsed, partition = parse_lines(lines), batch_partition(batch_no)
-        tables = {
-            child("transactions", partition): accepted_rows(parsed),
-            child("quarantine", partition): rejected_lines(parsed),
-        }
-        write_tables(tables, output)
+        parsed = parse_lines(lines)
+        tables = {"transactions": accepted_rows(parsed), "quarantine": rejected_lines(parsed)}
+        write_tables(tables, output, batch_partition(batch_no))
 
     return watch.start(lines_of_files(watch.reader(spark), source), append, output)
 

@@ -1,4 +1,4 @@
-"""Column expressions for numbers, times and names."""
+"""Column expressions for numbers, times and names. The unreadable texts are made up."""
 
 import datetime
 import math
