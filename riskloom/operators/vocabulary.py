@@ -3,13 +3,13 @@
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions.names import ExactColumns
 from riskloom.operators.ranking import number_rows
 from riskloom.schema import CATEGORY, CHANNEL, CHANNEL_PREFIX, PRODUCT_PREFIX
-from riskloom.sources.local import TooManyRowsError
+from riskloom.sources.local import TooManyRowsError, local_table
 
 TOP_CATEGORIES = 5
 
@@ -40,6 +40,16 @@ class Vocabulary:
 
         return cls(values(PRODUCT_PREFIX), values(CHANNEL_PREFIX))
 
+    @classmethod
+    def of_table(cls, stored: DataFrame) -> "Vocabulary":
+        """The vocabulary that ``as_table`` gave."""
+        return cls(*map(tuple, stored.select(*COUNT_ARRAYS).first()))
+
+    def as_table(self, spark: SparkSession) -> DataFrame:
+        """One row that names the elements of the packed arrays, to be stored beside them."""
+        schema = "products array<string>, channels array<string>"
+        return local_table(spark, [(self.categories, self.channels)], schema)
+
     def column_names(self) -> dict[str, list[str]]:
         """The wide columns that each packed array holds."""
         return {

@@ -13,7 +13,6 @@ from riskloom.operators.scoring import RiskModel, latest_decisions
 from riskloom.operators.vocabulary import learn_vocabulary
 from riskloom.schema import CATEGORY, CHANNEL, CUSTOMER, REQUESTS
 from riskloom.session import concurrently, spread
-from riskloom.sources.local import local_table
 from riskloom.sources.models import load_model
 from riskloom.sources.state import MergedTable, StoredState, Update
 from riskloom.sources.storage import child
@@ -43,9 +42,7 @@ def apply_load(state: StoredState, batch_id: str, load: DataFrame) -> bool:
     def update_counts(update: Update) -> DataFrame:
         usage = update.merge("usage", _usage(load.withColumn("rows", F.lit(1))), _usage)
         vocabulary = learn_vocabulary(usage, F.col("rows"))
-        listed = [(vocabulary.categories, vocabulary.channels)]
-        schema = "products array<string>, channels array<string>"
-        update.write("vocabulary", local_table(spark, listed, schema))
+        update.write("vocabulary", vocabulary.as_table(spark))
         return usage.groupBy(CUSTOMER).agg(*vocabulary.count_aggregates(F.col("rows")))
 
     def change(update: Update) -> None:

@@ -92,6 +92,10 @@ class StoredState:
         self._folder = folder
         self._markers = _Markers(spark, folder)
 
+    def is_empty(self) -> bool:
+        """Whether no batch has been applied yet."""
+        return self._markers.current() is None
+
     def read(self, table: str) -> DataFrame:
         """The current version of a table."""
         return self._spark.read.parquet(child(self._markers.required().folder(self._folder), table))

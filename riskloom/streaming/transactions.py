@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 from riskloom.operators.deliveries import accepted_rows, parse_lines, rejected_lines
 from riskloom.operators.profiling import daily_volume
 from riskloom.operators.totals import customer_totals, measures, merge_totals
+from riskloom.operators.vocabulary import Vocabulary
 from riskloom.schema import TIME, TRANSACTIONS
 from riskloom.sources.deliveries import lines_of_files
 from riskloom.sources.models import load_model
@@ -71,13 +72,15 @@ def rescore_customers(
     totals. With many customers, give ``watch`` an interval.
     """
     saved = load_model(spark, model)
-    vocabulary = saved.vocabulary
-    state = StoredState(spark, output)
+    vocabulary, state = saved.vocabulary, StoredState(spark, output)
+    if not state.is_empty() and Vocabulary.of_table(state.read("vocabulary")) != vocabulary:
+        raise ValueError(f"{output} holds totals of other categories or channels than the model's")
 
     def add(transactions: DataFrame, batch_no: int) -> None:
         def change(update: Update) -> None:
             arrived = customer_totals(transactions, vocabulary)
             totals = update.merge("totals", arrived, partial(merge_totals, vocabulary=vocabulary))
+            update.write("vocabulary", vocabulary.as_table(spark))
             update.write("decisions", saved.decide_from_totals(totals))
 
         state.apply(str(batch_no), change)

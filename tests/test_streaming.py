@@ -1,15 +1,17 @@
 """Streams equal their batch jobs, across stops, restarts and repeated batches."""
 
 import json
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskloom.operators import features, profiling, scoring
+from riskloom.operators.preprocessing import Feature
 from riskloom.queries import inputs
 from riskloom.schema import MEASURES
-from riskloom.sources.models import ModelNotFoundError, load_model
+from riskloom.sources.models import ModelNotFoundError, load_model, save_model
 from riskloom.sources.state import StoredState
 from riskloom.sources.tables import write_csv
 from riskloom.streaming import requests, transactions
@@ -76,6 +78,30 @@ def test_decisions_equal_the_batch_job_after_every_batch(spark, small, folders):
         assert_same_table(stored, model.decide_from_transactions(so_far))
 
 
+def test_rescoring_refuses_to_resume_with_other_counts(spark, small, odd_transactions, folders):
+    source, output = folders
+    odd_transactions.write.parquet(source)
+    transactions.rescore_customers(spark, source, small, output, Watch(True)).awaitTermination()
+    model = load_model(spark, small)
+    renamed = replace(model, features=[*model.features[:-1], Feature("channel_new")])
+    save_model(spark, renamed, f"{output}/model")
+    with pytest.raises(ValueError, match="other categories or channels"):
+        transactions.rescore_customers(spark, source, f"{output}/model", output)
+
+
+def test_a_running_stream_picks_up_later_files(spark, odd_transactions, folders):
+    odd_transactions.write.parquet(folders[0])
+    running = transactions.track_customer_measures(spark, *folders)
+    try:
+        running.processAllAvailable()
+        odd_transactions.write.mode("append").parquet(folders[0])
+        running.processAllAvailable()
+    finally:
+        running.stop()
+    stored = transactions.read_measures(spark, folders[1])
+    assert stored.where("CustomerId = 'c1'").first().frequency == 6
+
+
 def test_every_request_is_answered_exactly_once(spark, small, folders):
     def start(watch):
         return requests.answer_requests(spark, folders[0], small, folders[1], watch)
