@@ -13,7 +13,7 @@ from urllib.parse import quote
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.sources.storage import child, create_marker, last_match, size_of
-from riskloom.sources.tables import write_partitioned, write_table
+from riskloom.sources.tables import write_table
 
 # Versions take turns in this many folders, which bounds the storage and leaves a reader of the
 # current version undisturbed by the next two.
@@ -136,23 +136,22 @@ class MergedTable:
         if self._markers.contains(batch_id):
             return False
         current = self._markers.current()
-        if current and not self._rewrite_is_due(current):
-            following = _Version(current.number, current.additions + 1)
-            write_table(rows, self._parts(following)[-1])
+        if current is None:
+            following = _Version(1)
+        elif self._rewrite_is_due(current):
+            following = _Version(current.number + 1)
+            stored = self._spark.read.schema(rows.schema).parquet(*self._parts(current))
+            rows = self._combine(rows.union(stored))
         else:
-            following = _Version(current.number + 1 if current else 1)
-            if current:
-                stored = self._spark.read.schema(rows.schema).parquet(*self._parts(current))
-                rows = self._combine(rows.union(stored))
-            # Replacing the whole folder also clears the additions of the version that had it last.
-            base = rows.selectExpr("*", "0 as part")
-            write_partitioned(base, following.folder(self._folder), "part")
+            following = _Version(current.number, current.additions + 1)
+        write_table(rows, self._parts(following)[-1])
         self._markers.record(batch_id, following)
         return True
 
     def _parts(self, version: _Version) -> list[str]:
-        folder = version.folder(self._folder)
-        return [child(folder, f"part={part}") for part in range(version.additions + 1)]
+        """The rewritten rows and the additions, which lie inside so that a rewrite clears them."""
+        base = version.folder(self._folder)
+        return [base, *(child(base, f"_added-{no + 1}") for no in range(version.additions))]
 
     def _rewrite_is_due(self, version: _Version) -> bool:
         base, *additions = (size_of(self._spark, part) for part in self._parts(version))

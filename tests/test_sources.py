@@ -145,4 +145,12 @@ def test_a_large_table_is_added_to_and_only_rewritten_now_and_then(spark, tmp_pa
         assert not counts.upsert("1", spark.range(1).selectExpr("id", "1L AS n"))
         assert tuple(counts.read().selectExpr("count(*)", "max(n)").first()) == (20_000, batch + 1)
         current = tmp_path / f"version-{(1 + batch // 3) % 3}"
-        assert len(list(current.glob("part=*"))) == 1 + batch % 3
+        assert len(list(current.glob("_added-*"))) == batch % 3
+
+
+@pytest.mark.usefixtures("either_way_of_merging")
+def test_a_merged_table_takes_empty_batches_even_as_its_first(spark, tmp_path):
+    ids = MergedTable(spark, str(tmp_path), lambda df: df.distinct())
+    for batch, (rows, held) in enumerate([(0, 0), (0, 0), (2, 2), (0, 2), (3, 3)]):
+        ids.upsert(str(batch), spark.range(rows))
+        assert ids.read().count() == held
