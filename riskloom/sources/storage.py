@@ -57,6 +57,13 @@ def create_marker(spark: SparkSession, location: str) -> None:
     file_system.create(path, False).close()
 
 
+def make_folder(spark: SparkSession, location: str) -> str:
+    """Make a folder if it is not there, and return its full location, file system included."""
+    file_system, path = _resolve(spark, location)
+    file_system.mkdirs(path)
+    return file_system.makeQualified(path).toString()
+
+
 def scratch_folder(spark: SparkSession, purpose: str) -> str:
     """Make a new folder under the session's checkpoint folder; it goes when the process ends."""
     folder = child(_checkpoint_root(spark), f"riskloom-{purpose}-{uuid.uuid4().hex}")
