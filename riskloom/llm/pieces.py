@@ -43,7 +43,7 @@ def encode(
     The model file is read once, where the job is submitted. A null or empty text has only the
     start and end ids asked for. Repeated rows are each encoded. Nothing is shuffled.
     """
-    model, bare_model = _read_merge_model(model_path)
+    model, bare_model = read_merge_model(model_path)
 
     def encode_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = AgendaEncoder(model, bare_model)
@@ -173,7 +173,8 @@ class AgendaEncoder:
         return pa.array([self._known[segment] for segment in segments], pa.list_(pa.int32()))
 
 
-def _read_merge_model(path: str) -> tuple[bytes, bytes]:
+def read_merge_model(path: str) -> tuple[bytes, bytes]:
+    """A model that an agenda can encode with, as it is and without its normalisation."""
     model = Path(path).read_bytes()
     proto = ModelProto.FromString(model)
     if proto.trainer_spec.model_type != proto.trainer_spec.BPE:
