@@ -2,65 +2,66 @@
 
 An update writes beside the current files and then creates an empty marker named after its batch.
 Only a marker makes the new files current, so a job that stops midway leaves no trace, and the
-markers tell which batches are already in.
+markers tell which batches are already in. Since only the markers know which files are current, all
+folders have names that Spark skips, and the tables are read through the classes here.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
-from typing import NamedTuple
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.sources.storage import child, create_marker, last_match, size_of
+from riskloom.sources.storage import child, create_marker, exists, last_match
 from riskloom.sources.tables import write_table
 
 # Versions take turns in this many folders, which bounds the storage and leaves a reader of the
 # current version undisturbed by the next two.
 _FOLDERS = 3
-
-# A merged table is rewritten while it is this small, or once its additions have reached this share
-# of its size or this number.
-REWRITE_BELOW_BYTES = 256 * 2**20
-REWRITE_AT_SHARE = 0.25
-REWRITE_AT_ADDITIONS = 100
-
-
-class _Version(NamedTuple):
-    """A full rewrite, counted from 1, and how many batches have been added to it since."""
-
-    number: int
-    additions: int = 0
-
-    def folder(self, root: str) -> str:
-        return child(root, f"version-{self.number % _FOLDERS}")
+_MARKERS_PER_FOLDER = 1_000
 
 
 @dataclass(frozen=True)
 class _Markers:
-    """One empty file per applied batch, named so that the latest sorts last."""
+    """One empty file per applied batch, numbered from 1, and an index of the earlier batch ids."""
 
     spark: SparkSession
     root: str
 
-    def contains(self, batch_id: str) -> bool:
-        return last_match(self.spark, self._location("*", "*", batch_id)) is not None
+    def latest(self) -> tuple[int, str | None]:
+        """The number of applied batches and the last one's quoted id."""
+        folder = last_match(self.spark, child(self.root, "_applied", "*"))
+        if folder is None:
+            return 0, None
+        # A stop can leave the last folder empty, so the one before it is searched as well.
+        recent = f"{{{max(int(folder) - 1, 0):010d},{folder}}}"
+        name = last_match(self.spark, child(self.root, "_applied", recent, "*")) or "0="
+        number, _, batch = name.partition("=")
+        return int(number), batch if int(number) else None
+
+    def required(self) -> int:
+        if not (number := self.latest()[0]):
+            raise FileNotFoundError(f"no batch has been applied to {self.root} yet")
+        return number
 
-    def current(self) -> _Version | None:
-        name = last_match(self.spark, child(self.root, "_applied", "*"))
-        return _Version(*map(int, name.split("=")[:2])) if name else None
+    def apply(self, batch_id: str, write: Callable[[int], object]) -> bool:
+        """Call ``write`` with the next number and then record it, unless the batch is in."""
+        (number, last_batch), batch = self.latest(), quote(batch_id, safe="")
+        if batch == last_batch or exists(self.spark, self._indexed(batch)):
+            return False
+        if last_batch is not None and not exists(self.spark, self._indexed(last_batch)):
+            create_marker(self.spark, self._indexed(last_batch))
+        write(number + 1)
+        folder = child(self.root, "_applied", f"{number // _MARKERS_PER_FOLDER:010d}")
+        create_marker(self.spark, child(folder, f"{number + 1:013d}={batch}"))
+        return True
 
-    def required(self) -> _Version:
-        if (version := self.current()) is None:
-            raise FileNotFoundError(f"no batch has been applied to {self.root} yet")
-        return version
+    def _indexed(self, batch: str) -> str:
+        return child(self.root, "_batches", f"id={batch}")
 
-    def record(self, batch_id: str, version: _Version) -> None:
-        padded = (f"{count:010d}" for count in version)
-        create_marker(self.spark, self._location(*padded, batch_id))
 
-    def _location(self, number: str, additions: str, batch_id: str) -> str:
-        return child(self.root, "_applied", f"{number}={additions}={quote(batch_id, safe='')}")
+def _version_folder(root: str, number: int) -> str:
+    return child(root, f"_version-{number % _FOLDERS}")
 
 
 @dataclass(frozen=True)
@@ -94,31 +95,36 @@ class StoredState:
 
     def is_empty(self) -> bool:
         """Whether no batch has been applied yet."""
-        return self._markers.current() is None
+        return self._markers.latest()[0] == 0
+
+    def location(self) -> str:
+        """The folder of the current tables, for other readers. The next batch supersedes it."""
+        return _version_folder(self._folder, self._markers.required())
 
     def read(self, table: str) -> DataFrame:
         """The current version of a table."""
-        return self._spark.read.parquet(child(self._markers.required().folder(self._folder), table))
+        return self._spark.read.parquet(child(self.location(), table))
 
     def apply(self, batch_id: str, change: Callable[[Update], object]) -> bool:
         """Let ``change`` write the next version, unless the batch is in. Tells whether it ran."""
-        if self._markers.contains(batch_id):
-            return False
-        current = self._markers.current()
-        following = _Version(current.number + 1 if current else 1)
-        previous = current.folder(self._folder) if current else None
-        change(Update(previous, following.folder(self._folder)))
-        self._markers.record(batch_id, following)
-        return True
+
+        def write(number: int) -> None:
+            previous = _version_folder(self._folder, number - 1) if number > 1 else None
+            change(Update(previous, _version_folder(self._folder, number)))
+
+        return self._markers.apply(batch_id, write)
 
 
 class MergedTable:
     """A table with one row per key, where a batch changes only the rows of its own keys.
 
-    ``combine`` reduces rows to one per key. A small batch does not rewrite a large table: it is
-    stored beside it and combined on reading, until enough has gathered to pay for a rewrite.
+    ``combine`` reduces rows to one per key. Whatever the table's size, a batch is stored as a part
+    of its own and the parts are combined on reading. Every ``PARTS`` batches they are rewritten as
+    one, so a read meets a bounded number of rows per key.
     """
 
+    PARTS = 8
+
     def __init__(self, spark: SparkSession, folder: str, combine: Callable[[DataFrame], DataFrame]):
         self._spark = spark
         self._folder = folder
@@ -133,30 +139,18 @@ class MergedTable:
 
     def upsert(self, batch_id: str, rows: DataFrame) -> bool:
         """Merge in a batch with one row per key, unless it is in already. Tells whether it ran."""
-        if self._markers.contains(batch_id):
-            return False
-        current = self._markers.current()
-        if current is None:
-            following = _Version(1)
-        elif self._rewrite_is_due(current):
-            following = _Version(current.number + 1)
-            stored = self._spark.read.schema(rows.schema).parquet(*self._parts(current))
-            rows = self._combine(rows.union(stored))
-        else:
-            following = _Version(current.number, current.additions + 1)
-        write_table(rows, self._parts(following)[-1])
-        self._markers.record(batch_id, following)
-        return True
 
-    def _parts(self, version: _Version) -> list[str]:
-        """The rewritten rows and the additions, which lie inside so that a rewrite clears them."""
-        base = version.folder(self._folder)
-        return [base, *(child(base, f"_added-{no + 1}") for no in range(version.additions))]
-
-    def _rewrite_is_due(self, version: _Version) -> bool:
-        base, *additions = (size_of(self._spark, part) for part in self._parts(version))
-        return (
-            base < REWRITE_BELOW_BYTES
-            or sum(additions) >= REWRITE_AT_SHARE * base
-            or len(additions) >= REWRITE_AT_ADDITIONS
-        )
+        def write(number: int) -> None:
+            *earlier, own = self._parts(number)
+            if earlier or number == 1:
+                write_table(rows, own)
+            else:
+                stored = self._spark.read.schema(rows.schema).parquet(*self._parts(number - 1))
+                write_table(self._combine(rows.union(stored)), own)
+
+        return self._markers.apply(batch_id, write)
+
+    def _parts(self, batches: int) -> list[str]:
+        version, last = divmod(batches - 1, self.PARTS)
+        folder = _version_folder(self._folder, version)
+        return [child(folder, f"part={part}") for part in range(last + 1)]

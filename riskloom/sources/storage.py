@@ -27,12 +27,6 @@ def last_match(spark: SparkSession, pattern: str) -> str | None:
     return matches[-1].getPath().getName() if matches else None
 
 
-def size_of(spark: SparkSession, folder: str) -> int:
-    """The bytes of all files in a folder."""
-    file_system, path = _resolve(spark, folder)
-    return file_system.getContentSummary(path).getLength()
-
-
 def first_data_file(spark: SparkSession, location: str) -> str | None:
     """One non-empty file that Spark would read at a file, folder or glob pattern, if any."""
     file_system, path = _resolve(spark, location)

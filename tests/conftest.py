@@ -6,7 +6,6 @@ import pytest
 
 from riskloom.schema import LOADED_TRANSACTIONS
 from riskloom.session import build_session
-from riskloom.sources import state
 from riskloom.sources.local import local_table
 from tests.support import data_folder, utc
 
@@ -42,14 +41,6 @@ def table(spark):
     return lambda rows, schema: local_table(spark, rows, schema).repartition(3)
 
 
-@pytest.fixture(params=["rewritten", "added to"])
-def either_way_of_merging(request, monkeypatch):
-    """Runs a test as it is, and again with small tables treated like large ones."""
-    if request.param == "added to":
-        monkeypatch.setattr(state, "REWRITE_BELOW_BYTES", 0)
-        monkeypatch.setattr(state, "REWRITE_AT_SHARE", 100)
-
-
 @pytest.fixture
 def odd_transactions(table):
     """Made-up payments with a gap in every column. The latest one has no customer."""

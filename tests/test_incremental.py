@@ -42,7 +42,6 @@ def test_a_load_stopped_midway_counts_once(spark, odd_transactions, tmp_path, mo
     assert_same_table(stored.read("features"), features.packed(twice))
 
 
-@pytest.mark.usefixtures("either_way_of_merging")
 @pytest.mark.parametrize("order", [(0, 1, 2, 0), (2, 1, 1, 0)])
 def test_the_latest_valid_request_decides_in_any_batch_order(spark, small, table, tmp_path, order):
     def request(number, day, customer, valid=True):
