@@ -1,5 +1,6 @@
 """From transactions to one row of features per customer."""
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -98,11 +99,9 @@ def fill_measures(observed: DataFrame) -> DataFrame:
 def customer_features(transactions: DataFrame) -> DataFrame:
     """The wide feature table in raw units, without gaps.
 
-    The transactions are read twice, for the vocabulary and for the totals. Everything after that
-    works on the stored totals, one row per customer.
+    The transactions are read once. Everything after that works on a few stored rows per customer.
     """
-    vocabulary = learn_vocabulary(transactions)
-    stored = materialize(totals.customer_totals(transactions, vocabulary))
+    vocabulary, stored = _learn_totals(transactions)
     return vocabulary.widen(fill_measures(totals.measures(stored)))
 
 
@@ -116,6 +115,19 @@ def packed(customers: DataFrame) -> DataFrame:
     return Vocabulary.of_features(customers.columns).pack(customers)
 
 
+def packed_sparsely(customers: DataFrame) -> DataFrame:
+    """Like ``packed``, but with only the ``used_channels`` and ``used_counts`` of each customer."""
+    channels = Vocabulary.of_features(customers.columns).channels
+    names = F.from_json(F.lit(json.dumps(channels)), "array<string>").alias("names")
+    used = F.filter(F.arrays_zip(names, "channels"), lambda pair: pair["channels"] > 0)
+    listed = {
+        "channel_columns": F.lit(len(channels)),
+        "used_channels": F.col("used.names"),
+        "used_counts": F.col("used.channels"),
+    }
+    return packed(customers).withColumn("used", used).withColumns(listed).drop("channels", "used")
+
+
 @dataclass(frozen=True)
 class FeatureState:
     """All that feature building learns, so that it can be repeated, frozen, on other rows."""
@@ -126,8 +138,7 @@ class FeatureState:
     @classmethod
     def fit(cls, transactions: DataFrame) -> "FeatureState":
         """Learn the snapshot, the vocabulary and each feature's median, mean and scale."""
-        vocabulary = learn_vocabulary(transactions)
-        stored = materialize(totals.customer_totals(transactions, vocabulary))
+        vocabulary, stored = _learn_totals(transactions)
         snapshot_micros = stored.agg(F.unix_micros(F.max("last_time"))).first()[0]
         wide = vocabulary.widen(totals.measures(stored, _instant(snapshot_micros)))
         return cls(snapshot_micros, preprocessing.fit_features(wide, wide.columns[1:]))
@@ -145,6 +156,12 @@ class FeatureState:
         return vocabulary.widen(preprocessing.prepare(observed, measures))
 
 
+def _learn_totals(transactions: DataFrame) -> tuple[Vocabulary, DataFrame]:
+    activity = materialize(totals.activity(transactions))
+    vocabulary = learn_vocabulary(activity, F.col("rows"))
+    return vocabulary, materialize(totals.totals_of_activity(activity, vocabulary))
+
+
 def _instant(micros: int | None) -> Column:
     return F.timestamp_micros(F.lit(micros).cast("long"))
 

@@ -26,6 +26,9 @@ NULLABLE_MEASURES = ("monetary_log", "fraud_rate")
 
 _SUMS = ("frequency", "amounts", "monetary", "squares", "fraud_count", "total_transactions")
 
+# Up to so many channels, an aggregate for each costs less than a second shuffle.
+_INLINE_CHANNELS = 16
+
 
 def spending_totals() -> list[Column]:
     """The aggregates behind recency, frequency and the monetary measures."""
@@ -68,25 +71,44 @@ def fraud_measures() -> list[Column]:
 
 
 def customer_totals(transactions: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
-    """All totals in one shuffle, with the packed counts of ``vocabulary`` if one is given."""
+    """All totals in one scan, with the packed counts of ``vocabulary`` if one is given."""
+    if vocabulary and len(vocabulary.channels) > _INLINE_CHANNELS:
+        return totals_of_activity(activity(transactions), vocabulary)
     counts = vocabulary.count_aggregates() if vocabulary else []
     return transactions.groupBy(CUSTOMER).agg(*spending_totals(), *fraud_totals(), *counts)
 
 
+def activity(transactions: DataFrame) -> DataFrame:
+    """All that features need of the transactions, whatever the vocabulary turns out to be.
+
+    A customer has one ``overall`` row of totals, and the ``rows`` of each category and channel.
+    """
+    levels = [[CUSTOMER], [CUSTOMER, CATEGORY], [CUSTOMER, CHANNEL]]
+    overall = (F.grouping(CATEGORY) + F.grouping(CHANNEL) == 2).alias("overall")
+    grouped = transactions.groupingSets(levels, CUSTOMER, CATEGORY, CHANNEL)
+    summed = grouped.agg(overall, F.count("*").alias("rows"), *spending_totals(), *fraud_totals())
+    totals = ("last_time", *_SUMS)
+    return summed.withColumns({name: F.when(F.col("overall"), F.col(name)) for name in totals})
+
+
+def totals_of_activity(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """The ``customer_totals`` of the transactions whose ``activity`` the rows are."""
+    return vocabulary.count_usage(rows, *[F.max(one).alias(one) for one in ("last_time", *_SUMS)])
+
+
 def merge_totals(parts: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
     """The totals of several sets of transactions together, from the union of their totals.
 
-    A customer has one row per set at most, which bounds the window.
+    A customer has one row per set at most, which bounds the window and the lists.
     """
     customer, amounts = Window.partitionBy(CUSTOMER), F.col("amounts")
     overall_mean = F.try_divide(F.sum("monetary").over(customer), F.sum(amounts).over(customer))
     gap = F.try_divide("monetary", amounts) - overall_mean
     recentred = parts.withColumn("squares", F.col("squares") + F.zeroifnull(amounts * gap * gap))
-    layout = vocabulary.column_names() if vocabulary else {}
     return recentred.groupBy(CUSTOMER).agg(
         F.max("last_time").alias("last_time"),
         *[F.sum(name).alias(name) for name in _SUMS],
-        *[_sum_elements(array, names).alias(array) for array, names in layout.items()],
+        *[_sum_arrays(array).alias(array) for array in COUNT_ARRAYS if vocabulary],
     )
 
 
@@ -110,5 +132,8 @@ def measures(
     return known.select(CUSTOMER, *keep, *spending_measures(snapshot), *fraud_measures(), *counts)
 
 
-def _sum_elements(array: str, names: Sequence[str]) -> Column:
-    return count_array([F.expr(f"sum({array}[{position}])") for position in range(len(names))])
+def _sum_arrays(name: str) -> Column:
+    def add(sums: Column, counts: Column) -> Column:
+        return F.zip_with(sums, counts, lambda so_far, count: F.coalesce(so_far + count, count))
+
+    return F.aggregate(F.collect_list(name), count_array([]), add)

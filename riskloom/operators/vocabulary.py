@@ -8,14 +8,11 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.names import ExactColumns
 from riskloom.operators.ranking import number_rows
-from riskloom.schema import CATEGORY, CHANNEL, CHANNEL_PREFIX, PRODUCT_PREFIX
-from riskloom.sources.local import TooManyRowsError, local_table
+from riskloom.schema import CATEGORY, CHANNEL, CHANNEL_PREFIX, CUSTOMER, PRODUCT_PREFIX
+from riskloom.sources.local import local_table
 
 TOP_CATEGORIES = 5
 
-# Every channel is a column. More than this many means the column holds free text, not channels.
-MAX_CHANNEL_COLUMNS = 1_000
-
 COUNT_ARRAYS = ("products", "channels")
 
 
@@ -65,13 +62,27 @@ class Vocabulary:
             "channels": [channel.eqNullSafe(value) for value in self.channels],
         }
 
-    def count_aggregates(self, weight: Column | int = 1) -> list[Column]:
-        """The aggregates that give a group's packed counts, each row counting ``weight`` times."""
+    def count_aggregates(self) -> list[Column]:
+        """The aggregates that give a group's packed counts, at the cost of one test per count."""
         return [
-            count_array([F.sum(F.when(hit, weight).otherwise(0)) for hit in hits]).alias(array)
+            count_array([F.count_if(hit) for hit in hits]).alias(array)
             for array, hits in self.matches().items()
         ]
 
+    def count_usage(self, usage: DataFrame, *aggregates: Column) -> DataFrame:
+        """Per customer, any ``aggregates`` and the packed counts, however many channels there are.
+
+        ``usage`` has the ``rows`` of each customer and category, and of each customer and channel.
+        """
+        schema = f"position int, {CHANNEL} string"
+        positions = F.broadcast(local_table(usage.sparkSession, enumerate(self.channels), schema))
+        rows, is_channel = F.col("rows"), F.col("position").isNotNull()
+        products = [F.sum(F.when(hit, rows).otherwise(0)) for hit in self.matches()["products"]]
+        used = F.sort_array(F.collect_list(F.when(is_channel, F.struct("position", rows))))
+        placed = usage.join(positions, CHANNEL, "left").groupBy(CUSTOMER)
+        sums = placed.agg(*aggregates, count_array(products).alias("products"), used.alias("used"))
+        return sums.withColumn("channels", _dense(F.col("used"), len(self.channels))).drop("used")
+
     def widen(self, packed: DataFrame) -> DataFrame:
         """Replace the packed arrays with one named column per count."""
         others = [name for name in packed.columns if name not in COUNT_ARRAYS]
@@ -96,16 +107,14 @@ def count_array(counts: Sequence[Column]) -> Column:
 
 
 def learn_vocabulary(transactions: DataFrame, weight: Column | int = 1) -> Vocabulary:
-    """Find the most frequent categories and all channels in one pass. Ties go by value."""
-    both = transactions.groupingSets([[CATEGORY], [CHANNEL]], CATEGORY, CHANNEL)
-    counts = both.agg(F.sum(F.lit(weight)).alias("rows")).dropna("all", subset=[CATEGORY, CHANNEL])
-    channels_first = counts.orderBy(F.asc_nulls_last(CHANNEL), F.desc("rows"), CATEGORY)
-    leaders = channels_first.take(MAX_CHANNEL_COLUMNS + TOP_CATEGORIES)
-    channels = [row[CHANNEL] for row in leaders if row[CHANNEL] is not None]
-    if len(channels) > MAX_CHANNEL_COLUMNS:
-        raise TooManyRowsError(f"{CHANNEL} has over {MAX_CHANNEL_COLUMNS:,} values to make columns")
-    categories = [row[CATEGORY] for row in leaders[len(channels) :]]
-    return Vocabulary(tuple(categories[:TOP_CATEGORIES]), tuple(channels))
+    """Find the most frequent categories, ties going by value, and all channels: one per column."""
+    counts = transactions.dropna(subset=CATEGORY).groupBy(CATEGORY).agg(F.sum(F.lit(weight)))
+    top = counts.toDF("value", "rows").orderBy(F.desc("rows"), "value").limit(TOP_CATEGORIES)
+    channels = transactions.select(CHANNEL).dropna().distinct().withColumn("rows", F.lit(None))
+    found = top.union(channels).collect()
+    categories = sorted((-rows, value) for value, rows in found if rows is not None)
+    in_order = sorted(value for value, rows in found if rows is None)
+    return Vocabulary(tuple(value for _, value in categories), tuple(in_order))
 
 
 def distinct_values(df: DataFrame, column: str) -> DataFrame:
@@ -123,3 +132,17 @@ def with_indicators(transactions: DataFrame, vocabulary: Vocabulary) -> DataFram
         for name, match in zip(names[array], matches[array])
     ]
     return transactions.select("*", *flags)
+
+
+def _dense(used: Column, length: int) -> Column:
+    """The array of ``length`` counts that ascending ``(position, rows)`` entries describe."""
+
+    def zeros(after: Column, before: Column | int) -> Column:
+        return F.array_repeat(F.lit(0).cast("long"), before - F.coalesce(after + 1, F.lit(0)))
+
+    def up_to(entry: Column, number: Column) -> Column:
+        gap = zeros(F.get(used, number - 1).position, entry.position)
+        return F.concat(gap, F.array(entry.rows))
+
+    tail = zeros(F.get(used, F.size(used) - 1).position, length)
+    return F.concat(F.flatten(F.transform(used, up_to)), tail)

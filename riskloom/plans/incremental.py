@@ -43,7 +43,7 @@ def apply_load(state: StoredState, batch_id: str, load: DataFrame) -> bool:
         usage = update.merge("usage", _usage(load.withColumn("rows", F.lit(1))), _usage)
         vocabulary = learn_vocabulary(usage, F.col("rows"))
         update.write("vocabulary", vocabulary.as_table(spark))
-        return usage.groupBy(CUSTOMER).agg(*vocabulary.count_aggregates(F.col("rows")))
+        return vocabulary.count_usage(usage)
 
     def change(update: Update) -> None:
         measures, counts = concurrently(
@@ -77,4 +77,5 @@ def apply_requests(
 
 
 def _usage(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(CUSTOMER, CATEGORY, CHANNEL).agg(F.sum("rows").alias("rows"))
+    levels = [[CUSTOMER, CATEGORY], [CUSTOMER, CHANNEL]]
+    return rows.groupingSets(levels, CUSTOMER, CATEGORY, CHANNEL).agg(F.sum("rows").alias("rows"))

@@ -9,13 +9,12 @@ from pyspark.sql import functions as F
 from riskloom.operators import features, totals
 from riskloom.operators.features import FeatureState
 from riskloom.operators.history import monthly_rfm
-from riskloom.operators.vocabulary import MAX_CHANNEL_COLUMNS, Vocabulary, learn_vocabulary
+from riskloom.operators.vocabulary import Vocabulary, learn_vocabulary
 from riskloom.plans import features as jobs
 from riskloom.queries import inputs
 from riskloom.schema import MissingColumnsError
-from riskloom.sources.local import TooManyRowsError
 from riskloom.sources.models import load_feature_state, save_feature_state
-from tests.support import assert_same_rows, assert_same_table, plan_of, rows_of, utc
+from tests.support import assert_same_rows, assert_same_table, counting_reads, plan_of, rows_of, utc
 
 SPENDING = "TransactionId string, CustomerId string, TransactionStartTime timestamp, Amount double"
 
@@ -73,8 +72,8 @@ def test_no_transactions_give_no_customers(odd_transactions):
     assert monthly_rfm(none).isEmpty()
 
 
-def test_free_text_channels_are_counted_in_long_form_but_refused_as_columns(spark):
-    count = MAX_CHANNEL_COLUMNS + 1
+def test_many_channels_are_counted_in_long_form(spark):
+    count = 1_001
     df = spark.range(count).selectExpr(
         "string(id % 2) AS CustomerId", "string(id) AS ChannelId", "'tv' AS ProductCategory"
     )
@@ -85,8 +84,27 @@ def test_free_text_channels_are_counted_in_long_form_but_refused_as_columns(spar
         for place, channel in enumerate(ordered, start=1)
     ]
     assert_same_rows(features.channel_counts(df), expected)
-    with pytest.raises(TooManyRowsError, match="ChannelId"):
-        learn_vocabulary(df)
+
+
+def test_each_of_many_channels_gets_its_column_from_one_scan(spark):
+    df = spark.range(3_000).selectExpr(
+        "string(id) AS TransactionId",
+        "string(id % 3) AS CustomerId",
+        "timestamp_seconds(id) AS TransactionStartTime",
+        "1D AS Amount",
+        "'tv' AS ProductCategory",
+        "string(id % 1500) AS ChannelId",
+        "0 AS FraudResult",
+    )
+    counted, reads = counting_reads(df)
+    wide = features.customer_features(counted)
+    ordered = sorted(map(str, range(1_500)))
+    assert wide.columns[12:] == [f"channel_{name}" for name in ordered]
+    expected = [(str(no), [2 * (int(name) % 3 == no) for name in ordered]) for no in range(3)]
+    assert_same_rows(features.packed(wide).select("CustomerId", "channels"), expected)
+    assert reads.value == 3_000
+    known = totals.customer_totals(df, Vocabulary.of_features(wide.columns))
+    assert_same_rows(known.select("CustomerId", "channels"), expected)
 
 
 def test_merged_totals_equal_the_totals_of_all_rows_even_for_large_means(odd_transactions):
@@ -162,6 +180,11 @@ def test_each_month_equals_the_measures_of_all_rows_so_far(three_months):
     assert_same_rows(monthly_rfm(three_months), expected)
 
 
+def test_the_filter_of_one_month_reaches_the_scan(spark, small):
+    so_far = jobs.up_to_month(inputs.transactions(spark, small), datetime.date(2023, 12, 9))
+    assert "LessThan(TransactionStartTime,2024-01-01" in plan_of(so_far)
+
+
 def test_rerunning_one_month_replaces_only_that_month(spark, three_months, tmp_path):
     three_months.write.parquet(f"{tmp_path}/first")
     three_months.withColumn("Amount", F.lit(1.0)).write.parquet(f"{tmp_path}/second")
