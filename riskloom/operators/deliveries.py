@@ -12,9 +12,11 @@ from riskloom.functions.csv_text import field_text, split_fields
 from riskloom.functions.numbers import parse_decimal, parse_integer
 from riskloom.functions.times import parse_instant, utc_date
 from riskloom.schema import AMOUNT, FRAUD, TIME, TRANSACTIONS, VALUE
+from riskloom.sources.storage import materialize
 
 ACCEPTED = "accepted"
 NOT_DATA = ("header", "blank")
+USUAL_HEADER = ",".join(TRANSACTIONS.names)
 
 # The typed fields in the order they are checked: how each is read, and the outcome if it can't be.
 _TYPED_FIELDS = {
@@ -25,21 +27,42 @@ _TYPED_FIELDS = {
 }
 
 
+def with_layouts(lines: DataFrame) -> DataFrame:
+    """Give the lines of files the ``layout`` that their own file's first line describes.
+
+    Files stay split among tasks. Only unusual headers are joined back; the others get null.
+    """
+    starts = lines.where("starts_file").withColumn("place", F.monotonically_increasing_id())
+    headers = starts.groupBy("file_path").agg(F.min_by("line_text", "place").alias("header"))
+    header = F.col("header")
+    names = F.coalesce(F.transform(split_fields(header), field_text), F.array())
+    places = [F.array_position(names, name).cast("int") - 1 for name in TRANSACTIONS.names]
+    layout = F.struct(header, F.size(names).alias("width"), F.array(*places).alias("places"))
+    unusual = headers.where(header != USUAL_HEADER).select("file_path", layout.alias("layout"))
+    return lines.join(materialize(unusual), "file_path", "left")
+
+
 def parse_lines(lines: DataFrame) -> DataFrame:
     """Append ``texts``, the eight typed columns and ``outcome`` to rows with a ``line_text``.
 
     ``texts`` is a struct of the unquoted fields, null unless the row is a well-formed data line.
-    If there is a ``line_no`` column, line 1 of each file is its header.
+    If there is a ``line_no`` column, line 1 of each file is its header. If there is a ``layout``,
+    fields are matched by name, and a header that lacks one of the eight rejects all its lines.
     """
     line, fields, texts = F.col("line_text"), F.col("fields"), F.col("texts")
     is_header = F.col("line_no") == 1 if "line_no" in lines.columns else F.lit(False)
-    well_formed = ~is_header & (F.size(fields) == len(TRANSACTIONS))
-    unquoted = [field_text(fields[no]).alias(name) for no, name in enumerate(TRANSACTIONS.names)]
+    width = _of_layout(lines, "width", len(TRANSACTIONS))
+    places = _of_layout(lines, "places", list(range(len(TRANSACTIONS))))
+    complete = F.array_min(places) >= 0
+    well_formed = ~is_header & complete & (F.size(fields) == width)
+    names = enumerate(TRANSACTIONS.names)
+    unquoted = [field_text(F.get(fields, places[no])).alias(name) for no, name in names]
 
     typed = {name: texts[name] for name in TRANSACTIONS.names}
     outcome = (
         F.when(is_header, "header")
         .when(F.trim(line) == "", "blank")
+        .when(~complete, "bad_header")
         .when(texts.isNull(), "malformed")
     )
     for name, (read, unreadable) in _TYPED_FIELDS.items():
@@ -52,6 +75,13 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return parsed.withColumn("outcome", outcome.otherwise(ACCEPTED))
 
 
+def judge_lines(lines: DataFrame) -> DataFrame:
+    """What loading needs of each line: its outcome, and its values or else its text."""
+    parsed = parse_lines(lines if "line_no" in lines.columns else with_layouts(lines))
+    rejected_text = F.when(F.col("outcome") != ACCEPTED, F.col("line_text"))
+    return parsed.withColumn("line_text", rejected_text).drop("texts")
+
+
 def accepted_rows(parsed: DataFrame) -> DataFrame:
     """The readable lines as typed transactions, each with its ``file_name``."""
     return parsed.where(F.col("outcome") == ACCEPTED).select("file_name", *TRANSACTIONS.names)
@@ -129,12 +159,17 @@ def infer_types(parsed: DataFrame) -> DataFrame:
     return report.drop("position")
 
 
+def _of_layout(lines: DataFrame, field: str, usual: object) -> Column:
+    known = [F.col("layout")[field]] if "layout" in lines.columns else []
+    return F.coalesce(*known, F.lit(usual))
+
+
 def _without_headers(rejected: DataFrame) -> DataFrame:
     """Excuse one header per file among unnumbered lines, where it reads as a bad data line.
 
-    A second header stays rejected, and so does a first line that names other columns.
+    A second header stays rejected.
     """
-    is_header = F.replace(F.col("line_text"), F.lit('"')) == ",".join(TRANSACTIONS.names)
+    is_header = F.col("line_text") == _of_layout(rejected, "header", USUAL_HEADER)
     # Only a file's headers have to meet; its other lines stay spread over the tasks.
     spread = rejected.withColumn("group", F.when(~is_header, F.spark_partition_id()))
     place = F.row_number().over(Window.partitionBy("file_path", "group").orderBy("line_text"))

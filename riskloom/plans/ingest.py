@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from riskloom.operators.deliveries import accepted_rows, parse_lines, rejected_lines
+from riskloom.operators.deliveries import accepted_rows, judge_lines, rejected_lines
+from riskloom.session import cached
 from riskloom.sources.deliveries import read_lines
 from riskloom.sources.tables import write_tables
 
@@ -10,12 +11,13 @@ from riskloom.sources.tables import write_tables
 def ingest_deliveries(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace the tables ``transactions`` and ``quarantine`` with the lines of a delivery folder.
 
-    Returns the typed transactions. Each table is its own pass over the files, which costs less
-    than holding all parsed lines in between.
+    Columns are matched by each file's own header. Returns the typed transactions with their files.
     """
-    parsed = parse_lines(read_lines(spark, source))
-    tables = {
-        "transactions": accepted_rows(parsed).drop("file_name"),
-        "quarantine": rejected_lines(parsed),
-    }
-    return write_tables(tables, output)["transactions"]
+    return store_lines(read_lines(spark, source), output)["transactions"]
+
+
+def store_lines(lines: DataFrame, output: str, partition: str = "") -> dict[str, DataFrame]:
+    """Parse the lines once; replace both tables, or one partition of each, and return them."""
+    with cached(judge_lines(lines)) as judged:
+        tables = {"transactions": accepted_rows(judged), "quarantine": rejected_lines(judged)}
+        return write_tables(tables, output, partition)

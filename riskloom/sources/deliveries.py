@@ -18,7 +18,10 @@ def read_lines(spark: SparkSession, location: str) -> DataFrame:
 
 
 def lines_of_files(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """``(file_path, file_name, line_text)`` of every line, as a batch or as a stream."""
+    """``(file_path, file_name, line_text, starts_file)`` of every line, as a batch or a stream.
+
+    ``starts_file`` marks the lines of the split that holds the file's header.
+    """
     # File names come percent-encoded, with a plus sign standing for itself.
     encoded_name = F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))
     file_name = F.when(encoded_name.contains("%"), F.url_decode(encoded_name))
@@ -26,4 +29,5 @@ def lines_of_files(reader: DataFrameReader | DataStreamReader, folder: str) -> D
         "_metadata.file_path",
         file_name.otherwise(encoded_name).alias("file_name"),
         F.col("value").alias("line_text"),
+        (F.col("_metadata.file_block_start") == 0).alias("starts_file"),
     )

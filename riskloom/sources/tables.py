@@ -4,6 +4,7 @@ from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType
 
 from riskloom.functions.casts import convert
@@ -28,14 +29,20 @@ CSV_DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
     "timeZone": "UTC",
     "mode": "FAILFAST",
+    # Only a parser that sees all fields of a line notices that it was cut short.
+    "columnPruning": "false",
+    "maxColumns": "1000000",
     # These spellings are read in addition to "NaN" and "Infinity".
     "nanValue": "nan",
     "positiveInf": "inf",
     "negativeInf": "-inf",
 }
 
-# Reading back what write_csv wrote: text may span lines, and "" is empty text, not null.
-_LOSSLESS_CSV = {**CSV_DIALECT, "multiLine": "true", "lineSep": "\n", "nullValue": "\0null\0"}
+# Reading back what write_csv wrote: a lone carriage return is text, and "" is empty, not null.
+_LOSSLESS_CSV = {**CSV_DIALECT, "lineSep": "\n", "nullValue": "\0null\0"}
+
+# A quote that a cut line left open must not silently take in the lines after it.
+_SPANNING_LINES = {"multiLine": "true", "unescapedQuoteHandling": "RAISE_ERROR"}
 
 _WRITTEN_CSV = {**CSV_DIALECT, "lineSep": "\n", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSX"}
 
@@ -52,9 +59,7 @@ def is_csv(spark: SparkSession, location: str) -> bool:
 
 def read_table(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
     """Read the columns of ``schema``, matched by name, from Parquet or from CSV with a header."""
-    df = _read(spark, location, CSV_DIALECT, lambda name: StringType())
-    require_columns(df.columns, schema.names, location)
-    return _conform(df.select(*schema.names), schema)
+    return _read_declared(spark, location, schema, may_span_lines=True)
 
 
 def read_transactions(
@@ -62,11 +67,12 @@ def read_transactions(
 ) -> DataFrame:
     """Read the given transaction columns, or else all of them.
 
-    Reading all keeps undeclared columns too; in CSV their types are inferred from all values.
+    Reading all keeps undeclared columns too; in CSV their types are inferred from all values. A
+    CSV line is one transaction, and one with too few or too many fields fails the job.
     """
     declared = LOADED_TRANSACTIONS
     if columns is not None:
-        return read_table(spark, location, StructType([declared[name] for name in columns]))
+        return _read_declared(spark, location, StructType([declared[name] for name in columns]))
     df = _read(spark, location, CSV_DIALECT, dict.fromkeys(declared.names, StringType()).get)
     require_columns(df.columns, TRANSACTIONS.names, location)
     return _conform(df, declared)
@@ -74,7 +80,7 @@ def read_transactions(
 
 def read_customers(spark: SparkSession, location: str, needed: Sequence[str] = ()) -> DataFrame:
     """Read a customer table of any width. In CSV, measures and counts are declared doubles."""
-    df = _read(spark, location, _LOSSLESS_CSV, _customer_field_type)
+    df = _read(spark, location, _LOSSLESS_CSV, _customer_field_type, may_span_lines=True)
     require_columns(df.columns, [CUSTOMER, *needed], location)
     return _conform(df, LABELS)
 
@@ -100,10 +106,32 @@ def write_tables(
     return dict(zip(tables, concurrently(spark, writes)))
 
 
-def write_csv(df: DataFrame, location: str) -> DataFrame:
-    """Replace the CSV folder at the location and return it as stored, with every value intact."""
+def save_csv(df: DataFrame, location: str) -> None:
+    """Replace the CSV folder at the location, so that every value reads back intact."""
     df.write.mode("overwrite").options(**_WRITTEN_CSV).csv(location)
-    return _read_csv(df.sparkSession, location, df.schema, _LOSSLESS_CSV)
+
+
+def write_csv(df: DataFrame, location: str) -> DataFrame:
+    """Like ``save_csv``, and return the table as stored."""
+    save_csv(df, location)
+    options = _LOSSLESS_CSV | _line_options(df.sparkSession, location, _LOSSLESS_CSV)
+    return _read_csv(df.sparkSession, location, df.schema, options)
+
+
+def _read_declared(
+    spark: SparkSession, location: str, schema: StructType, may_span_lines: bool = False
+) -> DataFrame:
+    df = _read(spark, location, CSV_DIALECT, lambda name: StringType(), may_span_lines)
+    require_columns(df.columns, schema.names, location)
+    return _conform(df.select(*schema.names), schema)
+
+
+def _line_options(spark: SparkSession, location: str, options: Mapping[str, str]) -> dict[str, str]:
+    """Files are split among tasks unless a value spans lines, which leaves a line's quotes odd."""
+    line = F.col("value")
+    quotes = F.octet_length(line) - F.octet_length(F.replace(line, F.lit('"')))
+    lines = spark.read.text(location, lineSep=options.get("lineSep"))
+    return _SPANNING_LINES if lines.where(quotes % 2 == 1).count() else {}
 
 
 def _customer_field_type(name: str) -> DataType | None:
@@ -117,10 +145,13 @@ def _read(
     location: str,
     csv_options: Mapping[str, str],
     field_type: Callable[[str], DataType | None],
+    may_span_lines: bool = False,
 ) -> DataFrame:
     """Parquet as it is, or CSV with each field read as ``field_type`` says; None is inferred."""
     if not is_csv(spark, location):
         return spark.read.parquet(location)
+    if may_span_lines:
+        csv_options = {**csv_options, **_line_options(spark, location, csv_options)}
     # The header is read as data, because Spark would rename columns that differ only by case.
     first = spark.read.options(**csv_options).csv(location, header=False).first()
     header = [name or f"_c{position}" for position, name in enumerate(first)]

@@ -12,9 +12,10 @@ from hypothesis import strategies as st
 from riskloom.operators import deliveries
 from riskloom.operators.features import packed
 from riskloom.plans.features import deliveries_to_features
-from riskloom.plans.ingest import ingest_deliveries
+from riskloom.plans.ingest import ingest_deliveries, store_lines
+from riskloom.session import setting
 from riskloom.sources.local import local_table
-from tests.support import HEADER, assert_same_rows, plan_of, rows_of
+from tests.support import HEADER, assert_same_rows, counting_reads, plan_of, rows_of
 
 GOOD = "t1,c1,2024-07-01T10:00:00Z,5,5,airtime,web,0"
 
@@ -85,7 +86,8 @@ def test_every_data_line_of_a_folder_is_loaded_or_quarantined(spark, tmp_path, s
     spark.conf.set("spark.sql.files.maxPartitionBytes", split_bytes)
     try:
         for _ in range(2):
-            accepted = rows_of(ingest_deliveries(spark, str(folder), f"{tmp_path}/out"))
+            loaded = ingest_deliveries(spark, str(folder), f"{tmp_path}/out")
+            accepted = rows_of(loaded.drop("file_name"))
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
 
@@ -98,6 +100,42 @@ def test_every_data_line_of_a_folder_is_loaded_or_quarantined(spark, tmp_path, s
     assert_same_rows(quarantine, [("july +1%.csv", *reject) for reject in rejected.items()])
 
 
+def test_columns_are_matched_by_each_file_header(spark, tmp_path):
+    def backwards(line):
+        return ",".join(reversed(line.split(",")))
+
+    line = "t1,c1,,5,6,tv,web,0"
+    files = {
+        "usual.csv": [HEADER, line],
+        "reversed.csv": [backwards(HEADER), *[backwards(line)] * 500, backwards(HEADER)],
+        "wider.csv": [f'"Batch",{HEADER}', f"7,{line}", line],
+        "incomplete.csv": [HEADER.replace("Amount", "amount"), line, ""],
+        "headless.csv": ['a"b', line],
+    }
+    (tmp_path / "in").mkdir()
+    for name, lines in files.items():
+        (tmp_path / "in" / name).write_text("\n".join(lines))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "4k"):
+        loaded = ingest_deliveries(spark, f"{tmp_path}/in", f"{tmp_path}/out").drop("file_name")
+    assert_same_rows(loaded, [("t1", "c1", None, 5.0, 6.0, "tv", "web", 0)] * 502)
+    assert_same_rows(
+        spark.read.parquet(f"{tmp_path}/out/quarantine"),
+        [
+            ("reversed.csv", backwards(HEADER), "bad_time"),
+            ("wider.csv", line, "malformed"),
+            ("incomplete.csv", line, "bad_header"),
+            ("headless.csv", line, "bad_header"),
+        ],
+    )
+
+
+def test_both_tables_come_from_one_parse_of_each_line(table, tmp_path):
+    rows = [("a.csv", number, line) for number, line in enumerate([HEADER, GOOD, "cut"], start=1)]
+    lines, reads = counting_reads(table(rows, "file_name string, line_no int, line_text string"))
+    stored = store_lines(lines, str(tmp_path))
+    assert [part.count() for part in stored.values()] == [1, 1] and reads.value == 3
+
+
 def test_features_go_from_file_to_file_with_their_text_intact(spark, tmp_path):
     lines = [
         HEADER,

@@ -7,11 +7,12 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.schema import MissingColumnsError
+from riskloom.schema import REQUESTS, MissingColumnsError
+from riskloom.session import setting
 from riskloom.sources import storage
 from riskloom.sources.local import TooManyRowsError, collect_at_most
 from riskloom.sources.state import MergedTable, StoredState
-from riskloom.sources.tables import read_customers, read_transactions, write_csv
+from riskloom.sources.tables import read_customers, read_table, read_transactions, write_csv
 from tests.support import HEADER, assert_same_rows, assert_same_table, rows_of
 
 
@@ -30,6 +31,28 @@ def test_customer_csv_may_come_from_another_tool(spark, tmp_path):
     assert rows_of(read_customers(spark, str(tmp_path))) == [("7", 30, -math.inf, 1)]
 
 
+def test_a_large_customer_csv_is_read_by_several_tasks(spark, tmp_path):
+    lines = ["CustomerId,monetary", *(f'"c,{no}",{no}' for no in range(20_000))]
+    (tmp_path / "a.csv").write_text("\n".join(lines))
+    with setting(spark, "spark.sql.files.maxPartitionBytes", "64k"):
+        customers = read_customers(spark, str(tmp_path))
+        assert customers.rdd.getNumPartitions() >= 4
+        assert customers.agg(F.sum("monetary")).first()[0] == sum(range(20_000))
+
+
+def test_a_request_body_in_csv_may_span_lines(spark, tmp_path):
+    header = ",".join(REQUESTS.names)
+    (tmp_path / "a.csv").write_text(f'{header}\n1,,c,"{{\n ""a"": 1\n}}"\n2,,,x')
+    expected = [(1, None, "c", '{\n "a": 1\n}'), (2, None, None, "x")]
+    assert_same_rows(read_table(spark, str(tmp_path), REQUESTS), expected)
+
+
+def test_a_cut_line_is_never_counted_as_a_payment(spark, tmp_path):
+    (tmp_path / "a.csv").write_text(f"{HEADER}\nt1,c1,,12\nt2,c1,,1,2,,,\n")
+    with pytest.raises(Exception, match="MALFORMED"):
+        read_transactions(spark, str(tmp_path), ["CustomerId", "Amount"]).collect()
+
+
 def test_transactions_read_the_same_from_csv_and_parquet(spark, odd_transactions, tmp_path):
     write_csv(odd_transactions, f"{tmp_path}/text")
     odd_transactions.write.parquet(f"{tmp_path}/columns")
@@ -134,9 +157,7 @@ def test_state_applies_each_batch_once_and_ignores_a_stopped_update(spark, tmp_p
         assert sorted(rows_of(state.read("seen"))) == [(seen,) for seen in range(number + 1)]
 
 
-def test_a_large_table_is_added_to_and_only_rewritten_now_and_then(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("riskloom.sources.state.REWRITE_BELOW_BYTES", 0)
-    monkeypatch.setattr("riskloom.sources.state.REWRITE_AT_ADDITIONS", 2)
+def test_a_merged_table_is_added_to_and_only_rewritten_now_and_then(spark, tmp_path):
     total = F.sum("n").alias("n")
     counts = MergedTable(spark, str(tmp_path), lambda df: df.groupBy("id").agg(total))
     counts.upsert("all", spark.range(20_000).selectExpr("id", "1L AS n"))
@@ -144,11 +165,12 @@ def test_a_large_table_is_added_to_and_only_rewritten_now_and_then(spark, tmp_pa
         assert counts.upsert(str(batch), spark.range(1).selectExpr("id", "1L AS n"))
         assert not counts.upsert("1", spark.range(1).selectExpr("id", "1L AS n"))
         assert tuple(counts.read().selectExpr("count(*)", "max(n)").first()) == (20_000, batch + 1)
-        current = tmp_path / f"version-{(1 + batch // 3) % 3}"
-        assert len(list(current.glob("_added-*"))) == batch % 3
+        version, additions = divmod(batch, MergedTable.PARTS)
+        parts = spark.read.parquet(f"{tmp_path}/_version-{version}")
+        assert tuple(parts.agg(F.count("*"), total).first()) == (20_000 + additions, 20_000 + batch)
+    assert storage.first_data_file(spark, str(tmp_path)) is None
 
 
-@pytest.mark.usefixtures("either_way_of_merging")
 def test_a_merged_table_takes_empty_batches_even_as_its_first(spark, tmp_path):
     ids = MergedTable(spark, str(tmp_path), lambda df: df.distinct())
     for batch, (rows, held) in enumerate([(0, 0), (0, 0), (2, 2), (0, 2), (3, 3)]):
