@@ -2,7 +2,7 @@
 
 from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType, StructField
 
@@ -11,6 +11,7 @@ from riskloom.functions.numbers import doubles, finite, interval_no, ratio
 from riskloom.functions.times import utc_date
 from riskloom.operators.quantiles import Quantiles
 from riskloom.operators.ranking import top_rows
+from riskloom.sources.storage import materialize
 
 # A box plot's fences lie this many interquartile ranges outside the quartiles.
 WHISKER_REACH = 1.5
@@ -18,6 +19,10 @@ WHISKER_REACH = 1.5
 
 def table_overview(df: DataFrame) -> DataFrame:
     """One row per column with its place, type and filled count, and the table's shape."""
+    return _rows_of(df, _overview(df))
+
+
+def _overview(df: DataFrame) -> Column:
     table = ExactColumns(df)
 
     def describe(number: int, field: StructField) -> Column:
@@ -30,12 +35,11 @@ def table_overview(df: DataFrame) -> DataFrame:
             F.lit(field.dataType.simpleString()).alias("data_type"),
             F.lit(isinstance(field.dataType, NumericType)).alias("is_numeric"),
             F.count(value).alias("filled_count"),
+            F.count("*").alias("row_count"),
+            F.lit(len(df.columns)).alias("column_count"),
         )
 
-    described = F.array(*[describe(*numbered) for numbered in enumerate(df.schema, start=1)])
-    totals = table.frame.agg(described.alias("described"), F.count("*").alias("row_count"))
-    width = F.lit(len(df.columns)).alias("column_count")
-    return totals.select(F.inline("described"), "row_count", width)
+    return F.array(*[describe(*numbered) for numbered in enumerate(df.schema, start=1)])
 
 
 def missing_counts(overview: DataFrame) -> DataFrame:
@@ -65,7 +69,10 @@ def preview(df: DataFrame, leading: Sequence[str], rows: int = 5) -> DataFrame:
 
 def numeric_summary(df: DataFrame, quartiles: Quantiles) -> DataFrame:
     """Count, mean, sample deviation and range of every numeric column, around its quartiles."""
+    return _rows_of(df, _summaries(df, quartiles))
+
 
+def _summaries(df: DataFrame, quartiles: Quantiles) -> Column:
     def summarize(name: str, value: Column) -> dict[str, Column]:
         return {
             "value_count": F.count(value),
@@ -81,7 +88,10 @@ def numeric_summary(df: DataFrame, quartiles: Quantiles) -> DataFrame:
 
 def boxplot_stats(df: DataFrame, columns: Sequence[str], quartiles: Quantiles) -> DataFrame:
     """The numbers behind a box plot of each column: box, whiskers and outlier counts."""
+    return _rows_of(df, _boxes(df, columns, quartiles))
 
+
+def _boxes(df: DataFrame, columns: Sequence[str], quartiles: Quantiles) -> Column:
     def summarize(name: str, value: Column) -> dict[str, Column]:
         box = _quartile_columns(quartiles, name)
         low, high = _fences(box)
@@ -97,6 +107,14 @@ def boxplot_stats(df: DataFrame, columns: Sequence[str], quartiles: Quantiles) -
     return _per_column(df, columns, summarize)
 
 
+def describe_columns(df: DataFrame, boxed: Sequence[str], quartiles: Quantiles) -> list[DataFrame]:
+    """``table_overview``, ``numeric_summary`` and ``boxplot_stats``, all from one scan."""
+    parts = [_overview(df), _summaries(df, quartiles), _boxes(df, boxed, quartiles)]
+    named = [part.alias(f"part{number}") for number, part in enumerate(parts)]
+    stored = materialize(ExactColumns(df).frame.agg(*named))
+    return [stored.select(F.inline(name)) for name in stored.columns]
+
+
 def outliers(
     df: DataFrame, columns: Sequence[str], quartiles: Quantiles, keep: Sequence[str]
 ) -> DataFrame:
@@ -120,68 +138,104 @@ def outliers(
 def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
     """Counts in equal-width bins over the column's range. Empty bins stay; the last is closed."""
     values = ExactColumns(df).finite_values([column])
-    low, high = values.agg(F.min("value"), F.max("value")).first()
+    edges = bin_edges(*values.agg(F.min("value"), F.max("value")).first(), bins)
+    return _all_bins(values.select(interval_no("value", edges[1:-1]), F.lit(1)), edges)
+
+
+def bin_edges(low: float | None, high: float | None, bins: int = 50) -> list[float]:
+    """The edges of equal-width bins. One value is widened by a half; no values give no bins."""
     if low is None:
-        edges, bins = [0.0], 0
-    else:
-        if low == high:
-            low, high = low - 0.5, high + 0.5
-        edges = [low + number * (high - low) / bins for number in range(bins)] + [high]
-
-    hits = values.select(interval_no("value", edges[1:-1]), F.lit(1))
-    empty_bins = df.sparkSession.range(bins, numPartitions=1).selectExpr("int(id)", "0")
-    counts = hits.union(empty_bins).toDF("bin_no", "hit").groupBy("bin_no")
-    bin_no = F.col("bin_no")
-    return counts.agg(F.sum("hit").alias("row_count")).select(
-        bin_no,
-        doubles(edges)[bin_no].alias("bin_start"),
-        doubles(edges)[bin_no + 1].alias("bin_end"),
-        "row_count",
-    )
+        return [0.0]
+    if low == high:
+        low, high = low - 0.5, high + 0.5
+    return [low + number * (high - low) / bins for number in range(bins)] + [high]
 
 
-def class_balance(df: DataFrame, column: str) -> DataFrame:
+def class_balance(df: DataFrame, column: str, weight: Column | int = 1) -> DataFrame:
     """Rows per class and their percentage of all rows. Classes 0 and 1 always get a row."""
-    hits = df.where(F.col(column).isNotNull()).select(column, F.lit(1).alias("hit"))
     both_classes = df.sparkSession.range(2, numPartitions=1).selectExpr("int(id)", "0")
-    counts = hits.union(both_classes).groupBy(column).agg(F.sum("hit").alias("row_count"))
-    all_rows = df.agg(F.count("*")).scalar()
-    return counts.withColumn("share_pct", ratio(100 * F.col("row_count"), all_rows))
+    hits = df.select(column, F.lit(weight).alias("hit")).union(both_classes)
+    counts = hits.groupBy(column).agg(F.sum("hit").alias("row_count"))
+    all_rows = F.sum("row_count").over(Window.partitionBy(F.lit(0)))
+    shares = counts.withColumn("share_pct", ratio(100 * F.col("row_count"), all_rows))
+    return shares.where(F.col(column).isNotNull())
 
 
-def top_values(df: DataFrame, column: str, count: int = 10) -> DataFrame:
+def top_values(df: DataFrame, column: str, count: int = 10, weight: Column | int = 1) -> DataFrame:
     """The most frequent non-null values with their row counts; ties go by value."""
     present = df.where(F.col(column).isNotNull())
-    counts = present.groupBy(column).agg(F.count("*").alias("row_count"))
+    counts = present.groupBy(column).agg(F.sum(F.lit(weight)).alias("row_count"))
     return top_rows(counts, [F.desc("row_count"), column], count, "place")
 
 
 def mean_by_class(df: DataFrame, column: str, amount: str) -> DataFrame:
     """Count and mean of the finite amounts in each non-null class."""
-    value = finite(F.col(amount))
-    classes = df.where(F.col(column).isNotNull()).groupBy(column)
-    return classes.agg(F.count(value).alias("amount_count"), F.avg(value).alias("mean_amount"))
+    return df.where(F.col(column).isNotNull()).groupBy(column).agg(*_amount_figures(amount))
 
 
 def daily_volume(df: DataFrame, time: str) -> DataFrame:
-    """Rows per UTC date, for a batch or a stream. Days without rows are absent."""
+    """Rows per UTC date. Days without rows are absent."""
     timed = df.where(F.col(time).isNotNull())
     days = timed.groupBy(utc_date(F.col(time)).alias("transaction_date"))
     return days.agg(F.count("*").alias("row_count"))
 
 
+def describe_groups(
+    df: DataFrame, flag: str, category: str, time: str, amount: str, edges: Sequence[float]
+) -> list[DataFrame]:
+    """Class balance, mean by class, top categories, daily volume and histogram, from one scan."""
+    bin_no = F.when(finite(F.col(amount)).isNotNull(), interval_no(amount, edges[1:-1]))
+    day = utc_date(F.col(time)).alias("transaction_date")
+    keyed = df.select(amount, flag, category, day, bin_no.alias("bin_no"))
+    keys, rows = keyed.columns[1:], F.col("row_count")
+    grouped = keyed.groupingSets([[key] for key in keys], *keys)
+    figures = [F.count("*").alias("row_count"), *_amount_figures(amount)]
+    stored = materialize(grouped.agg((F.grouping(flag) == 0).alias("by_flag"), *figures))
+
+    def by(key: str, *columns: str) -> DataFrame:
+        return stored.where(F.col(key).isNotNull()).select(key, *columns)
+
+    return [
+        class_balance(stored.where("by_flag"), flag, rows),
+        by(flag, "amount_count", "mean_amount"),
+        top_values(stored, category, weight=rows),
+        by("transaction_date", "row_count"),
+        _all_bins(by("bin_no", "row_count"), edges),
+    ]
+
+
+def _amount_figures(amount: str) -> list[Column]:
+    value = finite(F.col(amount))
+    return [F.count(value).alias("amount_count"), F.avg(value).alias("mean_amount")]
+
+
+def _all_bins(hits: DataFrame, edges: Sequence[float]) -> DataFrame:
+    empty_bins = hits.sparkSession.range(len(edges) - 1, numPartitions=1).selectExpr("int(id)", "0")
+    counts = hits.union(empty_bins).toDF("bin_no", "hit").groupBy("bin_no")
+    bin_no = F.col("bin_no")
+    return counts.agg(F.sum("hit").alias("row_count")).select(
+        bin_no,
+        doubles(edges)[bin_no].alias("bin_start"),
+        doubles(edges)[bin_no + 1].alias("bin_end"),
+        "row_count",
+    )
+
+
 def _per_column(
     df: DataFrame, columns: Sequence[str], summarize: Callable[[str, Column], Mapping[str, Column]]
-) -> DataFrame:
-    """Aggregate the finite values of all columns in one pass, giving one row per column."""
+) -> Column:
+    """One aggregate of the finite values of all columns: an array with a struct per column."""
     table = ExactColumns(df)
 
     def summary(name: str) -> Column:
         statistics = {"column_name": F.lit(name), **summarize(name, finite(table[name]))}
         return F.struct(*[value.alias(label) for label, value in statistics.items()])
 
-    summaries = table.frame.agg(F.array(*map(summary, columns)).alias("summaries"))
-    return summaries.select(F.inline("summaries"))
+    return F.array(*map(summary, columns))
+
+
+def _rows_of(df: DataFrame, aggregate: Column) -> DataFrame:
+    return ExactColumns(df).frame.agg(aggregate.alias("rows")).select(F.inline("rows"))
 
 
 def _quartile_columns(quartiles: Quantiles, name: str) -> dict[str, Column]:

@@ -1,6 +1,7 @@
 """The profile of a transaction extract: eleven summary tables in one folder."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from riskloom.functions.names import numeric_columns
 from riskloom.operators import profiling
@@ -14,11 +15,21 @@ from riskloom.sources.tables import is_csv, read_transactions, write_table, writ
 PREVIEW_ORDER = (LOAD_DATE, TIME)
 MONEY_COLUMNS = (AMOUNT, VALUE)
 
+_COLUMN_TABLES = ("table_overview", "numeric_summary", "boxplot_stats")
+_GROUP_TABLES = (
+    "fraud_class_balance",
+    "mean_amount_by_fraud",
+    "top_categories",
+    "daily_volume",
+    "amount_histogram",
+)
+
 
 def profile_transactions(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write every profile table of the transactions, replacing an earlier report.
 
-    Returns the report's summary: per column, its gaps and, if it is numeric, its statistics.
+    Returns the report's summary: per column, its gaps and, if it is numeric, its statistics. The
+    input is scanned four times, and two to four times more for the exact quartiles.
     """
     df = read_transactions(spark, source)
     if is_csv(spark, source):
@@ -29,31 +40,31 @@ def profile_transactions(spark: SparkSession, source: str, output: str) -> DataF
     def store(name: str, table: DataFrame) -> DataFrame:
         return write_table(table, child(output, name))
 
-    def describe_columns() -> DataFrame:
-        overview = store("table_overview", profiling.table_overview(df))
-        store("missing_report", profiling.missing_report(overview, len(df.columns)))
-        return overview
+    def describe_groups(summary: DataFrame) -> None:
+        amounts = summary.where(F.col("column_name") == AMOUNT).first()
+        edges = profiling.bin_edges(amounts.minimum, amounts.maximum)
+        tables = profiling.describe_groups(df, FRAUD, CATEGORY, TIME, AMOUNT, edges)
+        write_tables(dict(zip(_GROUP_TABLES, tables)), output)
 
-    def describe_numbers() -> DataFrame:
+    def describe_columns() -> list[DataFrame]:
         quartiles = exact_quantiles(df, numeric, QUARTILES)
-        tables = {
-            "numeric_summary": profiling.numeric_summary(df, quartiles),
-            "boxplot_stats": profiling.boxplot_stats(df, MONEY_COLUMNS, quartiles),
-        }
-        return write_tables(tables, output)["numeric_summary"]
+        return profiling.describe_columns(df, MONEY_COLUMNS, quartiles)
 
-    overview, summary, *_ = concurrently(
+    described, *_ = concurrently(
         spark,
         [
             describe_columns,
-            describe_numbers,
             lambda: store("correlation_matrix", correlations(df, numeric)),
-            lambda: store("amount_histogram", profiling.histogram(df, AMOUNT)),
             lambda: store("preview", profiling.preview(df, PREVIEW_ORDER)),
-            lambda: store("fraud_class_balance", profiling.class_balance(df, FRAUD)),
-            lambda: store("mean_amount_by_fraud", profiling.mean_by_class(df, FRAUD, AMOUNT)),
-            lambda: store("top_categories", profiling.top_values(df, CATEGORY)),
-            lambda: store("daily_volume", profiling.daily_volume(df, TIME)),
+        ],
+    )
+    overview, summary, _ = described
+    concurrently(
+        spark,
+        [
+            lambda: describe_groups(summary),
+            lambda: write_tables(dict(zip(_COLUMN_TABLES, described)), output),
+            lambda: store("missing_report", profiling.missing_report(overview, len(df.columns))),
         ],
     )
     statistics = summary.drop("value_count")

@@ -10,9 +10,10 @@ from riskloom.operators import profiling
 from riskloom.operators.correlation import correlations
 from riskloom.operators.quantiles import QUARTILES, exact_quantiles
 from riskloom.plans.profile import profile_transactions
+from riskloom.queries import inputs
 from riskloom.queries import profiling as queries
 from riskloom.sources.tables import write_csv
-from tests.support import assert_same_rows, assert_same_table, rows_of, run_sql
+from tests.support import assert_same_rows, assert_same_table, counting_reads, rows_of, run_sql
 
 REPORT = {
     "amount_histogram": queries.AMOUNT_HISTOGRAM_SQL,
@@ -127,6 +128,14 @@ def test_a_rerun_replaces_all_tables_of_the_report(spark, small, odd_transaction
         assert_same_table(spark.read.parquet(f"{tmp_path}/report/{name}"), run_sql(sql, small))
 
 
+def test_the_whole_report_takes_at_most_eight_scans(spark, small, tmp_path, monkeypatch):
+    transactions = inputs.transactions(spark, small)
+    counted, reads = counting_reads(transactions)
+    monkeypatch.setattr("riskloom.plans.profile.read_transactions", lambda *_: counted)
+    profile_transactions(spark, "counted.parquet", str(tmp_path)).collect()
+    assert reads.value <= 8 * transactions.count()
+
+
 def test_a_csv_extract_is_profiled_with_its_undeclared_columns(spark, odd_transactions, tmp_path):
     write_csv(odd_transactions.drop("LoadDate").selectExpr("2 AS Tariff", "*"), f"{tmp_path}/in")
     summary = profile_transactions(spark, f"{tmp_path}/in", f"{tmp_path}/report").collect()
