@@ -9,22 +9,30 @@ MISSING_MARKERS = ("", "na", "n/a", "nan", "nat", "none", "null")
 
 
 def convert(value: Column, declared: DataType, name: str) -> Column:
-    """The value of the column ``name`` as the declared type. One that doesn't fit is an error.
+    """The value of the column ``name`` as the declared type. One that doesn't fit is an error."""
+    if declared == StringType():
+        return try_convert(value, declared)
+    intro = F.lit(f"{name} is not a valid {declared.simpleString()}: ")
+    complaint = F.raise_error(F.concat(intro, value.cast("string")))
+    return F.coalesce(try_convert(value, declared), F.when(is_given(value), complaint))
+
+
+def try_convert(value: Column, declared: DataType) -> Column:
+    """The value as the declared type, or null if it doesn't fit.
 
     Times without a zone are UTC, and a whole number may be written with a point, as in ``1.0``.
     """
     text = value.cast("string")
-    if declared == StringType():
-        return text
     if declared == TimestampType():
-        converted = _instant(text)
-    elif isinstance(declared, IntegralType):
-        converted = F.regexp_replace(text, r"\.0*\z", "").try_cast(declared)
-    else:
-        converted = value.try_cast(declared)
-    complaint = F.concat(F.lit(f"{name} is not a valid {declared.simpleString()}: "), text)
-    given = ~F.lower(F.trim(text)).isin(*MISSING_MARKERS)
-    return F.coalesce(converted, F.when(given, F.raise_error(complaint)))
+        return _instant(text)
+    if isinstance(declared, IntegralType):
+        return F.regexp_replace(text, r"\.0*\z", "").try_cast(declared)
+    return value.try_cast(declared)
+
+
+def is_given(value: Column) -> Column:
+    """Whether the value is anything but a spelling of "missing"."""
+    return ~F.lower(F.trim(value.cast("string"))).isin(*MISSING_MARKERS)
 
 
 def _instant(text: Column) -> Column:

@@ -5,7 +5,15 @@ from pyspark.sql import functions as F
 
 # A quoted field with doubled inner quotes, or a bare one. The quantifiers are possessive, so a
 # line of any length is matched in linear time and without recursion.
-_FIELD = r'"[^"]*+(?:""[^"]*+)*+"|[^",]*+'
+_QUOTED = r'"[^"]*+(?:""[^"]*+)*+"'
+_FIELD = rf'{_QUOTED}|[^",]*+'
+_FIELD_IN_FILE = rf'(?:{_QUOTED}|[^",\r\n]*+)'
+
+
+def split_records(text: Column) -> Column:
+    """A file's records. Only one with sound quoting spans lines, so a cut line stands alone."""
+    sound = f"{_FIELD_IN_FILE}(?:,{_FIELD_IN_FILE})*+"
+    return F.regexp_extract_all(text, F.lit(rf"\uFEFF?({sound}|[^\n]*+)(?:\r?\n|\z)"), 1)
 
 
 def split_fields(line: Column) -> Column:

@@ -9,7 +9,7 @@ from riskloom.operators.requests import validate
 from riskloom.operators.scoring import DECISION, RiskModel
 from riskloom.operators.totals import FEATURE_INPUTS, customer_totals, merge_totals
 from riskloom.plans.ingest import ingest_deliveries
-from riskloom.schema import CUSTOMER, REQUESTS
+from riskloom.schema import CUSTOMER, REQUESTS, UNREADABLE
 from riskloom.session import cached, concurrently, spread
 from riskloom.sources.models import load_features, load_model
 from riskloom.sources.storage import child, materialize
@@ -33,9 +33,10 @@ def validate_requests(spark: SparkSession, source: str, model: str, output: str)
     validated = validate(spread(read_table(spark, source, REQUESTS)), fields)
     values = [f"features[{position}]" for position in range(len(fields))]
     columns = distinct_ignoring_case(fields)
-    with cached(_slim(validated, "features")) as verdicts:
-        typed = verdicts.where("accepted").selectExpr(*_ENVELOPE, *values)
-        tables = {"accepted": typed.toDF(*_ENVELOPE, *columns), "quarantine": _rejects(verdicts)}
+    with cached(without_accepted_bodies(validated, "features")) as verdicts:
+        valid = verdicts.where("accepted")
+        typed = valid.selectExpr(*_ENVELOPE, *values).toDF(*_ENVELOPE, *columns)
+        tables = {"accepted": typed, "quarantine": rejected_requests(verdicts)}
         stored = write_tables(tables, output)
     accepted = ExactColumns(stored["accepted"])
     packed = accepted.pick(_ENVELOPE, {"features": F.array(*[accepted[name] for name in columns])})
@@ -52,9 +53,9 @@ def store_answers(
     model: RiskModel, requests: DataFrame, output: str, partition: str = ""
 ) -> tuple[DataFrame, DataFrame]:
     """Answer the requests once; replace both tables, or one partition of each, and return them."""
-    with cached(_slim(model.answer(requests), *DECISION)) as answers:
+    with cached(without_accepted_bodies(model.answer(requests), *DECISION)) as answers:
         decisions = answers.where("accepted").select(*_ENVELOPE, *DECISION)
-        tables = {"decisions": decisions, "quarantine": _rejects(answers)}
+        tables = {"decisions": decisions, "quarantine": rejected_requests(answers)}
         stored = write_tables(tables, output, partition)
     return stored["decisions"], stored["quarantine"]
 
@@ -101,11 +102,16 @@ def changes_after_delivery(
     return write_table(changes, child(output, "changes"))
 
 
-def _slim(verdicts: DataFrame, *results: str) -> DataFrame:
-    """What the two outputs need. Accepted bodies, the bulk of the input, are not worth caching."""
-    rejected_body = F.when(~F.col("accepted"), F.col("body")).alias("body")
+def without_accepted_bodies(verdicts: DataFrame, *results: str) -> DataFrame:
+    """What the two outputs need. Accepted bodies, the bulk of the input, are not worth caching.
+
+    The text of a record that could not be read stands in for its body.
+    """
+    body = F.coalesce(UNREADABLE, "body") if UNREADABLE in verdicts.columns else F.col("body")
+    rejected_body = F.when(~F.col("accepted"), body).alias("body")
     return verdicts.select(*_ENVELOPE, "accepted", "errors", rejected_body, *results)
 
 
-def _rejects(verdicts: DataFrame) -> DataFrame:
+def rejected_requests(verdicts: DataFrame) -> DataFrame:
+    """The rows of a quarantine: each rejected request with its body and errors."""
     return verdicts.where(~F.col("accepted")).select(*_ENVELOPE, "body", "errors")

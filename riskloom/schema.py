@@ -27,6 +27,9 @@ FRAUD = "FraudResult"
 LOAD_DATE = "LoadDate"
 LABEL = "is_high_risk"
 
+# The text of a streamed record that could not be read; null for all others.
+UNREADABLE = "unreadable_record"
+
 # The per-customer measures, in the order of the feature table.
 RFM = ("recency", "frequency", "monetary")
 SPENDING_MEASURES = (*RFM, "avg_transaction", "std_transaction", "monetary_log", "frequency_log")

@@ -5,26 +5,35 @@ from collections.abc import Iterator
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.operators.scoring import hourly_decision_counts
 from riskloom.plans.scoring import all_requests, store_answers
-from riskloom.schema import REQUESTS
+from riskloom.schema import REQUESTS, UNREADABLE
 from riskloom.session import spread
 from riskloom.sources.models import load_model
 from riskloom.streaming.runner import Watch, batch_partition, read_appended
 
+_NEEDED = ("request_id", "received_at", "body")
+
 
 def answer_requests(
     spark: SparkSession, source: str, model: str, output: str, watch: Watch = Watch()
 ) -> StreamingQuery:
-    """Append each valid request's answer to ``decisions``, and the others to ``quarantine``."""
+    """Append each valid request's answer to ``decisions``, and the others to ``quarantine``.
+
+    A record that cannot be read is quarantined too, with its whole text as its body.
+    """
     saved = load_model(spark, model)
 
     def append(requests: DataFrame, batch_no: int) -> None:
+        watch.check(requests, _NEEDED)
         store_answers(saved, spread(requests), output, batch_partition(batch_no))
 
-    return watch.start(watch.read(spark, source, REQUESTS), append, output)
+    body = F.when(F.col(UNREADABLE).isNull(), F.col("body"))
+    arriving = watch.read(spark, source, REQUESTS, _NEEDED).withColumn("body", body)
+    return watch.start(arriving, append, output)
 
 
 def read_answers(spark: SparkSession, output: str) -> DataFrame:
@@ -38,10 +47,12 @@ def monitor_decisions(
 ) -> StreamingQuery:
     """Keep the stored ``hourly_counts`` of requests, rejects, decisions and mean risk current.
 
-    A retry counts once however late it comes, so Spark's state keeps every request id. Use the
-    RocksDB state store for long-running jobs.
+    A retry counts once however late it comes, so Spark's state keeps every request id. A record
+    that cannot be read has no id or time to rely on, and is not counted.
     """
-    answers = load_model(spark, model).answer(watch.read(spark, source, REQUESTS))
+    saved = load_model(spark, model)
+    arriving = watch.read(spark, source, REQUESTS, _NEEDED)
+    answers = saved.answer(arriving.where(F.col(UNREADABLE).isNull()).select(*_NEEDED))
     # Scoring first means that only four small columns, and no bodies, go through the shuffle.
     outcomes = answers.select("request_id", "received_at", "risk_probability", "risk_label")
     distinct = outcomes.mapInArrow(_thin_copies, outcomes.schema).dropDuplicates(["request_id"])

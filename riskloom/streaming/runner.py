@@ -5,16 +5,23 @@ either replaces that batch's own partition or applies it under that number, and
 nothing. The checkpoint lies inside the output folder, so the two cannot get out of step.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
+from riskloom.schema import UNREADABLE
+from riskloom.session import cached, setting
+from riskloom.sources import arrivals
 from riskloom.sources.state import StoredState
 from riskloom.sources.storage import child
-from riskloom.sources.tables import CSV_DIALECT
+from riskloom.sources.tables import write_table
+
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ON_DISK = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 @dataclass(frozen=True)
@@ -32,11 +39,39 @@ class Watch:
             return spark.readStream
         return spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
 
-    def read(self, spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-        """The rows of the files that arrive in a folder, against a declared schema."""
-        checked_csv = {**CSV_DIALECT, "enforceSchema": "false"}
-        options = checked_csv if self.file_format == "csv" else {"timeZone": "UTC"}
-        return self.reader(spark).load(folder, self.file_format, schema, **options)
+    def read(
+        self, spark: SparkSession, folder: str, schema: StructType, needed: Sequence[str]
+    ) -> DataFrame:
+        """The rows of the files that arrive in a folder; see ``riskloom.sources.arrivals``."""
+        arrivals.check_first_file(spark, folder, self.file_format, needed)
+        return arrivals.read_arrivals(self.reader(spark), folder, self.file_format, schema, needed)
+
+    def check(self, batch: DataFrame, needed: Sequence[str]) -> None:
+        """Fail if a file that arrived after the start lacks a needed column."""
+        if self.file_format == "parquet":
+            arrivals.check_parquet_batch(batch, needed)
+
+    def start_on_readable(
+        self,
+        stream: DataFrame,
+        needed: Sequence[str],
+        handle: Callable[[DataFrame, int], object],
+        output: str,
+    ) -> StreamingQuery:
+        """Start handling each batch's readable rows; the others go to ``quarantine`` as text."""
+        unreadable = F.col(UNREADABLE)
+
+        def sort_out(batch: DataFrame, batch_no: int) -> None:
+            if self.file_format == "parquet":
+                self.check(batch, needed)
+                handle(batch, batch_no)
+                return
+            with cached(batch):
+                bad = batch.where(unreadable.isNotNull()).select(arrivals.FILE, unreadable)
+                write_table(bad, child(output, "quarantine", batch_partition(batch_no)))
+                handle(batch.where(unreadable.isNull()), batch_no)
+
+        return self.start(stream.select(*needed, unreadable, arrivals.FILE), sort_out, output)
 
     def start(
         self,
@@ -54,7 +89,10 @@ class Watch:
         return writer.start(checkpointLocation=child(output, "_checkpoint"))
 
     def publish(self, aggregate: DataFrame, output: str, table: str) -> StreamingQuery:
-        """Start storing a whole streaming aggregate, which must be small, after each batch."""
+        """Start storing a whole streaming aggregate, which must be small, after each batch.
+
+        The state behind it need not be small, so it is kept in RocksDB and not on the heap.
+        """
         state = StoredState(aggregate.sparkSession, output)
 
         def store(rows: DataFrame, batch_no: int) -> None:
@@ -62,7 +100,8 @@ class Watch:
                 # A repeated batch still has to run, or Spark's own state would miss it.
                 rows.write.format("noop").mode("overwrite").save()
 
-        return self.start(aggregate, store, output, mode="complete")
+        with setting(aggregate.sparkSession, _STATE_STORE, _ON_DISK):
+            return self.start(aggregate, store, output, mode="complete")
 
 
 def batch_partition(batch_no: int) -> str:

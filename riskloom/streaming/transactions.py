@@ -1,20 +1,30 @@
-"""Streaming jobs over arriving transactions. No row is ever dropped for being late."""
+"""Streaming jobs over arriving transactions. No row is ever dropped for being late.
 
+A CSV or JSON record that cannot be read is appended to the job's ``quarantine``.
+"""
+
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from riskloom.operators.deliveries import accepted_rows, parse_lines, rejected_lines
 from riskloom.operators.profiling import daily_volume
-from riskloom.operators.totals import customer_totals, measures, merge_totals
+from riskloom.operators.totals import (
+    FEATURE_INPUTS,
+    SPENDING_INPUTS,
+    customer_totals,
+    measures,
+    merge_totals,
+)
 from riskloom.operators.vocabulary import Vocabulary
-from riskloom.schema import TIME, TRANSACTIONS
+from riskloom.plans.ingest import store_lines
+from riskloom.schema import FRAUD, TIME, TRANSACTIONS
 from riskloom.sources.deliveries import lines_of_files
 from riskloom.sources.models import load_model
 from riskloom.sources.state import MergedTable, StoredState, Update
 from riskloom.sources.storage import child
-from riskloom.sources.tables import write_tables
 from riskloom.streaming.runner import Watch, batch_partition
 
 
@@ -24,9 +34,7 @@ def ingest_deliveries(
     """Append each landing CSV file, once, to the tables ``transactions`` and ``quarantine``."""
 
     def append(lines: DataFrame, batch_no: int) -> None:
-        parsed = parse_lines(lines)
-        tables = {"transactions": accepted_rows(parsed), "quarantine": rejected_lines(parsed)}
-        write_tables(tables, output, batch_partition(batch_no))
+        store_lines(lines, output, batch_partition(batch_no))
 
     return watch.start(lines_of_files(watch.reader(spark), source), append, output)
 
@@ -38,8 +46,16 @@ def track_daily_volume(
 
     There is no watermark, since the whole state is one count per calendar day.
     """
-    counts = daily_volume(watch.read(spark, source, TRANSACTIONS), TIME)
-    return watch.publish(counts, output, "daily_volume")
+    state = StoredState(spark, output)
+
+    def per_day(counts: DataFrame) -> DataFrame:
+        return counts.groupBy("transaction_date").agg(F.sum("row_count").alias("row_count"))
+
+    def add(transactions: DataFrame, batch_no: int) -> None:
+        arrived = daily_volume(transactions, TIME)
+        state.apply(str(batch_no), lambda update: update.merge("daily_volume", arrived, per_day))
+
+    return _start(spark, source, [TIME], add, output, watch)
 
 
 def track_customer_measures(
@@ -51,7 +67,7 @@ def track_customer_measures(
     def add(transactions: DataFrame, batch_no: int) -> None:
         totals.upsert(str(batch_no), customer_totals(transactions))
 
-    return watch.start(watch.read(spark, source, TRANSACTIONS), add, output)
+    return _start(spark, source, [*SPENDING_INPUTS, FRAUD], add, output, watch)
 
 
 def read_measures(spark: SparkSession, output: str) -> DataFrame:
@@ -85,7 +101,19 @@ def rescore_customers(
 
         state.apply(str(batch_no), change)
 
-    return watch.start(watch.read(spark, source, TRANSACTIONS), add, output)
+    return _start(spark, source, FEATURE_INPUTS, add, output, watch)
+
+
+def _start(
+    spark: SparkSession,
+    source: str,
+    needed: Sequence[str],
+    add: Callable[[DataFrame, int], None],
+    output: str,
+    watch: Watch,
+) -> StreamingQuery:
+    arriving = watch.read(spark, source, TRANSACTIONS, needed)
+    return watch.start_on_readable(arriving, needed, add, output)
 
 
 def _stored_totals(spark: SparkSession, output: str) -> MergedTable:

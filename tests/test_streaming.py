@@ -1,16 +1,21 @@
 """Streams equal their batch jobs, across stops, restarts and repeated batches."""
 
+import csv
+import io
 import json
 from dataclasses import replace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from riskloom.operators import features, profiling, scoring
+from riskloom.operators.forest import Forest
 from riskloom.operators.preprocessing import Feature
 from riskloom.queries import inputs
-from riskloom.schema import MEASURES
+from riskloom.schema import MEASURES, REQUESTS, MissingColumnsError
 from riskloom.sources.models import ModelNotFoundError, load_model, save_model
 from riskloom.sources.state import StoredState
 from riskloom.sources.tables import write_csv
@@ -57,7 +62,6 @@ def test_late_rows_correct_their_own_day(spark, small, folders):
         assert_same_table(stored, profiling.daily_volume(so_far, "TransactionStartTime"))
 
 
-@pytest.mark.usefixtures("either_way_of_merging")
 def test_measures_stay_current_for_idle_customers_too(spark, odd_transactions, folders):
     def start(watch):
         return transactions.track_customer_measures(spark, *folders, watch)
@@ -146,15 +150,85 @@ def test_transactions_may_arrive_as_csv(spark, odd_transactions, folders):
     assert_same_table(StoredState(spark, folders[1]).read("daily_volume"), expected)
 
 
-def test_a_broken_json_log_line_does_not_stop_the_stream(spark, small, tmp_path, folders):
+def log_record(file_format: str, request_id: int | str) -> str:
+    """A made-up request whose body spans several lines."""
+    body = json.dumps(dict.fromkeys(MEASURES, 1), indent=1)
+    values = [request_id, "2024-07-01T10:00:00Z", "c1", body]
+    if file_format == "json":
+        return json.dumps(dict(zip(REQUESTS.names, values)))
+    text = io.StringIO()
+    csv.writer(text).writerow(values)
+    return text.getvalue().strip()
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_bad_records_are_quarantined_as_text(spark, small, tmp_path, folders, file_format):
+    def start(kind):
+        watch = kind(once=True, file_format=file_format)
+        return requests.answer_requests(spark, folders[0], small, folders[1], watch)
+
+    # Broken on purpose: a record cut off inside its body, and one whose id is no number.
+    whole = log_record(file_format, 2)
+    bad = [whole[: whole.index("{", 1) + 1], log_record(file_format, "x")]
+    header = [",".join(REQUESTS.names)] if file_format == "csv" else []
+    lines = [*header, log_record(file_format, 1), bad[0], log_record(file_format, 3), bad[1]]
+    (tmp_path / "in").mkdir()
+    for name in "ab":
+        (tmp_path / "in" / f"{name}.{file_format}").write_text("\n".join(lines))
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            start(CrashingWatch).awaitTermination()
+        start(Watch).awaitTermination()
+    decided = read_appended(spark, folders[1], "decisions").select("request_id")
+    assert_same_rows(decided, [(1,), (3,)] * 2)
+    quarantine = read_appended(spark, folders[1], "quarantine").select("body", "errors")
+    assert_same_rows(quarantine, [(text, ["body"]) for text in bad] * 2)
+
+
+def test_a_cut_transaction_is_set_aside_and_headers_are_followed(spark, tmp_path, folders):
     (tmp_path / "in").mkdir()
-    # A made-up request, followed by a line that was cut off.
-    good = json.dumps({"request_id": 1, "body": json.dumps(dict.fromkeys(MEASURES, 1))})
-    (tmp_path / "in" / "log.json").write_text(f'{good}\n{{"request_id": 2, "bo')
-    watch = Watch(once=True, file_format="json")
-    requests.answer_requests(spark, folders[0], small, folders[1], watch).awaitTermination()
-    answers = requests.read_answers(spark, folders[1]).select("accepted", "errors")
-    assert_same_rows(answers, [(True, []), (False, ["body"])])
+    # Made-up payments; the second is cut off in its amount.
+    (tmp_path / "in" / "a.csv").write_text(f"{HEADER}\r\nt1,c1,,5,6,tv,web,0\r\nt2,c1,,12\n")
+    swapped = HEADER.replace("Amount,Value", "Value,Amount")
+    (tmp_path / "in" / "b.csv").write_text(f"{swapped}\nt3,c1,,30,20,tv,web,0\n")
+    watch = Watch(once=True, file_format="csv")
+    transactions.track_customer_measures(spark, *folders, watch).awaitTermination()
+    assert transactions.read_measures(spark, folders[1]).first().monetary == 25
+    quarantine = read_appended(spark, folders[1], "quarantine").select("unreadable_record")
+    assert_same_rows(quarantine, [("t2,c1,,12",)])
+
+
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_an_absent_column_is_an_error(spark, odd_transactions, tmp_path, folders, file_format):
+    def deliver(rows, folder):
+        rows.coalesce(1).write.save(folder, file_format, "append", header=True)
+
+    watch = Watch(file_format=file_format)
+    deliver(odd_transactions.drop("Amount"), f"{tmp_path}/early")
+    with pytest.raises(MissingColumnsError, match="Amount"):
+        transactions.track_customer_measures(spark, f"{tmp_path}/early", folders[1], watch)
+
+    deliver(odd_transactions, folders[0])
+    running = transactions.track_customer_measures(spark, *folders, watch)
+    deliver(odd_transactions.drop("Amount"), folders[0])
+    with pytest.raises(StreamingQueryException, match=r"lacks the columns \W+Amount"):
+        running.awaitTermination(120)
+
+
+def test_a_stream_scores_with_a_million_nodes_and_state_on_disk(spark, small, tmp_path, folders):
+    node = np.arange(2**20 - 1)
+    left = np.where(node < 2**19 - 1, 2 * node + 1, node)
+    links = {"node_id": node, "left_id": left, "right_id": left + (left != node)}
+    values = {"feature_no": node % 19, "threshold": node % 3 - 1.0, "probability": node % 5 / 4}
+    trees = Forest.of_nodes(pa.table({"tree_id": 0 * node, **links, **values}))
+    model, logged = replace(load_model(spark, small), classifier=trees), f"{tmp_path}/in"
+    save_model(spark, model, f"{tmp_path}/model")
+    inputs.score_requests(spark, small).distinct().write.parquet(logged)
+
+    stream = requests.monitor_decisions(spark, logged, f"{tmp_path}/model", folders[1], Watch(True))
+    stream.awaitTermination()
+    expected = scoring.hourly_decision_counts(model.answer(spark.read.parquet(logged)))
+    assert_same_table(StoredState(spark, folders[1]).read("hourly_counts"), expected)
+    assert "rocksdb" in str(stream.lastProgress)
 
 
 def test_no_stream_starts_without_its_model(spark, tmp_path, folders):
