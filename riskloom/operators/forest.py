@@ -1,34 +1,30 @@
-"""Scoring with a forest that is stored as a table of nodes.
+"""Scoring with trees that are stored as a table of nodes.
 
 Joining customers to nodes would multiply every row by the number of trees, and thousands of nested
-conditions are more than the JVM will compile. So Arrow batches of customers descend the trees as
-flat arrays instead. A ``Forest`` is small enough to be sent to every executor and needs no shuffle.
-Full-depth trees grow with their training data; beyond a checked size they stay a ``ForestTable``,
-where blocks of trees meet blocks of rows.
+conditions are more than the JVM will compile. So the trees go to every executor as flat arrays, and
+Arrow batches of customers descend them. That needs no shuffle, and serves batches and streams.
 """
 
-import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.schema import FOREST_NODES
-from riskloom.sources.local import local_table
-from riskloom.sources.storage import materialize
+from riskloom.sources.local import TooManyRowsError, local_table
 
-# The most nodes that are sent to every executor, about 60 MB, and the size of a block of trees.
-MAX_NODES = 1_000_000
-ROWS_PER_BLOCK = 200_000
-
-# Blocks vote in whole multiples of this fraction, so that sums don't depend on their order.
-VOTE_UNIT = 2.0**-48
+# A guard on node tables from elsewhere. Training bounds its rows, and with them its nodes: a
+# default forest has under a million, and could not reach half of this on any labels.
+LARGEST_MODEL = 20_000_000
 
 _LINKS = ("tree_id", "node_id", "left_id", "right_id", "feature_no", "threshold", "probability")
 
+# Rows that have reached a leaf leave the descent after every so many levels.
+_LEVELS_PER_CHECK = 5
+
 
 @dataclass(frozen=True)
 class Forest:
@@ -77,129 +73,64 @@ class Forest:
         """Which nodes are leaves."""
         return self.children[:, 0] == np.arange(len(self.children))
 
-    @property
-    def votes(self) -> np.ndarray:
-        """Each node's probability as a whole number of vote units."""
-        return np.rint(self.probability / VOTE_UNIT).astype(np.int64)
-
     def leaves(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """For one tree after the other, the leaf that each row reaches. Ties go left."""
-        values, row_start = inputs.ravel(), np.arange(len(inputs)) * inputs.shape[1]
-        children, levels = self.children.ravel(), self.depth.max()
+        values, children, is_inner = inputs.ravel(), self.children.ravel(), ~self.is_leaf
         for root in self.roots:
-            node = np.full(len(inputs), root)
-            for _ in range(levels):
-                goes_right = values[row_start + self.feature_no[node]] > self.threshold[node]
-                node = children[2 * node + goes_right]
-            yield node
-
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Append the trees' mean ``probability`` for each row's prepared ``inputs``."""
+            reached, rows = np.full(len(inputs), root), np.arange(len(inputs))
+            while len(rows):
+                node, row_start = reached[rows], rows * inputs.shape[1]
+                for _ in range(_LEVELS_PER_CHECK):
+                    goes_right = values[row_start + self.feature_no[node]] > self.threshold[node]
+                    node = children[2 * node + goes_right]
+                reached[rows], rows = node, rows[is_inner[node]]
+            yield reached
+
+    def leaf_sum(self, inputs: Column) -> Column:
+        """The sum of the leaves that an array of prepared inputs reaches."""
 
         @F.arrow_udf("double")
-        def forest_probability(inputs: pa.Array) -> pa.Array:
-            total = sum(self.probability[leaf] for leaf in self.leaves(_as_matrix(inputs)))
-            return pa.array(total / len(self.roots))
+        def sum_of_leaves(rows: pa.Array) -> pa.Array:
+            return pa.array(sum(self.probability[leaf] for leaf in self.leaves(as_matrix(rows))))
 
         # The marker keeps the optimizer from repeating the call in every filter on its result.
-        return rows.withColumn("probability", forest_probability.asNondeterministic()("inputs"))
+        return sum_of_leaves.asNondeterministic()(inputs)
+
+    def risk(self, inputs: Column) -> Column:
+        """The trees' mean probability."""
+        return self.leaf_sum(inputs) / len(self.roots)
 
     def stored_form(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
         """The rows of ``forest_nodes``, given the names of the features."""
-        return local_table(spark, _stored_form(self, features), FOREST_NODES)
-
-
-@dataclass(frozen=True)
-class ForestTable:
-    """A forest of any size, whose ``size`` nodes stay distributed."""
-
-    nodes: DataFrame
-    size: int
-    trees: int
-
-    def classify(self, rows: DataFrame) -> DataFrame:
-        """Append the trees' mean ``probability`` for each row's prepared ``inputs``."""
-
-        def vote(nodes: pa.Table, inputs: np.ndarray) -> np.ndarray:
-            forest = Forest.of_nodes(nodes)
-            return sum(map(forest.votes.take, forest.leaves(inputs)))[:, None]
-
-        numbered = materialize(rows.withColumn("row_id", F.monotonically_increasing_id()))
-        mean = (F.col("votes")[0] * VOTE_UNIT / self.trees).alias("probability")
-        means = self.sum_votes(numbered, ["row_id"], vote, 1).select("row_id", mean)
-        return numbered.join(means, "row_id").drop("row_id")
-
-    def sum_votes(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        vote: Callable[[pa.Table, np.ndarray], np.ndarray],
-        width: int,
-    ) -> DataFrame:
-        """Per row, its unique ``keys`` and the ``width`` sums of ``votes`` over blocks of trees.
-
-        ``vote`` takes the nodes of one block and a matrix of inputs, and returns whole numbers.
-        """
-        tree_blocks = min(math.ceil(self.size / MAX_NODES), self.trees)
-        row_blocks = max(math.ceil(rows.count() / ROWS_PER_BLOCK), 1)
-        nodes = self.nodes.selectExpr(
-            "*",
-            f"int(pmod(tree_id, {tree_blocks})) as tree_block",
-            f"explode(sequence(0, {row_blocks - 1})) as row_block",
-        )
-        voters = rows.selectExpr(
-            *keys,
-            "inputs",
-            f"explode(sequence(0, {tree_blocks - 1})) as tree_block",
-            f"pmod(hash({', '.join(keys)}), {row_blocks}) as row_block",
-        )
-
-        def meet(block: pa.Table, members: pa.Table) -> pa.Table:
-            votes = np.zeros((members.num_rows, width), np.int64)
-            if block.num_rows and members.num_rows:
-                votes = vote(block, _as_matrix(members["inputs"].combine_chunks()))
-            lists = pa.FixedSizeListArray.from_arrays(votes.ravel(), width)
-            return members.select(keys).append_column("votes", lists.cast(pa.list_(pa.int64())))
+        left_id, right_id = self.node_id[self.children.T]
+        nodes = {
+            "node_id": self.node_id,
+            "tree_id": self.tree_id,
+            "node_depth": self.depth,
+            "is_leaf": self.is_leaf,
+            "feature": np.where(self.is_leaf, "", np.array(features, object)[self.feature_no]),
+            "threshold": self.threshold,
+            "left_id": left_id,
+            "right_id": right_id,
+            "probability": self.probability,
+        }
+        return local_table(spark, pa.table(nodes), FOREST_NODES)
 
-        block = ("tree_block", "row_block")
-        schema = f"{rows.select(*keys).schema.toDDL()}, votes array<long>"
-        parts = nodes.groupBy(*block).cogroup(voters.groupBy(*block)).applyInArrow(meet, schema)
-        sums = F.array(*[F.expr(f"sum(votes[{position}])") for position in range(width)])
-        return parts.groupBy(*keys).agg(sums.alias("votes"))
 
-    def stored_form(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
-        """The rows of ``forest_nodes``, given the names of the features."""
-        return self.nodes.groupBy("tree_id").applyInArrow(
-            lambda tree: _stored_form(Forest.of_nodes(tree), features), FOREST_NODES
-        )
+def fetch_nodes(nodes: DataFrame, *more: str) -> pa.Table:
+    """The columns of a node table that ``Forest`` needs, and any ``more``, after a size check."""
+    fetched = nodes.select(*_LINKS, *more).limit(LARGEST_MODEL + 1).toArrow()
+    if fetched.num_rows > LARGEST_MODEL:
+        raise TooManyRowsError(f"a model of over {LARGEST_MODEL:,} nodes cannot go to every task")
+    return fetched
 
 
-def open_forest(nodes: DataFrame) -> Forest | ForestTable:
-    """A node table ready for scoring: fetched if it is small enough, and left in place if not."""
-    nodes = nodes.select(*_LINKS)
-    first = nodes.limit(MAX_NODES + 1).toArrow()
-    if first.num_rows <= MAX_NODES:
-        return Forest.of_nodes(first)
-    return ForestTable(nodes, *nodes.agg(F.count("*"), F.count_distinct("tree_id")).first())
+def open_forest(nodes: DataFrame) -> Forest:
+    """A node table, ready for scoring."""
+    return Forest.of_nodes(fetch_nodes(nodes))
 
 
-def _as_matrix(rows: pa.ListArray) -> np.ndarray:
+def as_matrix(rows: pa.ListArray) -> np.ndarray:
+    """Arrays of equal length as the rows of a matrix."""
     values = rows.flatten().to_numpy()
     return values.reshape(len(rows), len(values) // max(len(rows), 1))
-
-
-def _stored_form(forest: Forest, features: Sequence[str]) -> pa.Table:
-    left_id, right_id = forest.node_id[forest.children.T]
-    return pa.table(
-        {
-            "node_id": forest.node_id,
-            "tree_id": forest.tree_id,
-            "node_depth": forest.depth,
-            "is_leaf": forest.is_leaf,
-            "feature": np.where(forest.is_leaf, "", np.array(features, object)[forest.feature_no]),
-            "threshold": forest.threshold,
-            "left_id": left_id,
-            "right_id": right_id,
-            "probability": forest.probability,
-        }
-    )

@@ -34,6 +34,17 @@ class Feature:
         return self.scaled(self.filled(value))
 
 
+def in_raw_units(features: Sequence[Feature], raw_units: Sequence[Feature]) -> list[Feature]:
+    """Features learned from a table that ``raw_units`` had prepared, made to take raw values."""
+    earlier = {feature.name: feature for feature in raw_units}
+
+    def combined(first: Feature, then: Feature) -> Feature:
+        mean = first.mean + then.mean * first.scale
+        return Feature(then.name, first.median, mean, first.scale * then.scale)
+
+    return [combined(earlier[f.name], f) if f.name in earlier else f for f in features]
+
+
 def fit_medians(
     df: DataFrame, columns: Sequence[str], method: Callable[..., Quantiles] = exact_quantiles
 ) -> list[Feature]:
@@ -90,7 +101,9 @@ def with_missing_count(df: DataFrame, columns: Sequence[str], name: str) -> Data
     return table.assign({name: len(columns) - F.size(present)})
 
 
-def aligned_values(table: ExactColumns, features: Sequence[Feature]) -> list[Column]:
+def aligned_values(
+    table: ExactColumns | Mapping[str, Column], features: Sequence[Feature]
+) -> list[Column]:
     """The features' columns in model order, matched by exact name. An absent one is 0."""
     return [table[f.name] if f.name in table else F.lit(0.0) for f in features]
 

@@ -1,10 +1,8 @@
 """Applying a model to raw feature values, and turning probabilities into decisions."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml import Model
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +10,8 @@ from riskloom.functions.names import ExactColumns
 from riskloom.functions.numbers import finite
 from riskloom.functions.times import utc_hour
 from riskloom.operators.features import observed_features
-from riskloom.operators.forest import Forest, ForestTable
+from riskloom.operators.forest import Forest
+from riskloom.operators.log_odds import Boosted, Logistic
 from riskloom.operators.preprocessing import Feature, aligned_values, model_inputs
 from riskloom.operators.requests import validate
 from riskloom.operators.totals import measures
@@ -31,7 +30,12 @@ class RiskModel:
     """A classifier with its ordered features and their preprocessing. It takes raw units."""
 
     features: Sequence[Feature]
-    classifier: Forest | ForestTable | Model
+    classifier: Forest | Boosted | Logistic
+
+    @property
+    def kind(self) -> str:
+        """``forest``, ``boosted`` or ``logistic``."""
+        return type(self.classifier).__name__.lower()
 
     @property
     def feature_names(self) -> list[str]:
@@ -45,12 +49,12 @@ class RiskModel:
 
     def classify(self, rows: DataFrame) -> DataFrame:
         """Replace the prepared ``inputs`` of each row with its ``probability`` of high risk."""
-        if not isinstance(self.classifier, Model):
-            return self.classifier.classify(rows).drop("inputs")
-        keep = [name for name in rows.columns if name != "inputs"]
-        vectors = rows.select(*keep, array_to_vector("inputs").alias("features"))
-        of_label_one = vector_to_array("probability")[1].alias("probability")
-        return self.classifier.transform(vectors).select(*keep, of_label_one)
+        return rows.withColumn("probability", self.classifier.risk(F.col("inputs"))).drop("inputs")
+
+    def risk(self, values: ExactColumns | Mapping[str, Column]) -> Column:
+        """The probability of high risk for raw values by feature name; an absent one is 0."""
+        aligned = aligned_values(values, self.features)
+        return self.classifier.risk(model_inputs(self.features, aligned))
 
     def predict(self, customers: DataFrame, keep: Sequence[str] = (CUSTOMER,)) -> DataFrame:
         """The ``keep`` columns and ``probability`` for a wide table.
@@ -58,8 +62,7 @@ class RiskModel:
         A feature without a column is 0, and a missing value takes the training median.
         """
         table = ExactColumns(customers)
-        inputs = model_inputs(self.features, aligned_values(table, self.features))
-        return self.classify(table.pick(keep, {"inputs": inputs}))
+        return table.pick(keep, {"probability": self.risk(table)})
 
     def decide(self, customers: DataFrame, keep: Sequence[str] = (CUSTOMER,)) -> DataFrame:
         """The ``keep`` columns and the decision for a wide table."""
@@ -76,12 +79,34 @@ class RiskModel:
 
     def answer(self, requests: DataFrame) -> DataFrame:
         """Append ``accepted``, ``errors`` and the decision, which is null for a rejected body."""
-        values = [F.expr(f"features[{position}]") for position in range(len(self.features))]
         keep = [*requests.columns, "accepted", "errors"]
-        validated = validate(requests, self.feature_names)
-        rows = validated.select(*keep, model_inputs(self.features, values).alias("inputs"))
-        probability = F.when(F.col("accepted"), F.col("probability"))
-        return self.classify(rows).select(*keep, *decision(probability))
+        risk = self.risk(request_values(self.feature_names)).alias("probability")
+        scored = validate(requests, self.feature_names).select(*keep, risk)
+        return scored.select(*keep, *decision(F.when(F.col("accepted"), F.col("probability"))))
+
+
+def request_values(fields: Sequence[str]) -> dict[str, Column]:
+    """The raw values, by name, of requests that were validated against ``fields``."""
+    return {name: F.expr(f"features[{position}]") for position, name in enumerate(fields)}
+
+
+def score_with_each(
+    rows: DataFrame,
+    values: ExactColumns | Mapping[str, Column],
+    models: Mapping[tuple[str, ...], RiskModel],
+    key: Sequence[str],
+) -> DataFrame:
+    """Each row once per model, with the model's ``key``, ``model_kind`` and ``probability``.
+
+    All models share one pass over the rows.
+    """
+    risks = F.array(*[model.risk(values) for model in models.values()]).cast("array<double>")
+    labels = F.lit([[*name, model.kind] for name, model in models.items()])
+    label = labels.cast("array<array<string>>")[F.col("model_no")]
+    each = F.posexplode("risks").alias("model_no", "probability")
+    stacked = rows.withColumn("risks", risks).select(*rows.columns, each)
+    named = {column: label[position] for position, column in enumerate([*key, "model_kind"])}
+    return stacked.withColumns(named).drop("model_no")
 
 
 def decision(probability: Column) -> list[Column]:

@@ -3,15 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.operators.features import customer_features
 from riskloom.operators.segments import Labelling
-from riskloom.plans.features import build_features
+from riskloom.plans.features import read_period
 from riskloom.plans.labels import store_labelling
 from riskloom.plans.scoring import score_requests
 from riskloom.plans.training import save_final_model
 from riskloom.schema import CUSTOMER, LABEL, RFM
 from riskloom.sources.models import load_model
 from riskloom.sources.storage import child, materialize
-from riskloom.sources.tables import read_customers, write_table
+from riskloom.sources.tables import read_customers, save_csv, write_table
 
 STAGES = ("features", "labels", "model", "decisions")
 
@@ -21,18 +22,23 @@ def transactions_to_risk_scores(
 ) -> DataFrame:
     """Write ``features``, ``labelled``, ``model`` and ``decisions``, all in raw units.
 
-    Every stage reads only what the stages before it stored, so the chain can start at any of them.
+    The chain can start at any stage, from what the one before it stored. Within a run, a stage
+    hands on its typed table instead.
     """
     stages = STAGES[STAGES.index(start_at) :]
     model = child(output, "model")
 
     if "features" in stages:
-        build_features(spark, source, output)
-    if "labels" in stages:
+        customers = customer_features(read_period(spark, source))
+        save_csv(customers, child(output, "features"))
+    elif "labels" in stages:
         customers = materialize(read_customers(spark, child(output, "features")))
+    if "labels" in stages:
         labelling = Labelling.fit(customers, standard_units=True)
-        store_labelling(labelling, labelling.label(customers), output)
-    labelled = materialize(read_customers(spark, child(output, "labelled"), [LABEL]))
+        labelled = labelling.label(customers)
+        store_labelling(labelling, labelled, output)
+    else:
+        labelled = materialize(read_customers(spark, child(output, "labelled"), [LABEL]))
     if "model" in stages:
         save_final_model(labelled, model)
 

@@ -5,15 +5,14 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from riskloom.functions.times import utc_month
-from riskloom.operators import features
+from riskloom.operators import features, preprocessing
 from riskloom.operators.features import FeatureState
 from riskloom.operators.history import monthly_rfm
 from riskloom.operators.totals import FEATURE_INPUTS, SPENDING_INPUTS
 from riskloom.plans.ingest import ingest_deliveries
-from riskloom.schema import LOAD_DATE, TIME
+from riskloom.schema import LOAD_DATE, MEASURES, TIME
 from riskloom.session import concurrently
-from riskloom.sources.models import load_feature_state, save_feature_state
+from riskloom.sources.models import load_feature_state, save_feature_state, save_raw_units
 from riskloom.sources.storage import child
 from riskloom.sources.tables import read_transactions, write_csv, write_partitioned, write_table
 
@@ -23,9 +22,10 @@ def build_features(
 ) -> DataFrame:
     """Replace the CSV table ``features``: a filled row per customer, in raw or standard units."""
     customers = features.customer_features(read_transactions(spark, source, FEATURE_INPUTS))
-    if scaled:
-        customers = features.scale_measures(customers)
-    return write_csv(customers, child(output, "features"))
+    raw_units = preprocessing.fit_features(customers, MEASURES) if scaled else []
+    stored = write_csv(preprocessing.standardize(customers, raw_units), child(output, "features"))
+    save_raw_units(spark, raw_units, child(output, "features"))
+    return stored
 
 
 def deliveries_to_features(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -66,8 +66,10 @@ def apply_feature_state(
 ) -> DataFrame:
     """Replace the CSV table ``features`` with standardized features under a saved state."""
     transactions = read_period(spark, source, start=loaded_from)
-    customers = load_feature_state(spark, state).transform(transactions)
-    return write_csv(customers, child(output, "features"))
+    learned = load_feature_state(spark, state)
+    stored = write_csv(learned.transform(transactions), child(output, "features"))
+    save_raw_units(spark, learned.features, child(output, "features"))
+    return stored
 
 
 def backfill_monthly_rfm(
@@ -81,12 +83,18 @@ def backfill_monthly_rfm(
         write_partitioned(history, table, "month_start")
     else:
         month = month.replace(day=1)
-        so_far = transactions.where(utc_month(F.col(TIME)) <= month)
-        history = monthly_rfm(so_far).where(F.col("month_start") == month)
+        history = monthly_rfm(up_to_month(transactions, month)).where(F.col("month_start") == month)
         write_table(history.drop("month_start"), child(table, f"month_start={month}"))
     return spark.read.schema(history.schema).parquet(table).select(*history.columns)
 
 
+def up_to_month(transactions: DataFrame, month: datetime.date) -> DataFrame:
+    """The transactions until the end of a UTC month, by a filter that reaches the scan."""
+    years, months = divmod(month.month, 12)
+    end = datetime.datetime(month.year + years, months + 1, 1, tzinfo=datetime.timezone.utc)
+    return transactions.where(F.col(TIME) < end)
+
+
 def read_period(
     spark: SparkSession,
     source: str,

@@ -1,22 +1,25 @@
 """Jobs that give customers the proxy high-risk label.
 
 Each writes the CSV table ``labelled``, the reports ``segment_report`` and ``label_balance``, and
-the ``segments`` themselves, so that later customers can be placed without clustering again.
+the ``segments`` themselves, so that later customers can be placed without clustering again. A
+standardized table carries its raw units with it, so a model that learns from it takes raw values.
 """
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from riskloom.operators import preprocessing
 from riskloom.operators.features import customer_features
+from riskloom.operators.preprocessing import Feature
 from riskloom.operators.segments import Labelling
 from riskloom.operators.totals import FEATURE_INPUTS
 from riskloom.schema import MEASURES
 from riskloom.session import concurrently
-from riskloom.sources.models import save_segmentation
+from riskloom.sources.models import load_raw_units, save_raw_units, save_segmentation
 from riskloom.sources.storage import child
-from riskloom.sources.tables import read_customers, read_transactions, write_csv, write_tables
+from riskloom.sources.tables import read_customers, read_transactions, save_csv, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -28,31 +31,34 @@ def label_customers(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     raw = customer_features(read_transactions(spark, source, FEATURE_INPUTS))
 
-    def write_features() -> list[preprocessing.Feature]:
-        scaling = preprocessing.fit_scaling(raw, MEASURES)
-        write_csv(preprocessing.standardize(raw, scaling), child(output, "features"))
-        return scaling
+    def write_features() -> list[Feature]:
+        units = preprocessing.fit_features(raw, MEASURES)
+        _save_with_units(preprocessing.standardize(raw, units), units, child(output, "features"))
+        return units
 
-    labelling, scaling = concurrently(
+    labelling, raw_units = concurrently(
         spark, [lambda: Labelling.fit(raw, standard_units=True), write_features]
     )
-    store_labelling(labelling, preprocessing.standardize(labelling.label(raw), scaling), output)
+    labelled = preprocessing.standardize(labelling.label(raw), raw_units)
+    store_labelling(labelling, labelled, output, raw_units)
     return labelling.explain(raw)
 
 
 def label_feature_table(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Append the label to a stored feature table, whose own values and gaps stay as they are."""
-    return append_label(read_customers(spark, source), output)
+    return append_label(read_customers(spark, source), output, load_raw_units(spark, source))
 
 
-def append_label(customers: DataFrame, output: str) -> DataFrame:
+def append_label(customers: DataFrame, output: str, raw_units: Sequence[Feature] = ()) -> DataFrame:
     """Label a feature table. Returns its filled clustering values, segment, score and label."""
     labelling = Labelling.fit(customers)
-    store_labelling(labelling, labelling.label(customers), output)
+    store_labelling(labelling, labelling.label(customers), output, raw_units)
     return labelling.explain(customers)
 
 
-def store_labelling(labelling: Labelling, labelled: DataFrame, output: str) -> None:
+def store_labelling(
+    labelling: Labelling, labelled: DataFrame, output: str, raw_units: Sequence[Feature] = ()
+) -> None:
     """Write a labelled table with its reports and segments, and warn if a score is doubtful."""
     if labelling.unreliable:
         log.warning(
@@ -65,8 +71,13 @@ def store_labelling(labelling: Labelling, labelled: DataFrame, output: str) -> N
     concurrently(
         spark,
         [
-            lambda: write_csv(labelled, child(output, "labelled")),
+            lambda: _save_with_units(labelled, raw_units, child(output, "labelled")),
             lambda: write_tables(reports, output),
             lambda: save_segmentation(spark, labelling.segmentation, child(output, "segments")),
         ],
     )
+
+
+def _save_with_units(customers: DataFrame, raw_units: Sequence[Feature], table: str) -> None:
+    save_csv(customers, table)
+    save_raw_units(customers.sparkSession, raw_units, table)

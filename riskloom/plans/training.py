@@ -5,10 +5,12 @@ with each run's model and predictions, and the latest ``reports``.
 """
 
 import datetime
+import json
 import logging
 import uuid
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
+from functools import partial
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +19,7 @@ from riskloom.functions.numbers import round_half_even
 from riskloom.operators import evaluation
 from riskloom.operators.classifiers import (
     FINAL_FOREST,
+    MAX_FIT_ROWS,
     BoostingSettings,
     ForestSettings,
     LogisticSettings,
@@ -24,19 +27,20 @@ from riskloom.operators.classifiers import (
 )
 from riskloom.operators.evaluation import CELLS, METRICS, with_prediction
 from riskloom.operators.features import customer_features, rfm_features
+from riskloom.operators.preprocessing import Feature, in_raw_units
 from riskloom.operators.scoring import RiskModel
 from riskloom.operators.segments import Labelling
 from riskloom.operators.splitting import split_report, stratified_split
 from riskloom.operators.training_table import Examples, TrainingTable
 from riskloom.operators.tuning import ForestGrid, best_setting, cross_validate
 from riskloom.plans.features import read_period
-from riskloom.schema import CUSTOMER, LABEL
+from riskloom.schema import CUSTOMER, LABEL, SEED, SPENDING_MEASURES
 from riskloom.session import concurrently
 from riskloom.sources.local import local_table
-from riskloom.sources.models import load_model, save_model
-from riskloom.sources.run_history import RUN_RECORDS, record_runs
+from riskloom.sources.models import load_model, load_raw_units, save_model
+from riskloom.sources.run_history import RUN_RECORDS, describe_runs, read_history, record_runs
 from riskloom.sources.storage import child, materialize
-from riskloom.sources.tables import read_customers, write_table, write_tables
+from riskloom.sources.tables import is_csv, read_customers, write_table, write_tables
 
 log = logging.getLogger(__name__)
 
@@ -50,15 +54,18 @@ MODELS: dict[str, Settings] = {
     "final_forest": FINAL_FOREST,
 }
 
+# The measures that define the proxy label or follow directly from those that do.
+LABEL_DEFINING_MEASURES = (*SPENDING_MEASURES, "total_transactions")
+
 
 @dataclass(frozen=True)
 class Run:
-    """One trained model: where it is saved, what it predicted, and its test figures."""
+    """One trained model: how it was made, where it is saved, its predictions and test figures."""
 
     run_id: str
     name: str
     started_at: datetime.datetime
-    settings: Settings
+    params: dict[str, object]
     folder: str
     predictions: DataFrame
     figures: Row
@@ -67,13 +74,23 @@ class Run:
 class Experiment:
     """One split of the labelled customers, shared by all models that are trained on it."""
 
-    def __init__(self, customers: DataFrame, folder: str, name: str, exclude: Sequence[str] = ()):
-        self._spark = customers.sparkSession
+    def __init__(
+        self, spark: SparkSession, source: str, folder: str, name: str, exclude: Sequence[str] = ()
+    ):
+        self._spark = spark
         self._folder = folder
         self._name = name
+        customers = read_customers(spark, source, [LABEL])
         table = TrainingTable.split(customers, exclude)
-        self.table = replace(table, rows=materialize(table.rows))
+        features = in_raw_units(table.features, load_raw_units(spark, source))
+        self.table = TrainingTable(features, materialize(table.rows))
         self.examples = Examples.of(self.table.train)
+        self._inputs = {
+            "seed": SEED,
+            "train_rows": self.examples.count,
+            "features": json.dumps([feature.name for feature in features]),
+            "excluded": json.dumps([name for name in customers.columns if name in exclude]),
+        }
 
     def train(self, name: str, settings: Settings) -> Run:
         """Fit on the training rows, save the model, predict for all rows and test."""
@@ -86,11 +103,11 @@ class Experiment:
             stored = write_table(predicted.drop("fold"), child(folder, "predictions"))
             return stored, evaluation.evaluate(stored.where(F.col("split") == "test")).first()
 
-        (predictions, figures), _ = concurrently(
-            self._spark, [test, lambda: save_model(self._spark, model, child(folder, "model"))]
-        )
+        save = partial(save_model, self._spark, model, child(folder, "model"), run_id)
+        (predictions, figures), _ = concurrently(self._spark, [test, save])
         log.info("%s: %s", name, {metric: figures[metric] for metric in METRICS})
-        return Run(run_id, name, started_at, settings, folder, predictions, figures)
+        params = settings.METHOD | self._inputs | asdict(settings)
+        return Run(run_id, name, started_at, params, folder, predictions, figures)
 
     def tune(self, grid: ForestGrid) -> tuple[Run, DataFrame]:
         """Search the grid on the training folds and train the winner. Also returns the search."""
@@ -113,17 +130,22 @@ class Experiment:
 
     def record(self, runs: Sequence[Run], **reports: DataFrame) -> None:
         """Add the runs to the history, and write the split's report and any others."""
+
+        def params(run: Run, order: int) -> list[tuple]:
+            named = (run.params | {"train_order": order}).items()
+            return [(param, None if value is None else str(value)) for param, value in named]
+
         rows = [
             (
                 run.run_id,
                 self._name,
                 run.name,
                 run.started_at,
-                [{"param": key, "setting": str(v)} for key, v in asdict(run.settings).items()],
+                params(run, order),
                 child(run.folder, "model"),
                 *(run.figures[metric] for metric in METRICS),
             )
-            for run in runs
+            for order, run in enumerate(runs, start=1)
         ]
         records = local_table(self._spark, rows, RUN_RECORDS)
         reports["split"] = split_report(self.table.rows)
@@ -150,10 +172,11 @@ def train_model(
     kind: str,
     experiment: str = DEFAULT_EXPERIMENT,
     exclude: Sequence[str] = (),
+    max_fit_rows: int = MAX_FIT_ROWS,
 ) -> DataFrame:
     """Train, save and record one kind of model. Returns its predictions for both sides."""
-    settings = MODELS[kind]
-    trial = Experiment(read_customers(spark, source, [LABEL]), output, experiment, exclude)
+    settings = _settings(kind, max_fit_rows)
+    trial = Experiment(spark, source, output, experiment, exclude)
     run = trial.train(kind, settings)
     trial.record([run])
     return run.predictions
@@ -165,11 +188,12 @@ def tune_forest(
     output: str,
     experiment: str = DEFAULT_EXPERIMENT,
     exclude: Sequence[str] = (),
+    max_fit_rows: int = MAX_FIT_ROWS,
     grid: ForestGrid = ForestGrid(),
 ) -> DataFrame:
     """Cross-validate forest settings, then train, save and record the best. Returns the search."""
-    trial = Experiment(read_customers(spark, source, [LABEL]), output, experiment, exclude)
-    run, search = trial.tune(grid)
+    trial = Experiment(spark, source, output, experiment, exclude)
+    run, search = trial.tune(replace(grid, max_fit_rows=max_fit_rows))
     trial.record([run])
     return search
 
@@ -180,20 +204,21 @@ def train_and_compare(
     output: str,
     experiment: str = DEFAULT_EXPERIMENT,
     exclude: Sequence[str] = (),
+    max_fit_rows: int = MAX_FIT_ROWS,
     grid: ForestGrid = ForestGrid(),
 ) -> DataFrame:
     """Train four models on one split, record them, and mark the best by test ROC-AUC."""
-    trial = Experiment(read_customers(spark, source, [LABEL]), output, experiment, exclude)
+    trial = Experiment(spark, source, output, experiment, exclude)
 
     def fixed(kind: str):
-        return lambda: trial.train(kind, MODELS[kind])
+        return lambda: trial.train(kind, _settings(kind, max_fit_rows))
 
     runs = concurrently(
         spark,
         [
             fixed("logistic_regression"),
             fixed("random_forest"),
-            lambda: trial.tune(grid)[0],
+            lambda: trial.tune(replace(grid, max_fit_rows=max_fit_rows))[0],
             fixed("boosted_trees"),
         ],
     )
@@ -207,24 +232,59 @@ def train_and_compare(
     return comparison
 
 
+def train_baselines(
+    spark: SparkSession,
+    source: str,
+    output: str,
+    experiment: str = DEFAULT_EXPERIMENT,
+    max_fit_rows: int = MAX_FIT_ROWS,
+) -> DataFrame:
+    """Train and record the three untuned models, and a forest without the label's own measures.
+
+    Returns the whole history, with each run's kind, settings and inputs as columns.
+    """
+    start = partial(Experiment, spark, source, output, experiment)
+    full, blind = concurrently(spark, [start, partial(start, LABEL_DEFINING_MEASURES)])
+
+    def train(kind: str) -> Run:
+        trial = blind if kind == "final_forest" else full
+        return trial.train(kind, _settings(kind, max_fit_rows))
+
+    full.record(concurrently(spark, [partial(train, kind) for kind in MODELS]))
+    return describe_runs(read_history(spark, child(output, "history")))
+
+
 def export_final_model(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Fit the production forest on all labelled customers and replace the saved model with it.
 
-    Returns what the reloaded model predicts for those customers, with the training accuracy.
+    The model takes raw values, also if it learns from the standardized table that ``label`` wrote.
+    Returns what the reloaded model predicts for the customers, with the training accuracy.
     """
-    customers = read_customers(spark, source, [LABEL])
-    save_final_model(customers, output)
+    customers, raw_units = read_customers(spark, source, [LABEL]), load_raw_units(spark, source)
+    if is_csv(spark, source):
+        customers = materialize(customers)
+    in_table_units = save_final_model(customers, output, raw_units)
     reloaded = load_model(spark, output)
+    if raw_units:
+        reloaded = replace(reloaded, features=in_table_units)
     predictions = materialize(with_prediction(reloaded.predict(customers, [CUSTOMER, LABEL])))
     hits = predictions.agg(F.avg((F.col("prediction") == F.col(LABEL)).cast("int")))
     return predictions.withColumn("training_accuracy", hits.scalar())
 
 
-def save_final_model(customers: DataFrame, folder: str) -> None:
-    """Fit the production forest on labelled customers; save it with its preprocessing."""
+def save_final_model(
+    customers: DataFrame, folder: str, raw_units: Sequence[Feature] = ()
+) -> Sequence[Feature]:
+    """Fit the production forest on labelled customers; save it with its preprocessing.
+
+    ``raw_units`` is how the table was standardized, if it was. Returns the features as they apply
+    to the table's own values.
+    """
     table = TrainingTable.whole(customers)
-    model = RiskModel(table.features, FINAL_FOREST.fit(Examples.of(table.rows)))
+    forest = FINAL_FOREST.fit(Examples.of(table.rows))
+    model = RiskModel(in_raw_units(table.features, raw_units), forest)
     save_model(customers.sparkSession, model, folder)
+    return table.features
 
 
 def predict_later_label(
@@ -252,6 +312,12 @@ def predict_later_label(
     return write_table(with_prediction(model.classify(rows)), child(output, "predictions"))
 
 
+def _settings(kind: str, max_fit_rows: int) -> Settings:
+    settings = MODELS[kind]
+    is_forest = isinstance(settings, ForestSettings)
+    return replace(settings, max_fit_rows=max_fit_rows) if is_forest else settings
+
+
 def _comparison(spark: SparkSession, runs: Sequence[Run], train_rows: int) -> DataFrame:
     best = max(runs, key=lambda run: -1.0 if run.figures.roc_auc is None else run.figures.roc_auc)
     figures = ("row_count", *CELLS, *METRICS)

@@ -5,14 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from riskloom.operators import classifiers, splitting
 from riskloom.operators.scoring import DECISION
 from riskloom.operators.training_table import TrainingTable
-from riskloom.plans import end_to_end, training
+from riskloom.plans import end_to_end, labels, scoring, training
 from riskloom.queries import inputs
 from riskloom.queries.features import LATER_PERIOD_START, PRODUCTION_MATCHES_SQL, STANDARDIZED_SQL
-from riskloom.schema import CUSTOMER, LABEL, MEASURES, SPENDING_MEASURES
-from riskloom.sources.storage import scratch_folder
-
-# The measures that define the proxy label or follow directly from those that do.
-LABEL_DEFINING_MEASURES = (*SPENDING_MEASURES, "total_transactions")
+from riskloom.schema import CUSTOMER, LABEL, MEASURES, RFM
+from riskloom.sources.storage import child, scratch_folder
+from riskloom.sources.tables import read_customers
 
 
 def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,7 +95,7 @@ def boosted_trees(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_without_rfm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train without the measures behind the label, to see what the other features predict."""
-    return _train(spark, data_dir, "final_forest", exclude=LABEL_DEFINING_MEASURES)
+    return _train(spark, data_dir, "final_forest", exclude=training.LABEL_DEFINING_MEASURES)
 
 
 def tuned_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +108,29 @@ def train_and_compare(spark: SparkSession, data_dir: str) -> DataFrame:
     return training.train_and_compare(spark, _source(data_dir), scratch_folder(spark, "tracking"))
 
 
+def track_training_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train four models, and tell each one's kind, settings and inputs from its record alone."""
+    return training.train_baselines(spark, _source(data_dir), scratch_folder(spark, "tracking"))
+
+
+def label_export_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label, export and score as three jobs that share only files.
+
+    Shows each customer's probability from the standardized row beside that from raw transactions.
+    """
+    source, output = inputs.location(data_dir, "raw_transactions"), scratch_folder(spark, "jobs")
+    labelled, model = child(output, "labelled"), child(output, "model")
+    labels.label_customers(spark, source, output)
+    trained = training.export_final_model(spark, labelled, model)
+    decisions = scoring.score_transactions(spark, source, model, output)
+    return (
+        read_customers(spark, labelled)
+        .select(CUSTOMER, *RFM, LABEL)
+        .join(trained.select(CUSTOMER, trained.probability.alias("training_probability")), CUSTOMER)
+        .join(decisions, CUSTOMER)
+    )
+
+
 def export_final_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the production forest of all labelled customers, and predict with it once reloaded."""
     return training.export_final_model(spark, _source(data_dir), scratch_folder(spark, "model"))

@@ -1,34 +1,39 @@
 """Saved models, segmentations and feature states.
 
 Each is a folder with ``model_features.parquet``: the ordered features with their medians, means
-and scales. Beside it, a model has ``forest_nodes.parquet`` or an MLlib ``classifier``, and a
-segmentation has ``segment_centres.parquet``.
+and scales. Beside it, a segmentation has ``segment_centres.parquet``. A model has its trees in
+``forest_nodes.parquet``, and its kind and other terms in ``model.parquet``, without which it is a
+forest. ``save_model`` keeps these in versions, so that a new model replaces the old in one step.
 """
 
-from collections.abc import Sequence
+import uuid
+from collections.abc import Callable, Sequence
 
-from pyspark.ml import Model, PipelineModel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType, TimestampType
 
 from riskloom.operators.features import FeatureState
-from riskloom.operators.forest import open_forest
+from riskloom.operators.forest import Forest, open_forest
+from riskloom.operators.log_odds import Boosted, Logistic
 from riskloom.operators.preprocessing import Feature
 from riskloom.operators.scoring import RiskModel
 from riskloom.operators.segments import Segmentation, rfm_columns
 from riskloom.schema import FOREST_NODES, MODEL_FEATURES, SEGMENT_CENTRES
-from riskloom.session import concurrently
 from riskloom.sources.local import collect_at_most, local_table
+from riskloom.sources.state import StoredState
 from riskloom.sources.storage import child, exists
-from riskloom.sources.tables import write_table
+from riskloom.sources.tables import write_table, write_tables
 
 FEATURES = "model_features.parquet"
 NODES = "forest_nodes.parquet"
-CLASSIFIER = "classifier"
+TERMS = "model.parquet"
 CENTRES = "segment_centres.parquet"
 
-_MAX_FEATURES = 10_000
+# Inside a standardized table's folder, so that it is copied and replaced along with the table.
+RAW_UNITS = "_raw_units"
+
+_TERMS = "model_kind string, intercept double, coefficients array<double>, run_id string"
 _MAX_SEGMENTS = 100
 
 
@@ -36,36 +41,78 @@ class ModelNotFoundError(FileNotFoundError):
     """A saved model, or a part of it, is missing. Nothing is ever scored by a stand-in."""
 
 
-def save_model(spark: SparkSession, model: RiskModel, folder: str) -> None:
-    """Save a model with its features and preprocessing, replacing an earlier one of its kind."""
-    is_forest = not isinstance(model.classifier, Model)
+def save_model(
+    spark: SparkSession, model: RiskModel, folder: str, run_id: str | None = None
+) -> None:
+    """Save a model with its features and preprocessing, and the run that it stems from.
+
+    Until all of it is written, the folder's earlier model stays the one that loads.
+    """
+    match model.classifier:
+        case Logistic(intercept, coefficients):
+            trees = None
+        case Boosted(intercept, trees):
+            coefficients = ()
+        case Forest() as trees:
+            intercept, coefficients = 0.0, ()
+    tables = {
+        FEATURES: feature_table(spark, model.features),
+        TERMS: local_table(spark, [(model.kind, intercept, coefficients, run_id)], _TERMS),
+    }
+    if trees is not None:
+        tables[NODES] = trees.stored_form(spark, model.feature_names)
+    StoredState(spark, folder).apply(uuid.uuid4().hex, lambda new: write_tables(tables, new.next))
 
-    def save_classifier() -> None:
-        if is_forest:
-            nodes = model.classifier.stored_form(spark, model.feature_names)
-            write_table(nodes, child(folder, NODES))
-        else:
-            PipelineModel([model.classifier]).write().overwrite().save(child(folder, CLASSIFIER))
 
-    if exists(spark, child(folder, CLASSIFIER if is_forest else NODES)):
-        raise FileExistsError(f"{folder} holds another kind of model")
-    features = feature_table(spark, model.features)
-    concurrently(spark, [save_classifier, lambda: write_table(features, child(folder, FEATURES))])
+def load_model(spark: SparkSession, folder: str) -> RiskModel:
+    """Load an exported model, or that of a training run, of any kind."""
+    return load_model_with_run(spark, folder)[0]
 
 
-def load_model(spark: SparkSession, folder: str) -> RiskModel:
-    """Load an exported forest, or the model of any recorded training run."""
+def load_model_with_run(spark: SparkSession, folder: str) -> tuple[RiskModel, str | None]:
+    """A saved model, and the id of its run if one was saved with it."""
+    folder = _current_version(spark, folder)
     features = load_features(spark, folder)
-    if exists(spark, child(folder, CLASSIFIER)):
-        return RiskModel(features, PipelineModel.load(child(folder, CLASSIFIER)).stages[0])
+    *terms, run_id = "forest", 0.0, (), None
+    if exists(spark, child(folder, TERMS)):
+        *terms, run_id = spark.read.schema(_TERMS).parquet(child(folder, TERMS)).first()
+    model = assemble(features, *terms, lambda: _read_part(spark, folder, NODES, FOREST_NODES))
+    return model, run_id
+
+
+def assemble(
+    features: Sequence[Feature],
+    kind: str,
+    intercept: float,
+    coefficients: Sequence[float],
+    nodes: Callable[[], DataFrame],
+) -> RiskModel:
+    """A model from its stored parts. ``nodes`` is called only for a kind that has trees."""
+    if kind == "logistic":
+        return RiskModel(features, Logistic(intercept, tuple(coefficients)))
+    if kind not in ("forest", "boosted"):
+        raise ValueError(f"unknown kind of model: {kind}")
     position = F.array_position(F.lit([feature.name for feature in features]), F.col("feature"))
-    nodes = _read_part(spark, folder, NODES, FOREST_NODES).withColumn("feature_no", position - 1)
-    return RiskModel(features, open_forest(nodes))
+    trees = open_forest(nodes().withColumn("feature_no", position - 1))
+    return RiskModel(features, trees if kind == "forest" else Boosted(intercept, trees))
 
 
 def load_features(spark: SparkSession, folder: str) -> list[Feature]:
     """A saved model's features in training order."""
-    return _features(_feature_rows(_read_part(spark, folder, FEATURES, MODEL_FEATURES), folder))
+    stored = _read_part(spark, _current_version(spark, folder), FEATURES, MODEL_FEATURES)
+    return features_of(feature_rows(stored, folder))
+
+
+def save_raw_units(spark: SparkSession, features: Sequence[Feature], table: str) -> None:
+    """Note with a stored table how its standardized columns, if any, were filled and scaled."""
+    if features:
+        write_table(feature_table(spark, features), child(table, RAW_UNITS, FEATURES))
+
+
+def load_raw_units(spark: SparkSession, table: str) -> list[Feature]:
+    """What ``save_raw_units`` noted; nothing for a table in raw units."""
+    folder = child(table, RAW_UNITS)
+    return load_features(spark, folder) if exists(spark, folder) else []
 
 
 def save_segmentation(spark: SparkSession, segmentation: Segmentation, folder: str) -> None:
@@ -95,8 +142,8 @@ def load_feature_state(spark: SparkSession, folder: str) -> FeatureState:
     """Load what ``save_feature_state`` saved."""
     schema = StructType([*MODEL_FEATURES, StructField("snapshot", TimestampType())])
     stored = _read_part(spark, folder, FEATURES, schema)
-    rows = _feature_rows(stored.withColumn("snapshot", F.unix_micros("snapshot")), folder)
-    return FeatureState(rows[0].snapshot, _features(rows))
+    rows = feature_rows(stored.withColumn("snapshot", F.unix_micros("snapshot")), folder)
+    return FeatureState(rows[0].snapshot, features_of(rows))
 
 
 def feature_table(spark: SparkSession, features: Sequence[Feature]) -> DataFrame:
@@ -105,18 +152,25 @@ def feature_table(spark: SparkSession, features: Sequence[Feature]) -> DataFrame
     return local_table(spark, rows, MODEL_FEATURES)
 
 
-def _read_part(spark: SparkSession, folder: str, part: str, schema: StructType) -> DataFrame:
-    if not exists(spark, child(folder, part)):
-        raise ModelNotFoundError(f"there is no saved model at {folder}: {part} is missing")
-    return spark.read.schema(schema).parquet(child(folder, part))
-
-
-def _feature_rows(stored: DataFrame, folder: str) -> list[Row]:
-    rows = collect_at_most(stored, _MAX_FEATURES, "model features")
+def feature_rows(stored: DataFrame, model: str) -> list[Row]:
+    """The rows of a model's feature table in training order: one per column that it reads."""
+    rows = stored.collect()
     if not rows:
-        raise ModelNotFoundError(f"the saved model at {folder} has no features")
+        raise ModelNotFoundError(f"the saved model at {model} has no features")
     return sorted(rows, key=lambda row: row.feature_no)
 
 
-def _features(rows: Sequence[Row]) -> list[Feature]:
+def features_of(rows: Sequence[Row]) -> list[Feature]:
+    """The features that ``feature_rows`` describe."""
     return [Feature(row.feature, row.fit_median, row.fit_mean, row.fit_scale) for row in rows]
+
+
+def _current_version(spark: SparkSession, folder: str) -> str:
+    versions = StoredState(spark, folder)
+    return folder if versions.is_empty() else versions.location()
+
+
+def _read_part(spark: SparkSession, folder: str, part: str, schema: StructType) -> DataFrame:
+    if not exists(spark, child(folder, part)):
+        raise ModelNotFoundError(f"there is no saved model at {folder}: {part} is missing")
+    return spark.read.schema(schema).parquet(child(folder, part))

@@ -1,15 +1,18 @@
 """Saved forests, decisions and the batch scoring jobs."""
 
 import math
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
-from riskloom.operators import forest, scoring
+from riskloom.operators import scoring
 from riskloom.operators.evaluation import with_prediction
+from riskloom.operators.log_odds import Logistic
 from riskloom.plans import scoring as jobs
 from riskloom.queries import inputs
 from riskloom.schema import FOREST_NODES, MODEL_FEATURES
+from riskloom.sources import state
 from riskloom.sources.models import ModelNotFoundError, load_model, save_model
 from tests.support import assert_same_rows, assert_same_table, plan_of
 
@@ -35,9 +38,7 @@ def saved(table, tmp_path):
     return save
 
 
-@pytest.mark.parametrize("max_nodes", [2, 1_000], ids=["in blocks", "fetched"])
-def test_ties_go_left_and_gaps_take_the_saved_median(spark, table, saved, monkeypatch, max_nodes):
-    monkeypatch.setattr(forest, "MAX_NODES", max_nodes)
+def test_ties_go_left_and_gaps_take_the_saved_median(spark, table, saved):
     rows = [("tie", 30.0, 0), ("half", 31.0, 0), ("high", 31.0, 1), ("gaps", math.nan, None)]
     customers = table(rows, "CustomerId string, recency double, product_tv int")
     model = load_model(spark, saved(NODES))
@@ -76,6 +77,22 @@ def test_a_model_scores_the_same_after_saving_and_loading(spark, small, tmp_path
     assert_same_table(load_model(spark, str(tmp_path)).decide(customers), model.decide(customers))
 
 
+def test_an_interrupted_save_leaves_the_earlier_model(spark, small, tmp_path, monkeypatch):
+    def stop(*_):
+        raise InterruptedError
+
+    old = load_model(spark, small)
+    new = replace(old, features=old.features[:1], classifier=Logistic(0.5, (2.0,)))
+    save_model(spark, old, str(tmp_path))
+    with monkeypatch.context() as broken, pytest.raises(InterruptedError):
+        broken.setattr(state, "create_marker", stop)
+        save_model(spark, new, str(tmp_path))
+    loaded = load_model(spark, str(tmp_path))
+    assert (loaded.kind, loaded.features) == ("forest", old.features)
+    save_model(spark, new, str(tmp_path))
+    assert load_model(spark, str(tmp_path)) == new
+
+
 def test_decisions_start_at_one_half_and_need_a_real_probability(table):
     probabilities = [0.0, 0.25, 0.5, 1.0, None, math.nan, 1.5, -0.1]
     decided = table(zip(probabilities), "p double").select(*scoring.decision(F.col("p")))
@@ -87,7 +104,7 @@ def test_answering_needs_no_shuffle_and_reads_each_body_once(spark, small):
     requests = spark.read.parquet(inputs.location(small, "score_requests"))
     plan = plan_of(load_model(spark, small).answer(requests).where("risk_label = 'High Risk'"))
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
-    assert (plan.count("read_json_numbers("), plan.count("forest_probability(")) == (1, 1)
+    assert (plan.count("read_json_numbers("), plan.count("sum_of_leaves(")) == (1, 1)
 
 
 def test_a_rerun_replaces_decisions_and_quarantine(spark, small, medium, tmp_path):

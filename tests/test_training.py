@@ -3,6 +3,7 @@
 import re
 import subprocess
 import sys
+from dataclasses import replace
 from pathlib import Path
 
 import numpy as np
@@ -10,8 +11,7 @@ import pytest
 from pyspark.ml.classification import RandomForestClassifier
 
 import riskloom
-from riskloom.operators import classifiers, forest
-from riskloom.operators.classifiers import FINAL_FOREST, ForestSettings
+from riskloom.operators.classifiers import FINAL_FOREST, BoostingSettings, ForestSettings
 from riskloom.operators.evaluation import METRICS
 from riskloom.operators.scoring import RiskModel
 from riskloom.operators.splitting import balanced_weight
@@ -101,22 +101,70 @@ def test_the_forest_splits_where_gini_impurity_does(spark, medium):
     assert ours.threshold[ours.roots].tolist() == [float(threshold) for _, threshold in splits]
 
 
-def test_a_large_forest_is_grown_in_parts_and_never_fetched(spark, small, tmp_path, monkeypatch):
-    customers = inputs.labelled_customers(spark, small)
-    table = TrainingTable.whole(customers)
-    with monkeypatch.context() as tight:
-        tight.setattr(classifiers, "NODES_PER_FIT", 1_000)
-        tight.setattr(forest, "MAX_NODES", 80)
-        tight.setattr(forest, "ROWS_PER_BLOCK", 200)
-        grown = ForestSettings(trees=5).fit(Examples.of(table.rows))
-        assert isinstance(grown, forest.ForestTable) and grown.trees == 5
-        save_model(spark, RiskModel(table.features, grown), str(tmp_path))
-        in_blocks = load_model(spark, str(tmp_path)).predict(customers.union(customers))
-    fetched = load_model(spark, str(tmp_path))
-    assert isinstance(fetched.classifier, forest.Forest)
-    assert_same_table(in_blocks, fetched.predict(customers.union(customers)))
-    trees = fetched.classifier
-    assert len({tuple(np.sort(trees.threshold[trees.tree_id == no])) for no in range(5)}) == 5
+def test_a_full_depth_forest_stops_growing_above_its_row_bound(spark):
+    def examples(count):
+        # Made-up customers whose labels are noise, so that trees grow as large as they can.
+        columns = ["string(id) AS CustomerId", "int(id % 4 = 0) AS is_high_risk"]
+        values = "array(double(hash(id)), double(hash(id, 1)), double(hash(id, 2))) AS inputs"
+        return Examples.of(spark.range(count).selectExpr(*columns, values))
+
+    bounded, few, many = ForestSettings(trees=4, max_fit_rows=300), examples(300), examples(3_000)
+    drawn = many.at_most(300)
+    assert dict(drawn.rows.groupBy("is_high_risk").count().collect()) == {0: 225, 1: 75}
+    assert drawn.sizes == {0: 225, 1: 75}
+    at_bound = len(bounded.fit(few).node_id)
+    assert len(bounded.fit(many).node_id) < 1.3 * at_bound
+    assert len(replace(bounded, max_fit_rows=3_000).fit(many).node_id) > 4 * at_bound
+
+
+def test_boosted_trees_score_as_the_model_they_were_read_from(spark, small):
+    table = TrainingTable.whole(inputs.labelled_customers(spark, small))
+    examples, settings = Examples.of(table.rows), BoostingSettings(trees=4)
+    theirs = by_key(settings.boost(examples).transform(examples.rows)).probability
+    ours = by_key(RiskModel(table.features, settings.fit(examples)).classify(table.rows))
+    assert np.allclose(ours.probability, [vector[1] for vector in theirs])
+
+
+@pytest.mark.parametrize("query", [queries.random_forest, queries.boosted_trees])
+def test_trees_predict_for_all_customers_as_well_as_recency_does(spark, medium, frame, query):
+    result, (values, labels) = by_key(query(spark, medium)), frame
+    assert_sound_predictions(result)
+    assert result.is_high_risk.tolist() == labels.tolist()
+    assert area_on_test_rows(result) >= pairwise_auc(labels, values[:, 0]) - 0.02
+
+
+def test_the_search_marks_and_tests_only_its_best_setting(spark, small):
+    tried = sorted(queries.tuned_forest(spark, small).collect())
+    assert [row.setting_no for row in tried] == list(range(1, 82))
+    chosen = max(tried, key=lambda row: row.cv_roc_auc)
+    assert [row for row in tried if row.is_best or row.test_roc_auc] == [chosen]
+    assert chosen.test_roc_auc > 0.85
+
+
+def test_a_record_alone_tells_how_its_model_was_made(spark, small):
+    runs = sorted(queries.track_training_runs(spark, small).collect())
+    assert [(row.train_order, *row[3:10]) for row in runs] == [
+        (1, "Logistic Regression", "balanced", 42, 1000, None, None, None),
+        (2, "Random Forest", "balanced", 42, None, 100, None, None),
+        (3, "Boosted Trees", None, 42, None, 100, 5, 0.1),
+        (4, "Random Forest", "balanced", 42, None, 100, 5, None),
+    ]
+    columns = inputs.labelled_customers(spark, small).columns[1:-1]
+    assert all((row.features, row.excluded) == (columns, []) for row in runs[:3])
+    assert runs[3].excluded == [*columns[:7], "total_transactions"]
+    models = [load_model(spark, row.model_path) for row in runs]
+    assert [model.feature_names for model in models] == [row.features for row in runs]
+    boosted = models[2].classifier.trees
+    assert (len(boosted.roots), boosted.depth.max()) == (100, 5)
+
+
+def test_a_model_of_the_standardized_table_decides_rightly_from_transactions(spark, medium):
+    result = queries.label_export_score(spark, medium).toPandas()
+    assert abs(result.monetary.mean()) < 1e-9 and not result.isna().any(axis=None)
+    assert pairwise_auc(result.is_high_risk, result.risk_probability) >= 0.95
+    assert ((result.risk_probability - result.training_probability).abs() < 1e-6).mean() >= 0.99
+    agrees = (result.risk_label == "High Risk") == (result.is_high_risk == 1)
+    assert agrees.groupby(result.is_high_risk).mean().min() >= 0.9
 
 
 def test_one_class_can_be_learned_but_no_rows_cannot(spark, small):
@@ -189,11 +237,8 @@ def test_the_exported_forest_scores_raw_values_like_the_unsaved_one(spark, mediu
     table = TrainingTable.whole(inputs.labelled_customers(spark, medium))
     unsaved = RiskModel(table.features, FINAL_FOREST.fit(Examples.of(table.rows)))
     assert np.allclose(by_key(unsaved.classify(table.rows)).probability, result.probability)
-    nodes = spark.read.parquet(f"{tmp_path}/forest_nodes.parquet")
-    assert tuple(nodes.selectExpr("count(DISTINCT tree_id)", "max(node_depth)").first()) == (100, 5)
-    (tmp_path / "classifier").mkdir()
-    with pytest.raises(FileExistsError, match="another kind"):
-        save_model(spark, unsaved, str(tmp_path))
+    trees = load_model(spark, str(tmp_path)).classifier
+    assert (len(trees.roots), trees.depth.max()) == (100, 5)
 
 
 def test_the_latest_export_loads_in_a_new_session(spark, small, medium, tmp_path):
