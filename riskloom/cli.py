@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from riskloom.plans import (
+    deployment,
     end_to_end,
     features,
     incremental,
@@ -41,12 +42,16 @@ JOBS: dict[str, Callable] = {
     "train": training.train_model,
     "tune": training.tune_forest,
     "compare": training.train_and_compare,
+    "baselines": training.train_baselines,
     "predict-later": training.predict_later_label,
     "export": training.export_final_model,
     "validate": scoring.validate_requests,
     "score-requests": scoring.score_requests,
     "score-table": scoring.score_feature_table,
     "score-transactions": scoring.score_transactions,
+    "score-with-runs": deployment.score_with_runs,
+    "publish": deployment.publish_best_models,
+    "deploy": deployment.deploy_best_models,
     "delivery-changes": scoring.changes_after_delivery,
     "upsert-decisions": incremental.upsert_decisions,
     "retrain-and-score": end_to_end.retrain_and_score,
@@ -70,6 +75,11 @@ _OPTIONS = {
     "state": {"help": "the folder that fit-features wrote", "metavar": "LOCATION"},
     "delivery": {"help": "the newly delivered CSV files", "metavar": "LOCATION"},
     "requests": {"help": "the logged scoring requests", "metavar": "LOCATION"},
+    "runs": {"help": "the table of recorded training runs", "metavar": "LOCATION"},
+    "scores": {"help": "the runs' test predictions", "metavar": "LOCATION"},
+    "catalog": {"help": "the folder of tables that hold the runs' models", "metavar": "LOCATION"},
+    "run_ids": {"help": "the runs to score with; all by default", "nargs": "+", "metavar": "ID"},
+    "max_fit_rows": {"help": "the most rows that a full-depth forest is fitted on", "type": int},
     "batch_id": {"help": "the name under which this input is applied at most once"},
     "name": {"help": "one of: %(choices)s", "choices": list(catalog.QUERIES), "metavar": "QUERY"},
     "kind": {"help": "the kind of model", "choices": list(training.MODELS)},

@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from riskloom.operators import scoring
 from riskloom.operators.evaluation import CELLS, METRICS, evaluate, with_prediction
 from riskloom.operators.scoring import DECISION
+from riskloom.plans import deployment
 from riskloom.plans import scoring as jobs
 from riskloom.queries import inputs
 from riskloom.queries.deliveries import ACCEPTED_TRANSACTIONS_SQL
-from riskloom.queries.evaluation import EVALUATION_SQL, IS_PROBABILITY_SQL
+from riskloom.queries.evaluation import BEST_MODEL_SQL, EVALUATION_SQL, IS_PROBABILITY_SQL
 from riskloom.queries.features import PRODUCTION_MATCHES_SQL, measures_sql
 from riskloom.queries.preprocessing import ALIGNED_FEATURES_SQL
 from riskloom.queries.requests import CUSTOMER_CELLS_SQL, REQUEST_FIELDS_SQL
@@ -159,3 +160,78 @@ SELECT ProductCategory, coalesce(risk_label, 'Unscored') AS risk_label, count(*)
 FROM raw_transactions LEFT JOIN ({CUSTOMER_DECISIONS_SQL}) USING (CustomerId)
 WHERE ProductCategory IS NOT NULL GROUP BY ALL
 """
+
+
+# The probabilities of every model of the catalog, for raw ``cells`` (key, feature, v).
+_RUN_MODELS_SQL = """
+WITH RECURSIVE cells AS MATERIALIZED ({cells}),
+scaled AS MATERIALIZED (
+    SELECT {key}, model_id, feature, coefficient,
+           if(cells.feature IS NULL, 0, if(isfinite(v), v, fit_median)) AS filled,
+           (filled - fit_mean) / fit_scale AS z
+    FROM (FROM (SELECT DISTINCT {key} FROM cells), run_model_features)
+    LEFT JOIN cells USING ({key}, feature)
+    WHERE model_id IN (SELECT model_id FROM run_models SEMI JOIN {runs} USING (model_path))),
+walk AS (
+    SELECT {key}, node_id FROM (SELECT DISTINCT {key}, model_id FROM scaled)
+    JOIN run_model_nodes USING (model_id) WHERE node_depth = 0
+    UNION ALL
+    SELECT {key}, if(z <= threshold, left_id, right_id)
+    FROM walk JOIN run_model_nodes USING (node_id) JOIN scaled USING ({key}, model_id, feature)),
+terms AS (
+    SELECT {key}, model_id, tree_id AS place, leaf_value AS term
+    FROM walk JOIN run_model_nodes USING (node_id) WHERE is_leaf
+    UNION ALL
+    SELECT {key}, model_id, 0, coefficient * z
+    FROM scaled JOIN run_models USING (model_id) WHERE model_kind = 'logistic')
+SELECT {key}, model_path, model_kind,
+       if(model_kind = 'forest', list_sum(list(term ORDER BY place)) / count(*),
+          1 / (1 + exp(least(-intercept - sum(term), 709)))) AS probability
+FROM terms JOIN run_models USING (model_id) GROUP BY {key}, model_path, model_kind, intercept
+"""
+
+
+def score_with_recorded_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the decision of every recorded run's model for every row of a feature table."""
+    return deployment.score_with_runs(
+        spark,
+        source=inputs.location(data_dir, "unlabelled_customers"),
+        runs=inputs.location(data_dir, "training_runs"),
+        output=scratch_folder(spark, "decisions"),
+        catalog=data_dir,
+    )
+
+
+_UNLABELLED_CELLS_SQL = """
+FROM (SELECT CustomerId, COLUMNS(* EXCLUDE (CustomerId))::DOUBLE FROM unlabelled_customers)
+UNPIVOT INCLUDE NULLS (v FOR feature IN (COLUMNS(* EXCLUDE (CustomerId))))"""
+
+RECORDED_RUN_DECISIONS_SQL = f"""
+SELECT run_id, CustomerId, model_kind, {_DECISION_SQL}
+FROM ({_RUN_MODELS_SQL.format(key=CUSTOMER, cells=_UNLABELLED_CELLS_SQL, runs="training_runs")})
+JOIN training_runs USING (model_path)
+"""
+
+
+def deploy_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the model of each experiment's best run, and answer all logged requests with it."""
+    return deployment.deploy_best_models(
+        spark,
+        source=inputs.location(data_dir, "score_requests"),
+        runs=inputs.location(data_dir, "training_runs"),
+        model=data_dir,
+        output=scratch_folder(spark, "deployment"),
+        scores=inputs.location(data_dir, "holdout_scores"),
+        catalog=data_dir,
+    )
+
+
+DEPLOYED_DECISIONS_SQL = f"""
+WITH valid AS (SELECT request_id, feature, v FROM ({REQUEST_FIELDS_SQL}) WHERE accepted),
+winners AS (FROM ({BEST_MODEL_SQL}) JOIN run_models USING (model_path))
+SELECT experiment, run_id, model_kind, request_id, CustomerId,
+       probability IS NOT NULL AS accepted, {_DECISION_SQL}
+FROM (FROM winners, score_requests)
+LEFT JOIN ({_RUN_MODELS_SQL.format(key="request_id", cells="FROM valid", runs="winners")})
+USING (request_id, model_path, model_kind)
+"""
