@@ -5,7 +5,6 @@ the median of its group, so a source of code may hold the symbols that would con
 """
 
 import string
-from collections import Counter
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -16,14 +15,19 @@ from pyspark.sql import functions as F
 from riskloom.llm import sketches
 from riskloom.llm.corpus import identity, keyed_rows
 from riskloom.llm.shuffles import look_up, store
-from riskloom.llm.text import covered, per_text, window_hashes
+from riskloom.llm.text import covered, per_text, window_hashes, word_hashes
 
 GROUP = ("lang", "source")
 REPEAT_WINDOW = 8
 
-_SYMBOLS = b"#*$%&|<>"
-_CAPITALS = string.ascii_uppercase.encode()
-_NON_LETTERS = (string.digits + string.punctuation).encode()
+# The bytes behind each count of characters. A code point has one byte outside 0x80 to 0xBF.
+_BYTE_CLASSES = {
+    "word_chars": {*range(0x80), *range(0xC0, 0x100)} - set(string.whitespace.encode()),
+    "n_symbols": b"#*$%&|<>",
+    "n_capitals": string.ascii_uppercase.encode(),
+    "n_non_letters": (string.digits + string.punctuation).encode(),
+}
+_IN_CLASS = np.array([[byte in one for byte in range(256)] for one in _BYTE_CLASSES.values()], int)
 
 
 class Counts(NamedTuple):
@@ -152,22 +156,24 @@ def _scopes() -> Column:
 
 
 def _count(text: bytes) -> Counts:
-    def occurrences(characters: bytes) -> int:
-        return len(text) - len(text.translate(None, characters))
-
-    tokens = text.split()
+    hashes = word_hashes(text.split())
     lines = [line for line in text.split(b"\n") if line.strip()]
-    windows = window_hashes(tokens, REPEAT_WINDOW)
-    ordered = np.sort(windows)
-    repeated = np.flatnonzero(np.isin(windows, ordered[1:][ordered[1:] == ordered[:-1]]))
+    characters = _IN_CLASS @ np.bincount(np.frombuffer(text, np.uint8), minlength=256)
     return Counts(
-        n_words=len(tokens),
-        word_chars=len(text.translate(None, string.whitespace.encode()).decode(errors="replace")),
-        n_symbols=occurrences(_SYMBOLS),
+        n_words=len(hashes),
         n_dup_lines=len(lines) - len(set(lines)),
-        n_repeat_words=int(covered(len(tokens), repeated, repeated + REPEAT_WINDOW).sum()),
+        n_repeat_words=_repeat_words(hashes),
         n_lines=len(lines),
-        n_capitals=occurrences(_CAPITALS),
-        n_non_letters=occurrences(_NON_LETTERS),
-        n_top_word=max(Counter(tokens).values(), default=0),
+        n_top_word=int(np.unique_counts(hashes).counts.max(initial=0)),
+        **dict(zip(_BYTE_CLASSES, characters.tolist())),
     )
+
+
+def _repeat_words(hashes: np.ndarray) -> int:
+    windows = window_hashes(hashes, REPEAT_WINDOW)
+    ordered = np.sort(windows)
+    twice = ordered[1:][ordered[1:] == ordered[:-1]]
+    if len(twice) == 0:
+        return 0
+    starts = np.flatnonzero(np.isin(windows, twice))
+    return int(covered(len(hashes), starts, starts + REPEAT_WINDOW).sum())

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom.llm.corpus import identity
 from riskloom.llm.shuffles import store
-from riskloom.llm.text import covered, per_text, window_hashes
+from riskloom.llm.text import covered, per_text, window_hashes, word_hashes
 
 # A seed's context is the words of the windows that picked it; ``lead`` of them precede the anchor.
 _SEEDS = "array<struct<anchor: long, position: int, lead: int, context: string>>"
@@ -82,7 +82,7 @@ class SubstringDedup:
         """The anchors' hashes and positions, and the first and last window that picks each."""
         if len(tokens) < self.min_words:
             return (np.empty(0, np.int64),) * 4
-        hashes = window_hashes(tokens, self.anchor_words)
+        hashes = window_hashes(word_hashes(tokens), self.anchor_words)
         offsets = sliding_window_view(hashes, self.min_words - self.anchor_words + 1).argmin(axis=1)
         picks = offsets + np.arange(len(offsets))
         first = np.flatnonzero(np.diff(picks, prepend=-1))

@@ -51,14 +51,18 @@ def per_row(function: Callable, returns: str, *columns: Column | str) -> Column:
     return F.arrow_udf(apply, result_type)(*columns)
 
 
-def window_hashes(tokens: Sequence[bytes], width: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``width`` consecutive tokens."""
-    count = max(len(tokens) - width + 1, 0)
-    single = np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
-    hashes = np.zeros(count, np.uint64)
-    for offset in range(width):
-        hashes = (hashes ^ single[offset : offset + count]) * _ODD_MULTIPLIER
-        hashes ^= hashes >> np.uint64(32)
+def word_hashes(tokens: Sequence[bytes]) -> np.ndarray:
+    """A 64-bit hash of each token."""
+    return np.fromiter(map(xxh3_64_intdigest, tokens), np.uint64, len(tokens))
+
+
+def window_hashes(hashes: np.ndarray, width: int) -> np.ndarray:
+    """From ``word_hashes``, a hash of every run of ``width`` words. Each step doubles the runs."""
+    reach = 1
+    while reach < width:
+        step = min(reach, width - reach)
+        mixed = hashes[:-step] * _ODD_MULTIPLIER
+        hashes, reach = (mixed ^ (mixed >> 32)) + hashes[step:], reach + step
     return hashes.view(np.int64)
 
 

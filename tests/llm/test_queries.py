@@ -61,7 +61,7 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus):
     rows = [
         (1, f"{text}\n{footer}"),
         (2, f"{prose(40, 3)}\n{footer}"),
-        (3, edit(text, 5, "changed").replace("ba ", "ba\n", 3)),
+        (3, edit(text, 5, "changed").replace("ba ", "ba\n")),
         (4, "too short"),
         *odd_rows(),
     ]
