@@ -1,10 +1,15 @@
 """Connected groups of a graph that is held as a table of links."""
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from riskloom.llm.shuffles import store
 
+# The graph shrinks from pass to pass, and the number of tasks and files shrinks with it.
+_LINKS_PER_TASK = 100_000
+
 
 def connected_groups(links: DataFrame) -> DataFrame:
     """``(node, group)`` for every node of the stored ``links (a, b)``; a member names each group.
@@ -13,19 +18,34 @@ def connected_groups(links: DataFrame) -> DataFrame:
     merged nodes, until none is left. Even a long chain shrinks by a constant factor per pass. A
     hub's neighbours are combined before the shuffle, and its joins can be split.
     """
-    passes = []
-    while not passes or not links.isEmpty():
-        merged = store(_best_neighbours(links, len(passes)))
-        passes.append(merged)
-        links = store(_between_groups(links, merged))
+    passes, remaining = [], links.count()
+    most_tasks = _tasks_for(remaining)
+    while remaining or not passes:
+        tasks = _tasks_for(remaining)
+        links = links.coalesce(tasks)
+        passes.append(store(_best_neighbours(links, len(passes)).coalesce(tasks)))
+        links = store(_between_groups(links, passes[-1]).coalesce(tasks))
+        remaining = links.count()
     groups = passes.pop()
-    if not passes:
-        return groups
     for merged in reversed(passes):
         later = groups.toDF("group", "final")
         final = F.coalesce("final", "group").alias("group")
         groups = merged.join(later, "group", "left").select("node", final)
-    return store(groups)
+    return store(groups.coalesce(most_tasks)) if passes else groups
+
+
+def with_more_links(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The ``groups`` after further links. Only the groups that these touch are worked on."""
+    ends = with_group(with_group(links, groups, "a", "left"), groups, "b", "right")
+    joined = connected_groups(store(ends.select("left", "right").toDF("a", "b")))
+    known = with_group(groups.toDF("member", "old"), joined, "old", "group")
+    return joined.join(groups, "node", "left_anti").union(known.select("member", "group"))
+
+
+def with_group(rows: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
+    """Add the group of the column ``node`` as ``name``. A node in no group is its own."""
+    joined = rows.join(groups.toDF(node, name), node, "left")
+    return joined.withColumn(name, F.coalesce(name, node))
 
 
 def earliest_in_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
@@ -35,10 +55,14 @@ def earliest_in_group(nodes: DataFrame, groups: DataFrame) -> DataFrame:
     return members.join(firsts, "group").select("node", "place", "earliest")
 
 
+def _tasks_for(links: int) -> int:
+    return max(math.ceil(links / _LINKS_PER_TASK), 1)
+
+
 def _best_neighbours(links: DataFrame, pass_no: int) -> DataFrame:
     # A ranking lasts two passes, which folds any star. Later ones are hashed, so that no order of
     # the nodes is slow.
-    def rank(node: str):
+    def rank(node: str) -> Column:
         return F.xxhash64(node, F.lit(pass_no // 2)) if pass_no > 1 else F.col(node)
 
     better = F.when(rank("a") < rank("b"), F.col("a")).otherwise(F.col("b")).alias("better")

@@ -9,13 +9,12 @@ leader's group are compared with the others, so a crowd of near copies costs no
 """
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.llm.components import connected_groups, earliest_in_group
+from riskloom.llm.components import connected_groups, earliest_in_group, with_group, with_more_links
 from riskloom.llm.corpus import identity, keyed_rows
 from riskloom.llm.shuffles import store
 from riskloom.llm.text import or_empty
@@ -94,14 +93,14 @@ class FuzzyLineDedup:
         leaders = alone.where(F.col("node") == F.col("leader"))
         led = connected_groups(self._verified(self._candidates(leaders, alone), lines, texts))
 
-        grouped = _with_group(members, led, "node", "group")
-        labelled = store(_with_group(grouped, led, "leader", "leader_group"))
+        grouped = with_group(members.where(F.col("size") > 2), led, "node", "group")
+        labelled = store(with_group(grouped, led, "leader", "leader_group"))
         outsiders = labelled.where(F.col("group") != F.col("leader_group"))
         links = self._verified(self._candidates(outsiders, labelled), lines, texts)
-        return led if links.isEmpty() else connected_groups(links.union(led))
+        return led if links.isEmpty() else with_more_links(led, links)
 
     def _shared_buckets(self, lines: DataFrame) -> DataFrame:
-        """A row per line and bucket that it shares, with the bucket's leader and stripes."""
+        """A row per line and bucket that it shares, with the bucket's size and leader."""
         edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
         blocks = [
             F.shiftrightunsigned(F.shiftleft("simhash", 64 - end), 64 - end + start)
@@ -112,9 +111,8 @@ class FuzzyLineDedup:
         worded = lines.where(F.col("n_words") > 0)
         members = worded.select(bucket.alias("bucket"), "node", "simhash", "n_words")
         leader = F.min("node").alias("leader")
-        sized = members.groupBy("bucket").agg(F.count("*").alias("n"), leader)
-        stripes = F.ceil(F.col("n") / self.stripe_size).alias("stripes")
-        shared = store(sized.where(F.col("n") > 1).select("bucket", "leader", stripes))
+        sized = members.groupBy("bucket").agg(F.count("*").alias("size"), leader)
+        shared = store(sized.where(F.col("size") > 1))
         return store(members.join(shared.hint("shuffle_hash"), "bucket"))
 
     def _candidates(self, probes: DataFrame, members: DataFrame) -> DataFrame:
@@ -123,8 +121,9 @@ class FuzzyLineDedup:
         A probe visits each stripe of the bucket, so no task holds a whole crowded bucket.
         """
         line = F.struct("node", "simhash", "n_words", "group")
-        every_stripe = F.explode(F.sequence(F.lit(0), F.col("stripes") - 1)).alias("stripe")
-        own_stripe = F.pmod("node", "stripes").alias("stripe")
+        stripes = F.ceil(F.col("size") / self.stripe_size)
+        every_stripe = F.explode(F.sequence(F.lit(0), stripes - 1)).alias("stripe")
+        own_stripe = F.pmod("node", stripes).alias("stripe")
         followers = members.where(F.col("node") != F.col("leader"))
         met = probes.select("bucket", every_stripe, line.alias("a")).join(
             followers.select("bucket", own_stripe, line.alias("b")), ["bucket", "stripe"]
@@ -140,6 +139,8 @@ class FuzzyLineDedup:
 
     def _verified(self, pairs: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
         """The pairs that are similar enough. Only their lines are fetched from the texts."""
+        if pairs.isEmpty():
+            return pairs
         nodes = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
         asked = lines.join(nodes, "node").groupBy("place.doc")
         wanted = store(asked.agg(F.collect_list(F.struct("node", "place.line_no")).alias("wanted")))
@@ -212,21 +213,20 @@ def _simhashes(rows: DataFrame) -> DataFrame:
     voted = turns.withColumns({**hashes, "present": present}).withColumns(narrow)
     totals = voted.groupBy(*keys).agg(F.sum("present").alias("present"), *wide)
 
-    def majority(bit: int) -> Column:
-        votes = _bits(f"wide{bit % 32}", bit - bit % 32, 0xFFFF_FFFF)
-        return F.shiftleft((votes > F.shiftright("present", 1)).cast("long"), bit)
-
-    simhash = reduce(lambda bits, more: bits.bitwiseOR(more), map(majority, range(64)))
-    return totals.select(*keys, simhash.alias("simhash"))
+    # The head start lifts a counter to 2 ** 30 exactly if it holds more than half of the votes.
+    both = 0x1_0000_0001
+    head_start = ((1 << 30) - 1 - F.shiftright("present", 1)) * both
 
+    def add_two_bits(bits: Column, counters: Column) -> Column:
+        return F.shiftleft(bits, 1).bitwiseOR(_bits(counters + head_start, 30, both))
 
-def _bits(column: str, shift: int, mask: int) -> Column:
-    return F.shiftrightunsigned(column, shift).bitwiseAND(mask)
+    highest_first = F.array(*[f"wide{bit}" for bit in reversed(range(32))])
+    simhash = F.aggregate(highest_first, F.lit(0).cast("long"), add_two_bits)
+    return totals.select(*keys, simhash.alias("simhash"))
 
 
-def _with_group(members: DataFrame, groups: DataFrame, node: str, name: str) -> DataFrame:
-    joined = members.join(groups.toDF(node, name), node, "left")
-    return joined.withColumn(name, F.coalesce(name, node))
+def _bits(value: Column | str, shift: int, mask: int) -> Column:
+    return F.shiftrightunsigned(value, shift).bitwiseAND(mask)
 
 
 def _spelling(words: Column) -> Column:
