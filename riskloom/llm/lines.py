@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from riskloom.llm.components import connected_groups, earliest_in_group, with_group, with_more_links
 from riskloom.llm.corpus import identity, keyed_rows
 from riskloom.llm.shuffles import store
-from riskloom.llm.text import or_empty
+from riskloom.llm.text import once, or_empty
 
 _NOT_IN_WORDS = r"[^\p{LD}\p{M}]+"
 
@@ -60,7 +60,7 @@ class FuzzyLineDedup:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """The rows with the texts of ``report``, except those that lost every line with words."""
-        emptied = (F.col("n_removed") > 0) & ~F.col("has_words")
+        emptied = ~F.col("has_words") & (F.col("n_removed") > 0)
         row = F.col("row").withField("text", F.col("text")).alias("row")
         return self._rewritten(docs).where(~emptied).select(row).select("row.*")
 
@@ -69,20 +69,18 @@ class FuzzyLineDedup:
         lines = store(distinct_lines(texts))
         grouped = earliest_in_group(lines.select("node", "place"), self._groups(lines, texts))
         later = store(grouped.where(F.col("place") != F.col("earliest")).select("node"))
-        kept = lines.join(later, "node", "left_anti").groupBy("place.doc")
+        staying = lines.join(later, "node", "left_anti").groupBy("place.doc")
         numbers = F.sort_array(F.collect_list("place.line_no")).alias("kept")
-        per_doc = store(kept.agg(numbers, (F.max("n_words") > 0).alias("has_words")))
+        per_doc = store(staying.agg(numbers, (F.max("n_words") > 0).alias("has_words")))
 
         joined = keyed_rows(docs).join(per_doc, "doc", "left").fillna({"has_words": False})
-        split = joined.withColumns(
-            {"lines": F.split(or_empty("row.text"), "\n"), "kept": F.coalesce("kept", F.array())}
-        )
-        text = F.array_join(F.transform("kept", lambda number: F.col("lines")[number]), "\n")
-        return split.withColumns(
+        split, kept = F.split(or_empty("row.text"), "\n"), F.coalesce("kept", F.array())
+        text = once(split, lambda all_lines: F.transform(kept, lambda number: all_lines[number]))
+        return joined.withColumns(
             {
-                "n_lines": F.size("lines").cast("long"),
-                "n_removed": (F.size("lines") - F.size("kept")).cast("long"),
-                "text": F.when(F.col("row.text").isNotNull(), text),
+                "n_lines": F.size(split).cast("long"),
+                "n_removed": (F.size(split) - F.size(kept)).cast("long"),
+                "text": F.when(F.col("row.text").isNotNull(), F.array_join(text, "\n")),
             }
         )
 
@@ -151,7 +149,7 @@ class FuzzyLineDedup:
 
             return F.transform("wanted", one)
 
-        found = F.flatten(F.transform(F.array(F.split("text", "\n")), spell))
+        found = once(F.split("text", "\n"), spell)
         spelled = store(texts.join(wanted, "doc").select(F.inline(found)).distinct())
         both = pairs.join(spelled.toDF("a", "left"), "a").join(spelled.toDF("b", "right"), "b")
         left, right = F.col("left"), F.col("right")

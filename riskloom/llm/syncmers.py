@@ -5,13 +5,12 @@ last. That depends on nothing outside the run, so an edit disturbs only the anch
 a shared passage has the same anchors wherever it stands.
 """
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.text import WORD, hex64, or_empty
+from riskloom.llm.text import WORD, hex64, once, or_empty
 
 CHARACTER = r"(?s)."
 
@@ -53,9 +52,9 @@ class ClosedSyncmers:
                 return F.struct(starts.alias("positions"), hashes.alias("hashes"))
 
             inner_hashes = _run_hashes(symbols, _starts(symbols, self.s), self.s)
-            return _once(_once(inner_hashes, choose), anchors)
+            return once(once(inner_hashes, choose), anchors)
 
-        return _once(F.regexp_extract_all(or_empty(text), F.lit(self.symbol), 0), of_symbols)
+        return once(F.regexp_extract_all(or_empty(text), F.lit(self.symbol), 0), of_symbols)
 
     def fingerprint_documents(self, docs: DataFrame) -> DataFrame:
         """Per row, repeated or not: ``doc_id`` and ``fingerprint``. Nothing is shuffled."""
@@ -107,8 +106,3 @@ def _starts(symbols: Column, length: int) -> Column:
 
 def _run_hashes(symbols: Column, starts: Column, length: int) -> Column:
     return F.transform(starts, lambda start: F.xxhash64(F.slice(symbols, start + 1, length)))
-
-
-def _once(value: Column, use: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once. Spark would repeat it for each element of a loop that uses it."""
-    return F.transform(F.array(value), use)[0]

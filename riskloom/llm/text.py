@@ -31,6 +31,11 @@ def hex64(value: Column | str) -> Column:
     return F.lower(F.lpad(F.hex(value), 16, "0"))
 
 
+def once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate ``value`` once. Spark would repeat it for each element of a loop that uses it."""
+    return F.transform(F.array(value), use)[0]
+
+
 def per_text(function: Callable, returns: str, text: Column | str, *more: Column | str) -> Column:
     """Apply ``function`` to each text's UTF-8 bytes, followed by the row's values of ``more``.
 

@@ -73,8 +73,10 @@ def test_odd_rows_keep_their_lines_and_a_long_near_copy_goes(corpus):
 
 
 def test_rows_keep_their_columns_and_emptied_ones_go(corpus):
-    docs = corpus([(1, "a b\nc d"), (2, "c d\n\na b"), (3, "e f\na b"), (4, None), (5, "***")])
+    many = prose(50_000, 1).replace(" ", " {}\n").format(*range(50_000))
+    rows = [(1, "a b\nc d"), (2, "c d\n\na b"), (3, "e f\na b"), (4, None), (5, "***"), (6, many)]
+    docs = corpus(rows)
     kept = FuzzyLineDedup().deduplicate(docs)
     assert kept.columns == docs.columns
-    expected = [(1, "a b\nc d"), (3, "e f"), (4, None), (5, "***")]
+    expected = [(1, "a b\nc d"), (3, "e f"), (4, None), (5, "***"), (6, many)]
     assert_same_rows(kept.select("doc_id", "text", "kept"), [(*row, "kept") for row in expected])
