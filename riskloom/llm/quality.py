@@ -42,6 +42,7 @@ class Counts(NamedTuple):
     n_capitals: int
     n_non_letters: int
     n_top_word: int
+    n_doubled_words: int
 
 
 class Signal(NamedTuple):
@@ -60,6 +61,7 @@ SIGNALS = {
     "capitals": Signal("n_capitals", "word_chars", 0.06),
     "non_letters": Signal("n_non_letters", "word_chars", 0.06),
     "top_word": Signal("n_top_word", "n_words", 0.05),
+    "doubled_words": Signal("n_doubled_words", "n_words", 0.05),
 }
 
 
@@ -165,6 +167,7 @@ def _count(text: bytes) -> Counts:
         n_repeat_words=_repeat_words(hashes),
         n_lines=len(lines),
         n_top_word=int(np.unique_counts(hashes).counts.max(initial=0)),
+        n_doubled_words=int(np.count_nonzero(hashes[1:] == hashes[:-1])),
         **dict(zip(_BYTE_CLASSES, characters.tolist())),
     )
 

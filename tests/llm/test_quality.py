@@ -62,6 +62,7 @@ def test_thresholds_follow_language_and_source(corpus):
         (502, prose(60, 502), "fi", None),
         (503, prose(60, 503).upper(), "en", "rare"),
         (504, prose(60, 504).replace(" ", " buynow "), None, "rare"),
+        (505, " ".join(f"{word} {word} {word}" for word in prose(20, 505).split()), "en", "web"),
     ]
     kept = QualityRules().filter(corpus(clean + junk + clean[:1]))
     assert_same_table(kept, corpus(clean + clean[:1]))
