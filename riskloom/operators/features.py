@@ -19,6 +19,7 @@ from riskloom.operators.vocabulary import (
     learn_vocabulary,
 )
 from riskloom.schema import CATEGORY, CHANNEL, CUSTOMER, MEASURES, TIME, is_count
+from riskloom.session import concurrently
 from riskloom.sources.storage import materialize
 
 # Up to this many channels are counted by one aggregate each; more are counted by a join.
@@ -32,9 +33,9 @@ def with_time_features(transactions: DataFrame) -> DataFrame:
 
 def rfm_features(transactions: DataFrame) -> DataFrame:
     """How recently, how often and how much each customer transacted."""
-    snapshot = totals.latest_time(transactions, TIME).scalar()
-    spending = _known(transactions).groupBy(CUSTOMER).agg(*totals.spending_totals())
-    return spending.select(CUSTOMER, *totals.spending_measures(snapshot))
+    spending = transactions.groupBy(CUSTOMER).agg(*totals.spending_totals())
+    known, snapshot = totals.own_snapshot(spending)
+    return known.select(CUSTOMER, *totals.spending_measures(snapshot))
 
 
 def fraud_features(transactions: DataFrame) -> DataFrame:
@@ -85,8 +86,6 @@ def observed_features(
 
     Recency counts back from ``snapshot``, by default the latest time among the transactions.
     """
-    if snapshot is None:
-        snapshot = totals.latest_time(transactions, TIME).scalar()
     return totals.measures(totals.customer_totals(transactions, vocabulary), snapshot)
 
 
@@ -101,8 +100,8 @@ def customer_features(transactions: DataFrame) -> DataFrame:
 
     The transactions are read once. Everything after that works on a few stored rows per customer.
     """
-    vocabulary, stored = _learn_totals(transactions)
-    return vocabulary.widen(fill_measures(totals.measures(stored)))
+    vocabulary, _, observed = _observe(transactions)
+    return vocabulary.widen(fill_measures(observed))
 
 
 def scale_measures(customers: DataFrame) -> DataFrame:
@@ -138,9 +137,8 @@ class FeatureState:
     @classmethod
     def fit(cls, transactions: DataFrame) -> "FeatureState":
         """Learn the snapshot, the vocabulary and each feature's median, mean and scale."""
-        vocabulary, stored = _learn_totals(transactions)
-        snapshot_micros = stored.agg(F.unix_micros(F.max("last_time"))).first()[0]
-        wide = vocabulary.widen(totals.measures(stored, _instant(snapshot_micros)))
+        vocabulary, snapshot_micros, observed = _observe(transactions)
+        wide = vocabulary.widen(observed)
         return cls(snapshot_micros, preprocessing.fit_features(wide, wide.columns[1:]))
 
     @property
@@ -156,10 +154,15 @@ class FeatureState:
         return vocabulary.widen(preprocessing.prepare(observed, measures))
 
 
-def _learn_totals(transactions: DataFrame) -> tuple[Vocabulary, DataFrame]:
+def _observe(transactions: DataFrame) -> tuple[Vocabulary, int | None, DataFrame]:
+    """The vocabulary, the snapshot in microseconds, and the packed features with their gaps."""
     activity = materialize(totals.activity(transactions))
-    vocabulary = learn_vocabulary(activity, F.col("rows"))
-    return vocabulary, materialize(totals.totals_of_activity(activity, vocabulary))
+    latest = activity.agg(F.unix_micros(F.max("last_time")))
+    vocabulary, (micros,) = concurrently(
+        activity.sparkSession, [lambda: learn_vocabulary(activity, F.col("rows")), latest.first]
+    )
+    stored = materialize(totals.totals_of_activity(activity, vocabulary))
+    return vocabulary, micros, totals.measures(stored, _instant(micros))
 
 
 def _instant(micros: int | None) -> Column:

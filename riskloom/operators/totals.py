@@ -117,18 +117,28 @@ def latest_time(df: DataFrame, column: str) -> DataFrame:
     return df.agg(F.max(column).alias("snapshot"))
 
 
+def own_snapshot(totals: DataFrame) -> tuple[DataFrame, Column]:
+    """The totals of known customers, and the latest time in all of them, from one shuffle.
+
+    Spark shares a shuffle only between plans that are equal below it. So the snapshot uses every
+    column, and the filter mentions a count, which keeps it from moving down to the scan.
+    """
+    latest = F.max(F.struct("last_time", F.xxhash64(*totals.columns)))["last_time"]
+    known = F.col(CUSTOMER).isNotNull() | (F.col("frequency") < 0)
+    return totals.where(known), totals.agg(latest).scalar()
+
+
 def measures(
     totals: DataFrame, snapshot: Column | None = None, keep: Sequence[str] = ()
 ) -> DataFrame:
     """The ten measures and any packed counts of every known customer, with gaps unfilled.
 
-    The default snapshot is the latest time in ``totals``, which reads them twice, so it suits
-    stored totals.
+    The default snapshot is the latest time in ``totals``.
     """
+    known = totals.where(F.col(CUSTOMER).isNotNull())
     if snapshot is None:
-        snapshot = latest_time(totals, "last_time").scalar()
+        known, snapshot = own_snapshot(totals)
     counts = [array for array in COUNT_ARRAYS if array in totals.columns]
-    known = totals.where(F.col(CUSTOMER).isNotNull())
     return known.select(CUSTOMER, *keep, *spending_measures(snapshot), *fraud_measures(), *counts)
 
 

@@ -137,6 +137,15 @@ def test_applying_a_state_is_one_pruned_scan_and_one_shuffle(spark, small):
     assert "partial_" in plan and "Python" not in plan and "Value#" not in plan
 
 
+def test_the_snapshot_costs_no_scan_of_its_own(spark, small):
+    transactions = inputs.transactions(spark, small)
+    observed = features.observed_features(transactions, Vocabulary(("tv",), ("web",)))
+    for result in (features.rfm_features(transactions), observed):
+        result.collect()
+        final_plan = plan_of(result).partition("\n+- == Initial Plan")[0]
+        assert "ReusedExchange" in final_plan
+
+
 def test_the_feature_job_replaces_only_its_own_table(spark, small, odd_transactions, tmp_path):
     odd_transactions.drop("Value", "LoadDate").write.parquet(f"{tmp_path}/in")
     jobs.build_features(spark, inputs.location(small, "raw_transactions"), f"{tmp_path}/out")
