@@ -3,11 +3,16 @@
 import posixpath
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_made_in_block: ContextVar[list[str]] = ContextVar("scratch folders of the innermost block")
+
 
 def child(folder: str, *names: str) -> str:
     """The location of something inside a folder."""
@@ -64,9 +69,33 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _made_in_block.get([]).append(folder)
     return folder
 
 
+class ScratchSpace:
+    """Scratch folders that are freed together, as soon as nothing reads them any more."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folders: list[str] = []
+
+    @contextmanager
+    def collecting(self) -> Iterator[None]:
+        """Take in the scratch folders that this thread makes during a block."""
+        token = _made_in_block.set(self._folders)
+        try:
+            yield
+        finally:
+            _made_in_block.reset(token)
+
+    def free(self) -> None:
+        """Remove the folders taken in so far."""
+        while self._folders:
+            file_system, path = _resolve(self._spark, self._folders.pop())
+            file_system.delete(path, True)
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into shared scratch space and return it from there.
 

@@ -132,6 +132,15 @@ def test_materialized_rows_come_from_the_checkpoint_folder(spark):
     assert_same_table(stored, spark.range(5))
 
 
+def test_freeing_scratch_space_removes_only_the_folders_of_its_block(spark):
+    space, outside = storage.ScratchSpace(spark), storage.scratch_folder(spark, "outside")
+    with space.collecting():
+        inside = storage.scratch_folder(spark, "inside")
+    after = storage.scratch_folder(spark, "after")
+    space.free()
+    assert [storage.exists(spark, one) for one in (outside, inside, after)] == [True, False, True]
+
+
 def test_a_cluster_without_a_checkpoint_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
