@@ -14,6 +14,7 @@ from riskloom.llm.quality import QualityRules
 from riskloom.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, documents
 from riskloom.llm.shuffles import store
 from riskloom.llm.simhash import SimHashDedup
+from riskloom.sources.storage import ScratchSpace
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -55,8 +56,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's documents. Each result is stored as Parquet and reread."""
-    docs = documents(spark, sf_dir)
+    """Apply all stages to the folder's documents. Each result is stored as Parquet and reread.
+
+    Once it is stored, the stage's intermediate tables and the result before it are freed.
+    """
+    docs, spent = documents(spark, sf_dir), ScratchSpace(spark)
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        current = ScratchSpace(spark)
+        with spent.collecting():
+            result = stage(spark, docs, sf_dir)
+        with current.collecting():
+            docs = store(result)
+        spent.free()
+        spent = current
     return docs
