@@ -79,3 +79,9 @@ def test_each_stage_of_the_pipeline_takes_effect(spark, corpus):
 
 def test_no_documents_pass_through_all_stages(spark, corpus):
     assert results_of_stages(spark, corpus([])) == [[]] * 5
+
+
+def test_a_run_ends_in_the_ids_of_the_mixed_documents(spark, small):
+    encoded = corpus_pipeline.run(spark, small).collect()
+    assert encoded and all(row.n_tokens == len(row.ids) > 1 and row.ids[-1] == 2 for row in encoded)
+    assert max(Counter(row.doc_id for row in encoded).values()) <= 3
