@@ -11,6 +11,7 @@ from riskloom.sources.local import local_table
 from riskloom.sources.storage import materialize
 
 _FREE_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_CODEC = "spark.sql.parquet.compression.codec"
 
 
 def shuffle_partitions(df: DataFrame) -> int:
@@ -18,12 +19,13 @@ def shuffle_partitions(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def store(df: DataFrame) -> DataFrame:
+def store(df: DataFrame, compression: str = "snappy") -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and free the shuffle files that led to it.
 
     A join of stored tables is also one whose crowded partitions adaptive execution can split.
     """
-    with setting(df.sparkSession, _FREE_SHUFFLE_FILES, "true"):
+    spark = df.sparkSession
+    with setting(spark, _FREE_SHUFFLE_FILES, "true"), setting(spark, _CODEC, compression):
         return materialize(df)
 
 

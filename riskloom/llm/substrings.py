@@ -22,7 +22,7 @@ from riskloom.llm.shuffles import store
 from riskloom.llm.text import covered, per_text, window_hashes, word_hashes
 
 # A seed's context is the words of the windows that picked it; ``lead`` of them precede the anchor.
-_SEEDS = "array<struct<anchor: long, position: int, lead: int, context: string>>"
+_SEEDS = "array<struct<anchor: long, position: int, lead: int, length: int, context: string>>"
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
 
@@ -46,7 +46,7 @@ class SubstringDedup:
 
         Positions are words from 0, the end exclusive. Repeats of different sources may overlap.
         """
-        extended = store(self._extend(_beside_earliest(store(self._seeds(docs)))))
+        extended = store(self._extend(_beside_earliest(store(self._seeds(docs), "zstd"))))
         matches = extended.where(F.col("end") - F.col("start") >= self.min_words)
         windows = _beside_earliest(extended.select("doc", F.inline("unmatched")))
         whole_windows = windows.select(
@@ -79,33 +79,38 @@ class SubstringDedup:
         return texts.join(wanted, "doc").select("doc", F.inline(seeds))
 
     def _winnow(self, tokens: list[bytes]) -> tuple[np.ndarray, ...]:
-        """The anchors' hashes and positions, and the first and last window that picks each."""
+        """The anchors' hashes and positions, and where the context of each starts and ends."""
         if len(tokens) < self.min_words:
             return (np.empty(0, np.int64),) * 4
         hashes = window_hashes(word_hashes(tokens), self.anchor_words)
         offsets = sliding_window_view(hashes, self.min_words - self.anchor_words + 1).argmin(axis=1)
         picks = offsets + np.arange(len(offsets))
         first = np.flatnonzero(np.diff(picks, prepend=-1))
-        return hashes[picks[first]], picks[first], first, np.append(first[1:], len(picks)) - 1
+        last = np.append(first[1:], len(picks)) - 1
+        return hashes[picks[first]], picks[first], first, last + self.min_words
 
     def _with_context(self, text: bytes, numbers: list[int]) -> list[tuple]:
         tokens = text.split()
         return [
-            (anchor, position, position - first, _text(tokens[first : last + self.min_words], b" "))
-            for anchor, position, first, last in np.stack(self._winnow(tokens)).T[numbers].tolist()
+            (anchor, position, position - start, end - start, _text(tokens[start:end], b" "))
+            for anchor, position, start, end in np.stack(self._winnow(tokens)).T[numbers].tolist()
         ]
 
     def _extend(self, seeds: DataFrame) -> DataFrame:
         """Each seed's match with the earliest, and its windows that the match does not hold."""
-        lead, position = F.col("lead"), F.col("position")
-        split = seeds.withColumns(
-            {"own": F.split("context", " "), "other": F.split("earliest.context", " ")}
-        )
+        lead, position, length = F.col("lead"), F.col("position"), F.col("length")
+        # Inside a copy both contexts are equal, and the match runs through without a word split.
+        differs = (F.col("context") != F.col("earliest.context")) | (lead != F.col("earliest.lead"))
+        contexts = {"own": "context", "other": "earliest.context"}
+        split = {side: F.when(differs, F.split(context, " ")) for side, context in contexts.items()}
         sides = [("own", lead), ("other", F.col("earliest.lead"))]
         back = [F.reverse(F.slice(side, 1, before)) for side, before in sides]
         on = [F.slice(side, before + 1, self.min_words) for side, before in sides]
-        matched = split.withColumns(
-            {"start": position - _common_prefix(*back), "end": position + _common_prefix(*on)}
+        matched = seeds.withColumns(split).withColumns(
+            {
+                "start": position - F.when(differs, _common_prefix(*back)).otherwise(lead),
+                "end": position + F.when(differs, _common_prefix(*on)).otherwise(length - lead),
+            }
         )
 
         def is_unmatched(start: Column) -> Column:
@@ -116,7 +121,7 @@ class SubstringDedup:
             return F.struct(F.struct("anchor", window).alias("anchor"), start.alias("position"))
 
         first = position - lead
-        starts = F.sequence(first, first + F.size("own") - self.min_words)
+        starts = F.when(differs, F.sequence(first, first + length - self.min_words))
         unmatched = F.transform(F.filter(starts, is_unmatched), as_seed).alias("unmatched")
         return matched.select("doc", *_alignment(), "start", "end", unmatched)
 
@@ -126,7 +131,7 @@ def _beside_earliest(seeds: DataFrame) -> DataFrame:
     others = [name for name in seeds.columns if name not in ("anchor", "doc", "position")]
     first = F.min(F.struct("doc", "position", *others)).alias("earliest")
     counted = seeds.groupBy("anchor").agg(first, F.count("*").alias("count"))
-    joined = seeds.join(store(counted.where(F.col("count") > 1).drop("count")), "anchor")
+    joined = seeds.join(store(counted.where(F.col("count") > 1).drop("count"), "zstd"), "anchor")
     same_place = F.col("position") == F.col("earliest.position")
     return joined.where(~same_place | (F.col("doc") != F.col("earliest.doc")))
 
