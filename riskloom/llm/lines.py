@@ -9,6 +9,7 @@ leader's group are compared with the others, so a crowd of near copies costs no
 """
 
 from dataclasses import dataclass
+from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -19,10 +20,11 @@ from riskloom.llm.corpus import identity, keyed_rows
 from riskloom.llm.shuffles import store
 from riskloom.llm.text import once, or_empty
 
-_NOT_IN_WORDS = r"[^\p{LD}\p{M}]+"
+_WORD = r"[\p{LD}\p{M}]+"
 
-# Votes are first added in counters of four bits, and seven of them leave a long's sign alone.
+# Votes are added in counters of 4 and then of 16 bits. So many leave a long's sign bit alone.
 _VOTES_AT_ONCE = 7
+_VOTES_PER_SECTION = 32_767
 
 # For the edit distance a word is spelled as one of so many code points, all below the surrogates.
 _WORD_SYMBOLS = 0xD800
@@ -163,16 +165,19 @@ class FuzzyLineDedup:
 
 def normalised_words(line: Column) -> Column:
     """The runs of letters, marks and digits of a line, in lower case."""
-    return F.array_remove(F.split(F.lower(line), _NOT_IN_WORDS), "")
+    return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
 def distinct_lines(texts: DataFrame) -> DataFrame:
     """Per normalised line: its hash ``node``, ``n_words``, ``simhash`` and first ``place``.
 
-    Each distinct word votes once, so frequent words do not make unrelated lines look alike. Lines
-    without words are all distinct.
+    Each distinct word votes once, so frequent words do not make unrelated lines look alike. A line
+    of over 32,767 distinct words has the bits that any section of that many has. Lines without
+    words are all distinct.
     """
-    split = texts.select("doc.*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    # Repeated rows must vote once. The shuffle that this takes also serves the counting of votes.
+    once = texts.select("doc.*", "text").dropDuplicates(["doc_id", "text_hash"])
+    split = once.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = ["doc_id", "text_hash", "line_no"]
     worded = split.select(*place, normalised_words(F.col("line")).alias("words"))
     node = F.when(F.size("words") > 0, F.xxhash64("words")).otherwise(F.xxhash64(*place))
@@ -183,13 +188,14 @@ def distinct_lines(texts: DataFrame) -> DataFrame:
         F.array_distinct("words").alias("voters"),
     )
     first = F.min(F.struct(F.struct("doc_id", "text_hash").alias("doc"), "line_no"))
-    return _simhashes(voters).groupBy("node", "n_words", "simhash").agg(first.alias("place"))
+    sections = _simhashes(voters).groupBy("node", "n_words")
+    return sections.agg(F.bit_or("simhash").alias("simhash"), first.alias("place"))
 
 
 def _simhashes(rows: DataFrame) -> DataFrame:
-    """Replace the array ``voters`` by ``simhash``: the bits that over half of their hashes have.
+    """Per row and section of its ``voters``, the bits that over half of their hashes have.
 
-    Several counters share a long: sixteen for a few voters at a time, then two for the totals.
+    Several counters share a long: sixteen for a few voters at a time, then four for the totals.
     """
     keys = [name for name in rows.columns if name != "voters"]
     last = F.greatest(F.size("voters") - 1, F.lit(0))
@@ -204,23 +210,21 @@ def _simhashes(rows: DataFrame) -> DataFrame:
         f"narrow{low}": sum(_bits(name, low, 0x1111_1111_1111_1111) for name in hashes)
         for low in range(4)
     }
+    each = 0x0001_0001_0001_0001
     wide = [
-        F.sum(_bits(f"narrow{bit % 4}", bit - bit % 4, 0xF_0000_000F)).alias(f"wide{bit}")
-        for bit in range(32)
+        F.sum(_bits(f"narrow{bit % 4}", bit - bit % 4, 0xF * each)).alias(f"wide{bit}")
+        for bit in range(16)
     ]
     voted = turns.withColumns({**hashes, "present": present}).withColumns(narrow)
-    totals = voted.groupBy(*keys).agg(F.sum("present").alias("present"), *wide)
-
-    # The head start lifts a counter to 2 ** 30 exactly if it holds more than half of the votes.
-    both = 0x1_0000_0001
-    head_start = ((1 << 30) - 1 - F.shiftright("present", 1)) * both
-
-    def add_two_bits(bits: Column, counters: Column) -> Column:
-        return F.shiftleft(bits, 1).bitwiseOR(_bits(counters + head_start, 30, both))
-
-    highest_first = F.array(*[f"wide{bit}" for bit in reversed(range(32))])
-    simhash = F.aggregate(highest_first, F.lit(0).cast("long"), add_two_bits)
-    return totals.select(*keys, simhash.alias("simhash"))
+    section = F.floor(F.col("turn") / _VOTES_PER_SECTION)
+    totals = voted.groupBy(*keys, section).agg(F.sum("present").alias("present"), *wide)
+
+    # The head start lifts a counter to 2 ** 14 exactly if it holds more than half of the votes.
+    lifted = totals.withColumn("head_start", ((1 << 14) - 1 - F.shiftright("present", 1)) * each)
+    majorities = (_bits(F.col(f"wide{bit}") + F.col("head_start"), 14, each) for bit in range(16))
+    shifted = (F.shiftleft(majority, bit) for bit, majority in enumerate(majorities))
+    simhash = reduce(lambda bits, more: bits.bitwiseOR(more), shifted)
+    return lifted.select(*keys, simhash.alias("simhash"))
 
 
 def _bits(value: Column | str, shift: int, mask: int) -> Column:
