@@ -2,16 +2,17 @@
 
 import posixpath
 import tempfile
+import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
-from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_made_in_block: ContextVar[list[str]] = ContextVar("scratch folders of the innermost block")
+# The thread and the folders of each open block. Plain values, since this code travels with tasks.
+_open_blocks: dict[int, tuple[int, list[str]]] = {}
 
 
 def child(folder: str, *names: str) -> str:
@@ -69,7 +70,8 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
-    _made_in_block.get([]).append(folder)
+    innermost = dict(list(_open_blocks.values()))
+    innermost.get(threading.get_ident(), []).append(folder)
     return folder
 
 
@@ -83,11 +85,11 @@ class ScratchSpace:
     @contextmanager
     def collecting(self) -> Iterator[None]:
         """Take in the scratch folders that this thread makes during a block."""
-        token = _made_in_block.set(self._folders)
+        _open_blocks[id(self)] = threading.get_ident(), self._folders
         try:
             yield
         finally:
-            _made_in_block.reset(token)
+            del _open_blocks[id(self)]
 
     def free(self) -> None:
         """Remove the folders taken in so far."""
