@@ -26,6 +26,8 @@ _WORD = r"[\p{LD}\p{M}]+"
 _VOTES_AT_ONCE = 7
 _VOTES_PER_SECTION = 32_767
 
+_POLL_ONE_IN = 32
+
 # For the edit distance a word is spelled as one of so many code points, all below the surrogates.
 _WORD_SYMBOLS = 0xD800
 _PIECE_WORDS = 1000
@@ -88,7 +90,7 @@ class FuzzyLineDedup:
 
     def _groups(self, lines: DataFrame, texts: DataFrame) -> DataFrame:
         """``(node, group)`` of the lines that are linked to another."""
-        members = self._shared_buckets(lines)
+        members = self._suspects(lines)
         alone = members.withColumn("group", F.col("node"))
         leaders = alone.where(F.col("node") == F.col("leader"))
         led = connected_groups(self._verified(self._candidates(leaders, alone), lines, texts))
@@ -99,8 +101,27 @@ class FuzzyLineDedup:
         links = self._verified(self._candidates(outsiders, labelled), lines, texts)
         return led if links.isEmpty() else with_more_links(led, links)
 
-    def _shared_buckets(self, lines: DataFrame) -> DataFrame:
-        """A row per line and bucket that it shares, with the bucket's size and leader."""
+    def _suspects(self, lines: DataFrame) -> DataFrame:
+        """A row per line and bucket in which it may have a partner, with their number and leader.
+
+        Most lines that share a bucket do so by chance, and are told apart by their other bits. A
+        crowded bucket would overload one task here, so all its lines go on, to be dealt in stripes.
+        Which buckets are crowded is estimated; that changes only the work.
+        """
+        members = self._in_buckets(lines)
+        polled = self._in_buckets(lines.where(F.xxhash64("node") % _POLL_ONE_IN == 0))
+        sizes = polled.groupBy("bucket").agg((F.count("*") * _POLL_ONE_IN).alias("size"))
+        crowded = store(sizes.where(F.col("size") > self.stripe_size).select("bucket"))
+
+        quiet = members.join(crowded, "bucket", "left_anti")
+        meet = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") != F.col("b.node"))
+        paired = quiet.alias("a").join(quiet.alias("b"), meet & self._close(), "left_semi")
+        suspects = store(paired.union(members.join(crowded, "bucket", "left_semi")))
+        figures = F.count("*").alias("size"), F.min("node").alias("leader")
+        return store(suspects.join(store(suspects.groupBy("bucket").agg(*figures)), "bucket"))
+
+    def _in_buckets(self, lines: DataFrame) -> DataFrame:
+        """Each line once for every choice of blocks in which a partner could agree with it."""
         edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
         blocks = [
             F.shiftrightunsigned(F.shiftleft("simhash", 64 - end), 64 - end + start)
@@ -109,11 +130,14 @@ class FuzzyLineDedup:
         choices = enumerate(combinations(blocks, self.blocks - self.differing_blocks))
         bucket = F.explode(F.array(*[F.xxhash64(F.lit(no), *chosen) for no, chosen in choices]))
         worded = lines.where(F.col("n_words") > 0)
-        members = worded.select(bucket.alias("bucket"), "node", "simhash", "n_words")
-        leader = F.min("node").alias("leader")
-        sized = members.groupBy("bucket").agg(F.count("*").alias("size"), leader)
-        shared = store(sized.where(F.col("size") > 1))
-        return store(members.join(shared.hint("shuffle_hash"), "bucket"))
+        return worded.select(bucket.alias("bucket"), "node", "simhash", "n_words")
+
+    def _close(self) -> Column:
+        """Whether the SimHashes and lengths of the lines ``a`` and ``b`` allow a link."""
+        distance = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash")))
+        one, other = F.col("a.n_words"), F.col("b.n_words")
+        similar_length = F.abs(one - other) <= self._allowed_edits(one, other)
+        return (distance <= self.max_distance) & similar_length
 
     def _candidates(self, probes: DataFrame, members: DataFrame) -> DataFrame:
         """Pairs of a probe and a close member of its bucket that are not yet in one group.
@@ -129,11 +153,7 @@ class FuzzyLineDedup:
             followers.select("bucket", own_stripe, line.alias("b")), ["bucket", "stripe"]
         )
         a, b = F.col("a"), F.col("b")
-        close = met.where(
-            (F.bit_count(a.simhash.bitwiseXOR(b.simhash)) <= self.max_distance)
-            & (a.group != b.group)
-            & (F.abs(a.n_words - b.n_words) <= self._allowed_edits(a.n_words, b.n_words))
-        )
+        close = met.where(self._close() & (a.group != b.group))
         ordered = F.least(a.node, b.node).alias("a"), F.greatest(a.node, b.node).alias("b")
         return store(close.select(*ordered).distinct())
 
@@ -152,7 +172,9 @@ class FuzzyLineDedup:
             return F.transform("wanted", one)
 
         found = once(F.split("text", "\n"), spell)
-        spelled = store(texts.join(wanted, "doc").select(F.inline(found)).distinct())
+        # The wanted lines grow with the corpus. A hash join spares sorting all texts.
+        with_texts = texts.join(wanted.hint("shuffle_hash"), "doc")
+        spelled = store(with_texts.select(F.inline(found)).distinct())
         both = pairs.join(spelled.toDF("a", "left"), "a").join(spelled.toDF("b", "right"), "b")
         left, right = F.col("left"), F.col("right")
         allowed = self._allowed_edits(F.length(left), F.length(right))
