@@ -8,7 +8,7 @@ batches, which is also faster than telling those cases apart with variants or re
 import json
 import math
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -22,9 +22,12 @@ _NUMBER_AS_TEXT = re.compile(f" *{DECIMAL_PATTERN} *")
 
 _READING = (
     "struct<numbers: array<double>, defaulted: array<boolean>,"
-    " faults: array<struct<field: string, reason: string>>>"
+    " faults: array<struct<field: string, reason: string>>, score: double>"
 )
 
+# From a matrix with one row of numbers per body to one number per body.
+Scorer = Callable[[np.ndarray], np.ndarray]
+
 
 class NumberField(NamedTuple):
     """A field to read. Unless it is required, it defaults to 0."""
@@ -34,23 +37,28 @@ class NumberField(NamedTuple):
     whole: bool
 
 
-def read_numbers(body: Column, fields: Sequence[NumberField]) -> Column:
+def read_numbers(
+    body: Column, fields: Sequence[NumberField], scorer: Scorer | None = None
+) -> Column:
     """The fields' ``numbers``, which were ``defaulted``, and any ``faults``, all in field order.
 
     The result is null unless the body is exactly one JSON object. A valid value is a finite
     number, a string holding one, or a boolean. Names match exactly and at the top level only, and
-    a repeated name takes its last value.
+    a repeated name takes its last value. A ``scorer`` gives each body without faults a ``score``
+    in the same pass, which spares the numbers a second trip to Python.
     """
 
     @F.arrow_udf(_READING)
     def read_json_numbers(bodies: pa.Array) -> pa.Array:
-        return _read_batch(bodies.to_numpy(zero_copy_only=False), fields)
+        return _read_batch(bodies.to_numpy(zero_copy_only=False), fields, scorer)
 
     # The marker keeps the optimizer from repeating the call in every filter on its result.
     return read_json_numbers.asNondeterministic()(F.try_validate_utf8(body))
 
 
-def _read_batch(bodies: np.ndarray, fields: Sequence[NumberField]) -> pa.StructArray:
+def _read_batch(
+    bodies: np.ndarray, fields: Sequence[NumberField], scorer: Scorer | None
+) -> pa.StructArray:
     names, required, whole = zip(*fields)
     numbers, absent, null, malformed = _decode(bodies, names)
     checks = {
@@ -63,15 +71,25 @@ def _read_batch(bodies: np.ndarray, fields: Sequence[NumberField]) -> pa.StructA
     faults = pa.StructArray.from_arrays(
         [pa.array(names).take(field), pa.array(list(checks)).take(reason)], ["field", "reason"]
     )
+    faultless = ~malformed & (np.bincount(row, minlength=len(bodies)) == 0)
     bounds = np.arange(len(bodies) + 1)
     parts = {
         "numbers": pa.ListArray.from_arrays(bounds * len(names), numbers.ravel()),
         "defaulted": pa.ListArray.from_arrays(bounds * len(names), absent.ravel()),
         "faults": pa.ListArray.from_arrays(np.searchsorted(row, bounds), faults),
+        "score": _scores(numbers, faultless, scorer),
     }
     return pa.StructArray.from_arrays(list(parts.values()), list(parts), mask=pa.array(malformed))
 
 
+def _scores(numbers: np.ndarray, faultless: np.ndarray, scorer: Scorer | None) -> pa.Array:
+    if scorer is None:
+        return pa.nulls(len(numbers), pa.float64())
+    scores = np.zeros(len(numbers))
+    scores[faultless] = scorer(numbers[faultless])
+    return pa.array(scores, mask=~faultless)
+
+
 def _decode(bodies: np.ndarray, names: Sequence[str]) -> tuple[np.ndarray, ...]:
     """Per body and name the number and whether it was absent or null; per body, if malformed."""
     decoder = json.JSONDecoder(parse_int=float, parse_constant=_refuse_constant)

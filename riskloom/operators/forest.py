@@ -86,12 +86,16 @@ class Forest:
                 reached[rows], rows = node, rows[is_inner[node]]
             yield reached
 
+    def leaf_sums(self, inputs: np.ndarray) -> np.ndarray:
+        """For each row of prepared inputs, the sum of the leaves that it reaches."""
+        return sum(self.probability[leaf] for leaf in self.leaves(inputs))
+
     def leaf_sum(self, inputs: Column) -> Column:
         """The sum of the leaves that an array of prepared inputs reaches."""
 
         @F.arrow_udf("double")
         def sum_of_leaves(rows: pa.Array) -> pa.Array:
-            return pa.array(sum(self.probability[leaf] for leaf in self.leaves(as_matrix(rows))))
+            return pa.array(self.leaf_sums(as_matrix(rows)))
 
         # The marker keeps the optimizer from repeating the call in every filter on its result.
         return sum_of_leaves.asNondeterministic()(inputs)
@@ -100,6 +104,10 @@ class Forest:
         """The trees' mean probability."""
         return self.leaf_sum(inputs) / len(self.roots)
 
+    def risks(self, inputs: np.ndarray) -> np.ndarray:
+        """``risk`` for each row of a matrix, inside a task."""
+        return self.leaf_sums(inputs) / len(self.roots)
+
     def stored_form(self, spark: SparkSession, features: Sequence[str]) -> DataFrame:
         """The rows of ``forest_nodes``, given the names of the features."""
         left_id, right_id = self.node_id[self.children.T]

@@ -2,6 +2,7 @@
 
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -21,6 +22,10 @@ class Logistic:
         terms = F.zip_with(inputs, doubles(self.coefficients), lambda value, by: value * by)
         return _probability(F.aggregate(terms, F.lit(self.intercept), lambda sum_, t: sum_ + t))
 
+    def risks(self, inputs: np.ndarray) -> np.ndarray:
+        """``risk`` for each row of a matrix, inside a task. Terms are added in the same order."""
+        return _probabilities(sum((inputs * self.coefficients).T, self.intercept))
+
 
 @dataclass(frozen=True)
 class Boosted:
@@ -33,6 +38,14 @@ class Boosted:
         """The probability of high risk for an array of prepared inputs."""
         return _probability(self.intercept + self.trees.leaf_sum(inputs))
 
+    def risks(self, inputs: np.ndarray) -> np.ndarray:
+        """``risk`` for each row of a matrix, inside a task."""
+        return _probabilities(self.intercept + self.trees.leaf_sums(inputs))
+
 
 def _probability(log_odds: Column) -> Column:
     return 1 / (1 + F.exp(-log_odds))
+
+
+def _probabilities(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-log_odds))

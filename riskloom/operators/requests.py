@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from riskloom.functions.json_text import NumberField, read_numbers
+from riskloom.functions.json_text import NumberField, Scorer, read_numbers
 from riskloom.functions.names import ExactColumns
 from riskloom.schema import is_count
 
@@ -13,12 +13,13 @@ from riskloom.schema import is_count
 OPTIONAL_MEASURES = ("std_transaction", "fraud_count", "fraud_rate")
 
 
-def validate(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
+def validate(requests: DataFrame, fields: Sequence[str], scorer: Scorer | None = None) -> DataFrame:
     """Append the verdict on each ``body``, in a batch or a stream.
 
     ``faults`` lists ``(field, reason)`` in field order and ``errors`` just those fields; a body
     that is not one JSON object has the single error ``body``. ``accepted`` means no errors.
     ``features`` holds an accepted request's values, and ``defaulted`` tells which were left out.
+    A ``scorer`` sees only the accepted requests, and adds their ``score``.
     """
     specification = [
         NumberField(name, not is_count(name) and name not in OPTIONAL_MEASURES, is_count(name))
@@ -34,7 +35,9 @@ def validate(requests: DataFrame, fields: Sequence[str]) -> DataFrame:
         "features": F.when(accepted, F.col("read.numbers")),
         "defaulted": F.col("read.defaulted"),
     }
-    read = requests.withColumn("read", read_numbers(F.col("body"), specification))
+    if scorer is not None:
+        verdict["score"] = F.col("read.score")
+    read = requests.withColumn("read", read_numbers(F.col("body"), specification, scorer))
     return read.withColumns(verdict).drop("read")
 
 

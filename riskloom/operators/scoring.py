@@ -3,9 +3,11 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.functions.json_text import Scorer
 from riskloom.functions.names import ExactColumns
 from riskloom.functions.numbers import finite
 from riskloom.functions.times import utc_hour
@@ -78,11 +80,24 @@ class RiskModel:
         return self.decide(self.vocabulary.widen(measures(totals)))
 
     def answer(self, requests: DataFrame) -> DataFrame:
-        """Append ``accepted``, ``errors`` and the decision, which is null for a rejected body."""
-        keep = [*requests.columns, "accepted", "errors"]
-        risk = self.risk(request_values(self.feature_names)).alias("probability")
-        scored = validate(requests, self.feature_names).select(*keep, risk)
-        return scored.select(*keep, *decision(F.when(F.col("accepted"), F.col("probability"))))
+        """Append ``accepted``, ``errors`` and the decision, which is null for a rejected body.
+
+        Bodies are read and scored in one pass, and a rejected one never reaches the classifier.
+        """
+        scored = validate(requests, self.feature_names, self._scorer())
+        return scored.select(*requests.columns, "accepted", "errors", *decision(F.col("score")))
+
+    def _scorer(self) -> Scorer:
+        """``risk`` for a matrix of raw values without gaps."""
+        classifier = self.classifier
+        means, scales = np.array([(feature.mean, feature.scale) for feature in self.features]).T
+
+        def risks(values: np.ndarray) -> np.ndarray:
+            # Huge values overflow to infinity, as they do in Spark.
+            with np.errstate(over="ignore", invalid="ignore"):
+                return classifier.risks((values - means) / scales)
+
+        return risks
 
 
 def request_values(fields: Sequence[str]) -> dict[str, Column]:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from riskloom.operators import scoring
 from riskloom.operators.evaluation import with_prediction
-from riskloom.operators.log_odds import Logistic
+from riskloom.operators.log_odds import Boosted, Logistic
+from riskloom.operators.requests import validate
 from riskloom.plans import scoring as jobs
 from riskloom.queries import inputs
 from riskloom.schema import FOREST_NODES, MODEL_FEATURES
@@ -100,11 +101,36 @@ def test_decisions_start_at_one_half_and_need_a_real_probability(table):
     assert_same_rows(decided, [*expected, (1.0, "High Risk", 1.0), *[(None, None, None)] * 4])
 
 
-def test_answering_needs_no_shuffle_and_reads_each_body_once(spark, small):
+def test_answering_needs_no_shuffle_and_enters_python_once(spark, small):
     requests = spark.read.parquet(inputs.location(small, "score_requests"))
     plan = plan_of(load_model(spark, small).answer(requests).where("risk_label = 'High Risk'"))
     assert "Exchange" not in plan and "BatchEvalPython" not in plan
-    assert (plan.count("read_json_numbers("), plan.count("sum_of_leaves(")) == (1, 1)
+    assert (plan.count("read_json_numbers("), plan.count("sum_of_leaves(")) == (1, 0)
+
+
+@pytest.mark.parametrize("kind", ["forest", "boosted", "logistic"])
+def test_a_request_gets_the_risk_of_a_table_row_with_its_values(spark, small, kind):
+    saved = load_model(spark, small)
+    classifiers = {
+        "forest": saved.classifier,
+        "boosted": Boosted(-40.0, saved.classifier),
+        "logistic": Logistic(0.5, tuple(0.01 * (no - 9) for no in range(len(saved.features)))),
+    }
+    model = replace(saved, classifier=classifiers[kind])
+    requests, fields = inputs.score_requests(spark, small), model.feature_names
+    risk = F.when(F.col("accepted"), model.risk(scoring.request_values(fields)))
+    expected = validate(requests, fields).select("request_id", *scoring.decision(risk))
+    assert_same_table(model.answer(requests).select(expected.columns), expected)
+
+
+def test_rejected_bodies_never_reach_the_scorer(table):
+    def doubled(values):
+        assert (values == 2).all()
+        return 2 * values[:, 0]
+
+    bodies = ['{"recency": 2}', '{"recency": "soon"}', '{"recency": 3} and more', "{}", None]
+    scored = validate(table(zip(bodies), "body string"), ["recency"], doubled)
+    assert_same_rows(scored.select("accepted", "score"), [(True, 4.0), *[(False, None)] * 4])
 
 
 def test_a_rerun_replaces_decisions_and_quarantine(spark, small, medium, tmp_path):
