@@ -198,8 +198,8 @@ def distinct_lines(texts: DataFrame) -> DataFrame:
     words are all distinct.
     """
     # Repeated rows must vote once. The shuffle that this takes also serves the counting of votes.
-    once = texts.select("doc.*", "text").dropDuplicates(["doc_id", "text_hash"])
-    split = once.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+    unique = texts.select("doc.*", "text").dropDuplicates(["doc_id", "text_hash"])
+    split = unique.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
     place = ["doc_id", "text_hash", "line_no"]
     worded = split.select(*place, normalised_words(F.col("line")).alias("words"))
     node = F.when(F.size("words") > 0, F.xxhash64("words")).otherwise(F.xxhash64(*place))
