@@ -173,14 +173,14 @@ scaled AS MATERIALIZED (
     LEFT JOIN cells USING ({key}, feature)
     WHERE model_id IN (SELECT model_id FROM run_models SEMI JOIN {runs} USING (model_path))),
 walk AS (
-    SELECT {key}, node_id FROM (SELECT DISTINCT {key}, model_id FROM scaled)
-    JOIN run_model_nodes USING (model_id) WHERE node_depth = 0
+    SELECT {key}, root.* FROM (SELECT DISTINCT {key}, model_id FROM scaled)
+    JOIN run_model_nodes root USING (model_id) WHERE node_depth = 0
     UNION ALL
-    SELECT {key}, if(z <= threshold, left_id, right_id)
-    FROM walk JOIN run_model_nodes USING (node_id) JOIN scaled USING ({key}, model_id, feature)),
+    SELECT {key}, child.* FROM walk JOIN scaled USING ({key}, model_id, feature)
+    JOIN run_model_nodes child
+        ON child.node_id = if(z <= walk.threshold, walk.left_id, walk.right_id)),
 terms AS (
-    SELECT {key}, model_id, tree_id AS place, leaf_value AS term
-    FROM walk JOIN run_model_nodes USING (node_id) WHERE is_leaf
+    SELECT {key}, model_id, tree_id AS place, leaf_value AS term FROM walk WHERE is_leaf
     UNION ALL
     SELECT {key}, model_id, 0, coefficient * z
     FROM scaled JOIN run_models USING (model_id) WHERE model_kind = 'logistic')
