@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions.numbers import finite, ratio
 from riskloom.functions.times import elapsed_days
-from riskloom.operators.vocabulary import COUNT_ARRAYS, Vocabulary, count_array
+from riskloom.operators.vocabulary import COUNT_ARRAYS, INLINE_CHANNELS, Vocabulary, count_array
 from riskloom.schema import AMOUNT, CATEGORY, CHANNEL, CUSTOMER, FRAUD, TIME, TRANSACTION
 
 # The transaction columns that the spending measures, and all features, are made from.
@@ -26,9 +26,6 @@ NULLABLE_MEASURES = ("monetary_log", "fraud_rate")
 
 _SUMS = ("frequency", "amounts", "monetary", "squares", "fraud_count", "total_transactions")
 
-# Up to so many channels, an aggregate for each costs less than a second shuffle.
-_INLINE_CHANNELS = 16
-
 
 def spending_totals() -> list[Column]:
     """The aggregates behind recency, frequency and the monetary measures."""
@@ -72,7 +69,7 @@ def fraud_measures() -> list[Column]:
 
 def customer_totals(transactions: DataFrame, vocabulary: Vocabulary | None = None) -> DataFrame:
     """All totals in one scan, with the packed counts of ``vocabulary`` if one is given."""
-    if vocabulary and len(vocabulary.channels) > _INLINE_CHANNELS:
+    if vocabulary and len(vocabulary.channels) > INLINE_CHANNELS:
         return totals_of_activity(activity(transactions), vocabulary)
     counts = vocabulary.count_aggregates() if vocabulary else []
     return transactions.groupBy(CUSTOMER).agg(*spending_totals(), *fraud_totals(), *counts)

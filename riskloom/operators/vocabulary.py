@@ -15,6 +15,9 @@ TOP_CATEGORIES = 5
 
 COUNT_ARRAYS = ("products", "channels")
 
+# Up to so many channels, an aggregate for each is the cheapest way to the same counts.
+INLINE_CHANNELS = 16
+
 
 @dataclass(frozen=True)
 class Vocabulary:
@@ -54,19 +57,21 @@ class Vocabulary:
             "channels": [CHANNEL_PREFIX + channel for channel in self.channels],
         }
 
-    def matches(self) -> dict[str, list[Column]]:
+    def matches(self, arrays: Sequence[str] = COUNT_ARRAYS) -> dict[str, list[Column]]:
         """For each element of each packed array, whether a transaction belongs to it."""
-        category, channel = F.col(CATEGORY), F.col(CHANNEL)
-        return {
-            "products": [category.eqNullSafe(value) for value in self.categories],
-            "channels": [channel.eqNullSafe(value) for value in self.channels],
+        tests = {
+            "products": map(F.col(CATEGORY).eqNullSafe, self.categories),
+            "channels": map(F.col(CHANNEL).eqNullSafe, self.channels),
         }
+        return {array: list(tests[array]) for array in arrays}
 
-    def count_aggregates(self) -> list[Column]:
+    def count_aggregates(
+        self, weight: Column | int = 1, arrays: Sequence[str] = COUNT_ARRAYS
+    ) -> list[Column]:
         """The aggregates that give a group's packed counts, at the cost of one test per count."""
         return [
-            count_array([F.count_if(hit) for hit in hits]).alias(array)
-            for array, hits in self.matches().items()
+            count_array([F.sum(F.when(hit, weight).otherwise(0)) for hit in hits]).alias(array)
+            for array, hits in self.matches(arrays).items()
         ]
 
     def count_usage(self, usage: DataFrame, *aggregates: Column) -> DataFrame:
@@ -74,13 +79,16 @@ class Vocabulary:
 
         ``usage`` has the ``rows`` of each customer and category, and of each customer and channel.
         """
+        rows, is_channel = F.col("rows"), F.col("position").isNotNull()
+        if len(self.channels) <= INLINE_CHANNELS:
+            return usage.groupBy(CUSTOMER).agg(*aggregates, *self.count_aggregates(rows))
+
         schema = f"position int, {CHANNEL} string"
         positions = F.broadcast(local_table(usage.sparkSession, enumerate(self.channels), schema))
-        rows, is_channel = F.col("rows"), F.col("position").isNotNull()
-        products = [F.sum(F.when(hit, rows).otherwise(0)) for hit in self.matches()["products"]]
         used = F.sort_array(F.collect_list(F.when(is_channel, F.struct("position", rows))))
         placed = usage.join(positions, CHANNEL, "left").groupBy(CUSTOMER)
-        sums = placed.agg(*aggregates, count_array(products).alias("products"), used.alias("used"))
+        products = self.count_aggregates(rows, ["products"])
+        sums = placed.agg(*aggregates, *products, used.alias("used"))
         return sums.withColumn("channels", _dense(F.col("used"), len(self.channels))).drop("used")
 
     def widen(self, packed: DataFrame) -> DataFrame:
