@@ -4,7 +4,7 @@ import argparse
 import datetime
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import fields
 
 from pyspark.sql import SparkSession
@@ -68,7 +68,7 @@ JOBS: dict[str, Callable] = {
 _DATE = {"type": datetime.date.fromisoformat, "metavar": "YYYY-MM-DD"}
 
 # How each job parameter is given. A job gets the options that its signature names.
-_OPTIONS = {
+OPTIONS = {
     "source": {"help": "the input table or folder", "metavar": "LOCATION"},
     "output": {"help": "where the results go", "metavar": "LOCATION"},
     "model": {"help": "the folder of a saved model", "metavar": "LOCATION"},
@@ -97,28 +97,34 @@ _OPTIONS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(
+    program: str = "riskloom",
+    purpose: str = "Customer risk jobs on Spark.",
+    jobs: Mapping[str, Callable] = JOBS,
+    options: Mapping[str, dict] = OPTIONS,
+) -> argparse.ArgumentParser:
     """A parser with one command per job."""
-    parser = argparse.ArgumentParser(prog="riskloom", description="Customer risk jobs on Spark.")
-    commands = parser.add_subparsers(dest="job", required=True, metavar="job")
-    for name, job in JOBS.items():
+    parser = argparse.ArgumentParser(prog=program, description=purpose)
+    commands = parser.add_subparsers(required=True, metavar="job")
+    for name, job in jobs.items():
         described = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=described.splitlines()[0], description=described)
+        command.set_defaults(job=job)
         parameters = dict(inspect.signature(job).parameters)
         if "watch" in parameters:
             parameters |= inspect.signature(Watch).parameters
         else:
             command.add_argument("--show", type=int, metavar="ROWS", help="print some result rows")
         for parameter in parameters.values():
-            if parameter.name in _OPTIONS:
-                _add_option(command, parameter)
+            if parameter.name in options:
+                _add_option(command, parameter, options[parameter.name])
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job to its end."""
-    arguments = vars(build_parser().parse_args(argv))
-    job, rows_to_show = JOBS[arguments.pop("job")], arguments.pop("show", None)
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> None:
+    """Run one job to its end: a customer risk job, unless ``parser`` was built for others."""
+    arguments = vars((parser or build_parser()).parse_args(argv))
+    job, rows_to_show = arguments.pop("job"), arguments.pop("show", None)
     if "once" in arguments:
         arguments["watch"] = Watch(**{one.name: arguments.pop(one.name) for one in fields(Watch)})
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
@@ -131,8 +137,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         result.show(rows_to_show)
 
 
-def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
+def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter, form: dict) -> None:
     flag = "--input" if parameter.name == "source" else f"--{parameter.name.replace('_', '-')}"
     needed = parameter.default is parameter.empty
     presence = {"required": True} if needed else {"default": parameter.default}
-    command.add_argument(flag, dest=parameter.name, **presence, **_OPTIONS[parameter.name])
+    command.add_argument(flag, dest=parameter.name, **presence, **form)
