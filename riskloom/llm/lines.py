@@ -41,6 +41,11 @@ class FuzzyLineDedup:
     that many bits do, and differ in at most ``max_distance`` bits. And 1 - word edits / words of
     the longer line is at least ``min_similarity``. More blocks make more but emptier buckets: five
     suit some billions of distinct lines, six some hundreds of billions.
+
+    Lines with equal words always meet; edited ones meet by chance, the likelier the smaller the
+    edit. The defaults find about half of the pairs that differ in one word in twenty. With
+    ``blocks=8, differing_blocks=6, max_distance=14`` it is nine in ten, but keys have only 16 bits,
+    which suits up to some millions of distinct lines.
     """
 
     min_similarity: float = 0.8

@@ -63,6 +63,15 @@ def test_drifting_and_crowded_lines_equal_brute_force(corpus):
     assert not runs_python(report)
 
 
+def test_more_differing_blocks_find_nine_in_ten_edited_lines(corpus):
+    lines = [prose(20, seed) for seed in range(400)]
+    edited = [edit(line, number % 20, f"new{number}") for number, line in enumerate(lines)]
+    docs = corpus([(1, "\n".join(lines)), (2, "\n".join(edited))])
+    report = FuzzyLineDedup(blocks=8, differing_blocks=6, max_distance=14).report(docs)
+    removed = dict(report.select("doc_id", "n_removed").collect())
+    assert removed[1] == 0 and removed[2] >= 0.9 * len(lines)
+
+
 def test_odd_rows_keep_their_lines_and_a_long_near_copy_goes(corpus):
     long_copy = edit(odd_rows()[-2][1], 30_000, "changed")
     rows = [(1, "Accept ALL cookies!\n\n---\n\n---"), (2, "own\naccept, all  cookies\n---\nOwn.")]
