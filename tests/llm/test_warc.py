@@ -89,6 +89,23 @@ def test_an_oversized_record_is_never_in_memory_whole(tmp_path):
     assert peak < record["payload_bytes"] / 10
 
 
+def test_a_task_that_is_lost_midway_doubles_no_record(spark, tmp_path):
+    def attempt(number: int, records: int) -> warc_files.ArchiveWriter:
+        writer = warc_files.ArchiveWriter(f"file:{tmp_path}/part", number, archive_bytes=1500)
+        for page_id in range(records):
+            payload = prose(60, page_id).encode()
+            record = dict.fromkeys(["http_head", "url"]) | {"page_id": page_id, "captured_at": TIME}
+            record |= {"payload_digest": sha1(payload), "payload_bytes": len(payload)}
+            head = warc_files.record_head(record | {"record_id": f"<urn:x:{page_id}>"})
+            writer.add(head, [payload], len(payload))
+        return writer
+
+    assert 0 < sum(attempt(0, records=7).written.values()) < 7
+    attempt(1, records=12).finish_file()
+    read = warc.read_archives(spark, str(tmp_path)).where("payload_digest = declared_digest")
+    assert_same_rows(read.select("page_id"), [(page_id,) for page_id in range(12)])
+
+
 def test_plain_archives_of_other_tools_are_read_and_cut_ones_refused(tmp_path):
     # A made-up record, which is then cut short on purpose.
     record = (
