@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm import mixing, pieces
+from riskloom.llm.corpus import with_current_length
 from riskloom.llm.lines import FuzzyLineDedup
 from riskloom.llm.quality import QualityRules
 from riskloom.llm.queries import PIECE_MODEL, SOURCE_WEIGHTS, documents
@@ -24,10 +25,7 @@ def apply_quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def deduplicate_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop repeated lines, and the documents left without words. ``n_chars`` follows the text."""
-    kept = FuzzyLineDedup().deduplicate(docs)
-    if "n_chars" not in kept.columns:
-        return kept
-    return kept.withColumn("n_chars", F.length("text").cast(kept.schema["n_chars"].dataType))
+    return with_current_length(FuzzyLineDedup().deduplicate(docs))
 
 
 def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -14,6 +14,13 @@ def keyed_rows(docs: DataFrame, *also: str) -> DataFrame:
     return docs.select(identity(*also), F.struct("*").alias("row"))
 
 
+def with_current_length(docs: DataFrame) -> DataFrame:
+    """Make ``n_chars``, if the table has it, the length of the text as it is now."""
+    if "n_chars" not in docs.columns:
+        return docs
+    return docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
+
+
 def one_row_each(docs: DataFrame, *also: str) -> DataFrame:
     """Like ``keyed_rows``, but with one row for a repeated document, the same on every run."""
     other_columns = F.to_json(F.col("row").dropFields("text"))

@@ -122,22 +122,30 @@ def measure(docs: DataFrame, *more: Column) -> DataFrame:
     )
 
 
-def plan_shards(docs: DataFrame, map_folder: str, shards: int, slots: int = 4096) -> DataFrame:
-    """Rebalance the folder's slot map for ``docs``, save the new version, and place every row.
+def rebalance(records: DataFrame, map_folder: str, shards: int, slots: int = 4096) -> SlotMap:
+    """Save and return the next version of the folder's slot map, for ``measure``d records.
 
-    ``slots`` counts only for a folder's first map. The result has the columns of ``measure``,
-    ``virtual_slot``, ``shard``, and ``position``, which counts from 0 within the shard. Repeated
-    rows are all placed, side by side, and a null id is hashed like any other.
+    ``slots`` counts only for a folder's first map.
     """
-    spark = docs.sparkSession
+    spark = records.sparkSession
     try:
         current = SlotMap.load(spark, map_folder)
     except FileNotFoundError:
         current = SlotMap.round_robin(shards, slots)
-    records = store(measure(docs))
     edited = current.rebalanced(records, shards)
     edited.save(spark, map_folder)
+    return edited
 
+
+def plan_shards(docs: DataFrame, map_folder: str, shards: int, slots: int = 4096) -> DataFrame:
+    """Place every row by a slot map that is ``rebalance``d for ``docs``.
+
+    The result has the columns of ``measure``, ``virtual_slot``, ``shard``, and ``position``, which
+    counts from 0 within the shard. Repeated rows are all placed, side by side, and a null id is
+    hashed like any other.
+    """
+    records = store(measure(docs))
+    edited = rebalance(records, map_folder, shards, slots)
     numbered = number_rows(edited.assign(records), _ORDER, "position")
     starts = F.broadcast(numbered.groupBy("shard").agg(F.min("position").alias("start")))
     placed = numbered.join(starts, "shard")

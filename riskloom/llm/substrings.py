@@ -17,12 +17,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.llm.corpus import identity
+from riskloom.llm.corpus import identity, keyed_rows
 from riskloom.llm.shuffles import store
 from riskloom.llm.text import covered, per_text, window_hashes, word_hashes
 
 # A seed's context is the words of the windows that picked it; ``lead`` of them precede the anchor.
 _SEEDS = "array<struct<anchor: long, position: int, lead: int, length: int, context: string>>"
+_CUT = "n_words long, n_removed long, text string"
 _WORD_AND_GAP = re.compile(rb"\S+\s*")
 
 
@@ -60,12 +61,23 @@ class SubstringDedup:
         Kept words keep the white space after them. A null text becomes empty. Repeated rows are
         one document, which is no repeat of itself, and each gets its result.
         """
-        spans = F.collect_list(F.array("start", "end")).alias("spans")
-        found = store(self.repeats(docs).groupBy("doc").agg(spans))
-        cut = per_text(_cut, "n_words long, n_removed long, text string", "text", "spans")
-        joined = docs.select(identity(), "text").join(found, "doc", "left")
+        cut = per_text(_cut, _CUT, "text", "spans")
+        joined = docs.select(identity(), "text").join(self._spans(docs), "doc", "left")
         return joined.select("doc.doc_id", cut.alias("cut")).select("doc_id", "cut.*")
 
+    def deduplicate(self, docs: DataFrame) -> DataFrame:
+        """The rows without their repeats, except those that lost every word. Null stays null."""
+        joined = keyed_rows(docs).join(self._spans(docs), "doc", "left")
+        rows = joined.withColumn("cut", per_text(_cut, _CUT, "row.text", "spans"))
+        cut = F.col("cut")
+        text = F.when(cut.n_removed > 0, cut.text).otherwise(F.col("row.text"))
+        staying = rows.where((cut.n_removed == 0) | (cut.n_removed < cut.n_words))
+        return staying.select(F.col("row").withField("text", text).alias("row")).select("row.*")
+
+    def _spans(self, docs: DataFrame) -> DataFrame:
+        spans = F.collect_list(F.array("start", "end")).alias("spans")
+        return store(self.repeats(docs).groupBy("doc").agg(spans))
+
     def _seeds(self, docs: DataFrame) -> DataFrame:
         """The anchors that occur more than once. Only these carry words through a shuffle."""
         texts = docs.select(identity(), "text")
