@@ -24,9 +24,6 @@ OPTIONS = cli.OPTIONS | {
     "captured_at": {"help": "when the pages were fetched", "metavar": "YYYY-MM-DDThh:mm:ssZ"},
     "credentials": {"help": "a table of (kind, value) examples to learn", "metavar": "LOCATION"},
     "spreads": {"help": "how many spreads from its median a threshold lies", "type": float},
-    "blocks": {"help": "the blocks that a line's SimHash is cut into", "type": int},
-    "differing_blocks": {"help": "the most blocks in which linked lines differ", "type": int},
-    "max_distance": {"help": "the most bits in which linked SimHashes differ", "type": int},
     "min_words": {"help": "the length of the shortest passage to drop", "type": int},
     "weights": {"help": "a table of (source, weight)", "metavar": "LOCATION"},
     "budget_share": {"help": "the words of the mix, as a share of all words", "type": float},

@@ -48,18 +48,9 @@ def filter_quality(
     return _apply(spark, QualityRules(spreads=spreads).filter, source, output)
 
 
-def deduplicate_lines(
-    spark: SparkSession,
-    source: str,
-    output: str,
-    blocks: int = FuzzyLineDedup.blocks,
-    differing_blocks: int = FuzzyLineDedup.differing_blocks,
-    max_distance: int = FuzzyLineDedup.max_distance,
-) -> DataFrame:
+def deduplicate_lines(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Drop the lines that repeat an earlier one, exactly or nearly."""
-    dedup = FuzzyLineDedup(
-        blocks=blocks, differing_blocks=differing_blocks, max_distance=max_distance
-    )
+    dedup = FuzzyLineDedup()
     return _apply(spark, lambda docs: with_current_length(dedup.deduplicate(docs)), source, output)
 
 

@@ -1,8 +1,11 @@
 """Removing repeated and nearly repeated lines across a corpus, in Spark expressions alone.
 
-Lines are normalised to their lower-case words, and each distinct line gets a SimHash. Lines that
-agree in enough blocks of it meet in a bucket, and are linked if their edit similarity bears that
-out. Of every connected group, the first occurrence stays.
+Lines are normalised to their lower-case words, and linked if their edit similarity is high enough.
+Of every connected group, the first occurrence stays.
+
+No link is lost in the search. An edit breaks at most two pairs of adjacent words, so a line has only
+so many pairs that a similar line lacks. With all pairs in one order, rare ones first, each line goes
+to the buckets of that many pairs and one more. Similar lines meet at the first pair they share.
 
 A bucket's lines are first compared with one leader. Only those that this leaves outside the
 leader's group are compared with the others, so a crowd of near copies costs no more than its size.
@@ -10,7 +13,6 @@ leader's group are compared with the others, so a crowd of near copies costs no
 
 from dataclasses import dataclass
 from functools import reduce
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +21,19 @@ from riskloom.llm.components import connected_groups, earliest_in_group, with_gr
 from riskloom.llm.corpus import identity, keyed_rows
 from riskloom.llm.shuffles import store
 from riskloom.llm.text import once, or_empty
+from riskloom.sources.storage import ScratchSpace
 
 _WORD = r"[\p{LD}\p{M}]+"
 
-# Votes are added in counters of 4 and then of 16 bits. So many leave a long's sign bit alone.
-_VOTES_AT_ONCE = 7
-_VOTES_PER_SECTION = 32_767
+# Each word of a line flips one bit in one of these longs.
+_PARITIES = [f"parity{part}" for part in range(4)]
+
+# A key holds how common its word or pair is above so many bits of its hash, so rare ones sort first.
+_HASH_BITS = 56
+_LINE_EDGE = 63 << _HASH_BITS
+
+# The buckets are searched in so many parts, one after another, to keep less of them on disk.
+_BUCKET_PARTS = 4
 
 _POLL_ONE_IN = 32
 
@@ -35,28 +44,17 @@ _PIECE_WORDS = 1000
 
 @dataclass(frozen=True)
 class FuzzyLineDedup:
-    """Which lines are linked.
+    """Links all lines for which 1 - word edits / words of the longer is ``min_similarity`` or more.
 
-    Their SimHashes agree in all but ``differing_blocks`` of ``blocks`` blocks, as any two within
-    that many bits do, and differ in at most ``max_distance`` bits. And 1 - word edits / words of
-    the longer line is at least ``min_similarity``. More blocks make more but emptier buckets: five
-    suit some billions of distinct lines, six some hundreds of billions.
-
-    Lines with equal words always meet; edited ones meet by chance, the likelier the smaller the
-    edit. The defaults find about half of the pairs that differ in one word in twenty. With
-    ``blocks=8, differing_blocks=6, max_distance=14`` it is nine in ten, but keys have only 16 bits,
-    which suits up to some millions of distinct lines.
+    ``stripe_size`` changes only the work: a crowded bucket is dealt out in stripes of that size.
     """
 
     min_similarity: float = 0.8
-    blocks: int = 5
-    differing_blocks: int = 3
-    max_distance: int = 10
     stripe_size: int = 256
 
     def __post_init__(self):
-        if not 0 <= self.differing_blocks < self.blocks <= 64:
-            raise ValueError("expected 0 <= differing_blocks < blocks <= 64")
+        if not 0 < self.min_similarity <= 1:
+            raise ValueError("expected 0 < min_similarity <= 1")
 
     def report(self, docs: DataFrame) -> DataFrame:
         """Per row: ``doc_id``, ``n_lines``, ``n_removed``, and the ``text`` of the kept lines.
@@ -75,8 +73,15 @@ class FuzzyLineDedup:
 
     def _rewritten(self, docs: DataFrame) -> DataFrame:
         texts = docs.select(identity(), or_empty("text").alias("text"))
-        lines = store(distinct_lines(texts))
-        grouped = earliest_in_group(lines.select("node", "place"), self._groups(lines, texts))
+        search = ScratchSpace(docs.sparkSession)
+        with search.collecting():
+            keyed = store(self._distinct_lines(texts))
+            suspects = self._suspects(keyed)
+        lines, members = store(keyed.select("node", "n_words", "place")), store(suspects)
+        search.free()
+
+        groups = self._groups(members, lines, texts)
+        grouped = earliest_in_group(lines.select("node", "place"), groups)
         later = store(grouped.where(F.col("place") != F.col("earliest")).select("node"))
         staying = lines.join(later, "node", "left_anti").groupBy("place.doc")
         numbers = F.sort_array(F.collect_list("place.line_no")).alias("kept")
@@ -93,9 +98,42 @@ class FuzzyLineDedup:
             }
         )
 
-    def _groups(self, lines: DataFrame, texts: DataFrame) -> DataFrame:
+    def _distinct_lines(self, texts: DataFrame) -> DataFrame:
+        """Per normalised line: its hash ``node``, ``n_words``, first ``place`` and what finds it.
+
+        That is its ``buckets`` and its parities. Lines without words are all distinct.
+        """
+        split = texts.select("doc", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+        place = F.struct("doc", "line_no").alias("place")
+        worded = split.select(place, normalised_words(F.col("line")).alias("words"))
+        node = F.when(F.size("words") > 0, F.xxhash64("words")).otherwise(F.xxhash64("place"))
+        commonness = _commonness(texts)
+        keys = F.transform("words", lambda word: _key(commonness[_symbol(word)], word))
+        keyed = worded.select("place", node.alias("node"), keys.alias("keys"))
+        traits = {
+            "n_words": F.size("keys"),
+            "buckets": self._buckets(F.col("keys")),
+            **{name: _parity(F.col("keys"), part) for part, name in enumerate(_PARITIES)},
+        }
+        occurrences = keyed.withColumns(traits).groupBy("node")
+        same_in_all = [F.first(name).alias(name) for name in traits]
+        return occurrences.agg(F.min("place").alias("place"), *same_in_all)
+
+    def _buckets(self, keys: Column) -> Column:
+        """The keys of a line's rarest word pairs, one more than any similar line can lack.
+
+        A longer partner is allowed more edits, but spends one on each further word, and that breaks
+        only one pair. Lines less than half alike may share no pair, so they meet by single words.
+        """
+        runs, width = keys, 1
+        if self.min_similarity >= 0.5:
+            edge = F.array(F.lit(_LINE_EDGE))
+            runs, width = F.zip_with(F.concat(edge, keys), F.concat(keys, edge), _pair_key), 2
+        lacking = self._allowed_edits(F.size(keys) * width)
+        return F.array_distinct(F.slice(F.sort_array(runs), 1, lacking + 1))
+
+    def _groups(self, members: DataFrame, lines: DataFrame, texts: DataFrame) -> DataFrame:
         """``(node, group)`` of the lines that are linked to another."""
-        members = self._suspects(lines)
         alone = members.withColumn("group", F.col("node"))
         leaders = alone.where(F.col("node") == F.col("leader"))
         led = connected_groups(self._verified(self._candidates(leaders, alone), lines, texts))
@@ -109,7 +147,7 @@ class FuzzyLineDedup:
     def _suspects(self, lines: DataFrame) -> DataFrame:
         """A row per line and bucket in which it may have a partner, with their number and leader.
 
-        Most lines that share a bucket do so by chance, and are told apart by their other bits. A
+        Most lines that share a bucket do so by chance, and are told apart by their parities. A
         crowded bucket would overload one task here, so all its lines go on, to be dealt in stripes.
         Which buckets are crowded is estimated; that changes only the work.
         """
@@ -118,38 +156,38 @@ class FuzzyLineDedup:
         sizes = polled.groupBy("bucket").agg((F.count("*") * _POLL_ONE_IN).alias("size"))
         crowded = store(sizes.where(F.col("size") > self.stripe_size).select("bucket"))
 
-        quiet = members.join(crowded, "bucket", "left_anti")
-        meet = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") != F.col("b.node"))
-        paired = quiet.alias("a").join(quiet.alias("b"), meet & self._close(), "left_semi")
-        suspects = store(paired.union(members.join(crowded, "bucket", "left_semi")))
+        def paired(part: int) -> DataFrame:
+            in_part = members.where(F.col("bucket") % _BUCKET_PARTS == part)
+            quiet = in_part.join(crowded, "bucket", "left_anti")
+            meet = (F.col("a.bucket") == F.col("b.bucket")) & (F.col("a.node") != F.col("b.node"))
+            return store(quiet.alias("a").join(quiet.alias("b"), meet & self._close(), "left_semi"))
+
+        in_crowds = store(members.join(crowded, "bucket", "left_semi"))
+        suspects = reduce(DataFrame.union, map(paired, range(_BUCKET_PARTS)), in_crowds)
         figures = F.count("*").alias("size"), F.min("node").alias("leader")
-        return store(suspects.join(store(suspects.groupBy("bucket").agg(*figures)), "bucket"))
+        return suspects.join(store(suspects.groupBy("bucket").agg(*figures)), "bucket")
 
     def _in_buckets(self, lines: DataFrame) -> DataFrame:
-        """Each line once for every choice of blocks in which a partner could agree with it."""
-        edges = [64 * block // self.blocks for block in range(self.blocks + 1)]
-        blocks = [
-            F.shiftrightunsigned(F.shiftleft("simhash", 64 - end), 64 - end + start)
-            for start, end in zip(edges, edges[1:])
-        ]
-        choices = enumerate(combinations(blocks, self.blocks - self.differing_blocks))
-        bucket = F.explode(F.array(*[F.xxhash64(F.lit(no), *chosen) for no, chosen in choices]))
-        worded = lines.where(F.col("n_words") > 0)
-        return worded.select(bucket.alias("bucket"), "node", "simhash", "n_words")
+        """Each line that is long enough to have a partner, once for each of its buckets."""
+        editable = lines.where(self._allowed_edits(F.col("n_words") + 1) > 0)
+        return editable.select(F.explode("buckets").alias("bucket"), "node", "n_words", *_PARITIES)
 
     def _close(self) -> Column:
-        """Whether the SimHashes and lengths of the lines ``a`` and ``b`` allow a link."""
-        distance = F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash")))
+        """Whether the lengths and parities of the lines ``a`` and ``b`` allow a link.
+
+        A replaced word flips at most two bits, and an added or dropped word one.
+        """
+        gaps = (F.col(f"a.{name}").bitwiseXOR(F.col(f"b.{name}")) for name in _PARITIES)
         one, other = F.col("a.n_words"), F.col("b.n_words")
-        similar_length = F.abs(one - other) <= self._allowed_edits(one, other)
-        return (distance <= self.max_distance) & similar_length
+        added, allowed = F.abs(one - other), self._allowed_edits(F.greatest(one, other))
+        return (added <= allowed) & (sum(map(F.bit_count, gaps)) + added <= 2 * allowed)
 
     def _candidates(self, probes: DataFrame, members: DataFrame) -> DataFrame:
         """Pairs of a probe and a close member of its bucket that are not yet in one group.
 
         A probe visits each stripe of the bucket, so no task holds a whole crowded bucket.
         """
-        line = F.struct("node", "simhash", "n_words", "group")
+        line = F.struct("node", "n_words", "group", *_PARITIES)
         stripes = F.ceil(F.col("size") / self.stripe_size)
         every_stripe = F.explode(F.sequence(F.lit(0), stripes - 1)).alias("stripe")
         own_stripe = F.pmod("node", stripes).alias("stripe")
@@ -182,12 +220,12 @@ class FuzzyLineDedup:
         spelled = store(with_texts.select(F.inline(found)).distinct())
         both = pairs.join(spelled.toDF("a", "left"), "a").join(spelled.toDF("b", "right"), "b")
         left, right = F.col("left"), F.col("right")
-        allowed = self._allowed_edits(F.length(left), F.length(right))
+        allowed = self._allowed_edits(F.greatest(F.length(left), F.length(right)))
         return store(both.where(_within_edits(left, right, allowed)).select("a", "b"))
 
-    def _allowed_edits(self, one_length: Column, other_length: Column) -> Column:
+    def _allowed_edits(self, length: Column) -> Column:
         share = 1 - self.min_similarity + 1e-12
-        return F.floor(F.greatest(one_length, other_length) * share).cast("int")
+        return F.floor(length * share).cast("int")
 
 
 def normalised_words(line: Column) -> Column:
@@ -195,74 +233,48 @@ def normalised_words(line: Column) -> Column:
     return F.regexp_extract_all(F.lower(line), F.lit(_WORD), 0)
 
 
-def distinct_lines(texts: DataFrame) -> DataFrame:
-    """Per normalised line: its hash ``node``, ``n_words``, ``simhash`` and first ``place``.
+def _commonness(texts: DataFrame) -> Column:
+    """An array of how common each symbol's words are, as the binary digits of a polled count.
 
-    Each distinct word votes once, so frequent words do not make unrelated lines look alike. A line
-    of over 32,767 distinct words has the bits that any section of that many has. Lines without
-    words are all distinct.
-    """
-    # Repeated rows must vote once. The shuffle that this takes also serves the counting of votes.
-    unique = texts.select("doc.*", "text").dropDuplicates(["doc_id", "text_hash"])
-    split = unique.select("*", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    place = ["doc_id", "text_hash", "line_no"]
-    worded = split.select(*place, normalised_words(F.col("line")).alias("words"))
-    node = F.when(F.size("words") > 0, F.xxhash64("words")).otherwise(F.xxhash64(*place))
-    voters = worded.select(
-        *place,
-        node.alias("node"),
-        F.size("words").alias("n_words"),
-        F.array_distinct("words").alias("voters"),
-    )
-    first = F.min(F.struct(F.struct("doc_id", "text_hash").alias("doc"), "line_no"))
-    sections = _simhashes(voters).groupBy("node", "n_words")
-    return sections.agg(F.bit_or("simhash").alias("simhash"), first.alias("place"))
-
-
-def _simhashes(rows: DataFrame) -> DataFrame:
-    """Per row and section of its ``voters``, the bits that over half of their hashes have.
-
-    Several counters share a long: sixteen for a few voters at a time, then four for the totals.
+    It only orders the word pairs. Any order finds every link, so the poll changes only the work.
     """
-    keys = [name for name in rows.columns if name != "voters"]
-    last = F.greatest(F.size("voters") - 1, F.lit(0))
-    turns = rows.withColumn("turn", F.explode(F.sequence(F.lit(0), last, F.lit(_VOTES_AT_ONCE))))
-    voters = [F.get("voters", F.col("turn") + offset) for offset in range(_VOTES_AT_ONCE)]
-    hashes = {
-        f"hash{offset}": F.when(voter.isNotNull(), F.xxhash64(voter)).otherwise(0)
-        for offset, voter in enumerate(voters)
-    }
-    present = F.least(F.size("voters") - F.col("turn"), F.lit(_VOTES_AT_ONCE))
-    narrow = {
-        f"narrow{low}": sum(_bits(name, low, 0x1111_1111_1111_1111) for name in hashes)
-        for low in range(4)
-    }
-    each = 0x0001_0001_0001_0001
-    wide = [
-        F.sum(_bits(f"narrow{bit % 4}", bit - bit % 4, 0xF * each)).alias(f"wide{bit}")
-        for bit in range(16)
-    ]
-    voted = turns.withColumns({**hashes, "present": present}).withColumns(narrow)
-    section = F.floor(F.col("turn") / _VOTES_PER_SECTION)
-    totals = voted.groupBy(*keys, section).agg(F.sum("present").alias("present"), *wide)
-
-    # The head start lifts a counter to 2 ** 14 exactly if it holds more than half of the votes.
-    lifted = totals.withColumn("head_start", ((1 << 14) - 1 - F.shiftright("present", 1)) * each)
-    majorities = (_bits(F.col(f"wide{bit}") + F.col("head_start"), 14, each) for bit in range(16))
-    shifted = (F.shiftleft(majority, bit) for bit, majority in enumerate(majorities))
-    simhash = reduce(lambda bits, more: bits.bitwiseOR(more), shifted)
-    return lifted.select(*keys, simhash.alias("simhash"))
-
-
-def _bits(value: Column | str, shift: int, mask: int) -> Column:
-    return F.shiftrightunsigned(value, shift).bitwiseAND(mask)
+    polled = texts.where(F.xxhash64("doc") % _POLL_ONE_IN == 0)
+    found = polled.select(F.explode(normalised_words(F.col("text"))).alias("word"))
+    counts = dict(found.groupBy(_symbol(F.col("word"))).count().collect())
+    digits = [counts.get(symbol, 0).bit_length() for symbol in range(_WORD_SYMBOLS)]
+    # One string reaches the JVM in one call, where a list would take one for each element.
+    return F.split(F.lit(",".join(map(str, digits))), ",").cast("array<long>")
+
+
+def _symbol(word: Column) -> Column:
+    return F.pmod(F.xxhash64(word), F.lit(_WORD_SYMBOLS))
+
+
+def _key(commonness: Column, *parts: Column) -> Column:
+    hashed = F.shiftrightunsigned(F.xxhash64(*parts), 64 - _HASH_BITS)
+    return F.shiftleft(commonness, _HASH_BITS).bitwiseOR(hashed)
+
+
+def _pair_key(one: Column, other: Column) -> Column:
+    return _key(F.shiftright(one, _HASH_BITS) + F.shiftright(other, _HASH_BITS), one, other)
+
+
+def _parity(keys: Column, part: int) -> Column:
+    """The bits of one of the parities that an odd number of the words flip."""
+
+    def flip(bits: Column, key: Column) -> Column:
+        bit = F.call_function("shiftleft", F.lit(1).cast("long"), key.bitwiseAND(63).cast("int"))
+        here = key.bitwiseAND(64 * (len(_PARITIES) - 1)) == 64 * part
+        return F.when(here, bits.bitwiseXOR(bit)).otherwise(bits)
+
+    return F.aggregate(keys, F.lit(0).cast("long"), flip)
 
 
 def _spelling(words: Column) -> Column:
     """One character per word, so that the edit distance of strings counts word edits."""
 
     def code_unit(word: Column) -> Column:
-        return F.lpad(F.hex(F.pmod(F.xxhash64(word), F.lit(_WORD_SYMBOLS))), 4, "0")
+        return F.lpad(F.hex(_symbol(word)), 4, "0")
 
     return F.decode(F.unhex(F.array_join(F.transform(words, code_unit), "")), "UTF-16BE")
 
@@ -275,4 +287,8 @@ def _within_edits(one: Column, other: Column, allowed: Column) -> Column:
 
     starts = F.sequence(F.lit(1), F.greatest(F.length(one), F.length(other)), F.lit(_PIECE_WORDS))
     at_most = F.aggregate(starts, F.lit(0), add_piece)
-    return (at_most <= allowed) | (F.call_function("levenshtein", one, other, allowed) >= 0)
+    long_copy = (F.length(one) > _PIECE_WORDS) & (at_most <= allowed)
+    within = long_copy | (F.call_function("levenshtein", one, other, allowed) >= 0)
+    # Each word that the other line lacks takes an edit, which settles unrelated lines as quickly.
+    at_least = F.length(F.call_function("translate", one, other, F.lit("")))
+    return (at_least <= allowed) & within

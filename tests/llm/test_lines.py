@@ -2,20 +2,16 @@
 
 import random
 import re
-from itertools import combinations, pairwise
+from fractions import Fraction
+from itertools import combinations
 
-from xxhash import xxh64_intdigest
+import pytest
 
 from riskloom.llm.lines import FuzzyLineDedup
 from tests.llm.samples import edit, odd_rows, prose, runs_python, smallest_connected
 from tests.support import assert_same_rows
 
 
-def simhash(tokens) -> int:
-    hashes = [xxh64_intdigest(token.encode(), 42) for token in set(tokens)]
-    return sum((2 * sum(h >> bit & 1 for h in hashes) > len(hashes)) << bit for bit in range(64))
-
-
 def word_edits(one, other) -> int:
     costs = list(range(len(other) + 1))
     for token in one:
@@ -31,14 +27,10 @@ def brute_force(rows, method: FuzzyLineDedup) -> list[tuple]:
         for doc_id, text in rows
         for number, line in enumerate(text.split("\n"))
     }
-    prints = {place: simhash(tokens) for place, tokens in lines.items()}
-    edges = [64 * block // method.blocks for block in range(method.blocks + 1)]
+    share = 1 - Fraction(str(method.min_similarity))
 
     def linked(a, b) -> bool:
-        gap, longer = prints[a] ^ prints[b], max(len(lines[a]), len(lines[b]))
-        differing = sum(gap % 2**end >> start > 0 for start, end in pairwise(edges))
-        close = differing <= method.differing_blocks and gap.bit_count() <= method.max_distance
-        return close and 5 * word_edits(lines[a], lines[b]) <= longer
+        return word_edits(lines[a], lines[b]) <= share * max(len(lines[a]), len(lines[b]))
 
     pairs = combinations([place for place in lines if lines[place]], 2)
     kept = sorted(set(smallest_connected(lines, [p for p in pairs if linked(*p)]).values()))
@@ -63,13 +55,29 @@ def test_drifting_and_crowded_lines_equal_brute_force(corpus):
     assert not runs_python(report)
 
 
-def test_more_differing_blocks_find_nine_in_ten_edited_lines(corpus):
-    lines = [prose(20, seed) for seed in range(400)]
-    edited = [edit(line, number % 20, f"new{number}") for number, line in enumerate(lines)]
-    docs = corpus([(1, "\n".join(lines)), (2, "\n".join(edited))])
-    report = FuzzyLineDedup(blocks=8, differing_blocks=6, max_distance=14).report(docs)
-    removed = dict(report.select("doc_id", "n_removed").collect())
-    assert removed[1] == 0 and removed[2] >= 0.9 * len(lines)
+def test_every_line_within_the_allowed_edits_goes_and_none_beyond(corpus):
+    lines, within, beyond = [], [], []
+    for seed in range(400):
+        tokens = prose(5 + seed % 97, seed).split()
+        edited, allowed = [[token] for token in tokens], len(tokens) // 5
+        for at in range(seed % 5, 5 * allowed, 5):
+            edited[at] = [[f"new{at}"], [], [tokens[at], f"new{at}"]][seed % 3]
+        lines.append(" ".join(tokens))
+        within.append(" ".join(token for run in edited for token in run))
+        within.append(re.sub(r"(\S+ ){4}", r"\g<0>added ", lines[-1] + " "))
+        beyond.append(" ".join(["other"] * (2 * allowed + 1) + tokens[2 * allowed + 1 :]))
+    docs = corpus([(n, "\n".join(part)) for n, part in enumerate([lines, within, beyond])])
+    report = FuzzyLineDedup().report(docs)
+    assert_same_rows(report.select("doc_id", "n_removed"), [(0, 0), (1, len(within)), (2, 0)])
+
+
+@pytest.mark.parametrize("min_similarity, n_words", [(0.8, 4), (0.5, 25), (0.3, 150)])
+def test_short_lines_of_few_words_equal_brute_force(corpus, min_similarity, n_words):
+    rng, vocabulary = random.Random(2), [f"w{n}" for n in range(n_words)]
+    rows = [(n, " ".join(rng.choices(vocabulary, k=rng.randint(1, 11)))) for n in range(250)]
+    method = FuzzyLineDedup(min_similarity)
+    report = method.report(corpus(rows))
+    assert_same_rows(report.select("doc_id", "text"), brute_force(rows, method))
 
 
 def test_odd_rows_keep_their_lines_and_a_long_near_copy_goes(corpus):
