@@ -89,6 +89,12 @@ def test_odd_rows_keep_their_lines_and_a_long_near_copy_goes(corpus):
     assert_same_rows(report, changed + unchanged)
 
 
+def test_a_line_of_very_many_distinct_words_is_linked_to_its_copy_with_one_more(corpus):
+    line = " ".join(f"w{n}" for n in range(32_767))
+    report = FuzzyLineDedup().report(corpus([(1, line), (2, f"{line} more")]))
+    assert_same_rows(report.select("doc_id", "n_removed"), [(1, 0), (2, 1)])
+
+
 def test_rows_keep_their_columns_and_emptied_ones_go(corpus):
     many = prose(50_000, 1).replace(" ", " {}\n").format(*range(50_000))
     rows = [(1, "a b\nc d"), (2, "c d\n\na b"), (3, "e f\na b"), (4, None), (5, "***"), (6, many)]
