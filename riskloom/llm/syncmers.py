@@ -47,8 +47,9 @@ class ClosedSyncmers:
                 return F.filter(_starts(symbols, self.k), is_closed)
 
             def anchors(chosen: Column) -> Column:
-                starts = F.when(F.size(chosen) > 0, chosen).otherwise(F.array(F.lit(0)))
-                hashes = _run_hashes(symbols, starts, self.k)
+                found, whole = F.size(chosen) > 0, F.array(F.xxhash64(symbols))
+                starts = F.when(found, chosen).otherwise(F.array(F.lit(0)))
+                hashes = F.when(found, _run_hashes(symbols, chosen, self.k)).otherwise(whole)
                 return F.struct(starts.alias("positions"), hashes.alias("hashes"))
 
             inner_hashes = _run_hashes(symbols, _starts(symbols, self.s), self.s)

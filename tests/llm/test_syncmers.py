@@ -22,7 +22,8 @@ def brute_force(symbols, k: int, s: int) -> tuple[list, list]:
         inner = [run_hash(symbols[at : at + s]) for at in range(start, start + k - s + 1)]
         if min(inner) in (inner[0], inner[-1]):
             positions.append(start)
-    positions = positions or [0]
+    if not positions:
+        return [0], [run_hash(symbols)]
     return positions, [run_hash(symbols[start : start + k]) for start in positions]
 
 
@@ -38,6 +39,19 @@ def test_anchors_are_the_runs_whose_smallest_part_is_at_an_edge(corpus, method,
     assert not runs_python(printed)
 
 
+def test_texts_without_an_anchor_differ_by_their_last_word(table):
+    pairs = [(f"{prose(5, n)} yes", f"{prose(5, n)} no") for n in range(200)]
+    bare = [
+        pair
+        for pair in pairs
+        if all(brute_force(text.split(), 5, 2)[1] == [run_hash(text.split())] for text in pair)
+    ]
+    one, two = map(ClosedSyncmers().fingerprint, "ab")
+    texts = table(bare, "a string, b string")
+    compared = texts.select(likeness(one, two), digest(one) == digest(two))
+    assert {tuple(row) for row in compared.collect()} == {(0.0, False)}
+
+
 def test_likeness_follows_the_shared_part(table):
     text, other = prose(600, 1), prose(600, 2)
     pairs = [(0, text, text), (1, text, f"{text} {other}"), (2, text, other), (3, None, "")]
