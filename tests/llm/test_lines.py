@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from riskloom.llm.lines import FuzzyLineDedup
+from riskloom.sources.storage import materialize
 from tests.llm.samples import edit, odd_rows, prose, runs_python, smallest_connected
 from tests.support import assert_same_rows
 
@@ -37,6 +38,40 @@ def brute_force(rows, method: FuzzyLineDedup) -> list[tuple]:
     return [(n, "\n".join(line for doc_id, _, line in kept if doc_id == n)) for n, _ in rows]
 
 
+@pytest.fixture
+def stored(monkeypatch):
+    """Each intermediate table that is written, with its number of rows."""
+    tables = []
+
+    def recording(df):
+        table = materialize(df)
+        tables.append((table, table.count()))
+        return table
+
+    monkeypatch.setattr("riskloom.llm.shuffles.materialize", recording)
+    return tables
+
+
+def test_unrelated_lines_of_common_words_are_not_stored_as_pairs(corpus, stored):
+    rng, vocabulary = random.Random(3), [f"w{n}" for n in range(300)]
+    rows = [(n, " ".join(rng.choices(vocabulary, k=400))) for n in range(200)]
+    report = FuzzyLineDedup().report(corpus([*rows, (200, edit(rows[0][1], 7, "changed"))]))
+    assert_same_rows(report.where("n_removed > 0").select("doc_id"), [(200,)])
+    assert max(size for _, size in stored) <= 2 * len(rows)
+
+
+def test_lines_around_one_quotation_equal_brute_force_in_batches(corpus, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.lines._LEAST_BATCH_WORDS", 1)
+    rng, quotation = random.Random(4), prose(60, 0).split()
+    rows = []
+    for n in range(1, 121):
+        start = rng.randrange(35)
+        rows.append((n, " ".join([*quotation[start : start + 25], prose(rng.randint(3, 9), n)])))
+    method = FuzzyLineDedup(stripe_size=4)
+    report = method.report(corpus(rows))
+    assert_same_rows(report.select("doc_id", "text"), brute_force(rows, method))
+
+
 def test_drifting_and_crowded_lines_equal_brute_force(corpus):
     rng, lines = random.Random(1), []
     for family in range(12):
