@@ -60,6 +60,24 @@ def test_unrelated_lines_of_common_words_are_not_stored_as_pairs(corpus, stored)
     assert max(size for _, size in stored) <= 2 * len(rows)
 
 
+def test_lines_that_share_runs_by_chance_are_not_stored_per_bucket(corpus, stored, monkeypatch):
+    monkeypatch.setattr("riskloom.llm.lines._LEAST_PART_WORDS", 20_000, raising=False)
+    rng, vocabulary = random.Random(5), [f"w{n}" for n in range(120)]
+    rows = [(n, " ".join(rng.choices(vocabulary, k=30))) for n in range(2000)]
+    report = FuzzyLineDedup().report(corpus([*rows, (2000, edit(rows[0][1], 7, "changed"))]))
+    assert_same_rows(report.where("n_removed > 0").select("doc_id"), [(2000,)])
+    assert max(size for table, size in stored if "bucket" in table.columns) < 50
+
+
+def test_lines_that_open_with_one_passage_are_not_stored_as_pairs(corpus, stored):
+    rng, passage, endings = random.Random(6), prose(30, 0), prose(16, 1).split()
+    rows = [(n, " ".join([passage, *rng.sample(endings, k=16)])) for n in range(150)]
+    method = FuzzyLineDedup(stripe_size=16)
+    report = method.report(corpus(rows))
+    assert_same_rows(report.select("doc_id", "text"), brute_force(rows, method))
+    assert max(size for table, size in stored if "a" in table.columns) <= 20 * len(rows)
+
+
 def test_lines_around_one_quotation_equal_brute_force_in_batches(corpus, monkeypatch):
     monkeypatch.setattr("riskloom.llm.lines._LEAST_BATCH_WORDS", 1)
     rng, quotation = random.Random(4), prose(60, 0).split()

@@ -202,3 +202,34 @@ def test_rerunning_one_month_replaces_only_that_month(spark, three_months, tmp_p
     history = jobs.backfill_monthly_rfm(spark, f"{tmp_path}/second", output, february)
     totals_of_a = history.where("CustomerId = 'a'").select(F.month("month_start"), "monetary")
     assert_same_rows(totals_of_a, [(1, 40.0), (2, 2.0), (4, -1.0)])
+
+
+def test_more_transactions_are_grouped_by_more_tasks(spark, tmp_path, monkeypatch):
+    spark.range(60_000, numPartitions=1).selectExpr(
+        "md5(string(id)) AS TransactionId",
+        "concat('c', id % 500) AS CustomerId",
+        "timestamp_seconds(id) AS TransactionStartTime",
+        "1.0D AS Amount",
+        "'airtime' AS ProductCategory",
+        "concat('agent_', id DIV 1500) AS ChannelId",
+        "0 AS FraudResult",
+    ).write.option("parquet.block.size", 8_000).parquet(str(tmp_path / "transactions"))
+    transactions = spark.read.parquet(str(tmp_path / "transactions"))
+    write, seen = features.materialize, []
+
+    def layout() -> tuple[int, int]:
+        tasks = transactions.groupBy(F.spark_partition_id()).count().collect()
+        return max(rows for _, rows in tasks), int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def recording(df):
+        seen.append(layout())
+        return write(df)
+
+    monkeypatch.setattr(features, "_GROUPED_SPLIT_BYTES", 40_000, raising=False)
+    monkeypatch.setattr(features, "materialize", recording)
+    before = layout()
+    customers = features.packed(features.customer_features(transactions))
+    most_rows, shuffle_tasks = seen[0]
+    assert most_rows <= 2_000 and shuffle_tasks >= 30
+    assert layout() == before
+    assert [row.channels for row in customers.collect()] == [[3] * 40] * 500
