@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from riskloom.llm.lines import FuzzyLineDedup
+from riskloom.llm.shuffles import shuffle_partitions
 from riskloom.sources.storage import materialize
 from tests.llm.samples import edit, odd_rows, prose, runs_python, smallest_connected
 from tests.support import assert_same_rows
@@ -78,6 +79,38 @@ def test_lines_that_open_with_one_passage_are_not_stored_as_pairs(corpus, stored
     assert max(size for table, size in stored if "a" in table.columns) <= 20 * len(rows)
 
 
+def test_many_close_lines_are_compared_before_the_search_ends(corpus, stored, monkeypatch):
+    limits = {"_LEAST_PART_WORDS": 1_000, "_LEAST_SLICE_ROWS": 500, "_WAITING_SLICES": 1}
+    for name, value in limits.items():
+        monkeypatch.setattr(f"riskloom.llm.lines.{name}", value, raising=False)
+    rng, passage = random.Random(7), prose(330, 0).split()
+    starts = rng.sample(range(300), 150)
+    rows = [(n, " ".join(passage[at : at + 25])) for n, at in enumerate(starts)]
+    method = FuzzyLineDedup()
+    report = method.report(corpus(rows))
+    assert_same_rows(report.select("doc_id", "text"), brute_force(rows, method))
+    # A line of 25 words has 16 buckets, and their hashes deal them to four parts of unequal size.
+    assert max(size for table, size in stored if "bucket" in table.columns) <= 16 * len(rows) // 3
+    spelling = [at for at, (table, _) in enumerate(stored) if "spelling" in table.columns]
+    assert any("leader" in table.columns for table, _ in stored[spelling[0] :])
+
+
+def test_more_words_are_sorted_by_more_tasks(corpus, monkeypatch):
+    tasks = []
+
+    def recording(df):
+        if "buckets" in df.columns:
+            tasks.append(shuffle_partitions(df))
+        return materialize(df)
+
+    monkeypatch.setattr("riskloom.llm.shuffles.materialize", recording)
+    monkeypatch.setattr("riskloom.llm.lines._TASK_WORDS", 2_000, raising=False)
+    docs = corpus([(n, prose(10, n)) for n in range(2000)])
+    before = shuffle_partitions(docs)
+    assert FuzzyLineDedup().report(docs).where("n_removed > 0").isEmpty()
+    assert tasks[0] >= 2 * before and shuffle_partitions(docs) == before
+
+
 def test_lines_around_one_quotation_equal_brute_force_in_batches(corpus, monkeypatch):
     monkeypatch.setattr("riskloom.llm.lines._LEAST_BATCH_WORDS", 1)
     rng, quotation = random.Random(4), prose(60, 0).split()
