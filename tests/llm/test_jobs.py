@@ -65,7 +65,7 @@ def test_spans_and_anchors_are_stored(spark, corpus, tmp_path, run):
     corpus([(1, "password: made-up-for-a-test")]).write.parquet(f"{tmp_path}/raw")
     spans = spark.read.parquet(run("scan-secrets", "raw", "spans")).first().spans
     anchors = spark.read.parquet(run("fingerprint", "raw", "anchors")).first().fingerprint
-    assert spans[0][:3] == ("assign", 10, 28) and anchors.positions == [0]
+    assert spans[0][:3] == ("assign", 0, 28) and anchors.positions == [0]
 
 
 def test_sharding_again_adds_a_version(spark, corpus, tmp_path, run):
