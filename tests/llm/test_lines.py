@@ -9,6 +9,7 @@ import pytest
 
 from riskloom.llm.lines import FuzzyLineDedup
 from riskloom.llm.shuffles import shuffle_partitions
+from riskloom.session import setting
 from riskloom.sources.storage import materialize
 from tests.llm.samples import edit, odd_rows, prose, runs_python, smallest_connected
 from tests.support import assert_same_rows
@@ -111,6 +112,27 @@ def test_more_words_are_sorted_by_more_tasks(corpus, monkeypatch):
     assert tasks[0] >= 2 * before and shuffle_partitions(docs) == before
 
 
+def test_runs_and_sketches_come_from_compiled_code(spark, corpus, monkeypatch, capsys):
+    plans = {}
+
+    def recording(df):
+        for mode in ["simple", "codegen"] if "buckets" in df.columns else []:
+            with setting(spark, "spark.sql.adaptive.enabled", "false"):
+                df.select("*").explain(mode)
+            plans[mode] = capsys.readouterr().out
+        return materialize(df)
+
+    monkeypatch.setattr("riskloom.llm.shuffles.materialize", recording)
+    lines = [prose(n_words, n_words) for n_words in range(1, 21)]
+    rows = [(1, "\n".join(lines)), (2, "\n".join(f"added {line}" for line in lines))]
+    method = FuzzyLineDedup()
+    report = method.report(corpus(rows))
+    assert_same_rows(report.select("doc_id", "text"), brute_force(rows, method))
+    # The one loop that Spark still interprets hashes the words.
+    assert plans["simple"].count("lambdafunction") == 1
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plans["codegen"]))) < 8_000
+
+
 def test_lines_around_one_quotation_equal_brute_force_in_batches(corpus, monkeypatch):
     monkeypatch.setattr("riskloom.llm.lines._LEAST_BATCH_WORDS", 1)
     rng, quotation = random.Random(4), prose(60, 0).split()
