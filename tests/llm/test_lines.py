@@ -7,12 +7,12 @@ from itertools import combinations
 
 import pytest
 
-from riskloom.llm.lines import FuzzyLineDedup
+from riskloom.llm.lines import FuzzyLineDedup, _stock_bitmap
 from riskloom.llm.shuffles import shuffle_partitions
 from riskloom.session import setting
 from riskloom.sources.storage import materialize
 from tests.llm.samples import edit, odd_rows, prose, runs_python, smallest_connected
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, plan_of
 
 
 def word_edits(one, other) -> int:
@@ -133,6 +133,29 @@ def test_runs_and_sketches_come_from_compiled_code(spark, corpus, monkeypatch, c
     assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", plans["codegen"]))) < 8_000
 
 
+def test_runs_are_computed_once_and_gathered_by_one_key(corpus, monkeypatch):
+    plans = {}
+
+    def polling(runs):
+        plans["poll"] = plan_of(runs)
+        return _stock_bitmap(runs)
+
+    def recording(df):
+        if "buckets" in df.columns:
+            plans["lines"] = plan_of(df)
+        return materialize(df)
+
+    monkeypatch.setattr("riskloom.llm.lines._stock_bitmap", polling)
+    monkeypatch.setattr("riskloom.llm.shuffles.materialize", recording)
+    line = prose(20, 0)
+    rows = [(1, f"---\nshort\n{line}"), (2, f"{edit(line, 13, 'changed')}\nown\nshort")]
+    report = FuzzyLineDedup().report(corpus(rows))
+    assert_same_rows(report, [(1, 3, 0, rows[0][1]), (2, 3, 2, "own")])
+    filters = re.findall(r"\bFilter\b", plans["poll"])
+    keys = re.findall(r"ObjectHashAggregate\(keys=\[(.*?)\]", plans["lines"])
+    assert (filters, {len(key.split(",")) for key in keys}) == ([], {1})
+
+
 def test_lines_around_one_quotation_equal_brute_force_in_batches(corpus, monkeypatch):
     monkeypatch.setattr("riskloom.llm.lines._LEAST_BATCH_WORDS", 1)
     rng, quotation = random.Random(4), prose(60, 0).split()
